@@ -112,7 +112,8 @@ def _analysis_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[Dat
     if args.no_click_id is not None:
         actions = clear_click_placeholder(actions, args.no_click_id)
     if args.jdbc_url:
-        return _database(spark, args).read(args.task_table, INPUTS["analysis_task"]), actions, users
+        by_id = args.command is _analyse
+        return _database(spark, args).read(args.task_table, INPUTS["analysis_task"], by_id), actions, users
     return *_tables(spark, args, "analysis_task"), actions, users
 
 

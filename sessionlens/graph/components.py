@@ -1,17 +1,19 @@
-"""Strongly and weakly connected components, each labelled with its lowest vertex id.
+"""Strongly and weakly connected components, each named by its lowest vertex id.
 
-Both work by spreading the lowest label along edges. Labels are hashed ids: ids are often handed out along a
-chain, the worst possible order for this. XXH64 maps 64-bit integers one to one, so no two vertices collide.
+Both spread the lowest label along edges. Vertices are renumbered for this, busiest first and otherwise in
+hashed order: real ids are often handed out along a chain, which is the slowest order there is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import both_ways, label_ends, simple, vertices
+from sessionlens.graph.edges import both_ways, degrees, label_ends, simple, vertices
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize, materialize_counted
 from sessionlens.plans.unions import stack
 
+HOPS_PER_STEP = 4
+
 
 def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """The ``id``, ``component`` and component ``size`` of every vertex.
@@ -22,85 +24,96 @@ def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFra
 
     ``max_steps`` limits the steps of one pass; reaching it raises ``NotConvergedError``.
     """
-    links, remaining = materialize_counted(_trimmed(_hashed(edges)))
+    numbers = _renumber(edges)
+    links, remaining = materialize_counted(simple(_in_numbers(edges, numbers.where("passable"))))
     found = [links.limit(0).toDF("id", "label")]
     while remaining:
-        layers = links.selectExpr(
-            "inline(array(struct(0 AS layer, src, dst), struct(1 AS layer, dst AS src, src AS dst)))"
-        )
-        marks = _spread_lowest(layers, max_steps).groupBy("id").agg(
-            F.expr("struct(max(label) FILTER (WHERE layer = 0) AS up, max(label) FILTER (WHERE layer = 1) AS down) AS mark")
-        )
+        marks = _lowest_both_ways(links, max_steps)
         found.append(marks.where("mark.up = mark.down").selectExpr("id", "mark.up AS label"))
         undecided = label_ends(links, marks.where("mark.up <> mark.down"), "mark").where("src_mark = dst_mark")
-        links, remaining = materialize_counted(_trimmed(materialize(undecided.select("src", "dst"))))
-    return name_by_lowest_id(_unhashed(edges, stack(found)))
+        links, remaining = materialize_counted(undecided.select("src", "dst"))
+        if remaining:
+            passable = degrees(links).where("passable").selectExpr("id", "id AS number")
+            links, remaining = materialize_counted(_in_numbers(links, passable))
+    return name_by_lowest_id(_in_ids(stack(found), numbers))
 
 
 def weak_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """The ``id``, ``component`` and component ``size`` of every vertex when direction is ignored."""
-    links = materialize(both_ways(_hashed(edges))).withColumn("layer", F.lit(0))
-    return name_by_lowest_id(_unhashed(edges, _spread_lowest(links, max_steps, symmetric=True)))
+    numbers = _renumber(edges)
+    links = materialize(both_ways(_in_numbers(edges, numbers)))
+    return name_by_lowest_id(_in_ids(_spread_lowest(links, max_steps, symmetric=True), numbers))
 
 
 def name_by_lowest_id(members: DataFrame) -> DataFrame:
     """Replace the arbitrary ``label`` of each ``id`` with its group's lowest id, as ``component``, and ``size``."""
     members = materialize(members)
-    names = materialize(members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size")))
-    return members.join(names, "label").select("id", "component", "size")
+    names = members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return members.join(materialize(names), "label").select("id", "component", "size")
+
+
+def _renumber(edges: DataFrame) -> DataFrame:
+    """Each vertex with a unique ``number``. The degree class goes above the bits that tell rows apart."""
+    number = "monotonically_increasing_id() - shiftleft(floor(log2(degree)), 54) AS number"
+    return materialize(degrees(edges).sortWithinPartitions(F.xxhash64("id")).selectExpr("*", number))
+
+
+def _in_numbers(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    return label_ends(edges, numbers, "number").selectExpr("src_number AS src", "dst_number AS dst")
 
 
-def _hashed(edges: DataFrame) -> DataFrame:
-    return simple(edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
+def _in_ids(labels: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A vertex that got no label is a component alone."""
+    labelled = numbers.join(labels.withColumnRenamed("id", "number"), "number", "left")
+    return labelled.selectExpr("id", "coalesce(label, number) AS label")
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
-    """Without the edges of vertices that nothing enters or nothing leaves, which cannot lie on a cycle."""
-    inner = (
-        links.selectExpr("posexplode(array(src, dst)) AS (end, id)")
-        .groupBy("id")
-        .agg(F.expr("min(end) < max(end) AS inner"))
-        .where("inner")
-    )
-    return label_ends(links, inner, "inner").select("src", "dst")
+def _lowest_both_ways(links: DataFrame, max_steps: int | None) -> DataFrame:
+    """Both directions share their steps: the graph takes the even numbers and its reverse the odd ones."""
+    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    up, down = (f"max(shiftright(label, 1)) FILTER (WHERE id & 1 = {parity})" for parity in (0, 1))
+    marks = _spread_lowest(doubled, max_steps).groupBy(F.shiftright("id", 1))
+    return marks.agg(F.expr(f"struct({up} AS up, {down} AS down)")).toDF("id", "mark")
 
 
 def _spread_lowest(links: DataFrame, max_steps: int | None, symmetric: bool = False) -> DataFrame:
-    """Per ``layer`` and ``id``, the lowest vertex from which that layer's links lead there, as ``label``.
+    """Each ``id`` with the lowest vertex from which links lead to it, as ``label``.
 
-    A vertex listens not only to its neighbours but also to the vertex whose label it wears. A label so takes
-    over whole stretches at a time, and crosses a long chain or ring in a logarithmic number of steps. Only
-    vertices that have just changed send anything.
+    A vertex listens to its neighbours and to every vertex whose label it has ever worn. These shortcuts grow
+    from step to step, so a label crosses a long chain or ring in a logarithmic number of steps, wherever it
+    enters. Only news is sent, and it travels ``HOPS_PER_STEP`` hops for each time the state is written.
+
+    The state has a row per vertex, and a row without a label for each label that a vertex has put off.
     """
 
     def step(state: DataFrame) -> DataFrame:
-        news = state.where("changed")
-        shortcuts = state.where("label <> id").selectExpr("layer", "label AS src", "id AS dst")
-        offers = (
-            links.unionByName(shortcuts)
-            .join(news.selectExpr("layer", "id AS src", "label"), ["layer", "src"])
-            .selectExpr("layer", "dst AS id", "label", "NULL AS previous")
-        )
+        current = state.where("label IS NOT NULL")
+        shortcuts = state.selectExpr("explode(array(label, former)) AS src", "id AS dst").where("src <> dst")
+        routes = [links, shortcuts, current.selectExpr("id AS src", "id AS dst")]
         if symmetric:
-            # The former label is in the same component, and passes the news on to all that still wear it.
-            offers = offers.union(news.selectExpr("layer", "previous", "label", "NULL"))
-        return lowest(offers.union(state.selectExpr("layer", "id", "label", "label")))
-
-    def lowest(offers: DataFrame) -> DataFrame:
-        best = offers.groupBy("layer", "id").agg(F.expr("min(label) AS label"), F.expr("min(previous) AS previous"))
-        return best.selectExpr("*", "label < previous AS changed")
-
-    first_offers = links.selectExpr("layer", "explode(array(src, dst)) AS id", "src").selectExpr(
-        "layer", "id", "least(id, src) AS label", "id AS previous"
-    )
-    return until_stable(materialize(lowest(first_offers)), step, max_steps).drop("previous")
-
-
-def _unhashed(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labels by real id. A vertex without a label is a component alone."""
-    return (
-        vertices(edges)
-        .withColumn("hashed", F.xxhash64("id"))
-        .join(labels.withColumnRenamed("id", "hashed"), "hashed", "left")
-        .selectExpr("id", "coalesce(label, hashed) AS label")
-    )
+            routes.append(shortcuts.selectExpr("dst AS src", "src AS dst"))
+        offers = _send(current.where("changed"), stack(routes))
+        updated = (
+            stack([offers, current.selectExpr("id", "label", "label AS passed_on", "label AS former")])
+            .groupBy("id")
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(label) < min(passed_on) AS changed"),
+                F.expr("IF(min(label) < min(former), min(former), NULL) AS former"),
+            )
+        )
+        return stack([updated, state.where("former <> id").select("id", "former")])
+
+    start = vertices(links).selectExpr("id", "id AS label", "true AS changed", "id AS former")
+    return until_stable(start, step, max_steps).where("label IS NOT NULL").select("id", "label")
+
+
+def _send(news: DataFrame, routes: DataFrame) -> DataFrame:
+    """The labels that reach each ``id``. Those that were there before the last hop are already ``passed_on``."""
+    # Spark splits a hub only in a join whose sides are both freshly shuffled. Flipping the bits of the join
+    # key keeps it from reusing the partitioning of the aggregation before it.
+    routes = routes.selectExpr("~src AS sender", "dst AS id", "src = dst AS kept")
+    for _ in range(HOPS_PER_STEP):
+        offers = routes.join(news.selectExpr("~id AS sender", "label"), "sender")
+        news = offers.groupBy("id").agg(F.expr("min(label) AS label"))
+    return offers.selectExpr("id", "label", "IF(kept, label, NULL) AS passed_on")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import label_ends
+from sessionlens.graph.edges import degrees, label_ends
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
 
@@ -16,12 +16,7 @@ def short_cycles(links: DataFrame) -> DataFrame:
     outgoing ones (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
     """
     links = materialize(links)
-    ranks = materialize(
-        links.selectExpr("posexplode(array(src, dst)) AS (end, id)")
-        .groupBy("id")
-        .agg(F.expr("struct(count(*) AS degree, id) AS rank"), F.expr("min(end) < max(end) AS passable"))
-        .where("passable")
-    )
+    ranks = materialize(degrees(links).where("passable").selectExpr("id", "struct(degree, id) AS rank"))
     ranked = materialize(label_ends(links, ranks, "rank"))
     backwards = ranked.selectExpr("dst AS src", "src AS dst", "weight", "dst_rank AS src_rank", "src_rank AS dst_rank")
 

@@ -9,6 +9,12 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``degree``. It is ``passable`` if edges both enter and leave it, as on any cycle."""
+    ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, id)")
+    return ends.groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("min(side) < max(side) AS passable"))
+
+
 def simple(edges: DataFrame) -> DataFrame:
     """One edge per ordered pair of different vertices."""
     return edges.select("src", "dst").where("src <> dst").distinct()

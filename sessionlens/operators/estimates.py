@@ -85,11 +85,12 @@ def frequent_keywords(actions: DataFrame, min_share: float = 0.002) -> DataFrame
             F.count("*").alias("searches"),
             F.expr(f"approx_top_k_accumulate(search_keyword, {tracked})").alias("sketch"),
         )
+        # Unlike a global aggregate, a constant key never asks for the combination of no sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("searches").alias("total_searches"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .where("total_searches > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (keyword, searches)", "total_searches")
         .where(F.col("searches") / F.col("total_searches") >= min_share)
     )

@@ -4,7 +4,7 @@ Except for the queue, these jobs take the session task with the lowest id whose
 returns what it has written.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +134,7 @@ def _analyse_first_task(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    tables: Iterable[str],
+    tables: Collection[str],
     options: AnalysisOptions = AnalysisOptions(),
 ) -> tuple[ParquetResults, list[int]]:
     tasks = readable_tasks(read_table(spark, data_dir, "analysis_task"), "session")[:1]

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Room for the generated code of all steps of an iteration, so that the next one compiles nothing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The iterative jobs build thousands of expressions; recording a call site for each slows them down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
