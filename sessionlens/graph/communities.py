@@ -24,7 +24,7 @@ def find_communities(edges: DataFrame, max_share: float = 0.25, always_allowed:
     links, measures = materialize_measured(
         both_ways(edges)
         .selectExpr("src", "dst", "1L AS weight", "0L AS size")
-        .union(everyone.selectExpr("id", "id", "0L", "1L")),
+        .unionByName(everyone.selectExpr("id AS src", "id AS dst", "0L AS weight", "1L AS size")),
         link_ends=F.sum("weight"),
     )
     members = everyone.selectExpr("id", "id AS label")

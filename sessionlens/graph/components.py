@@ -7,20 +7,25 @@ hashed order: real ids are often handed out along a chain, which is the slowest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import both_ways, degrees, label_ends, simple, vertices
+from sessionlens.graph.edges import both_ways, degrees, join_at, label_ends, simple, vertices
+from sessionlens.graph.pieces import label_pieces
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize, materialize_counted
 from sessionlens.plans.unions import stack
 
 HOPS_PER_STEP = 4
+MAX_PIECE_LINKS = 100_000
 
 
-def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+def strong_components(
+    edges: DataFrame, max_steps: int | None = None, max_piece_links: int = MAX_PIECE_LINKS
+) -> DataFrame:
     """The ``id``, ``component`` and component ``size`` of every vertex.
 
-    Each pass finds, for all vertices at once, the lowest label upstream and the lowest label downstream. Where
-    the two agree, the vertex belongs to that label's component. Members of any component agree on both, so
-    edges between vertices that differ are dropped, and the next pass sees a much smaller graph.
+    A pass finds, for all vertices at once, the lowest label upstream and the lowest label downstream. Where the
+    two agree, the vertex belongs to that label's component. Members of any component agree on both, so the rest
+    of the graph falls apart into independent pieces, one per pair of labels. Pieces of up to ``max_piece_links``
+    links are finished inside tasks, and larger ones go through another pass.
 
     ``max_steps`` limits the steps of one pass; reaching it raises ``NotConvergedError``.
     """
@@ -31,10 +36,14 @@ def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFra
         marks = _lowest_both_ways(links, max_steps)
         found.append(marks.where("mark.up = mark.down").selectExpr("id", "mark.up AS label"))
         undecided = label_ends(links, marks.where("mark.up <> mark.down"), "mark").where("src_mark = dst_mark")
-        links, remaining = materialize_counted(undecided.select("src", "dst"))
-        if remaining:
-            passable = degrees(links).where("passable").selectExpr("id", "id AS number")
-            links, remaining = materialize_counted(_in_numbers(links, passable))
+        pieces, total = materialize_counted(undecided.selectExpr("src", "dst", "src_mark AS piece"))
+        remaining = 0
+        if total > max_piece_links:
+            large = materialize(pieces.groupBy("piece").count().where(F.col("count") > max_piece_links))
+            links, remaining = materialize_counted(pieces.join(large, "piece", "left_semi").drop("piece"))
+            pieces = pieces.join(large, "piece", "left_anti")
+        bundles = edges.sparkSession.sparkContext.defaultParallelism + total // max_piece_links
+        found.append(label_pieces(pieces, bundles))
     return name_by_lowest_id(_in_ids(stack(found), numbers))
 
 
@@ -110,10 +119,6 @@ def _spread_lowest(links: DataFrame, max_steps: int | None, symmetric: bool = Fa
 
 def _send(news: DataFrame, routes: DataFrame) -> DataFrame:
     """The labels that reach each ``id``. Those that were there before the last hop are already ``passed_on``."""
-    # Spark splits a hub only in a join whose sides are both freshly shuffled. Flipping the bits of the join
-    # key keeps it from reusing the partitioning of the aggregation before it.
-    routes = routes.selectExpr("~src AS sender", "dst AS id", "src = dst AS kept")
-    for _ in range(HOPS_PER_STEP):
-        offers = routes.join(news.selectExpr("~id AS sender", "label"), "sender")
-        news = offers.groupBy("id").agg(F.expr("min(label) AS label"))
-    return offers.selectExpr("id", "label", "IF(kept, label, NULL) AS passed_on")
+    for _ in range(HOPS_PER_STEP - 1):
+        news = join_at(routes, "src", news).groupBy("dst").min("label").toDF("id", "label")
+    return join_at(routes, "src", news).selectExpr("dst AS id", "label", "IF(src = dst, label, NULL) AS passed_on")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import both_ways
+from sessionlens.graph.edges import both_ways, join_at
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize
+from sessionlens.plans.unions import stack
 
 
 def k_core(edges: DataFrame, k: int, max_steps: int | None = None) -> DataFrame:
@@ -20,15 +21,14 @@ def k_core(edges: DataFrame, k: int, max_steps: int | None = None) -> DataFrame:
         return counts.withColumn("changed", F.col("core_neighbours") < k)
 
     def step(state: DataFrame) -> DataFrame:
-        losses = links.join(state.where("changed").selectExpr("id AS src"), "src").selectExpr("dst", "-1", "NULL")
+        losses = join_at(links, "src", state.where("changed")).selectExpr("dst AS id", "-1 AS core_neighbours")
         return mark_leavers(
-            state.where("NOT changed")
-            .drop("changed")
-            .union(losses)
+            stack([state.where("NOT changed"), losses])
             .groupBy("id")
             .agg(F.sum("core_neighbours").alias("core_neighbours"), F.max("all_neighbours").alias("all_neighbours"))
             .where("all_neighbours IS NOT NULL")
         )
 
-    degrees = links.groupBy("src").count().selectExpr("src AS id", "count AS core_neighbours", "count AS all_neighbours")
-    return until_stable(materialize(mark_leavers(degrees)), step, max_steps)
+    degrees = links.groupBy("src").count().select("src", "count", "count")
+    start = mark_leavers(degrees.toDF("id", "core_neighbours", "all_neighbours"))
+    return until_stable(materialize(start), step, max_steps)

@@ -29,5 +29,14 @@ def label_ends(edges: DataFrame, labels: DataFrame, column: str, how: str = "inn
     """The edges with a column of a vertex table attached to both ends, as ``src_<column>`` and ``dst_<column>``."""
     labelled = edges
     for end in ("src", "dst"):
-        labelled = labelled.join(labels.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end, how)
-    return labelled.selectExpr(*edges.columns, f"src_{column}", f"dst_{column}")
+        labelled = join_at(labelled, end, labels.selectExpr("id", f"{column} AS {end}_{column}"), how)
+    return labelled
+
+
+def join_at(edges: DataFrame, end: str, vertex_rows: DataFrame, how: str = "inner") -> DataFrame:
+    """The edges with the other columns of the vertex whose ``id`` is at one ``end``.
+
+    Spark splits a hub's edges over several tasks only if both sides of the join are shuffled just for it.
+    Flipping the bits of the key keeps it from sharing a shuffle with an aggregation before or after.
+    """
+    return edges.join(vertex_rows.withColumnRenamed("id", "_vertex"), F.expr(f"~{end} = ~_vertex"), how).drop("_vertex")

@@ -7,7 +7,7 @@ in length at every step, so a long chain costs a logarithmic number of steps rat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import simple
+from sessionlens.graph.edges import join_at, simple
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
@@ -19,13 +19,11 @@ def longest_paths(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         shortcuts = state.selectExpr("id AS src", "far AS dst", "length AS span")
-        offers = (
-            links.union(shortcuts)
-            .join(state.withColumnRenamed("id", "dst"), "dst")
-            .selectExpr("src AS id", "span + length AS length", "far", "NULL AS previous")
+        offers = join_at(stack([links, shortcuts]), "dst", state).selectExpr(
+            "src AS id", "span + length AS length", "far"
         )
         return (
-            offers.union(state.selectExpr("id", "length", "far", "length"))
+            stack([offers, state.selectExpr("id", "length", "far", "length AS previous")])
             .groupBy("id")
             .agg(
                 F.expr("max(length) AS length"),
@@ -47,10 +45,11 @@ def nearest_target(edges: DataFrame, targets: DataFrame, max_steps: int | None =
     links = links.selectExpr("src", "dst", "1L AS length", "false AS is_shortcut")
 
     def step(state: DataFrame) -> DataFrame:
-        shortcuts = state.where("span IS NOT NULL").selectExpr("id", "far", "span", "true")
+        shortcuts = state.where("span IS NOT NULL").selectExpr(
+            "id AS src", "far AS dst", "span AS length", "true AS is_shortcut"
+        )
         offers = (
-            links.union(shortcuts)
-            .join(state.withColumnRenamed("id", "dst"), "dst")
+            join_at(stack([links, shortcuts]), "dst", state)
             .withColumn("hops", F.try_add("length", "best.hops"))
             .selectExpr(
                 "src AS id",

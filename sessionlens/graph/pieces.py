@@ -1,0 +1,43 @@
+"""Strong components of many small, independent pieces of a graph, each solved inside one task."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def label_pieces(links: DataFrame, bundles: int) -> DataFrame:
+    """Each vertex ``id`` with a ``label``: one vertex that its whole component agrees on.
+
+    No link may lead from one ``piece`` to another. Pieces are hashed into ``bundles`` and handed to Python a
+    bundle at a time, so the caller must have bounded their size.
+    """
+
+    # Defined here so that it is sent to the executors by value, and they need not have this package.
+    def kosaraju(bundle: pa.Table) -> pa.Table:
+        successors, predecessors = {}, {}
+        for src, dst in zip(bundle["src"].to_pylist(), bundle["dst"].to_pylist()):
+            successors.setdefault(src, []).append(dst)
+            predecessors.setdefault(dst, []).append(src)
+
+        finished, seen, pending = [], set(), [(vertex, False) for vertex in successors]
+        while pending:
+            vertex, leaving = pending.pop()
+            if leaving:
+                finished.append(vertex)
+            elif vertex not in seen:
+                seen.add(vertex)
+                pending += [(vertex, True), *((other, False) for other in successors.get(vertex, ()))]
+
+        labels = {}
+        for root in reversed(finished):
+            members, pending = set(), [root]
+            while pending:
+                vertex = pending.pop()
+                if vertex not in labels and vertex not in members:
+                    members.add(vertex)
+                    pending += predecessors.get(vertex, ())
+            labels |= dict.fromkeys(members, min(members, default=None))
+        return pa.table({"id": list(labels), "label": list(labels.values())})
+
+    bundled = links.select("src", "dst", F.pmod(F.xxhash64("piece"), F.lit(bundles)).alias("bundle"))
+    return bundled.groupBy("bundle").applyInArrow(kosaraju, "id bigint, label bigint")

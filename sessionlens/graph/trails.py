@@ -70,8 +70,8 @@ def _hierholzer(edges: Column, origin: Column) -> Column:
         unused, path, trail = walk["unused"], walk["path"], walk["trail"]
         here = F.coalesce(F.try_element_at(edges, F.get(path, 0))["dst"], origin)
         onward = F.array_position(unused, here).cast("int")
-        spent = F.concat(F.slice(unused, 1, onward - 1), F.array(F.lit(None)), F.slice(unused, onward + 1, F.size(edges)))
-        walked_on = state(spent, F.array_prepend(path, onward), trail)
+        before, after = F.slice(unused, 1, onward - 1), F.slice(unused, onward + 1, F.size(edges))
+        walked_on = state(F.concat(before, F.array(F.lit(None)), after), F.array_prepend(path, onward), trail)
         backed_up = state(unused, F.slice(path, 2, F.size(edges)), F.concat(F.slice(path, 1, 1), trail))
         return F.when(onward > 0, walked_on).otherwise(backed_up)
 
@@ -112,12 +112,11 @@ def _splice_loops(turns: DataFrame) -> DataFrame:
         loops = weak_components(turns).selectExpr("id AS src", "xxhash64(component) AS loop")
         visits = materialize(turns.join(loops, "src").groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src")))
         hosts = materialize(visits.groupBy(*_VERTEX).agg(F.min_by("src", "loop").alias("host")))
-        guests, merges = materialize_counted(
-            visits.join(hosts, _VERTEX).where("src <> host").groupBy("loop").agg(F.expr("min(array(src, host)) AS both"))
-        )
+        meetings = visits.join(hosts, _VERTEX).where("src <> host")
+        guests, merges = materialize_counted(meetings.groupBy("loop").agg(F.expr("min(array(src, host)) AS pair")))
         if not merges:
             return turns
-        chosen = turns.join(guests.selectExpr("explode(both) AS src").distinct(), "src")
+        chosen = turns.join(guests.selectExpr("explode(pair) AS src").distinct(), "src")
         ring = materialize(number_rows(chosen, ["src"], _VERTEX))
         sizes = materialize(ring.groupBy(*_VERTEX).count())
         exits = ring.join(sizes, _VERTEX).selectExpr(*_VERTEX, "position % count + 1 AS position", "dst")

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import sessions
@@ -67,5 +67,5 @@ def _summaries(actions: DataFrame) -> DataFrame:
     return sessions.summarize(actions, *_date_span("date", "date"))
 
 
-def _date_span(first: str, last: str):
+def _date_span(first: str, last: str) -> tuple[Column, Column]:
     return F.min(first).alias("first_date"), F.max(last).alias("last_date")

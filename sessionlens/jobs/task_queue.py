@@ -3,9 +3,8 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.jobs.session_analysis import AnalysisOptions, SessionAnalysis
@@ -58,7 +57,8 @@ class TaskQueue:
         runnable = {task.task_id: task for task in readable_tasks(pending, "session")}
         pending_ids = sorted(row.task_id for row in pending.select("task_id").collect())
         outcomes = {}
-        for ids in batched(pending_ids, self.tasks_per_scan):
+        for first in range(0, len(pending_ids), self.tasks_per_scan):
+            ids = pending_ids[first : first + self.tasks_per_scan]
             started = self._record(
                 pending.where(F.col("task_id").isin(*ids)).withColumns(
                     {"task_status": F.lit("running"), "start_time": _now(), "finish_time": F.lit(None)}
@@ -88,5 +88,5 @@ class TaskQueue:
         return self.statuses.changes(number)
 
 
-def _now():
+def _now() -> Column:
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")

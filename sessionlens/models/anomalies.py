@@ -70,9 +70,8 @@ def _daily_profile(entries: DataFrame) -> DataFrame:
         "pause": F.log(F.datediff("txn_date", F.lag("txn_date").over(account.orderBy("txn_date")))),
     }
     for measure, value in once_a_day.items():
-        days = days.withColumns(
-            {f"{measure}_count": value.isNotNull().cast("long"), f"{measure}_sum": value, f"{measure}_squares": value**2}
-        )
+        moments = {"count": value.isNotNull().cast("long"), "sum": value, "squares": value**2}
+        days = days.withColumns({f"{measure}_{name}": moment for name, moment in moments.items()})
     return days.withColumns({f"account_{name}": F.sum(name).over(account) for name in _statistics()})
 
 

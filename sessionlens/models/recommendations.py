@@ -30,12 +30,9 @@ def recommend(actions: DataFrame, limit: int = 10, exploration: float = 3.0) ->
     )
     products = materialize(_products(history))
     shelves = F.explode(F.array_compact(F.array(F.lit(_WHOLE_SHOP), "category")))
-    ranked = number_rows(
-        products.withColumn("shelf", shelves), [F.desc("users"), "product_id"], ["shelf"], "rank"
-    )
-    interests = materialize(
-        history.join(products, "product_id").select("user_id", shelves.alias("shelf")).groupBy("user_id", "shelf").count()
-    )
+    ranked = number_rows(products.withColumn("shelf", shelves), [F.desc("users"), "product_id"], ["shelf"], "rank")
+    shelved = history.join(products, "product_id").withColumn("shelf", shelves)
+    interests = materialize(shelved.groupBy("user_id", "shelf").count())
     habit = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("category_share")).otherwise(0)
     scores = (
         interests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + limit)))

@@ -38,7 +38,7 @@ def similar_products(actions: DataFrame, min_similarity: float = 0.25, min_share
     afterwards for the pairs that could still qualify, so no pair is missed.
     """
     clicks = _clicked_in_sessions(actions, "click_product_id")
-    session_sizes = clicks.groupBy("group").agg(F.count("*").alias("size"))
+    session_sizes = materialize(clicks.groupBy("group").agg(F.count("*").alias("size")))
     clicks = materialize(clicks.join(session_sizes, "group"))
     products = materialize(_size_limits(clicks, min_similarity, min_shared))
     limited = clicks.join(products.select("item", "limit"), "item")

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, period_of
@@ -73,5 +73,5 @@ def _by_every_segment(rows: DataFrame, *always: str) -> GroupedData:
     return rows.groupingSets([[*always, *subset] for subset in subsets], *always, *DIMENSIONS)
 
 
-def _segment():
+def _segment() -> Column:
     return F.struct(F.grouping_id().cast("int").alias("level"), *DIMENSIONS).alias("segment")

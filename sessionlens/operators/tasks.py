@@ -7,7 +7,7 @@ is missing, null or empty. A parameter that lists values holds them comma-joined
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.id_lists import parse_ids
@@ -116,5 +116,5 @@ def _id_literal(task: Task) -> Column:
     return F.lit(task.task_id).cast("bigint")
 
 
-def _to_task(row) -> Task:
+def _to_task(row: Row) -> Task:
     return Task(**{field.name: row[field.name] for field in fields(Task)})

@@ -135,7 +135,8 @@ DAILY_TOP_KEYWORDS_SQL = """
 SELECT date, row_number() OVER (PARTITION BY date ORDER BY sessions DESC, searches DESC, keyword)::INT AS position,
        keyword, sessions, searches
 FROM (SELECT date,
-             translate(trim(search_keyword, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS keyword,
+             translate(trim(search_keyword, ' '),
+                       'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS keyword,
              count(DISTINCT session_id) AS sessions, count(*) AS searches
       FROM user_visit_action WHERE keyword <> '' GROUP BY ALL)
 QUALIFY position <= 10

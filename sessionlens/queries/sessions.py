@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.buckets import BUCKETS
 from sessionlens.jobs.session_table import DailySessionTable, write_session_table
 from sessionlens.operators import sampling, segments, sessions
+from sessionlens.plans.reuse import materialize
 from sessionlens.queries import shared_sql as sql
 from sessionlens.sources.folders import new_folder
 from sessionlens.sources.tables import read_or_empty, read_table
@@ -111,7 +112,8 @@ HOURLY_SAMPLE_QUOTA_SQL = f"WITH {sql.SESSIONS}, {sql.sample('sessions')} SELECT
 
 def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of up to 100 sessions of the whole log, split evenly over days and proportionally over hours."""
-    return sampling.draw_sample(_summaries(spark, data_dir)).select(*sampling.STRATUM, "slot", *sessions.SESSION)
+    drawn = sampling.draw_sample(materialize(_summaries(spark, data_dir)))
+    return drawn.select(*sampling.STRATUM, "slot", *sessions.SESSION)
 
 
 STRATIFIED_SESSION_SAMPLE_SQL = f"""
@@ -122,7 +124,7 @@ WITH {sql.SESSIONS}, {sql.sample("sessions")} SELECT start_date, start_hour, slo
 def sample_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All actions of the sampled sessions. The sample size bounds the broadcast."""
     actions = read_table(spark, data_dir, "user_visit_action")
-    drawn = sampling.draw_sample(sessions.summarize(actions)).select("session_id")
+    drawn = stratified_session_sample(spark, data_dir).select("session_id")
     return actions.join(F.broadcast(drawn), "session_id", "left_semi").select(*actions.columns)
 
 

@@ -69,15 +69,15 @@ class StreamingJob(ABC):
         A table of enough files is streamed where it lies. A smaller one is first dealt out into more files.
         """
         history, landing = read_table(self.spark, data_dir, self.source), table_path(data_dir, self.source)
-        files = len(history.inputFiles())
-        partitions = max(history.rdd.getNumPartitions(), 2)
+        files, cores = len(history.inputFiles()), self.spark.sparkContext.defaultParallelism
         if files < batches:
-            files, landing = batches * partitions, f"{self.folder}/replayed"
+            files, landing = batches * cores, f"{self.folder}/replayed"
             if not exists(self.spark, f"{landing}/_SUCCESS"):
                 history.repartition(files).write.mode("overwrite").parquet(landing)
+        files_per_batch = math.ceil(files / batches)
         # Adaptive execution cannot resize stateful shuffles, so they are sized after the input.
-        settings = {"spark.sql.shuffle.partitions": str(2 * partitions)}
-        self.start(self.watch(landing, math.ceil(files / batches)), settings, availableNow=True).awaitTermination()
+        settings = {"spark.sql.shuffle.partitions": str(max(files_per_batch, cores))}
+        self.start(self.watch(landing, files_per_batch), settings, availableNow=True).awaitTermination()
         return self.result()
 
 

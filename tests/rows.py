@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.sources.schemas import ACTION, INPUTS, Schema, ddl
 
-type Rows = Iterable[tuple | Mapping[str, object]]
+Rows = Iterable[tuple | Mapping[str, object]]
 
 START = datetime(2024, 3, 1)
 

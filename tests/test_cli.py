@@ -27,7 +27,7 @@ def data(tmp_path):
 
 
 def test_analyse_writes_five_tables(spark, data, tmp_path):
-    assert cli.main(["analyse", "1", *data, "--output", str(tmp_path), "--sample-size", "2", "--top-sessions", "3"]) == 0
+    assert cli.main(["analyse", "1", *data, "--output", str(tmp_path), "--sample-size", "2"]) == 0
     assert [ParquetResults(spark, str(tmp_path)).read(table).count() for table in RESULTS] == [1, 2, 3, 1, 3]
 
 

@@ -41,7 +41,8 @@ def test_daily_audience(spark, data_dir):
 def test_weekly_reach(spark, data_dir):
     sql = f"""
         WITH {shared_sql.ACTIONS},
-        clicks AS (SELECT click_category_id AS category, ts::DATE AS day, user_id FROM actions WHERE user_id IS NOT NULL)
+        clicks AS (SELECT click_category_id AS category, ts::DATE AS day, user_id
+                   FROM actions WHERE user_id IS NOT NULL)
         SELECT category, today, count(*) FILTER (day = today), count(DISTINCT user_id) FILTER (day = today),
                count(DISTINCT user_id)
         FROM (SELECT DISTINCT category, day AS today FROM clicks) JOIN clicks USING (category)

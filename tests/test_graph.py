@@ -1,12 +1,11 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from random import Random
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
-from hypothesis import strategies as st
 
 from sessionlens.graph.communities import find_communities
-from sessionlens.graph.components import strong_components, weak_components
+from sessionlens.graph.components import MAX_PIECE_LINKS, strong_components, weak_components
 from sessionlens.graph.cycles import short_cycles
 from sessionlens.graph.forests import resolve_chains
 from sessionlens.graph.paths import longest_paths, nearest_target
@@ -18,7 +17,16 @@ from tests.rows import frame
 
 EDGE = {"src": "bigint", "dst": "bigint"}
 
-small_graphs = st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11)), min_size=6, max_size=24)
+
+@pytest.fixture(scope="module")
+def many_small_graphs():
+    """Four hundred random graphs side by side, from sparse to dense, with self-loops and parallel edges."""
+    random = Random(0)
+    return [
+        (offset - random.randrange(16), offset - random.randrange(16))
+        for offset in range(0, 40_000, 100)
+        for _ in range(random.randint(1, 40))
+    ]
 
 
 def chain(vertices):
@@ -47,12 +55,15 @@ def undirected(edges):
     return edges + [(dst, src) for src, dst in edges]
 
 
-@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
-@given(graphs=st.lists(small_graphs, min_size=12, max_size=12))
-def test_components_equal_exhaustive_search(spark, graphs):
-    edges = [(100 * index - src, 100 * index - dst) for index, graph in enumerate(graphs) for src, dst in graph]
-    assert_rows(strong_components(frame(spark, EDGE, edges)), components_by_search(edges))
-    assert_rows(weak_components(frame(spark, EDGE, edges)), components_by_search(undirected(edges)))
+@pytest.mark.parametrize("max_piece_links", [MAX_PIECE_LINKS, 2])
+def test_strong_components_equal_exhaustive_search(spark, many_small_graphs, max_piece_links):
+    found = strong_components(frame(spark, EDGE, many_small_graphs), max_piece_links=max_piece_links)
+    assert_rows(found, components_by_search(many_small_graphs))
+
+
+def test_weak_components_equal_exhaustive_search(spark, many_small_graphs):
+    found = weak_components(frame(spark, EDGE, many_small_graphs))
+    assert_rows(found, components_by_search(undirected(many_small_graphs)))
 
 
 def test_cycle_edges_of_a_worked_example(spark):

@@ -67,7 +67,8 @@ def test_a_backfill_adds_only_new_actions_and_leaves_other_dates_untouched(spark
 
 
 def test_the_clean_table_is_partitioned_and_holds_id_arrays(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", user_visit_action=[action("a", order_product_ids="02,x,2", pay_product_ids=",")])
+    rows = [action("a", order_product_ids="02,x,2", pay_product_ids=",")]
+    data_dir = write_tables(tmp_path / "in", user_visit_action=rows)
     normalize_actions(spark, data_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "clean_actions/date=2024-03-01"))
     assert_rows(stored.select("order_product_ids", "pay_product_ids"), [([2, 2], None)])

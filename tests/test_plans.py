@@ -26,8 +26,8 @@ def series(spark):
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("combine", [F.sum, F.min, F.max])
 def test_running_totals_equal_a_plain_window(series, combine, inclusive):
-    block = F.floor(F.col("time") / 7)
-    actual = running(series, "total", combine, F.col("value"), keys=["key"], order=["time"], block=block, inclusive=inclusive)
+    layout = {"keys": ["key"], "order": ["time"], "block": F.floor(F.col("time") / 7)}
+    actual = running(series, "total", combine, F.col("value"), inclusive=inclusive, **layout)
     so_far = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     assert_rows(actual, series.withColumn("total", combine("value").over(so_far)))
 

@@ -35,7 +35,8 @@ FIRST_TASK_RESULTS = {
     "session_aggr_stat": [(1, 2, 0.0, 0.5, *[0.0] * 7, 0.5, 0.5, *[0.0] * 4)],
     "session_random_extract": [(1, "a", at(0), LONG_KEYWORD, "0,7"), (1, "b", at(0), "", "7")],
     "session_detail": [
-        tuple({"task_id": 1, **row}.get(name) for name in RESULTS["session_detail"]) for row in [*ACTIONS[:4], ACTIONS[5]]
+        tuple({"task_id": 1, **row}.get(name) for name in RESULTS["session_detail"])
+        for row in [*ACTIONS[:4], ACTIONS[5]]
     ],
     "top10_category": [(1, 7, 2, 2, 0), (1, 0, 2, 0, 0), (1, 9, 0, 0, 1)],
     "top10_session": [(1, 7, "a", 1), (1, 7, "b", 1), (1, 0, "a", 2)],
@@ -123,7 +124,8 @@ class TestDatabase:
             append(self, table, rows.union(rows) if retried else rows)
 
         monkeypatch.setattr(Database, "append", append_with_retry)
-        store, tables = DatabaseResults(database), {"top10_category": frame(spark, RESULTS["top10_category"], self.ROWS)}
+        store = DatabaseResults(database)
+        tables = {"top10_category": frame(spark, RESULTS["top10_category"], self.ROWS)}
         if doubled_deliveries < store.attempts:
             store.replace([1], tables)
             assert_rows(store.read("top10_category"), self.ROWS)
@@ -163,7 +165,8 @@ class FaultyResults(ParquetResults):
 class TestQueue:
     def queue(self, spark, tmp_path, tasks, shop, tasks_per_scan=16, **faults):
         store = FaultyResults(spark, str(tmp_path), **faults)
-        return TaskQueue(tasks, *shop, store, status_table(spark, str(tmp_path / "tasks")), tasks_per_scan=tasks_per_scan)
+        statuses = status_table(spark, str(tmp_path / "tasks"))
+        return TaskQueue(tasks, *shop, store, statuses, tasks_per_scan=tasks_per_scan)
 
     def test_a_failing_task_does_not_stop_the_others(self, spark, tmp_path, tasks, shop):
         queue = self.queue(spark, tmp_path, tasks, shop, faulty_task=2)

@@ -17,7 +17,8 @@ def log(spark, rows):
 
 
 def starting_at(spark, seconds):
-    return frame(spark, {"session_id": "string", "start_time": "timestamp_ntz"}, [(f"s{n}", at(s)) for n, s in enumerate(seconds)])
+    rows = [(f"s{number}", at(second)) for number, second in enumerate(seconds)]
+    return frame(spark, {"session_id": "string", "start_time": "timestamp_ntz"}, rows)
 
 
 def test_rollup_keeps_values_that_contain_each_other(spark):
@@ -52,7 +53,7 @@ def test_counters_gathered_while_writing_describe_the_written_table(spark, tmp_p
     rows = [action(session, second) for session, second in zip("aabbccd", [0, 1, 0, 3, 0, 4, 0])]
     counters = write_session_table(log(spark, rows), str(tmp_path / "sessions"))
     assert counters == dict(sessions.counters(spark.read.parquet(str(tmp_path / "sessions"))).collect())
-    assert {name: count for name, count in counters.items() if count} == {"session_count": 4, "1s_3s": 2, "4s_6s": 1, "1_3": 4}
+    assert +Counter(counters) == {"session_count": 4, "1s_3s": 2, "4s_6s": 1, "1_3": 4}
 
 
 def test_a_placeholder_for_no_click_is_cleared_on_request(spark):
