@@ -69,9 +69,10 @@ def _queue(args: argparse.Namespace) -> int:
 
 def _run(args: argparse.Namespace) -> int:
     query = all_queries()[args.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    output = {"output_dir": f"{args.output}/{args.name}"} if args.output and writes_tables else {}
-    result = query(_session(args), args.data_dir, **output)
+    arguments = dict(args.set)
+    if args.output and "output_dir" in inspect.signature(query).parameters:
+        arguments["output_dir"] = f"{args.output}/{args.name}"
+    result = query(_session(args), args.data_dir, **arguments)
     if args.output:
         result = write_table(result, f"{args.output}/{args.name}/result")
     result.show()
@@ -125,6 +126,11 @@ def _options(args: argparse.Namespace) -> AnalysisOptions:
     return AnalysisOptions(args.sample_size, args.seed, args.top_categories, args.top_sessions)
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     source = inputs.add_mutually_exclusive_group()
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=all_queries(), metavar="NAME")
     run.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each input table")
     run.add_argument("--output", help="folder for the result and for any tables that the query writes")
+    run.add_argument("--set", type=_assignment, action="append", default=[], help="a parameter, such as append=true")
     run.set_defaults(command=_run, hive=False)
 
     stream = commands.add_parser("stream", parents=[inputs], help="start or resume a streaming job")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators.log_lines import parse_lines
+from sessionlens.plans.matching import drop_matching, keep_matching
 from sessionlens.plans.reuse import cached, materialize
 from sessionlens.plans.unions import stack
-from sessionlens.sources.folders import exists
 from sessionlens.sources.schemas import ACTION, INPUTS, Schema
-from sessionlens.sources.tables import appending, declare_table, read_or_empty
+from sessionlens.sources.tables import appending, declare_table, read_or_empty, write_once
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -52,9 +52,7 @@ class DatedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, repeats included. A table that was started is left alone."""
-        if not exists(self.spark, f"{self.folder}/_SUCCESS"):
-            writer = rows.select(*self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("date").parquet(self.folder)
+        write_once(rows.select(*self.schema), self.folder, "date")
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows that the table lacks. Only the partitions of their dates are read."""
@@ -128,10 +126,5 @@ def backfill(lines: DataFrame, target: DatedTable, quarantine: Quarantine) -> Da
 
 
 def _missing_from(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The semi join comes first so that a small delivery is matched without shuffling the stored table.
-
-    Keys are compared as structs, in which null equals null.
-    """
-    keyed = rows.withColumn("_key", F.struct(*key))
-    present = stored.select(F.struct(*key).alias("_key")).join(keyed, "_key", "left_semi").distinct()
-    return keyed.join(present, "_key", "left_anti").drop("_key")
+    """Matching the stored keys first lets a small delivery be checked without shuffling the stored table."""
+    return drop_matching(rows, keep_matching(stored.select(*key), rows, key).distinct(), key)

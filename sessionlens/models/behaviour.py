@@ -13,7 +13,7 @@ from sessionlens.plans.reuse import materialize, materialize_counted
 MEASURES = ("step_length", "visit_length", "search_count", "click_count")
 
 
-def cluster_sessions(actions: DataFrame, clusters: int = 5, starts: int = 4, seed: int = 0) -> DataFrame:
+def cluster_sessions(actions: DataFrame, clusters: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each session that has a valid time, with its ``MEASURES`` and its k-means ``cluster``.
 
     Distances are taken between the logarithms of the measures. Many sessions share a point, so the fit sees

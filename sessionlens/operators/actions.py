@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.id_lists import has_id, parse_ids
 from sessionlens.functions.times import hour_key, parse_time, to_second
+from sessionlens.plans.reuse import computed_once
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -52,9 +53,7 @@ def having(actions: DataFrame, *columns: str) -> DataFrame:
 
 def timed(actions: DataFrame, *required: str) -> DataFrame:
     """The rows that fill ``required`` and have a valid time, which is added as ``second``."""
-    # A filter cannot move below a generator, so the time is parsed once and not again inside the filter.
-    parsed = having(actions, *required).withColumn("second", F.explode(F.array(action_second())))
-    return parsed.where(F.col("second").isNotNull())
+    return computed_once(having(actions, *required), second=action_second()).where("second IS NOT NULL")
 
 
 def normalize(actions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sessionlens.functions.numbers import to_cents
 from sessionlens.functions.times import parse_compact_day
 from sessionlens.graph.trails import order_trails
 from sessionlens.plans.ordered import number_rows, running
-from sessionlens.plans.reuse import materialize
+from sessionlens.plans.reuse import computed_once, materialize
 from sessionlens.sources.schemas import INPUTS
 
 # How ``jdbz`` spells the two directions.
@@ -29,19 +29,23 @@ _TIME = r"\A\d{1,6}\z"
 
 def usable_entries(ledger: DataFrame) -> DataFrame:
     """The complete and well-formed entries, with ``txn_date`` as a date and ``txn_time`` as a number."""
-    return ledger.where(_problem().isNull()).select(
-        *ACCOUNT,
-        parse_compact_day(F.col("hxjyrq")).alias("txn_date"),
-        F.col("hxjysj").try_cast("int").alias("txn_time"),
-        "jdbz",
-        "jyje",
-        "zhye",
-    )
+    return _parsed(ledger).where("reason IS NULL").select(*MOMENT, "jdbz", "jyje", "zhye")
 
 
 def unusable_entries(ledger: DataFrame) -> DataFrame:
     """All other entries as they are stored, with the ``reason`` why they cannot be used."""
-    return ledger.withColumn("reason", _problem()).where("reason IS NOT NULL")
+    return _parsed(ledger).where("reason IS NOT NULL").select(*ledger.columns, "reason")
+
+
+def rejects_by_branch(ledger: DataFrame) -> DataFrame:
+    """Per branch and ``reason``, the unusable ``entries`` and their ``share`` of all the branch's entries."""
+    return (
+        _parsed(ledger)
+        .groupBy("org_no", "reason")
+        .agg(F.count("*").alias("entries"))
+        .withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("org_no")))
+        .where("reason IS NOT NULL")
+    )
 
 
 def in_sequence(entries: DataFrame) -> DataFrame:
@@ -161,14 +165,18 @@ def monthly_turnover(entries: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def _problem() -> Column:
-    incomplete = reduce(operator.or_, map(F.isnull, INPUTS["ledger_entry"]))
-    return (
-        F.when(incomplete, "missing_value")
+def _parsed(ledger: DataFrame) -> DataFrame:
+    time = F.col("hxjysj")
+    parsed = computed_once(
+        ledger, txn_date=parse_compact_day(F.col("hxjyrq")), txn_time=F.when(time.rlike(_TIME), time.try_cast("int"))
+    )
+    reason = (
+        F.when(reduce(operator.or_, map(F.isnull, INPUTS["ledger_entry"])), "missing_value")
         .when(~F.col("jdbz").isin(CREDIT, DEBIT), "bad_direction")
-        .when(parse_compact_day(F.col("hxjyrq")).isNull(), "bad_date")
-        .when(~F.col("hxjysj").rlike(_TIME), "bad_time")
+        .when(F.isnull("txn_date"), "bad_date")
+        .when(F.isnull("txn_time"), "bad_time")
     )
+    return parsed.withColumn("reason", reason)
 
 
 def _is_credit() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, period_of
-from sessionlens.operators.actions import timed
+from sessionlens.operators.actions import is_payment, timed
 from sessionlens.operators.tasks import Task, actions_by_task, task_ids
 from sessionlens.plans.ordered import running
 
@@ -47,6 +47,25 @@ def transitions(actions: DataFrame) -> DataFrame:
     )
 
 
+def landing_pages(actions: DataFrame) -> DataFrame:
+    """Per page on which sessions begin: those sessions, the share that sees no other page, and the share that pays."""
+    return (
+        timed(actions, "session_id", "page_id")
+        .groupBy("session_id")
+        .agg(
+            F.min(F.struct("second", "page_id"))["page_id"].alias("page_id"),
+            (F.min("page_id") == F.max("page_id")).alias("bounced"),
+            F.bool_or(is_payment()).alias("paid"),
+        )
+        .groupBy("page_id")
+        .agg(
+            F.count("*").alias("sessions"),
+            (F.count_if("bounced") / F.count("*")).alias("bounce_rate"),
+            (F.count_if("paid") / F.count("*")).alias("payment_rate"),
+        )
+    )
+
+
 def flow_conversion(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """For each step of each task's page flow, its hits and their ratio to the hits of the step before.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, from_second, period_of
-from sessionlens.operators.actions import having, timed
+from sessionlens.operators.actions import timed
 from sessionlens.plans.ordered import running
 from sessionlens.plans.reuse import materialize
 
@@ -70,15 +70,18 @@ def hourly_peaks(actions: DataFrame) -> DataFrame:
 def robots(actions: DataFrame, min_actions: int = 20, seconds: int = 60) -> DataFrame:
     """The sessions with at least ``min_actions`` distinct actions within some span of ``seconds``.
 
-    Sessions are examined an hour at a time. Each hour also gets a copy of the next one's first seconds, so no
-    burst is missed at the boundary.
+    A burst has half of its actions within one fixed period of that length, so a cheap count per period clears
+    most sessions before whole rows are compared. The rest are examined an hour at a time, each hour with a copy
+    of the next one's first seconds so that no burst is missed at the boundary.
     """
     second = F.col("second")
+    periods = timed(actions, "session_id").groupBy("session_id", period_of(second, seconds)).count()
+    suspects = materialize(periods.where(2 * F.col("count") >= min_actions).select("session_id").distinct())
     length = max(HOUR, seconds)
     own_block = period_of(second, length)
     span = Window.partitionBy("session_id", "block").orderBy(second).rangeBetween(0, seconds - 1)
     return (
-        timed(having(actions, "session_id").distinct())
+        timed(actions.join(suspects, "session_id", "left_semi").distinct())
         .groupBy("session_id", second)
         .agg(F.min("user_id").alias("user_id"), F.count("*").alias("actions"))
         .withColumn("block", F.explode(F.sequence(period_of(second - seconds + 1, length), own_block)))

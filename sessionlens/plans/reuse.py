@@ -1,4 +1,4 @@
-"""Keeping intermediate rows that are needed more than once."""
+"""Keeping intermediate results that are needed more than once."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +35,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_written"]
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that will be filtered on.
+
+    After ``withColumns`` the optimizer would copy their expressions into the filter, and so evaluate them twice.
+    It cannot move a filter below a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. Blocks lost with an executor are recomputed."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.cell_store import CellStore, export_cells, read_export
+from sessionlens.operators.accounts import version_history
 from sessionlens.operators.cells import to_cells
 from sessionlens.sources.folders import new_folder
 from sessionlens.sources.schemas import ACCOUNT
@@ -56,3 +57,16 @@ WITH winners AS (
 SELECT {_CELLS}, change_id
 FROM (FROM winners WHERE NOT is_deleted UNION ALL BY NAME FROM account_wide ANTI JOIN winners USING (id))
 """
+
+
+def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each account has had, with the times between which it was valid."""
+    return version_history(read_table(spark, data_dir, "account_wide"), read_table(spark, data_dir, "account_delta"))
+
+
+ACCOUNT_VERSION_HISTORY_SQL = f"""
+SELECT {", ".join(ACCOUNT)}, change_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_id) AS valid_to
+FROM (FROM account_wide UNION BY NAME FROM account_delta)
+QUALIFY is_deleted IS NOT TRUE AND (valid_from = valid_to) IS NOT TRUE
+"""

@@ -50,6 +50,21 @@ FROM steps GROUP BY from_page, to_page
 """
 
 
+def landing_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page on which sessions begin, how often they go no further and how often they pay."""
+    return pages.landing_pages(read_table(spark, data_dir, "user_visit_action"))
+
+
+LANDING_PAGE_OUTCOMES_SQL = f"""
+WITH {sql.ACTIONS}
+SELECT landing AS page_id, count(*) AS sessions, avg((pages = 1)::INT) AS bounce_rate, avg(paid::INT) AS payment_rate
+FROM (SELECT first(page_id ORDER BY ts, page_id) AS landing, count(DISTINCT page_id) AS pages,
+             bool_or(len({sql.ids("pay_category_ids")}) > 0) AS paid
+      FROM actions WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND ts IS NOT NULL GROUP BY session_id)
+GROUP BY landing
+"""
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that search, then click, then order, then pay."""
     return funnel.daily_funnel(read_table(spark, data_dir, "user_visit_action"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.operators import affinity, categories, products
+from sessionlens.operators.tasks import readable_tasks
 from sessionlens.queries import shared_sql as sql
 from sessionlens.sources.tables import read_table
 
@@ -173,6 +174,23 @@ QUALIFY position <= 10
 """
 
 
+def product_task_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product task, the ten products that were clicked, ordered and paid for most in its dates."""
+    actions, names = read_table(spark, data_dir, "user_visit_action"), read_table(spark, data_dir, "product_info")
+    tasks = readable_tasks(read_table(spark, data_dir, "analysis_task"), "product")
+    return products.top_for_tasks(actions, names, tasks)
+
+
+PRODUCT_TASK_RANKING_SQL = f"""
+WITH {sql.TASK_ACTIONS},
+counts AS ({sql.category_counts("task_actions", "task_id, task_type,").replace("category", "product")})
+SELECT task_id, row_number() OVER (
+           PARTITION BY task_id ORDER BY {sql.CATEGORY_ORDER.replace("category", "product")})::INT AS position,
+       product_id, product_name, click_count, order_count, pay_count
+FROM counts LEFT JOIN product_info USING (product_id) WHERE task_type = 'product' QUALIFY position <= 10
+"""
+
+
 def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's JSON attributes as typed columns."""
     return products.flatten_attributes(read_table(spark, data_dir, "product_info"))

@@ -18,6 +18,24 @@ def ledger_sequence_job(spark: SparkSession, data_dir: str, output_dir: str | No
 LEDGER_SEQUENCE_JOB_SQL = f"WITH {sql.ENTRIES} FROM sequenced"
 
 
+def ledger_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bookings of each branch are unusable, and why."""
+    return ledger.rejects_by_branch(read_table(spark, data_dir, "ledger_entry"))
+
+
+LEDGER_REJECT_SUMMARY_SQL = """
+SELECT org_no,
+       CASE WHEN list_count([org_no, hqckzh, jdbz, jyje::VARCHAR, zhye::VARCHAR, hxjyrq, hxjysj]) < 7
+                 THEN 'missing_value'
+            WHEN jdbz NOT IN ('贷', '借') THEN 'bad_direction'
+            WHEN NOT regexp_full_match(hxjyrq, '[0-9]{8}') OR hxjyrq < '0001'
+                 OR try_strptime(hxjyrq, '%Y%m%d') IS NULL THEN 'bad_date'
+            WHEN NOT regexp_full_match(hxjysj, '[0-9]{1,6}') THEN 'bad_time' END AS reason,
+       count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY org_no) AS share
+FROM ledger_entry GROUP BY org_no, reason QUALIFY reason IS NOT NULL
+"""
+
+
 def ledger_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings whose opening balance continues no neighbouring booking."""
     return ledger.balance_breaks(_entries(spark, data_dir))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from sessionlens.sources import folders
 from sessionlens.sources.schemas import INPUTS, Schema, conform, ddl, empty_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -65,6 +67,19 @@ def catalog_tables(spark: SparkSession, data_dir: str, *names: str) -> list[Data
     return [catalog_table(spark, name, database) for name in names]
 
 
+def write_once(rows: DataFrame, folder: str, *partition_columns: str) -> bool:
+    """Write a Parquet folder unless an earlier write of it was completed. Returns whether it was written."""
+    if is_complete(rows.sparkSession, folder):
+        return False
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option(_MARK_SUCCESS, True)
+    (writer.partitionBy(*partition_columns) if partition_columns else writer).parquet(folder)
+    return True
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return folders.exists(spark, f"{folder}/_SUCCESS")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends these rows and nothing else.
 

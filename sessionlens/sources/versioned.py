@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.plans.matching import drop_matching
 from sessionlens.sources import folders
 from sessionlens.sources.schemas import Schema, conform, ddl, empty_table
+from sessionlens.sources.tables import is_complete, write_once
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)")
 
@@ -38,7 +40,7 @@ class VersionedTable:
         """The latest snapshot and the change sets after it, oldest first."""
         current = []
         for version in reversed(self._stored_versions()):
-            if self._is_complete(version.folder):
+            if is_complete(self.spark, version.folder):
                 current.append(version)
                 if version.is_snapshot:
                     break
@@ -63,13 +65,9 @@ class VersionedTable:
         newest = F.max("_version").over(Window.partitionBy(*self.key))
         rows = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
         if snapshots:
-            rows = self._join_on_key(self._scan(snapshots), changes, "left_anti").unionByName(rows)
+            rows = drop_matching(self._scan(snapshots), changes, self.key).unionByName(rows)
         return rows.drop("_version")
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._join_on_key(self.read(), keys, "left_semi")
-
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table. Their partitioning and order are kept in the files."""
         self._write(rows, number, "snapshot")
@@ -85,18 +83,10 @@ class VersionedTable:
         return self.spark.read.schema(ddl(self.schema)).parquet(self._folder_of(number, "changes"))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        folder = self._folder_of(number, kind)
-        writer = conform(rows, self.schema).withColumn("_version", F.lit(number).cast("bigint")).write
-        if self._is_complete(folder):
+        stamped = conform(rows, self.schema).withColumn("_version", F.lit(number).cast("bigint"))
+        if not write_once(stamped, self._folder_of(number, kind)):
             # A repeated streaming batch commits its aggregation state only if its rows are consumed.
-            writer.format("noop").mode("append").save()
-        else:
-            writer.mode("overwrite").parquet(folder)
-
-    def _join_on_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        """Keys are compared as structs, in which null equals null."""
-        key = F.struct(*self.key)
-        return rows.join(keys.select(key.alias("_key")), key == F.col("_key"), how)
+            stamped.write.format("noop").mode("append").save()
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = {**self.schema, "_version": "bigint"}
@@ -110,6 +100,3 @@ class VersionedTable:
 
     def _folder_of(self, number: int, kind: str) -> str:
         return f"{self.folder}/{number:010d}-{kind}"
-
-    def _is_complete(self, folder: str) -> bool:
-        return folders.exists(self.spark, f"{folder}/_SUCCESS")

@@ -1,6 +1,5 @@
 """What all streaming jobs share: starting, resuming, and replaying a stored table."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,9 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionlens.sources.folders import exists
 from sessionlens.sources.schemas import INPUTS, ddl
-from sessionlens.sources.tables import read_table, table_path
+from sessionlens.sources.tables import read_table, table_path, write_once
 
 # No row is dropped for lateness, so state never expires and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -72,9 +70,8 @@ class StreamingJob(ABC):
         files, cores = len(history.inputFiles()), self.spark.sparkContext.defaultParallelism
         if files < batches:
             files, landing = batches * cores, f"{self.folder}/replayed"
-            if not exists(self.spark, f"{landing}/_SUCCESS"):
-                history.repartition(files).write.mode("overwrite").parquet(landing)
-        files_per_batch = math.ceil(files / batches)
+            write_once(history.repartition(files), landing)
+        files_per_batch = files // batches
         # Adaptive execution cannot resize stateful shuffles, so they are sized after the input.
         settings = {"spark.sql.shuffle.partitions": str(max(files_per_batch, cores))}
         self.start(self.watch(landing, files_per_batch), settings, availableNow=True).awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.times import HOUR, from_second, period_of
 from sessionlens.operators import categories
 from sessionlens.operators.actions import having, timed
+from sessionlens.plans.matching import keep_matching
 from sessionlens.plans.reuse import cached
 from sessionlens.sources.versioned import VersionedTable
 from sessionlens.streaming.base import StreamingJob
@@ -50,7 +51,7 @@ class CitySlidingClicks(StreamingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(self._count(batch)) as added:
-            both = self.windows.matching(added).unionByName(added)
+            both = keep_matching(self.windows.read(), added, self.windows.key).unionByName(added)
             totals = both.groupBy(*self.windows.key).agg(F.sum("click_count").alias("click_count"))
             self.windows.upsert(totals, number)
 

@@ -55,6 +55,7 @@ _TASKS = [
     ("page", "new", '{"targetPageFlow": ["0,1,1,x,02,77,0"], "startDate": ["2024-03-10"]}'),
     ("page", "new", '{"targetPageFlow": ["2,1"]}'),
     ("page", "new", "{}"),
+    ("product", "new", '{"endDate": ["2024-03-11"]}'),
     (None, "new", "{}"),
 ]
 

@@ -57,6 +57,12 @@ def test_run_stores_the_result_beside_the_tables_of_the_query(spark, data, tmp_p
     assert spark.read.parquet(str(tmp_path / "session_counters/sessions")).count() == 3
 
 
+def test_run_passes_parameters_on(spark, data, tmp_path):
+    command = ["run", "delimited_text_export_job", *data, "--output", str(tmp_path), "--set", "append=true"]
+    assert [cli.main(command), cli.main(command)] == [0, 0]
+    assert spark.read.text(str(tmp_path / "delimited_text_export_job/user_visit_action")).count() == 6
+
+
 def test_stream_catches_up_with_a_landing_folder(data, tmp_path, capsys):
     write_file(tmp_path / "landing/0.parquet", "user_visit_action", ACTIONS)
     folders = ["--landing", str(tmp_path / "landing"), "--output", str(tmp_path / "out")]

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sessionlens.graph.edges import degrees, label_ends
 from sessionlens.operators import actions, sessions
@@ -21,6 +21,29 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def log_scans(plans: str) -> list[list[str]]:
+    """The columns that each scan of the action log reads."""
+    scans = re.findall(r"FileScan.*user_visit_action.*ReadSchema: struct<(.*)>", plans)
+    return [re.findall(r"(\w+):", scan) for scan in scans]
+
+
+@pytest.fixture
+def plans_of(spark, small_dir, monkeypatch):
+    """A function that gives the plans of everything a query writes on its way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        write(writer, path)
+        plans.append(plan_of(writer._df))
+
+    def run(name: str) -> str:
+        result = QUERIES[name](spark, small_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return run
+
+
 @pytest.fixture(autouse=True)
 def whole_plan_text(settings):
     settings({"spark.sql.maxMetadataStringLength": 2000})
@@ -51,26 +74,29 @@ def test_task_dates_prune_the_partitions_of_a_catalog_table(spark, tmp_path, tas
         ("approx_daily_audience", "date user_id session_id click_product_id"),
     ],
 )
-def test_the_log_is_scanned_once_and_only_for_the_columns_needed(spark, small_dir, name, columns):
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    scans = re.findall(r"FileScan.*user_visit_action.*ReadSchema: struct<(.*)>", plan)
-    assert [re.findall(r"(\w+):", scan) for scan in scans] == [columns.split()]
+def test_the_log_is_scanned_once_and_only_for_the_columns_needed(plans_of, name, columns):
+    assert log_scans(plans_of(name)) == [columns.split()]
+
+
+@pytest.mark.parametrize("name", ["session_analysis_job", "session_task_queue_job"])
+def test_the_session_analysis_scans_the_log_three_times_for_any_number_of_tasks(plans_of, name):
+    assert len(log_scans(plans_of(name))) == 3
 
 
 @pytest.mark.parametrize("name", ["top_categories", "top_sessions_per_category", "daily_top_keywords"])
-def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, name):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, small_dir)))
+def test_top_lists_are_cut_before_their_shuffle(plans_of, name):
+    assert re.search(r"WindowGroupLimit.*Partial", plans_of(name))
 
 
-def test_a_global_top_list_needs_no_full_sort(spark, small_dir):
-    assert "TakeOrderedAndProject" in plan_of(QUERIES["lowest_paid_staff"](spark, small_dir))
+def test_a_global_top_list_needs_no_full_sort(plans_of):
+    assert "TakeOrderedAndProject" in plans_of("lowest_paid_staff")
 
 
 @pytest.mark.parametrize(
     "name", ["staff_salary_grades", "graded_staff_report", "category_daily_trend", "page_flow_conversion"]
 )
-def test_range_and_grid_queries_use_no_nested_loop(spark, small_dir, like_a_cluster, name):
-    assert not re.search("NestedLoop|Cartesian", plan_of(QUERIES[name](spark, small_dir)))
+def test_range_and_grid_queries_use_no_nested_loop(plans_of, like_a_cluster, name):
+    assert not re.search("NestedLoop|Cartesian", plans_of(name))
 
 
 class TestHotJoinKeysAreSplit:

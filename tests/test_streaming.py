@@ -93,3 +93,11 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert_rows(job.replay(odd_dir), first)
     assert job.balances.latest_number() == 2
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_a_partitioned_table_is_replayed_where_it_lies(spark, tmp_path, odd_dir):
+    history = read_table(spark, odd_dir, "user_visit_action")
+    history.write.partitionBy("date").parquet(str(tmp_path / "user_visit_action.parquet"))
+    result = DailyTopCategories(spark, str(tmp_path / "job")).replay(str(tmp_path))
+    assert_matches_sql(result, streams.STREAM_TOP_CATEGORIES_SQL, odd_dir)
+    assert not (tmp_path / "job/replayed").exists()
