@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.graph.components import weak_components
 from sessionlens.graph.forests import resolve_chains
+from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.ordered import number_rows
 from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured
 from sessionlens.plans.unions import stack
@@ -94,7 +95,7 @@ def _link_by_joins(edges: DataFrame) -> DataFrame:
         return number_rows(circuit.selectExpr("group", f"{end} AS vertex", f"id AS {name}"), [name], _VERTEX)
 
     turns = numbered_at("dst", "src").join(numbered_at("src", "dst"), [*_VERTEX, "position"]).drop("position")
-    turns = _splice_loops(materialize(turns))
+    turns = _splice_loops(_with_loops(materialize(turns)))
     predecessors = circuit.join(turns.selectExpr("dst AS id", "src AS previous"), "id")
     depths = resolve_chains(predecessors.selectExpr("id", "IF(closing, NULL, previous) AS parent"))
     placed = materialize(circuit.where("NOT closing").join(depths, "id"))
@@ -102,23 +103,50 @@ def _link_by_joins(edges: DataFrame) -> DataFrame:
     return placed.join(connected, "group").selectExpr("group", "payload", "IF(connected, depth, NULL) AS position")
 
 
+def _with_loops(turns: DataFrame) -> DataFrame:
+    """Each turn, from edge ``src`` to edge ``dst``, with the ``loop`` it lies on, found by pointer doubling."""
+
+    def step(state: DataFrame) -> DataFrame:
+        ahead = state.selectExpr("src AS dst", "dst AS further", "loop AS loop_ahead")
+        return state.join(ahead, "dst").selectExpr(
+            "src", "further AS dst", "least(loop, loop_ahead) AS loop", "loop_ahead < loop AS changed"
+        )
+
+    # Hashed names put the loops in a random order. XXH64 maps 64-bit integers one to one.
+    loops = until_stable(turns.selectExpr("src", "dst", "xxhash64(src) AS loop"), step)
+    return turns.join(loops.drop("dst"), "src")
+
+
 def _splice_loops(turns: DataFrame) -> DataFrame:
-    """Rewire ``turns``, each from edge ``src`` to edge ``dst`` at a vertex, until no two loops share a vertex.
+    """Rewire the turns until no two loops share a vertex.
 
     Every loop picks one vertex where it meets a lower loop. Passing the exits of the chosen turns around at
     such a vertex merges their loops, and since loops only ever join lower ones, no merge undoes another.
     """
     while True:
-        loops = weak_components(turns).selectExpr("id AS src", "xxhash64(component) AS loop")
-        visits = materialize(turns.join(loops, "src").groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src")))
-        hosts = materialize(visits.groupBy(*_VERTEX).agg(F.min_by("src", "loop").alias("host")))
-        meetings = visits.join(hosts, _VERTEX).where("src <> host")
-        guests, merges = materialize_counted(meetings.groupBy("loop").agg(F.expr("min(array(src, host)) AS pair")))
+        turns = materialize(turns)
+        visits = turns.groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src"))
+        hosts = visits.groupBy(*_VERTEX).agg(F.expr("min(struct(loop, src)) AS host"), F.expr("count(*) AS loops"))
+        guests, merges = materialize_counted(
+            visits.join(materialize(hosts.where("loops > 1")), _VERTEX)
+            .where("loop > host.loop")
+            .groupBy("loop")
+            .agg(F.min("src").alias("src"), F.min_by("host", "src").alias("host"))
+        )
         if not merges:
             return turns
-        chosen = turns.join(guests.selectExpr("explode(pair) AS src").distinct(), "src")
-        ring = materialize(number_rows(chosen, ["src"], _VERTEX))
-        sizes = materialize(ring.groupBy(*_VERTEX).count())
-        exits = ring.join(sizes, _VERTEX).selectExpr(*_VERTEX, "position % count + 1 AS position", "dst")
-        rewired = ring.drop("dst").join(exits, [*_VERTEX, "position"]).drop("position")
-        turns = materialize(turns.join(ring, "src", "left_anti").unionByName(rewired))
+        chosen = guests.selectExpr("explode(array(src, host.src)) AS src").distinct()
+        merged = weak_components(guests.selectExpr("loop AS src", "host.loop AS dst"))
+        turns = (
+            stack([turns.join(chosen, "src", "left_anti"), _pass_exits_around(turns.join(chosen, "src"))])
+            .join(merged.selectExpr("id AS loop", "component"), "loop", "left")
+            .selectExpr(*_VERTEX, "src", "dst", "coalesce(component, loop) AS loop")
+        )
+
+
+def _pass_exits_around(turns: DataFrame) -> DataFrame:
+    """At each vertex, give every turn the ``dst`` of the one before it, and the first that of the last."""
+    ring = materialize(number_rows(turns, ["src"], _VERTEX))
+    sizes = materialize(ring.groupBy(*_VERTEX).count())
+    exits = ring.join(sizes, _VERTEX).selectExpr(*_VERTEX, "position % count + 1 AS position", "dst")
+    return ring.drop("dst").join(exits, [*_VERTEX, "position"]).drop("position")

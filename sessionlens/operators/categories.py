@@ -5,51 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.functions.id_lists import parse_ids
 from sessionlens.functions.times import day_of
-from sessionlens.operators.actions import having, is_click, timed
+from sessionlens.operators import interactions
+from sessionlens.operators.actions import having, timed
+from sessionlens.operators.interactions import COUNTS
 from sessionlens.plans.ordered import number_rows, top_per_group
 from sessionlens.plans.reuse import materialize
 
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
 
-COUNTS = ("click_count", "order_count", "pay_count")
-
-
-def category_events(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row for each click and for each id in an order or payment list, with its ``kind``. One scan."""
-
-    def or_empty(ids: Column) -> Column:
-        return F.coalesce(ids, F.array().cast("array<bigint>"))
-
-    orders, payments = F.col("order_category_ids"), F.col("pay_category_ids")
-    lists = actions.where(is_click() | orders.isNotNull() | payments.isNotNull()).select(
-        *by,
-        or_empty(F.when(is_click(), F.array("click_category_id"))).alias("clicked"),
-        or_empty(parse_ids(orders)).alias("ordered"),
-        or_empty(parse_ids(payments)).alias("paid"),
-    )
-    entries = lists.select(
-        *by,
-        F.concat("clicked", "ordered", "paid").alias("ids"),
-        F.size("clicked").alias("first_order"),
-        (F.size("clicked") + F.size("ordered")).alias("first_payment"),
-    ).select("*", F.posexplode("ids").alias("index", "category_id"))
-    index = F.col("index")
-    kind = F.when(index < F.col("first_order"), "click").when(index < F.col("first_payment"), "order")
-    return entries.select(*by, "category_id", kind.otherwise("pay").alias("kind"))
-
 
 def visited(actions: DataFrame) -> DataFrame:
     """The distinct categories that were clicked, ordered or paid for."""
-    return category_events(actions).select("category_id").distinct()
+    return interactions.events(actions, "category").select("category_id").distinct()
 
 
 def count_by_category(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Clicks, orders and payments per category. An id twice in one list counts twice. Works on streams."""
-    counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("click", "order", "pay"))
-    return category_events(actions, by).groupBy(*by, "category_id").agg(*counts)
+    """Clicks, orders and payments per category."""
+    return interactions.count(actions, "category", by)
 
 
 def total_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +33,14 @@ def total_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rank_all(counts: DataFrame) -> DataFrame:
     """Every category with its ``position`` by clicks, then orders, then payments, then lower id."""
-    ranked = number_rows(counts, _ranking())
+    ranked = number_rows(counts, interactions.ranking("category"))
     return ranked.select(F.col("position").cast("int"), "category_id", *COUNTS)
 
 
 def top_categories(counts: DataFrame, limit: int = TOP_CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` categories in the order of :func:`rank_all`."""
-    return top_per_group(counts, by, _ranking(), limit).select(*by, "position", "category_id", *COUNTS)
+    top = top_per_group(counts, by, interactions.ranking("category"), limit)
+    return top.select(*by, "position", "category_id", *COUNTS)
 
 
 def session_clicks(actions: DataFrame) -> DataFrame:
@@ -125,7 +100,3 @@ def _day_ranks(clicks: DataFrame) -> DataFrame:
     at_least = F.sum("categories").over(Window.partitionBy("day").orderBy(F.desc("click_count")))
     rank = (at_least - F.col("categories") + 1).cast("int")
     return tally.unionByName(unclicked).select("day", "click_count", rank.alias("day_rank"))
-
-
-def _ranking() -> list[Column]:
-    return [*map(F.desc, COUNTS), F.asc("category_id")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.json_text import parse_document, parse_integer, parse_number, scalar_text
-from sessionlens.operators import categories
+from sessionlens.operators import interactions
 from sessionlens.operators.actions import having
 from sessionlens.operators.tasks import Task, actions_by_task
 from sessionlens.plans.ordered import top_per_group
@@ -56,13 +56,9 @@ def top_by_city(actions: DataFrame, users: DataFrame, products: DataFrame, limit
 
 def top_for_tasks(actions: DataFrame, products: DataFrame, tasks: Sequence[Task], limit: int = 10) -> DataFrame:
     """In each task's dates, the products with the most clicks, then orders, then payments, with their names."""
-    # Products are counted and ranked exactly as categories are.
-    as_categories = actions_by_task(actions, tasks).selectExpr(
-        "task_id",
-        "click_product_id AS click_category_id",
-        "order_product_ids AS order_category_ids",
-        "pay_product_ids AS pay_category_ids",
+    counts = interactions.count(actions_by_task(actions, tasks), "product", ["task_id"])
+    return (
+        top_per_group(counts, ["task_id"], interactions.ranking("product"), limit)
+        .join(products, "product_id", "left")
+        .select("task_id", "position", "product_id", "product_name", *interactions.COUNTS)
     )
-    top = categories.top_categories(categories.count_by_category(as_categories, ["task_id"]), limit, ["task_id"])
-    named = top.withColumnRenamed("category_id", "product_id").join(products, "product_id", "left")
-    return named.select("task_id", "position", "product_id", "product_name", *categories.COUNTS)

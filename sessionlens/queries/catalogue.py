@@ -7,7 +7,7 @@ from sessionlens.operators.tasks import readable_tasks
 from sessionlens.queries import shared_sql as sql
 from sessionlens.sources.tables import read_table
 
-_COUNTS = sql.category_counts("user_visit_action")
+_COUNTS = sql.item_counts("user_visit_action")
 
 
 def visited_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +183,10 @@ def product_task_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_TASK_RANKING_SQL = f"""
 WITH {sql.TASK_ACTIONS},
-counts AS ({sql.category_counts("task_actions", "task_id, task_type,").replace("category", "product")})
+counts AS ({sql.item_counts("task_actions", "task_id, task_type,", "product")})
 SELECT task_id, row_number() OVER (
-           PARTITION BY task_id ORDER BY {sql.CATEGORY_ORDER.replace("category", "product")})::INT AS position,
+           PARTITION BY task_id ORDER BY click_count DESC, order_count DESC, pay_count DESC, product_id
+       )::INT AS position,
        product_id, product_name, click_count, order_count, pay_count
 FROM counts LEFT JOIN product_info USING (product_id) WHERE task_type = 'product' QUALIFY position <= 10
 """

@@ -14,17 +14,17 @@ def bucket_count(bucket: Bucket) -> str:
     return f"count(*) FILTER ({bucket.measure} >= {bucket.low}{upper})"
 
 
-def category_counts(rows: str, by: str = "") -> str:
-    """Clicks, orders and payments per category. ``by`` lists further keys and ends in a comma."""
+def item_counts(rows: str, by: str = "", item: str = "category") -> str:
+    """Clicks, orders and payments per category or product. ``by`` lists further keys and ends in a comma."""
     return f"""
-    SELECT {by} category_id,
+    SELECT {by} {item}_id,
            count(*) FILTER (kind = 'click') AS click_count,
            count(*) FILTER (kind = 'order') AS order_count,
            count(*) FILTER (kind = 'pay') AS pay_count
-    FROM (SELECT {by} click_category_id AS category_id, 'click' AS kind FROM {rows}
-          UNION ALL SELECT {by} unnest({ids("order_category_ids")}), 'order' FROM {rows}
-          UNION ALL SELECT {by} unnest({ids("pay_category_ids")}), 'pay' FROM {rows})
-    WHERE category_id IS NOT NULL
+    FROM (SELECT {by} click_{item}_id AS {item}_id, 'click' AS kind FROM {rows}
+          UNION ALL SELECT {by} unnest({ids(f"order_{item}_ids")}), 'order' FROM {rows}
+          UNION ALL SELECT {by} unnest({ids(f"pay_{item}_ids")}), 'pay' FROM {rows})
+    WHERE {item}_id IS NOT NULL
     GROUP BY ALL"""
 
 
@@ -133,7 +133,7 @@ RANKINGS = f"""{COHORTS},
 top_categories AS (
     SELECT task_id, row_number() OVER (PARTITION BY task_id ORDER BY {CATEGORY_ORDER})::INT AS position,
            category_id, click_count, order_count, pay_count
-    FROM ({category_counts("cohort_actions", "task_id,")})
+    FROM ({item_counts("cohort_actions", "task_id,")})
     QUALIFY position <= 10),
 top_sessions AS (
     SELECT task_id, category_id,

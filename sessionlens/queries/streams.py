@@ -57,7 +57,7 @@ def stream_top_categories(spark: SparkSession, data_dir: str, output_dir: str |
 
 STREAM_TOP_CATEGORIES_SQL = f"""
 SELECT date, row_number() OVER (PARTITION BY date ORDER BY {sql.CATEGORY_ORDER})::INT AS position, * EXCLUDE (date)
-FROM ({sql.category_counts("user_visit_action", "date,")}) QUALIFY position <= 10
+FROM ({sql.item_counts("user_visit_action", "date,")}) QUALIFY position <= 10
 """
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.times import HOUR, from_second, period_of
 from sessionlens.operators import categories
 from sessionlens.operators.actions import having, timed
+from sessionlens.operators.interactions import COUNTS
 from sessionlens.plans.matching import keep_matching
 from sessionlens.plans.reuse import cached
 from sessionlens.sources.versioned import VersionedTable
@@ -18,7 +19,7 @@ class DailyTopCategories(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, limit: int = categories.TOP_CATEGORIES):
         super().__init__(spark, folder)
         self.limit = limit
-        counts = {"category_id": "bigint", **dict.fromkeys(categories.COUNTS, "bigint")}
+        counts = {"category_id": "bigint", **dict.fromkeys(COUNTS, "bigint")}
         self.counts = VersionedTable(spark, f"{folder}/counts", {"date": "string", **counts}, ["date", "category_id"])
         self.top = VersionedTable(spark, f"{folder}/top", {"date": "string", "position": "int", **counts}, ["date"])
 

@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
