@@ -55,8 +55,8 @@ def hour_key(time: Column) -> Column:
 def _has_layout(text: Column, lengths: list[int], separators: dict[int, bytes]) -> Column:
     """Rule out what a cast would tolerate: signs, padding, short fields, fractions, zones and the year 0.
 
-    The cast itself rejects other characters and impossible values. Looking at single bytes makes a parse three
-    times as fast as matching a pattern would, and nearly every job parses every row's time.
+    The cast itself rejects other characters and impossible values. Looking at single bytes costs far less than
+    matching a pattern, and nearly every job parses every row's time.
     """
     raw = text.cast("binary")
     fits = F.octet_length(text).isin(lengths) & (text > "0001") & raw.substr(-1, 1).between(b"0", b"9")

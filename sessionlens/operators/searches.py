@@ -30,8 +30,9 @@ def attribute_clicks(actions: DataFrame) -> DataFrame:
     are totalled under a null keyword.
     """
     second, keyword = F.col("second"), F.col("keyword")
+    moments = _searches_and_clicks(actions).groupBy("session_id", "second", "category_id")
     credited = running(
-        _searches_and_clicks(actions),
+        materialize(moments.agg(F.min(keyword).alias("keyword"), F.count("*").alias("copies"))),
         "search",
         F.min,
         F.when(keyword.isNotNull(), F.struct((-second).alias("age"), keyword)),
@@ -57,8 +58,9 @@ def searches_with_next_click(actions: DataFrame) -> DataFrame:
     Of several clicks in one second the lowest category wins. Searches that no click follows are left out.
     """
     second, category = F.col("second"), F.col("category_id")
+    moments = _searches_and_clicks(actions).groupBy("session_id", "second", "category_id", "keyword")
     followed = running(
-        _searches_and_clicks(actions),
+        materialize(moments.agg(F.count("*").alias("copies"))),
         "click",
         F.min,
         F.when(category.isNotNull(), F.struct(second, category)),
@@ -72,13 +74,7 @@ def searches_with_next_click(actions: DataFrame) -> DataFrame:
 
 
 def _searches_and_clicks(actions: DataFrame) -> DataFrame:
-    return materialize(
-        timed(actions.where(is_search() | is_click()), "session_id")
-        .groupBy(
-            "session_id",
-            "second",
-            F.when(is_search(), F.col("search_keyword")).alias("keyword"),
-            F.col("click_category_id").alias("category_id"),
-        )
-        .agg(F.count("*").alias("copies"))
+    keyword = F.when(is_search(), F.col("search_keyword"))
+    return timed(actions.where(is_search() | is_click()), "session_id").select(
+        "session_id", "second", keyword.alias("keyword"), F.col("click_category_id").alias("category_id")
     )

@@ -122,9 +122,10 @@ WITH {sql.SESSIONS}, {sql.sample("sessions")} SELECT start_date, start_hour, slo
 
 
 def sample_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All actions of the sampled sessions. The sample size bounds the broadcast."""
+    """All actions of the sampled sessions."""
     actions = read_table(spark, data_dir, "user_visit_action")
     drawn = stratified_session_sample(spark, data_dir).select("session_id")
+    # The sample size bounds the broadcast.
     return actions.join(F.broadcast(drawn), "session_id", "left_semi").select(*actions.columns)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import secrets
+import threading
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,6 +11,9 @@ from sessionlens.sources.schemas import INPUTS, Schema, conform, ddl, empty_tabl
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# IF NOT EXISTS looks and then creates, so two threads that declare one table would collide.
+_DECLARING = threading.Lock()
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -48,10 +52,9 @@ def declare_table(
 ) -> None:
     """Make a Parquet location known as an external catalog table, unless that table exists."""
     partitioning = f"PARTITIONED BY ({partition_column})" if partition_column else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet {partitioning} LOCATION {{location}}",
-        location=folders.qualified(spark, folder),
-    )
+    statement = f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet {partitioning} LOCATION {{folder}}"
+    with _DECLARING:
+        spark.sql(statement, folder=folders.qualified(spark, folder))
     if partition_column and folders.exists(spark, folder):
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)

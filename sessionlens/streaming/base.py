@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and replaying a stored table."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A job that keeps the tables under ``folder`` current, with its checkpoint beside them.
@@ -53,7 +56,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
-        with _applied(self.spark, {**STATE_SETTINGS, **(settings or {})}):
+        with _STARTING, _applied(self.spark, {**STATE_SETTINGS, **(settings or {})}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def watch(self, landing: str, files_per_batch: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sessionlens.queries.index import all_queries, sql_of
@@ -10,11 +12,26 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: on tables this small, each one mostly waits for Spark."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), sql_of(QUERIES[name]), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_gives_what_its_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_gives_what_its_sql_states(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
