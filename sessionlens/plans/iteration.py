@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.plans.reuse import materialize_measured
+from sessionlens.plans.reuse import materialize_measured, release, tracking_tables
 
 
 class NotConvergedError(RuntimeError):
@@ -16,9 +16,16 @@ class NotConvergedError(RuntimeError):
 def until_stable(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], max_steps: int | None = None
 ) -> DataFrame:
-    """Apply ``step`` until no row of its result has ``changed`` set, storing the state after each step."""
+    """Apply ``step`` until no row of its result has ``changed`` set, storing the state after each step.
+
+    Whatever a step has stored is freed once the next state is complete, so a step must keep none of it.
+    """
+    previous: list[DataFrame] = []
     for _ in count() if max_steps is None else range(max_steps):
-        state, measures = materialize_measured(step(state), changed=F.count_if("changed"))
+        with tracking_tables() as made:
+            state, measures = materialize_measured(step(state), changed=F.count_if("changed"))
+        release(*previous, *made[:-1])
+        previous = [state]
         if not measures["changed"]:
             return state.drop("changed")
     raise NotConvergedError(f"The result was still changing after {max_steps} steps.")

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sessionlens.sources.folders import scratch_folder
+from sessionlens.sources.folders import ScratchFolder
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_TRACKED: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("tracked_tables", default=())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,9 +22,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it only when it is small, and size estimates do not compound from one iteration to the next.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark)
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.location)
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _FOLDER_OF[stored] = folder
+    for tables in _TRACKED.get():
+        tables.append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def tracking_tables() -> Iterator[list[DataFrame]]:
+    """The tables that this thread materializes within the ``with`` block."""
+    tables: list[DataFrame] = []
+    token = _TRACKED.set((*_TRACKED.get(), tables))
+    try:
+        yield tables
+    finally:
+        _TRACKED.reset(token)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -25,13 +25,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/sessionlens/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder for this application's intermediate rows. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession):
+        self.location = new_folder(spark, "scratch")
+        self._file_system, self._path = _locate(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a folder for this application's intermediate rows. It is removed when the application ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    """The location of a scratch folder that lasts as long as the application."""
+    return ScratchFolder(spark).location
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
