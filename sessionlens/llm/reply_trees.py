@@ -63,7 +63,7 @@ def best_branches(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where("above IS NOT NULL").select("node", "above")
         both = f"stack(2, node, depth, above, depth - {2**power}) AS (node, depth)"
-        paths = paths.join(jumps, "node", "left").selectExpr("branch", "score", both).where("node IS NOT NULL")
+        paths = paths.join(jumps, "node", "left").selectExpr("branch", "score", both).where("depth >= 0")
     return paths.selectExpr("node.conv_id", "branch", "score", "depth", "node.id AS message_id")
 
 
