@@ -47,17 +47,20 @@ class MarkovModels:
 
     log_ratios: dict[str, float]
 
-    def score(self, token: Column) -> Column:
-        """The log-likelihood ratio per transition, for two or more key characters. Above zero speaks for random."""
+    def scores(self, tokens: Column) -> Column:
+        """For runs of two or more key characters, the log-likelihood ratio per transition. Above 0 is random."""
         cells = (self.log_ratios.get(chr(first) + chr(second), 0) for first in _CODES for second in _CODES)
         # One literal that the optimizer folds into an array; thousands of literals would bloat the plan.
-        table = F.split(F.lit(",".join(f"{cell:.3g}" for cell in cells)), ",").cast("array<double>")
+        matrix = F.split(F.lit(",".join(f"{cell:.3g}" for cell in cells)), ",").cast("array<double>")
 
-        def add(total: Column, pair: Column) -> Column:
-            first, second = (F.ascii(F.substring(pair, place, 1)) - _CODES.start for place in (1, 2))
-            return total + table[first * len(_CODES) + second]
+        def score(token: Column, table: Column) -> Column:
+            def add(total: Column, pair: Column) -> Column:
+                first, second = (F.ascii(F.substring(pair, place, 1)) - _CODES.start for place in (1, 2))
+                return total + table[first * len(_CODES) + second]
 
-        return F.aggregate(_transitions(token), F.lit(0.0), add) / (F.length(token) - 1)
+            return F.aggregate(_transitions(token), F.lit(0.0), add) / (F.length(token) - 1)
+
+        return let(matrix, lambda table: F.transform(tokens, lambda token: score(token, table)))
 
 
 def train(samples: DataFrame, class_weight: float = 0.3) -> MarkovModels:
@@ -118,8 +121,11 @@ def find_secrets(documents: DataFrame, models: MarkovModels, min_length: int = 1
         found = _located(text, rule.pattern, rule.group)
         return _ranked(_packed(F.filter(found, lambda it: F.length(it["value"]) >= rule.min_length)), rank)
 
-    candidates = _located(text, f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{max(min_length, 2)},}}", 0)
-    suspects = _packed(F.filter(candidates, lambda it: models.score(it["value"]) > threshold))
+    def random_ones(runs: Column) -> Column:
+        verdicts = F.zip_with(_packed(runs), models.scores(runs["value"]), lambda it, score: F.when(score > threshold, it))
+        return F.filter(verdicts, lambda it: it.isNotNull())
+
+    suspects = let(_located(text, f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{max(min_length, 2)},}}", 0), random_ones)
 
     def with_suspects(known: Column) -> Column:
         return F.concat(known, _ranked(F.array_except(suspects, _packed(known)), len(RULES)))
@@ -153,15 +159,16 @@ def _located(text: Column, pattern: str, group: int) -> Column:
 
 
 def _packed(spans: Column) -> Column:
-    """Spans as single numbers, on which the array set functions use hashing and not nested loops."""
-    return F.transform(spans, lambda span: F.shiftleft(span["start"], 32) + span["end"])
+    """Start and length as one number, on which the array set functions use hashing and not nested loops."""
+    return F.transform(spans, lambda span: F.shiftleft(span["start"], 32) + span["end"] - span["start"])
 
 
 def _ranked(packed: Column, rank: int) -> Column:
-    return F.transform(
-        packed,
-        lambda it: F.struct(F.shiftright(it, 32).alias("start"), F.lit(rank).alias("rank"), (it % 2**32).alias("end")),
-    )
+    def unpack(span: Column) -> Column:
+        start = F.shiftright(span, 32)
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + span % 2**32).alias("end"))
+
+    return F.transform(packed, unpack)
 
 
 def _transitions(token: Column) -> Column:
