@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators.cells import CELL, FAMILY, row_key, sort_cells, to_cells, to_sorted_cells
-from sessionlens.plans.reuse import materialize_counted
+from sessionlens.plans.reuse import materialize, materialize_counted
 from sessionlens.plans.unions import stack
 from sessionlens.sources.schemas import ACCOUNT, ddl
 from sessionlens.sources.versioned import VersionedTable
@@ -21,10 +21,11 @@ def export_cells(accounts: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported cells with the ``position`` at which a reader of the files, in order, meets them.
 
-    Positions are the cells' places in their files plus an offset per file, so no cell is shuffled.
+    Positions are the cells' places in their files plus an offset per file. The offsets are stored first, so that
+    Spark knows how few they are and can broadcast them without shuffling any cell.
     """
     cells = spark.read.schema(ddl(CELL)).parquet(folder).select("*", "_metadata.file_path", "_metadata.row_index")
-    offsets = (
+    offsets = materialize(
         cells.groupBy("file_path")
         .agg(F.min("row_key").alias("first_key"), F.count("*").alias("cells"))
         .select("file_path", (F.sum("cells").over(Window.orderBy("first_key")) - F.col("cells")).alias("offset"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.numbers import to_cents
 from sessionlens.functions.times import parse_compact_day
 from sessionlens.graph.trails import order_trails
-from sessionlens.plans.ordered import number_rows, running
+from sessionlens.plans.ordered import number_in_blocks, running
 from sessionlens.plans.reuse import computed_once, materialize
 from sessionlens.sources.schemas import INPUTS
 
@@ -37,6 +37,14 @@ def unusable_entries(ledger: DataFrame) -> DataFrame:
     return _parsed(ledger).where("reason IS NOT NULL").select(*ledger.columns, "reason")
 
 
+def with_booking_times(ledger: DataFrame) -> DataFrame:
+    """All entries with their ``booked_at``, or the ``reason`` why they have none. The time of day must be real."""
+    clock = F.regexp_replace(F.lpad("hxjysj", 6, "0"), "(..)(..)(..)", " $1:$2:$3")
+    booked_at = F.concat(F.col("txn_date").cast("string"), clock).try_cast("timestamp_ntz")
+    reason = F.coalesce("reason", F.when(F.isnull("booked_at"), "bad_time"))
+    return computed_once(_parsed(ledger), booked_at=booked_at).select(*ledger.columns, "booked_at", reason.alias("reason"))
+
+
 def rejects_by_branch(ledger: DataFrame) -> DataFrame:
     """Per branch and ``reason``, the unusable ``entries`` and their ``share`` of all the branch's entries."""
     return (
@@ -50,7 +58,8 @@ def rejects_by_branch(ledger: DataFrame) -> DataFrame:
 
 def in_sequence(entries: DataFrame) -> DataFrame:
     """Each entry with its ``position`` in its account. Repeated entries take consecutive positions."""
-    numbered = number_rows(entries, _booking_order(), ACCOUNT)
+    ten_minutes = F.expr("struct(txn_date, txn_time div 1000 AS period)")
+    numbered = number_in_blocks(entries, _booking_order(), ACCOUNT, ten_minutes)
     return numbered.select(*ACCOUNT, "position", "txn_date", "txn_time", "jdbz", "jyje", "zhye")
 
 

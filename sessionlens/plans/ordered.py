@@ -54,17 +54,52 @@ def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: s
     """Number the rows of each key from 1, or the whole table if there are no keys.
 
     Range partitioning cuts the table into slices of equal size, straight through a hot key or a mass of
-    identical rows. The slices are stored because their bounds are sampled, and would differ if recomputed.
+    identical rows. The slices are sorted, numbered and stored, since their bounds are sampled and would differ
+    if recomputed. All that is left then is to add one offset per key and slice.
     """
     sliced = materialize(
         # Sorting first makes a retried task hand out the same tie-breakers.
         rows.sortWithinPartitions(*keys, *order)
         .withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(*keys, *order, "_tie")
-        .withColumn("_slice", F.spark_partition_id())
+        .sortWithinPartitions(*keys, *order, "_tie")
+        .withColumn("_run", F.struct(*keys, F.spark_partition_id().alias("_slice")))
+        .withColumn(name, F.monotonically_increasing_id())
         .drop("_tie")
     )
-    return running(sliced, name, F.sum, F.lit(1), keys=keys, order=order, block=F.col("_slice")).drop("_slice")
+    so_far = Window.partitionBy(*(f"_run.{key}" for key in keys)).orderBy("_run._slice")
+    offsets = materialize(
+        sliced.groupBy("_run")
+        .agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+        .select("_run", (F.sum("rows").over(so_far) - F.col("last")).alias("_offset"))
+    )
+    return sliced.join(offsets, "_run").withColumn(name, F.col(name) + F.col("_offset")).drop("_run", "_offset")
+
+
+def number_in_blocks(
+    rows: DataFrame, order: Order, keys: Sequence[str], block: Column, rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """Add each row's ``position`` in its key, from 1, with a single shuffle of the rows.
+
+    A key with more than ``rows_per_task`` rows is sorted in separate pieces, one per ``block``, which must not
+    decrease along ``order``. That changes where rows are numbered, and never their numbers.
+    """
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    large = materialize(keyed.groupBy("_key").count().where(F.col("count") > rows_per_task))
+    so_far = Window.partitionBy("_piece._key").orderBy("_piece._block")
+    keyed = keyed.withColumn("_piece", F.struct("_key", block.alias("_block")))
+    offsets = materialize(
+        keyed.join(large, "_key", "left_semi")
+        .groupBy("_piece")
+        .count()
+        .select("_piece", (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
+    )
+    in_piece = F.row_number().over(Window.partitionBy(*keys, "_offset").orderBy(*order))
+    return (
+        keyed.join(offsets, "_piece", "left")
+        .withColumn("position", F.coalesce("_offset", F.lit(0)) + in_piece)
+        .drop("_key", "_piece", "_offset")
+    )
 
 
 def top_per_group(

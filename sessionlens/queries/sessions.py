@@ -11,7 +11,7 @@ from sessionlens.operators import sampling, segments, sessions
 from sessionlens.plans.reuse import materialize
 from sessionlens.queries import shared_sql as sql
 from sessionlens.sources.folders import new_folder
-from sessionlens.sources.tables import read_or_empty, read_table
+from sessionlens.sources.tables import read_table
 
 _SUMMARY = ", ".join(sessions.SESSION)
 
@@ -63,8 +63,9 @@ STEP_LENGTH_HISTOGRAM_SQL = f"WITH {sql.SESSIONS} {_histogram_sql('bucket', 'ste
 def session_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the session table and return the 16 duration and depth counters of what it holds."""
     folder = f"{output_dir or new_folder(spark, 'session-table')}/sessions"
-    write_session_table(read_table(spark, data_dir, "user_visit_action"), folder)
-    return sessions.counters(read_or_empty(spark, folder, sessions.SESSION))
+    observed = write_session_table(read_table(spark, data_dir, "user_visit_action"), folder)
+    totals = (F.lit(count).cast("bigint").alias(counter) for counter, count in observed.items())
+    return spark.range(1, numPartitions=1).select(*totals).unpivot([], None, "counter", "sessions")
 
 
 SESSION_COUNTERS_SQL = f"""

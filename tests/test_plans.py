@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sessionlens.plans.iteration import NotConvergedError, until_stable
-from sessionlens.plans.ordered import number_rows, running, top_per_group
+from sessionlens.plans.ordered import number_in_blocks, number_rows, running, top_per_group
 from sessionlens.plans.pairs import co_occurrence
 from sessionlens.plans.parallel import in_parallel
+from sessionlens.plans.reuse import materialize
+from sessionlens.sources.folders import shared_root
 from tests.comparing import assert_rows
 from tests.rows import frame
 
@@ -39,6 +42,13 @@ def test_numbering_equals_a_plain_window(series, keys):
     assert_rows(number_rows(rows, order, keys), rows.withColumn("position", position))
 
 
+@pytest.mark.parametrize("rows_per_task", [0, 100, 1000])
+def test_numbering_in_blocks_equals_a_plain_window_whichever_keys_are_cut(series, rows_per_task):
+    position = F.row_number().over(Window.partitionBy("key").orderBy("time"))
+    numbered = number_in_blocks(series, ["time"], ["key"], F.floor(F.col("time") / 7), rows_per_task)
+    assert_rows(numbered, series.withColumn("position", position))
+
+
 def test_numbering_spreads_a_mass_of_identical_rows(spark):
     copies = spark.range(8000).selectExpr("'hot' AS key", "1 AS value")
     numbered = number_rows(copies, ["value"], ["key"]).select("position", F.spark_partition_id()).collect()
@@ -75,6 +85,17 @@ def test_iteration_runs_to_its_end_or_fails(spark):
         until_stable(spark.range(3, 5), halve, max_steps=2)
 
 
+def test_iteration_keeps_no_tables_of_earlier_steps(spark):
+    scratch, live = Path(shared_root(spark).removeprefix("file:"), "sessionlens"), []
+
+    def count_down(state):
+        live.append(len(list(scratch.glob("scratch-*"))))
+        return materialize(state).selectExpr("id - 1 AS id", "id > 1 AS changed")
+
+    assert_rows(until_stable(spark.range(5, 6), count_down), [(0,)])
+    assert [count - live[0] for count in live] == [0, 1, 1, 1, 1]
+
+
 def test_parallel_work_keeps_order_and_raises_errors(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
