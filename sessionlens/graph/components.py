@@ -8,42 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.graph.edges import both_ways, degrees, join_at, label_ends, simple, vertices
-from sessionlens.graph.pieces import label_pieces
 from sessionlens.plans.iteration import until_stable
-from sessionlens.plans.reuse import materialize, materialize_counted
+from sessionlens.plans.reuse import materialize, materialize_counted, release
 from sessionlens.plans.unions import stack
 
 HOPS_PER_STEP = 4
-MAX_PIECE_LINKS = 100_000
 
 
-def strong_components(
-    edges: DataFrame, max_steps: int | None = None, max_piece_links: int = MAX_PIECE_LINKS
-) -> DataFrame:
+def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """The ``id``, ``component`` and component ``size`` of every vertex.
 
     A pass finds, for all vertices at once, the lowest label upstream and the lowest label downstream. Where the
     two agree, the vertex belongs to that label's component. Members of any component agree on both, so the rest
-    of the graph falls apart into independent pieces, one per pair of labels. Pieces of up to ``max_piece_links``
-    links are finished inside tasks, and larger ones go through another pass.
+    of the graph falls apart into independent pieces, one per pair of labels. These are trimmed and go through
+    the next pass together.
 
     ``max_steps`` limits the steps of one pass; reaching it raises ``NotConvergedError``.
     """
     numbers = _renumber(edges)
-    links, remaining = materialize_counted(simple(_in_numbers(edges, numbers.where("passable"))))
-    found = [links.limit(0).toDF("id", "label")]
+    links, remaining = _trim(simple(_in_numbers(edges, numbers.where("passable"))))
+    found = [numbers.limit(0).selectExpr("number AS id", "number AS label")]
     while remaining:
         marks = _lowest_both_ways(links, max_steps)
         found.append(marks.where("mark.up = mark.down").selectExpr("id", "mark.up AS label"))
         undecided = label_ends(links, marks.where("mark.up <> mark.down"), "mark").where("src_mark = dst_mark")
-        pieces, total = materialize_counted(undecided.selectExpr("src", "dst", "src_mark AS piece"))
-        remaining = 0
-        if total > max_piece_links:
-            large = materialize(pieces.groupBy("piece").count().where(F.col("count") > max_piece_links))
-            links, remaining = materialize_counted(pieces.join(large, "piece", "left_semi").drop("piece"))
-            pieces = pieces.join(large, "piece", "left_anti")
-        bundles = edges.sparkSession.sparkContext.defaultParallelism + total // max_piece_links
-        found.append(label_pieces(pieces, bundles))
+        passed, (links, remaining) = links, _trim(undecided.select("src", "dst"))
+        release(passed)
+    release(links)
     return name_by_lowest_id(_in_ids(stack(found), numbers))
 
 
@@ -67,6 +58,22 @@ def _renumber(edges: DataFrame) -> DataFrame:
     return materialize(degrees(edges).sortWithinPartitions(F.xxhash64("id")).selectExpr("*", number))
 
 
+def _trim(links: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the links, less those at vertices that nothing enters or nothing leaves.
+
+    That is repeated while it removes a third of the links. The rest of a long chain is left to the shortcuts.
+    """
+    links, count = materialize_counted(links)
+    while count:
+        before, count_before = links, count
+        passable = degrees(links).where("passable")
+        links, count = materialize_counted(label_ends(links, passable, "passable", "left_semi"))
+        release(before)
+        if 3 * count > 2 * count_before:
+            break
+    return links, count
+
+
 def _in_numbers(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     return label_ends(edges, numbers, "number").selectExpr("src_number AS src", "dst_number AS dst")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.graph.edges import vertices
-from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured, release
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -31,6 +31,8 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     received, mass = everyone.limit(0).withColumn("received", F.lit(0.0)), 0.0
     for _ in range(steps):
         passed = links.join(received, "id", "left").groupBy("dst").agg(F.sum(F.col("share") * score(mass)))
+        earlier = received
         received, measures = materialize_measured(passed.toDF("id", "received"), mass=F.sum("received"))
+        release(earlier)
         mass = measures["mass"] or 0.0
     return everyone.join(received, "id", "left").select("id", score(mass).alias("score"))

@@ -1,120 +1,92 @@
 """Euler trails through many independent multigraphs, of any size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.components import weak_components
 from sessionlens.graph.forests import resolve_chains
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.ordered import number_rows
-from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_counted, release, tracking_tables
 from sessionlens.plans.unions import stack
 
-MAX_ARRAY_EDGES = 1024
-
 _VERTEX = ["group", "vertex"]
 
 
-def order_trails(edges: DataFrame, max_array_edges: int = MAX_ARRAY_EDGES) -> DataFrame:
+def order_trails(edges: DataFrame) -> DataFrame:
     """For edges with ``group``, ``src``, ``dst`` and ``payload``: ``group``, ``payload`` and ``position``.
 
     Positions number a group's edges from 1 so that each starts where the one before ended. They are null
-    throughout a group that has no such order. A group of up to ``max_array_edges`` edges is walked inside one
-    array; a larger one is never gathered, and is ordered by joins instead.
+    throughout a group that has no such order. No group is ever gathered.
+
+    After Atallah and Vishkin, "Finding Euler Tours in Parallel", 1984: an extra edge from the end to the start
+    closes the trail. Pairing the edges into and out of each vertex in any way gives a set of loops. These are
+    spliced into one, which is cut at the extra edge and numbered.
     """
-    groups, measures = materialize_measured(_describe_groups(edges), largest=F.max("size"))
-    edges = edges.join(groups, "group")
-    small = F.col("size") <= max_array_edges
-    trails = _walk_in_arrays(edges.where(small))
-    if (measures["largest"] or 0) > max_array_edges:
-        unbalanced = edges.where(~small & ~F.col("balanced")).select("group", "payload")
-        trails = stack([trails, unbalanced, _link_by_joins(edges.where(~small & F.col("balanced")))])
-    return trails
-
-
-def _describe_groups(edges: DataFrame) -> DataFrame:
-    """Per group: its ``size``, whether its degrees are ``balanced`` enough for a trail, and that trail's ends."""
+    real = edges.selectExpr("group", "src", "dst", "false AS closing", "payload")
+    circuit = materialize(stack([real, _closing_edges(edges)]).withColumn("id", F.monotonically_increasing_id()))
+    ends = circuit.selectExpr("group", "id", "posexplode(array(src, dst)) AS (entering, vertex)")
+    turns = materialize(
+        number_rows(ends.join(circuit.where("closing"), "group", "left_semi"), ["id"], [*_VERTEX, "entering"])
+        .groupBy(*_VERTEX, "position")
+        .agg(F.expr("max(id) FILTER (WHERE entering = 1) AS src"), F.expr("max(id) FILTER (WHERE entering = 0) AS dst"))
+    )
+    # Loops can only touch where a vertex is passed twice, so in most groups the pairing is final.
+    forked = materialize(turns.where("position > 1").select("group").distinct())
+    plain, tangled = (turns.join(forked, "group", how).drop("position") for how in ("left_anti", "left_semi"))
+    turns = stack([plain, _splice_loops(_with_loops(tangled))])
+
+    predecessors = circuit.join(turns.selectExpr("dst AS id", "src AS previous"), "id")
+    depths = _depths(predecessors.selectExpr("id", "IF(closing, NULL, previous) AS previous"))
+    placed = materialize(circuit.where("NOT closing").join(depths, "id", "left"))
+    connected = materialize(placed.groupBy("group").agg(F.expr("every(depth IS NOT NULL) AS connected")))
+    return placed.join(connected, "group").selectExpr("group", "payload", "IF(connected, depth, NULL) AS position")
+
+
+def _closing_edges(edges: DataFrame) -> DataFrame:
+    """For each group whose degrees allow a trail, the edge from that trail's end to its start."""
     return (
         edges.selectExpr("group", "posexplode(array(src, dst)) AS (entering, vertex)")
         .groupBy(*_VERTEX)
-        .agg(F.expr("sum(entering) AS entering"), F.expr("sum(1 - 2 * entering) AS surplus"))
+        .agg(F.expr("sum(1 - 2 * entering) AS surplus"))
         .groupBy("group")
         .agg(
-            F.expr("sum(entering) AS size"),
-            F.expr("sum(abs(surplus)) <= 2 AS balanced"),
-            F.expr("coalesce(min(vertex) FILTER (WHERE surplus > 0), min(vertex)) AS origin"),
-            F.expr("coalesce(min(vertex) FILTER (WHERE surplus < 0), min(vertex)) AS terminus"),
+            F.expr("coalesce(min(vertex) FILTER (WHERE surplus < 0), min(vertex)) AS src"),
+            F.expr("coalesce(min(vertex) FILTER (WHERE surplus > 0), min(vertex)) AS dst"),
+            F.expr("sum(abs(surplus)) <= 2 AS closing"),
         )
+        .where("closing")
     )
 
 
-def _walk_in_arrays(edges: DataFrame) -> DataFrame:
-    complete = F.col("balanced") & (F.size("trail") == F.size("edges"))
-    position = F.when(F.col("complete"), F.array_position("trail", F.col("index") + 1))
-    return (
-        edges.groupBy("group", "balanced", "origin")
-        .agg(F.sort_array(F.collect_list(F.struct("src", "dst", "payload"))).alias("edges"))
-        .withColumn("trail", _hierholzer(F.col("edges"), F.col("origin")))
-        .withColumn("complete", complete)
-        .select("group", "trail", "complete", F.posexplode("edges.payload").alias("index", "payload"))
-        .select("group", "payload", position.alias("position"))
-    )
-
-
-def _hierholzer(edges: Column, origin: Column) -> Column:
-    """The 1-based indexes of the edges along a trail: walk on while possible, else back up and keep the edge."""
-
-    def state(unused: Column, path: Column, trail: Column) -> Column:
-        return F.struct(unused.alias("unused"), path.alias("path"), trail.alias("trail"))
-
-    def move(walk: Column, _: Column) -> Column:
-        unused, path, trail = walk["unused"], walk["path"], walk["trail"]
-        here = F.coalesce(F.try_element_at(edges, F.get(path, 0))["dst"], origin)
-        onward = F.array_position(unused, here).cast("int")
-        before, after = F.slice(unused, 1, onward - 1), F.slice(unused, onward + 1, F.size(edges))
-        walked_on = state(F.concat(before, F.array(F.lit(None)), after), F.array_prepend(path, onward), trail)
-        backed_up = state(unused, F.slice(path, 2, F.size(edges)), F.concat(F.slice(path, 1, 1), trail))
-        return F.when(onward > 0, walked_on).otherwise(backed_up)
+def _depths(lists: DataFrame) -> DataFrame:
+    """How often each ``id`` can step to its ``previous`` one, by pointer doubling. Ids on a loop get no row."""
 
-    nothing = F.array().cast("array<int>")
-    moves = F.sequence(F.lit(1), 2 * F.size(edges))
-    return F.aggregate(moves, state(edges["src"], nothing, nothing), move)["trail"]
-
-
-def _link_by_joins(edges: DataFrame) -> DataFrame:
-    """After Atallah and Vishkin, "Finding Euler Tours in Parallel", 1984.
-
-    An extra edge from terminus to origin closes the trail. Pairing the edges into and out of each vertex in
-    any way gives a set of loops. These are spliced into one, which is cut at the extra edge and numbered.
-    """
-    closing = edges.selectExpr("group", "terminus AS src", "origin AS dst", "true AS closing").distinct()
-    real = edges.selectExpr("group", "src", "dst", "false AS closing", "payload")
-    circuit = materialize(stack([real, closing]).withColumn("id", F.monotonically_increasing_id()))
-
-    def numbered_at(end: str, name: str) -> DataFrame:
-        return number_rows(circuit.selectExpr("group", f"{end} AS vertex", f"id AS {name}"), [name], _VERTEX)
+    def double(state: DataFrame) -> DataFrame:
+        behind = state.selectExpr("id AS target", "previous AS further", "depth AS gained")
+        # An id that has arrived looks itself up, so that the null pointers do not pile up in one task.
+        return state.join(behind, F.expr("coalesce(previous, id) = target")).selectExpr(
+            "id",
+            "further AS previous",
+            "IF(previous IS NULL, depth, depth + gained) AS depth",
+            "previous IS NOT NULL AND further IS NULL AS changed",
+        )
 
-    turns = numbered_at("dst", "src").join(numbered_at("src", "dst"), [*_VERTEX, "position"]).drop("position")
-    turns = _splice_loops(_with_loops(materialize(turns)))
-    predecessors = circuit.join(turns.selectExpr("dst AS id", "src AS previous"), "id")
-    depths = resolve_chains(predecessors.selectExpr("id", "IF(closing, NULL, previous) AS parent"))
-    placed = materialize(circuit.where("NOT closing").join(depths, "id"))
-    connected = materialize(placed.groupBy("group").agg(F.expr("every(depth IS NOT NULL) AS connected")))
-    return placed.join(connected, "group").selectExpr("group", "payload", "IF(connected, depth, NULL) AS position")
+    start = materialize(lists.withColumn("depth", F.col("previous").isNotNull().cast("bigint")))
+    return until_stable(start, lambda state: double(double(state))).where("previous IS NULL").drop("previous")
 
 
 def _with_loops(turns: DataFrame) -> DataFrame:
     """Each turn, from edge ``src`` to edge ``dst``, with the ``loop`` it lies on, found by pointer doubling."""
 
-    def step(state: DataFrame) -> DataFrame:
+    def double(state: DataFrame) -> DataFrame:
         ahead = state.selectExpr("src AS dst", "dst AS further", "loop AS loop_ahead")
         return state.join(ahead, "dst").selectExpr(
             "src", "further AS dst", "least(loop, loop_ahead) AS loop", "loop_ahead < loop AS changed"
         )
 
     # Hashed names put the loops in a random order. XXH64 maps 64-bit integers one to one.
-    loops = until_stable(turns.selectExpr("src", "dst", "xxhash64(src) AS loop"), step)
-    return turns.join(loops.drop("dst"), "src")
+    start = materialize(turns.selectExpr("src", "dst", "xxhash64(src) AS loop"))
+    return turns.join(until_stable(start, lambda state: double(double(state))).drop("dst"), "src")
 
 
 def _splice_loops(turns: DataFrame) -> DataFrame:
@@ -123,25 +95,36 @@ def _splice_loops(turns: DataFrame) -> DataFrame:
     Every loop picks one vertex where it meets a lower loop. Passing the exits of the chosen turns around at
     such a vertex merges their loops, and since loops only ever join lower ones, no merge undoes another.
     """
+    turns = materialize(turns)
     while True:
-        turns = materialize(turns)
-        visits = turns.groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src"))
-        hosts = visits.groupBy(*_VERTEX).agg(F.expr("min(struct(loop, src)) AS host"), F.expr("count(*) AS loops"))
-        guests, merges = materialize_counted(
-            visits.join(materialize(hosts.where("loops > 1")), _VERTEX)
-            .where("loop > host.loop")
-            .groupBy("loop")
-            .agg(F.min("src").alias("src"), F.min_by("host", "src").alias("host"))
-        )
-        if not merges:
-            return turns
-        chosen = guests.selectExpr("explode(array(src, host.src)) AS src").distinct()
-        merged = weak_components(guests.selectExpr("loop AS src", "host.loop AS dst"))
-        turns = (
-            stack([turns.join(chosen, "src", "left_anti"), _pass_exits_around(turns.join(chosen, "src"))])
-            .join(merged.selectExpr("id AS loop", "component"), "loop", "left")
-            .selectExpr(*_VERTEX, "src", "dst", "coalesce(component, loop) AS loop")
-        )
+        with tracking_tables() as made:
+            guests, merges = materialize_counted(_guests(turns))
+            if not merges:
+                return turns
+            chosen = guests.selectExpr("explode(array(src, host.src)) AS src").distinct()
+            merged = resolve_chains(_host_trees(guests)).selectExpr("id AS loop", "top")
+            rewired = stack([turns.join(chosen, "src", "left_anti"), _pass_exits_around(turns.join(chosen, "src"))])
+        spliced = rewired.join(merged, "loop", "left").selectExpr(*_VERTEX, "src", "dst", "coalesce(top, loop) AS loop")
+        earlier, turns = turns, materialize(spliced)
+        release(earlier, *made)
+
+
+def _guests(turns: DataFrame) -> DataFrame:
+    """Each ``loop`` that meets a lower one, with the turn (``src``) at which it does and the ``host`` turn there."""
+    visits = turns.groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src"))
+    hosts = visits.groupBy(*_VERTEX).agg(F.expr("min(struct(loop, src)) AS host"), F.expr("count(*) AS loops"))
+    return (
+        visits.join(materialize(hosts.where("loops > 1")), _VERTEX)
+        .where("loop > host.loop")
+        .groupBy("loop")
+        .agg(F.min("src").alias("src"), F.min_by("host", "src").alias("host"))
+    )
+
+
+def _host_trees(guests: DataFrame) -> DataFrame:
+    """The loops that merge, each with the loop that it joins as its ``parent``."""
+    loops = guests.selectExpr("stack(2, loop, host.loop, host.loop, NULL) AS (id, parent)")
+    return loops.groupBy("id").agg(F.max("parent").alias("parent"))
 
 
 def _pass_exits_around(turns: DataFrame) -> DataFrame:

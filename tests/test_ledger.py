@@ -52,8 +52,7 @@ def test_same_second_bookings_follow_their_balances_and_unusable_ones_are_set_as
     assert_rows(set_aside, [(*row, reason) for reason, row in unusable.items()])
 
 
-@pytest.mark.parametrize("max_array_edges", [1024, 3])
-def test_trails_are_found_exactly_where_some_order_of_the_edges_is_one(spark, max_array_edges):
+def test_trails_are_found_exactly_where_some_order_of_the_edges_is_one(spark):
     random = Random(0)
     groups = [[(random.randrange(4), random.randrange(4)) for _ in range(random.randint(1, 6))] for _ in range(150)]
     groups += [[(0, 1), (1, 0), (2, 3), (3, 2)], [(0, 0)] * 5]
@@ -64,7 +63,7 @@ def test_trails_are_found_exactly_where_some_order_of_the_edges_is_one(spark, ma
 
     rows = [(group, *edge, index) for group, edges in enumerate(groups) for index, edge in enumerate(edges)]
     placed = defaultdict(list)
-    for group, index, position in order_trails(frame(spark, TRAIL_EDGE, rows), max_array_edges).collect():
+    for group, index, position in order_trails(frame(spark, TRAIL_EDGE, rows)).collect():
         placed[group].append((position, *groups[group][index]))
 
     for group, edges in enumerate(groups):
