@@ -11,10 +11,12 @@ def parse_document(text: Column, data_type: str) -> Column:
     """The text as a value of ``data_type``, or null unless it is exactly one JSON value of that shape.
 
     ``from_json`` alone ignores whatever follows the first value. Placed in an array before a marker, text
-    with such a tail no longer reads as two elements.
+    with such a tail no longer reads as two elements that end in the marker. The marker is the text's own hash, so
+    a text that closes the array by itself cannot supply it.
     """
-    enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
-    return F.when(F.array_size(enclosed) == 2, F.from_json(text, data_type))
+    marker = F.xxhash64(text).cast("string")
+    enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>")
+    return F.when(F.slice(enclosed, 2, 2) == F.array(marker), F.from_json(text, data_type))
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -23,10 +25,11 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number, else null. A bare cast would also accept ``NaN`` and ``1d``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """A decimal number that a double can hold, else null. A bare cast would also accept ``NaN`` and ``1d``."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def scalar_text(value: Column) -> Column:
-    """A variant as text, or null if it is an object or an array."""
+    """A variant as text: a string unchanged, a number in its shortest form, and null for an object or array."""
     return F.when(~F.to_json(value).substr(1, 1).isin("{", "["), value.try_cast("string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, period_of
-from sessionlens.operators.actions import is_payment, timed
+from sessionlens.operators.actions import action_second, having, is_payment, timed
 from sessionlens.operators.tasks import Task, actions_by_task, task_ids
 from sessionlens.plans.ordered import running
 
@@ -48,16 +48,22 @@ def transitions(actions: DataFrame) -> DataFrame:
 
 
 def landing_pages(actions: DataFrame) -> DataFrame:
-    """Per page on which sessions begin: those sessions, the share that sees no other page, and the share that pays."""
+    """Per page on which sessions begin: those sessions, the share that sees no other page, and the share that pays.
+
+    A valid time is needed only to pick the landing page. Other pages and payments count without one.
+    """
+    view = F.when(F.isnotnull("second") & F.isnotnull("page_id"), F.struct("second", "page_id"))
     return (
-        timed(actions, "session_id", "page_id")
+        having(actions, "session_id")
+        .withColumn("second", action_second())
         .groupBy("session_id")
         .agg(
-            F.min(F.struct("second", "page_id"))["page_id"].alias("page_id"),
+            F.min(view)["page_id"].alias("landing"),
             (F.min("page_id") == F.max("page_id")).alias("bounced"),
             F.bool_or(is_payment()).alias("paid"),
         )
-        .groupBy("page_id")
+        .where("landing IS NOT NULL")
+        .groupBy(F.col("landing").alias("page_id"))
         .agg(
             F.count("*").alias("sessions"),
             (F.count_if("bounced") / F.count("*")).alias("bounce_rate"),
