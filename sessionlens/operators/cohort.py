@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 from sessionlens.operators import sessions
 from sessionlens.operators.actions import having
 from sessionlens.operators.categories import count_by_category
-from sessionlens.operators.tasks import Task, actions_by_task, per_task, task_ids
+from sessionlens.operators.tasks import Task, actions_by_task, for_any_task, per_task, task_ids
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
 
-FILTERS = ("age", "sex", "professional", "city", "keywords", "categories")
+_USER_FILTERS = ("age", "sex", "professional", "city")
+FILTERS = (*_USER_FILTERS, "keywords", "categories")
 
 
 def select_cohort(
     actions: DataFrame, users: DataFrame, tasks: Sequence[Task], filters: Iterable[str] = FILTERS
 ) -> DataFrame:
     """One row per task and session that passes ``filters``, with the session's summary and user."""
-    judged = sessions.with_users(_task_sessions(actions, tasks), users).withColumns(_user_verdicts(tasks))
-    return judged.where(_passes(filters)).select(
-        "task_id", *sessions.SESSION, "age", "professional", "city", "sex"
-    )
+    filters = tuple(filters)
+
+    def admits(task: Task) -> Column:
+        return _all(test for name, test in _user_tests(task).items() if name in filters)
+
+    wanted = users.where(for_any_task(tasks, admits))
+    judged = sessions.with_users(_task_sessions(actions, tasks), wanted).withColumns(_user_verdicts(tasks))
+    return judged.where(_passes(filters)).select("task_id", *sessions.SESSION, "age", "professional", "city", "sex")
 
 
 def actions_of(actions: DataFrame, tasks: Sequence[Task], chosen: DataFrame) -> DataFrame:
@@ -43,13 +48,14 @@ def cohort_actions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
 
 
 def session_category_counts(actions: DataFrame, tasks: Sequence[Task], members: DataFrame) -> DataFrame:
-    """Clicks, orders and payments per task, member session and category.
+    """Clicks, orders and payments per task, member session, date and category.
 
-    Counting before the join leaves even an endless session with only one row per category.
+    They are counted and shuffled once, however many tasks there are. Counting before the join leaves even an
+    endless session with only one row per date and category.
     """
-    session = ["task_id", "session_id"]
-    counts = count_by_category(actions_by_task(having(actions, "session_id"), tasks), session)
-    return counts.join(members, session, "left_semi")
+    covered = having(actions, "session_id").where(for_any_task(tasks, Task.covers_date))
+    counts = count_by_category(covered, ["session_id", "date"])
+    return counts.join(members.select("task_id", "session_id"), "session_id").where(per_task(tasks, Task.covers_date))
 
 
 def filter_attrition(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -84,18 +90,20 @@ def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
 
 def _user_verdicts(tasks: Sequence[Task]) -> dict[str, Column]:
-    return {
-        "pass_age": per_task(tasks, _in_age_range),
-        "pass_sex": per_task(tasks, lambda task: None if task.sex is None else F.col("sex") == task.sex),
-        "pass_professional": per_task(tasks, lambda task: _among(F.col("professional"), task.professionals)),
-        "pass_city": per_task(tasks, lambda task: _among(F.col("city"), task.cities)),
+    tests = {task.task_id: _user_tests(task) for task in tasks}
+    return {f"pass_{name}": per_task(tasks, lambda task: tests[task.task_id].get(name)) for name in _USER_FILTERS}
+
+
+def _user_tests(task: Task) -> dict[str, Column]:
+    """The task's filters on the user that are on, by name."""
+    has_ages = task.start_age is not None and task.end_age is not None
+    tests = {
+        "age": F.col("age").between(task.start_age, task.end_age) if has_ages else None,
+        "sex": None if task.sex is None else F.col("sex") == task.sex,
+        "professional": _among(F.col("professional"), task.professionals),
+        "city": _among(F.col("city"), task.cities),
     }
-
-
-def _in_age_range(task: Task) -> Column | None:
-    if task.start_age is None or task.end_age is None:
-        return None
-    return F.col("age").between(task.start_age, task.end_age)
+    return {name: test for name, test in tests.items() if test is not None}
 
 
 def _among(value: Column, allowed: Sequence[str] | None) -> Column | None:
@@ -103,4 +111,8 @@ def _among(value: Column, allowed: Sequence[str] | None) -> Column | None:
 
 
 def _passes(filters: Iterable[str]) -> Column:
-    return reduce(operator.and_, (F.col(f"pass_{name}") for name in filters), F.lit(True))
+    return _all(F.col(f"pass_{name}") for name in filters)
+
+
+def _all(tests: Iterable[Column]) -> Column:
+    return reduce(operator.and_, tests, F.lit(True))

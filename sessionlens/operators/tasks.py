@@ -4,8 +4,10 @@
 is missing, null or empty. A parameter that lists values holds them comma-joined in that one element.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +77,13 @@ def readable_tasks(task_table: DataFrame, task_type: str) -> list[Task]:
     return sorted(map(_to_task, decoded.collect()), key=lambda task: task.task_id)
 
 
-def find_task(task_table: DataFrame, task_id: int) -> Task:
+def find_task(task_table: DataFrame, task_id: int, task_type: str = "session") -> Task:
     """One task by its id. The filter reaches the source, be it a file or a database."""
     found = decode_parameters(task_table.where(F.col("task_id") == task_id)).first()
     if found is None:
         raise TaskError(f"There is no task with id {task_id}.")
+    if found.task_type != task_type:
+        raise TaskError(f"Task {task_id} is of type {found.task_type}, not {task_type}.")
     if not found.readable:
         raise TaskError(f"The parameters of task {task_id} are not a JSON object of arrays.")
     return _to_task(found)
@@ -89,12 +93,14 @@ def actions_by_task(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Each action once for every task whose dates cover it, with that ``task_id``. One scan serves all tasks."""
     if len(tasks) == 1:
         return actions.where(tasks[0].covers_date()).withColumn("task_id", _id_literal(tasks[0]))
-    starts, ends = [task.start_date for task in tasks], [task.end_date for task in tasks]
-    span = dated_between(
-        None if None in starts else min(starts, default=None), None if None in ends else max(ends, default=None)
-    )
     covering = F.array(*(F.when(task.covers_date(), _id_literal(task)) for task in tasks)).cast("array<bigint>")
-    return actions.where(span).withColumn("task_id", F.explode(covering)).where(F.col("task_id").isNotNull())
+    covered = actions.where(for_any_task(tasks, Task.covers_date))
+    return covered.withColumn("task_id", F.explode(covering)).where(F.col("task_id").isNotNull())
+
+
+def for_any_task(tasks: Sequence[Task], condition: Callable[[Task], Column]) -> Column:
+    """Whether the condition of some task holds. As a plain disjunction, it reaches the scan."""
+    return reduce(operator.or_, map(condition, tasks), F.lit(False))
 
 
 def per_task(tasks: Sequence[Task], condition: Callable[[Task], Column | None]) -> Column:
