@@ -5,7 +5,7 @@ popularity, or else picks from the whole shop by popularity. A category and the
 shelf here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.operators.actions import having
@@ -13,6 +13,7 @@ from sessionlens.plans.ordered import number_rows, top_per_group
 from sessionlens.plans.reuse import materialize, materialize_counted
 
 _WHOLE_SHOP = "all"
+_RANKS_PER_ROW = 1024
 
 
 def recommend(actions: DataFrame, limit: int = 10, exploration: float = 3.0) -> DataFrame:
@@ -35,7 +36,7 @@ def recommend(actions: DataFrame, limit: int = 10, exploration: float = 3.0) ->
     interests = materialize(shelved.groupBy("user_id", "shelf").count())
     habit = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("category_share")).otherwise(0)
     scores = (
-        interests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + limit)))
+        with_ranks(interests, F.col("count") + limit)
         .join(ranked, ["shelf", "rank"])
         .groupBy("user_id", "product_id")
         .agg(F.max(habit + exploration * F.col("users") / total).alias("score"))
@@ -45,6 +46,18 @@ def recommend(actions: DataFrame, limit: int = 10, exploration: float = 3.0) ->
     return top.select("user_id", "position", "product_id", "score")
 
 
+def with_ranks(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every ``rank`` from 1 to ``last``. Long ranges are dealt out over tasks in stretches."""
+    first = F.col("first_rank")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(partitions, *rows.columns, first)
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+        .drop(first)
+    )
+
+
 def _products(history: DataFrame) -> DataFrame:
     """Per product: its ``users``, the ``category`` most of them found it in, and its share of that category."""
     products = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.id_lists import comma_joined, parse_ids
 from sessionlens.operators.actions import having, is_order
-from sessionlens.plans.pairs import co_occurrence
+from sessionlens.plans.pairs import TILE_SIZE, co_occurrence
 from sessionlens.plans.reuse import materialize, materialize_measured
 from sessionlens.plans.unions import stack
 
@@ -32,33 +32,33 @@ def category_lift(actions: DataFrame) -> DataFrame:
 def similar_products(actions: DataFrame, min_similarity: float = 0.25, min_shared: int = 3) -> DataFrame:
     """All pairs of products whose sets of clicking sessions have at least the given overlap and Jaccard index.
 
-    A product that needs ``n`` shared sessions with any partner shares one that is not among its ``n - 1``
-    largest. Those largest sessions, which include the robots that click everything, are therefore not used to
-    find partners (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). They are looked up
-    afterwards for the pairs that could still qualify, so no pair is missed.
+    A product that needs ``n`` shared sessions with a partner shares one that is not among its ``n - 1`` largest.
+    Those largest sessions are therefore not used to find partners, and ``n`` is higher for partners with a larger
+    audience than its own (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So
+    robots that click everything pair up only those products for which robots alone could be enough. The largest
+    sessions are looked up afterwards for the pairs that could still qualify, and no pair is missed.
     """
     clicks = _clicked_in_sessions(actions, "click_product_id")
     session_sizes = materialize(clicks.groupBy("group").agg(F.count("*").alias("size")))
     clicks = materialize(clicks.join(session_sizes, "group"))
     products = materialize(_size_limits(clicks, min_similarity, min_shared))
-    limited = clicks.join(products.select("item", "limit"), "item")
 
     def qualifies(shared: Column) -> Column:
         return (shared >= min_shared) & (_similarity(shared) >= min_similarity)
 
     # Whatever two products share beyond their count lies above the lower of their two limits.
     a_is_lower = F.col("a.limit") <= F.col("b.limit")
-    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
-    at_best = F.least(F.col("together") + lower["unused"], "a.audience", "b.audience")
+    lower, higher = (F.when(a_is_lower, F.col(one)).otherwise(F.col(other)) for one, other in ("ab", "ba"))
+    at_best = F.least(F.col("together") + lower["unused"], "a.audience")
     candidates = materialize(
-        co_occurrence(limited.where("size > 1 AND size <= limit"))
-        .join(products.selectExpr("item AS item_a", "struct(*) AS a"), "item_a")
-        .join(products.selectExpr("item AS item_b", "struct(*) AS b"), "item_b")
+        _meetings(clicks.join(products, "item"))
         .where(qualifies(at_best))
-        .withColumns({"item": lower["item"], "other": F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a"))})
+        .withColumns({"item_a": F.least("a.item", "b.item"), "item_b": F.greatest("a.item", "b.item")})
+        .withColumns({"item": lower["item"], "limit": lower["limit"], "other": higher["item"]})
     )
     shared_above_limit = (
-        candidates.join(limited.where("size > limit"), "item")
+        candidates.join(clicks.join(products, "item").where("size > as_smaller.limit"), "item")
+        .where("size > limit")
         .join(clicks.selectExpr("group", "item AS other"), ["group", "other"], "left_semi")
         .groupBy("item_a", "item_b")
         .count()
@@ -121,21 +121,47 @@ def _clicked_in_sessions(actions: DataFrame, column: str) -> DataFrame:
 
 
 def _size_limits(clicks: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """Per product: its ``audience``, the ``limit`` on the sessions that find its partners, and those ``unused``.
+    """Per product: its ``audience``, and two limits on the size of the sessions that find its partners.
 
-    The windows run over a product's distinct session sizes, not over its sessions. A product whose audience is
-    too small for any pair gets no row.
+    ``as_smaller`` and ``as_larger`` each hold the ``limit`` for that role in a pair and the number of sessions
+    that it leaves ``unused``. The windows run over a product's distinct session sizes, not over its sessions. A
+    product whose audience is too small for any pair gets no row.
     """
     product = Window.partitionBy("item")
-    at_least = F.col("at_least")
+    at_least, audience = F.col("at_least"), F.col("audience")
+
+    def limit(smallest_union: Column) -> Column:
+        choice = F.struct(F.col("size").alias("limit"), (at_least - F.col("count")).alias("unused"))
+        return F.max(F.when(at_least / smallest_union >= min_similarity, choice))
+
     return (
         clicks.groupBy("item", "size")
         .count()
         .withColumn("at_least", F.sum("count").over(product.orderBy(F.desc("size"))))
         .withColumn("audience", F.sum("count").over(product))
-        .where((at_least >= min_shared) & (at_least / F.col("audience") >= min_similarity))
+        .where(at_least >= min_shared)
         .groupBy("item", "audience")
-        .agg(F.max("size").alias("limit"), F.min(at_least - F.col("count")).alias("unused"))
+        .agg(limit(2 * audience - at_least).alias("as_smaller"), limit(audience).alias("as_larger"))
+    )
+
+
+def _meetings(clicks: DataFrame) -> DataFrame:
+    """For a product ``a`` and a ``b`` with a larger audience, the sessions within both limits that have both.
+
+    The larger products of a session are hashed into tiles, so a huge session is spread over the cluster.
+    """
+
+    def in_role(role: str, name: str, tile: str) -> DataFrame:
+        product = f"struct(audience, item, {role}.limit, {role}.unused) AS {name}"
+        return clicks.where(f"size > 1 AND size <= {role}.limit").selectExpr("group", product, f"{tile} AS tile")
+
+    tiles = f"ceil(size / {TILE_SIZE})"
+    return (
+        in_role("as_smaller", "a", f"explode(sequence(0L, {tiles} - 1))")
+        .join(in_role("as_larger", "b", f"pmod(xxhash64(item), {tiles})"), ["group", "tile"])
+        .where("a < b AND a.item <> b.item")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("together"))
     )
 
 

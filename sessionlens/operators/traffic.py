@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, from_second, period_of
-from sessionlens.operators.actions import timed
+from sessionlens.operators.actions import having, timed
+from sessionlens.plans.matching import keep_matching
 from sessionlens.plans.ordered import running
 from sessionlens.plans.reuse import materialize
 
@@ -80,8 +81,10 @@ def robots(actions: DataFrame, min_actions: int = 20, seconds: int = 60) -> Data
     length = max(HOUR, seconds)
     own_block = period_of(second, length)
     span = Window.partitionBy("session_id", "block").orderBy(second).rangeBetween(0, seconds - 1)
+    # A plain join on the session id would leave each session in one task for all the steps that follow.
+    suspected = keep_matching(having(actions, "session_id"), suspects, ["session_id"])
     return (
-        timed(actions.join(suspects, "session_id", "left_semi").distinct())
+        timed(suspected.distinct())
         .groupBy("session_id", second)
         .agg(F.min("user_id").alias("user_id"), F.count("*").alias("actions"))
         .withColumn("block", F.explode(F.sequence(period_of(second - seconds + 1, length), own_block)))

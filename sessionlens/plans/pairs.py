@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.plans.reuse import materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_measured
 
 TILE_SIZE = 256
 
@@ -15,9 +15,11 @@ def co_occurrence(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     tiles of about ``tile_size`` items and no task handles more than two tiles of it at a time, so a huge
     group is spread over the cluster. Only tiles and partial sums are shuffled.
     """
-    split_groups = members.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    # Joining on a key of its own keeps the join from sharing a shuffle with an aggregate, so Spark can split it.
+    group = F.struct("group")
+    sizes = members.groupBy(group.alias("split_group")).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles, measures = materialize_measured(
-        members.join(split_groups, "group", "left")
+        members.join(materialize(sizes.where("tiles > 1")), group == F.col("split_group"), "left")
         .fillna({"tiles": 1})
         .groupBy("group", "weight", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list("item")).alias("items")),

@@ -1,15 +1,19 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from sessionlens.graph.edges import degrees, label_ends
-from sessionlens.operators import actions, sessions
+from sessionlens.models.recommendations import with_ranks
+from sessionlens.operators import actions, affinity, cohort, sessions, traffic
 from sessionlens.operators.tasks import Task, actions_by_task
+from sessionlens.plans.pairs import co_occurrence
 from sessionlens.queries.index import all_queries
-from sessionlens.sources.tables import catalog_tables
+from sessionlens.sources.tables import catalog_tables, read_table
 from tests.rows import action, frame
 
 QUERIES = all_queries()
@@ -28,19 +32,26 @@ def log_scans(plans: str) -> list[list[str]]:
 
 
 @pytest.fixture
-def plans_of(spark, small_dir, monkeypatch):
-    """A function that gives the plans of everything a query writes on its way, and of its result."""
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet tables that are written during the test."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, path):
         write(writer, path)
         plans.append(plan_of(writer._df))
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
+@pytest.fixture
+def plans_of(spark, small_dir, written_plans):
+    """A function that gives the plans of everything a query writes on its way, and of its result."""
+
     def run(name: str) -> str:
         result = QUERIES[name](spark, small_dir)
-        return "\n".join([*plans, plan_of(result)])
+        return "\n".join([*written_plans, plan_of(result)])
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     return run
 
 
@@ -59,6 +70,52 @@ def test_task_dates_prune_the_partitions_of_a_catalog_table(spark, tmp_path, tas
     assert ">= 2024-03-02" in pruning and "<= 2024-03-03" in pruning
 
 
+def test_tasks_on_distant_days_do_not_read_the_days_between(spark, tmp_path):
+    log = frame(spark, "user_visit_action", [action("s", day * 86400) for day in range(5)])
+    log.write.partitionBy("date").parquet(str(tmp_path / "user_visit_action.parquet"))
+    # Corrupted on purpose for the test: a scan that opened one of these files would fail.
+    for path in tmp_path.glob("*/date=2024-03-0[234]/*.parquet"):
+        path.write_bytes(b"unreadable")
+    tasks = [Task(1, "2024-03-01", "2024-03-01"), Task(2, "2024-03-05", "2024-03-05")]
+    rows = actions_by_task(read_table(spark, str(tmp_path), "user_visit_action"), tasks).collect()
+    assert sorted((row.task_id, row.date) for row in rows) == [(1, "2024-03-01"), (2, "2024-03-05")]
+
+
+def test_filters_on_the_user_reach_the_scan(spark, small_dir):
+    log, users = (read_table(spark, small_dir, name) for name in ("user_visit_action", "user_info"))
+    plan = plan_of(cohort.select_cohort(log, users, [Task(1, start_age=18, end_age=40, sex="male")]))
+    pushed = re.search(r"user_info.*PushedFilters: \[(.*?)\]", plan)[1]
+    assert "GreaterThanOrEqual(age,18)" in pushed and "EqualTo(sex,male)" in pushed
+
+
+def test_category_counts_are_shuffled_once_for_all_tasks(plans_of, like_a_cluster):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plans_of("top_categories")))
+    assert [keys for keys in shuffles if "session_id" in keys and "category" in keys] == ["session_id, date, category_id"]
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("account_cell_export_job", 0), ("category_ranking", 0), ("ledger_sequence_job", 1)]
+)
+def test_positions_are_added_without_a_further_shuffle(spark, small_dir, settings, name, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    assert len(re.findall(r"Exchange (hash|range)", plan_of(QUERIES[name](spark, small_dir)))) == shuffles
+
+
+def test_session_counters_need_no_second_scan(plans_of):
+    assert plans_of("session_counters").count("FileScan") == 1
+
+
+def test_crawlers_alone_do_not_pair_up_products(spark, monkeypatch):
+    products, met, meetings = 2000, [], affinity._meetings
+    # Three crawlers click everything. Each product has seven sessions of its own, but 0 and 1 share theirs.
+    log = spark.range(10 * products).selectExpr(
+        "id div 10 AS click_product_id", "string(IF(id % 10 < 3 OR id < 20, id % 10, id)) AS session_id"
+    )
+    monkeypatch.setattr(affinity, "_meetings", lambda clicks: met.append(meetings(clicks)) or met[0])
+    assert affinity.similar_products(log).collect() == [(0, 1, 10, 1.0)]
+    assert met[0].count() == 1
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -124,3 +181,17 @@ class TestHotJoinKeysAreSplit:
     def test_a_hub_with_a_third_of_the_edges(self, skewed):
         edges = skewed.toDF("src", "dst")
         assert "skew=true" in plan_of(label_ends(edges, degrees(edges), "degree"))
+
+    def test_a_robot_with_a_third_of_the_actions(self, skewed):
+        time = "string(TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(0, 0, 0, pmod(other, 20000))) AS action_time"
+        log = skewed.selectExpr("string(key) AS session_id", "other AS user_id", time)
+        assert "skew=true" in plan_of(traffic.robots(log))
+
+    def test_a_basket_with_a_third_of_the_items(self, skewed, written_plans):
+        co_occurrence(skewed.selectExpr("key AS group", "other AS item", "1 AS weight"))
+        assert "skew=true" in written_plans[-1]
+
+    def test_a_user_who_clicked_most_of_a_shelf(self, spark, skewed):
+        ranks = with_ranks(spark.range(1), F.lit(30_000)).select("rank", F.spark_partition_id()).collect()
+        assert sorted(rank for rank, _ in ranks) == list(range(1, 30_001))
+        assert max(Counter(task for _, task in ranks).values()) < 6000
