@@ -4,18 +4,14 @@ All loads are insert-only merges: the target table itself is the record of what
 load, or restarting it at any point, therefore adds exactly what is still missing.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators.log_lines import parse_lines
-from sessionlens.plans.matching import drop_matching, keep_matching
 from sessionlens.plans.reuse import cached, materialize
 from sessionlens.plans.unions import stack
+from sessionlens.sources.insert_only import InsertOnlyTable
 from sessionlens.sources.schemas import ACTION, INPUTS, Schema
-from sessionlens.sources.tables import appending, declare_table, read_or_empty, write_once
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -23,53 +19,27 @@ LOADED: Schema = {"file_name": "string", "line_no": "bigint", "logged_at": "time
 QUARANTINED: Schema = {**INPUTS["action_log_lines"], "status": "string"}
 
 
-@dataclass(frozen=True)
 class Quarantine:
-    """The lines that could not be loaded, each once, with their raw text and the reason as ``status``."""
-
-    spark: SparkSession
-    folder: str
-
-    def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.folder, QUARANTINED)
-
-    def add(self, parsed: DataFrame) -> None:
-        rejected = parsed.where("status <> 'ok'").select(*QUARANTINED).dropDuplicates(LINE_KEY)
-        appending(_missing_from(self.read(), rejected, LINE_KEY)).parquet(self.folder)
-
+    """The lines that could not be loaded, each once, with their raw text and the reason as ``status``.
 
-@dataclass(frozen=True)
-class DatedTable:
-    """A table partitioned by ``date`` that only ever gains rows whose ``key`` it lacks."""
+    Such lines have no date to go by, so they are partitioned by a hash of their file's name.
+    """
 
-    spark: SparkSession
-    folder: str
-    schema: Schema
-    key: Sequence[str]
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema = QUARANTINED, shelves: int = 256):
+        self.table = InsertOnlyTable(spark, folder, {**schema, "shelf": "int"}, LINE_KEY, "shelf", "file_name")
+        self._shelves = shelves
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.folder, self.schema)
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Start the table as a copy of ``rows``, repeats included. A table that was started is left alone."""
-        write_once(rows.select(*self.schema), self.folder, "date")
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks. Only the partitions of their dates are read."""
-        dates = [row.date for row in rows.select("date").distinct().collect()]
-        return _missing_from(self.read().where(F.col("date").isin(dates)), rows, self.key)
-
-    def append(self, rows: DataFrame) -> None:
-        """Rebalancing gives a quiet date one file and spreads a busy date over many tasks."""
-        appending(rows.select(*self.schema).hint("rebalance", "date")).partitionBy("date").parquet(self.folder)
+        return self.table.read().drop("shelf")
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        self.append(self.missing(rows))
+    def add(self, parsed: DataFrame) -> None:
+        shelved = parsed.where("status <> 'ok'").withColumn("shelf", F.pmod(F.hash("file_name"), F.lit(self._shelves)))
+        self.table.insert_missing(shelved.select(*self.table.schema).dropDuplicates(LINE_KEY))
 
 
-def action_table(spark: SparkSession, folder: str) -> DatedTable:
+def action_table(spark: SparkSession, folder: str) -> InsertOnlyTable:
     """A table of actions, two of which are the same if all their columns are."""
-    return DatedTable(spark, folder, ACTION, tuple(ACTION))
+    return InsertOnlyTable(spark, folder, ACTION, tuple(ACTION), "date", "action_time")
 
 
 class LineLoader:
@@ -79,7 +49,7 @@ class LineLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
-        self.actions = DatedTable(spark, f"{folder}/actions", LOADED, LINE_KEY)
+        self.actions = InsertOnlyTable(spark, f"{folder}/actions", LOADED, LINE_KEY, "date", "file_name")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self._spark = spark
         self._table = table
@@ -90,7 +60,7 @@ class LineLoader:
             self.actions.insert_missing(parsed.where("status = 'ok'"))
             self.quarantine.add(parsed)
         if self._table:
-            declare_table(self._spark, self._table, LOADED, self.actions.folder, "date")
+            self.actions.publish(self._table)
 
     def outcomes(self) -> DataFrame:
         """Every stored line with its ``status``, and its action if it was loaded."""
@@ -99,7 +69,7 @@ class LineLoader:
         return both.select(*LINE_KEY, "logged_at", "status", *ACTION)
 
 
-def backfill(lines: DataFrame, target: DatedTable, quarantine: Quarantine) -> DataFrame:
+def backfill(lines: DataFrame, target: InsertOnlyTable, quarantine: Quarantine) -> DataFrame:
     """Insert each distinct action in ``lines`` that the target lacks, and report the effect on every date."""
     parsed = parse_lines(lines)
     quarantine.add(parsed)
@@ -123,8 +93,3 @@ def backfill(lines: DataFrame, target: DatedTable, quarantine: Quarantine) -> Da
             "rows_after",
         )
     )
-
-
-def _missing_from(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Matching the stored keys first lets a small delivery be checked without shuffling the stored table."""
-    return drop_matching(rows, keep_matching(stored.select(*key), rows, key).distinct(), key)

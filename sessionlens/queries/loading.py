@@ -49,10 +49,12 @@ FROM user_visit_action JOIN user_info USING (user_id) GROUP BY date
 """
 
 
-def action_log_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def action_log_load_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Load collector lines into a date-partitioned catalog table, quarantine the bad ones, and list both."""
-    folder = output_dir or new_folder(spark, "action-load")
-    loader = LineLoader(spark, folder, f"{folder_database(spark, folder)}.loaded_actions")
+    table = table or f"{folder_database(spark, data_dir)}.loaded_actions"
+    loader = LineLoader(spark, output_dir or new_folder(spark, "action-load"), table)
     loader.load(read_table(spark, data_dir, "action_log_lines"))
     return loader.outcomes().drop("logged_at")
 

@@ -39,11 +39,6 @@ class ScratchFolder:
         self._file_system.delete(self._path, True)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The location of a scratch folder that lasts as long as the application."""
-    return ScratchFolder(spark).location
-
-
 def qualified(spark: SparkSession, folder: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, path = _locate(spark, folder)

@@ -12,7 +12,11 @@ from sessionlens.sources.schemas import INPUTS, Schema, conform, ddl, empty_tabl
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # IF NOT EXISTS looks and then creates, so two threads that declare one table would collide.
-_DECLARING = threading.Lock()
+_DECLARING = threading.RLock()
+
+
+class TableError(ValueError):
+    """A catalog table is missing, lacks a column, or cannot be replaced."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,7 +38,17 @@ def read_or_empty(spark: SparkSession, folder: str, schema: Schema) -> DataFrame
 
 def catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """An input table from the catalog, with narrower stored types widened to the declared ones."""
-    return conform(spark.table(f"{database}.{name}" if database else name), INPUTS[name])
+    return named_table(spark, f"{database}.{name}" if database else name, INPUTS[name])
+
+
+def named_table(spark: SparkSession, table: str, schema: Schema) -> DataFrame:
+    """The schema's columns of a catalog table or view of any name. Raises ``TableError`` if it lacks any."""
+    if not spark.catalog.tableExists(table):
+        raise TableError(f"There is no table {table}.")
+    rows = spark.table(table)
+    if lacking := [name for name in schema if name not in map(str.lower, rows.columns)]:
+        raise TableError(f"Table {table} lacks these columns: {', '.join(lacking)}.")
+    return conform(rows, schema)
 
 
 def folder_database(spark: SparkSession, folder: str) -> str:
@@ -60,6 +74,23 @@ def declare_table(
     spark.catalog.refreshTable(table)
 
 
+def publish_table(
+    spark: SparkSession, table: str, schema: Schema, folder: str, partition_column: str | None = None
+) -> None:
+    """Make a catalog name stand for a Parquet location, also if it stood for another until now.
+
+    The files of the other location stay. A managed table would lose its files, so its name is refused.
+    """
+    with _DECLARING:
+        if spark.catalog.tableExists(table):
+            facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+            if facts.get("Type") != "EXTERNAL":
+                raise TableError(f"{table} exists and is not an external table.")
+            if facts["Location"].replace("///", "/") != folders.qualified(spark, folder):
+                spark.sql(f"DROP TABLE {table}")
+        declare_table(spark, table, schema, folder, partition_column)
+
+
 def catalog_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Declare a folder's input tables in the catalog, without copying them, and read them from there."""
     database = folder_database(spark, data_dir)
@@ -70,11 +101,11 @@ def catalog_tables(spark: SparkSession, data_dir: str, *names: str) -> list[Data
     return [catalog_table(spark, name, database) for name in names]
 
 
-def write_once(rows: DataFrame, folder: str, *partition_columns: str) -> bool:
+def write_once(rows: DataFrame, folder: str, *partition_columns: str, **options: str | int) -> bool:
     """Write a Parquet folder unless an earlier write of it was completed. Returns whether it was written."""
     if is_complete(rows.sparkSession, folder):
         return False
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option(_MARK_SUCCESS, True)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **{_MARK_SUCCESS: True}, **options)
     (writer.partitionBy(*partition_columns) if partition_columns else writer).parquet(folder)
     return True
 

@@ -1,48 +1,61 @@
 """A keyed Parquet table that is changed by adding folders, so a stopped write never damages it."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.plans.matching import drop_matching
+from sessionlens.plans.matching import drop_matching, keep_matching
 from sessionlens.sources import folders
 from sessionlens.sources.schemas import Schema, conform, ddl, empty_table
 from sessionlens.sources.tables import is_complete, write_once
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)")
+_FOLDER_NAME = re.compile(r"(\d+)-(?:(snapshot)|changes|merged(\d+))")
+_SNAPSHOT = math.inf
 
 
 class Version(NamedTuple):
+    """``level`` says how often its rows have been merged. A version replaces the lower levels just before it."""
+
     number: int
-    is_snapshot: bool
+    level: float
     folder: str
 
 
+def by_day(column: str) -> str:
+    """A ``part`` expression with one part per day of a date or time."""
+    return f"unix_date(try_cast({column} AS date))"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered, write-once folders, each a snapshot of the table or the new rows of some keys.
 
     A folder counts once Spark has put its ``_SUCCESS`` marker there. Writing a version that already counts
     does nothing, which makes a repeated merge or streaming batch harmless.
+
+    ``part`` is SQL for a whole number that never changes for a key. It divides every folder, so that a reader
+    can leave out the parts that it has no use for.
     """
 
     spark: SparkSession
     folder: str
     schema: Schema
     key: Sequence[str]
+    part: str | None = None
     max_change_sets: int = 16
 
     def versions(self) -> list[Version]:
-        """The latest snapshot and the change sets after it, oldest first."""
-        current = []
+        """The versions that make up the table now, oldest first."""
+        current: list[Version] = []
         for version in reversed(self._stored_versions()):
-            if is_complete(self.spark, version.folder):
+            if (not current or version.level >= current[-1].level) and is_complete(self.spark, version.folder):
                 current.append(version)
-                if version.is_snapshot:
+                if version.level == _SNAPSHOT:
                     break
         return current[::-1]
 
@@ -51,52 +64,80 @@ class VersionedTable:
         return max((version.number for version in self.versions()), default=-1)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a snapshot has replaced. A retention policy may expire them once readers are done."""
+        """The folders that later ones have replaced. A retention policy may expire them once readers are done."""
         current = self.versions()
-        return [version.folder for version in self._stored_versions() if current and version < current[0]]
+        return [it.folder for it in self._stored_versions() if current and it < current[-1] and it not in current]
 
-    def read(self) -> DataFrame:
-        """For each key, the rows of the newest version that has the key."""
-        current = self.versions()
-        if len(current) <= 1:
-            return self._scan(current).drop("_version")
-        snapshots = [version for version in current if version.is_snapshot]
-        changes = self._scan(current[len(snapshots) :])
-        newest = F.max("_version").over(Window.partitionBy(*self.key))
-        rows = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
-        if snapshots:
-            rows = drop_matching(self._scan(snapshots), changes, self.key).unionByName(rows)
-        return rows.drop("_version")
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """For each key, or each key in ``parts``, the rows of the newest version that has the key."""
+        return self._newest_rows(self.versions(), parts)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts in which these rows belong."""
+        return [part for (part,) in rows.selectExpr(self._part_sql).distinct().collect()]
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of these. Only the parts in which they belong are read."""
+        return keep_matching(self.read(self.parts_of(rows) if self.part else None), rows, self.key)
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table. Their partitioning and order are kept in the files."""
         self._write(rows, number, "snapshot")
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Replace the rows of the keys in ``rows``. Only now and then is the rest of the table rewritten."""
+        """Replace the rows of the keys in ``rows``.
+
+        Every ``max_change_sets`` versions of one level are merged into one of the next. That touches nothing
+        but their own rows, so a row is rewritten a logarithmic number of times however large the table is.
+        """
         self._write(rows, number, "changes")
-        if sum(not version.is_snapshot for version in self.versions()) >= self.max_change_sets:
-            self.replace(self.read(), number)
+        while len(last := self.versions()[-self.max_change_sets :]) == self.max_change_sets > 1:
+            if last[0].level != last[-1].level:
+                break
+            self._write(self._newest_rows(last), last[-1].number, f"merged{last[-1].level + 1}")
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self.spark.read.schema(ddl(self.schema)).parquet(self._folder_of(number, "changes"))
+        return self._scan([self._folder_of(number, "changes")]).drop("_version")
+
+    @property
+    def _part_sql(self) -> str:
+        return f"coalesce({self.part}, 0) AS part"
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         stamped = conform(rows, self.schema).withColumn("_version", F.lit(number).cast("bigint"))
-        if not write_once(stamped, self._folder_of(number, kind)):
+        if self.part:
+            stamped = stamped.selectExpr("*", self._part_sql)
+        if not write_once(stamped, self._folder_of(number, kind), *(["part"] if self.part else [])):
             # A repeated streaming batch commits its aggregation state only if its rows are consumed.
             stamped.write.format("noop").mode("append").save()
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _newest_rows(self, versions: Sequence[Version], parts: Collection[int] | None = None) -> DataFrame:
+        locations = [version.folder for version in versions]
+        oldest = self._scan(locations[:1], parts)
+        if len(versions) <= 1:
+            return oldest.drop("_version")
+        later = self._scan(locations[1:], parts)
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        rows = later.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+        return drop_matching(oldest, later, self.key).unionByName(rows).drop("_version")
+
+    def _scan(self, locations: Sequence[str], parts: Collection[int] | None = None) -> DataFrame:
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            present = ((folder, folders.child_names(self.spark, folder)) for folder in locations)
+            locations = [f"{folder}/{name}" for folder, names in present for name in names if name in wanted]
         schema = {**self.schema, "_version": "bigint"}
-        if not versions:
+        if not locations:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(version.folder for version in versions))
+        return self.spark.read.schema(ddl(schema)).parquet(*locations, recursiveFileLookup=True)
 
     def _stored_versions(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, folders.child_names(self.spark, self.folder)))
-        return sorted(Version(int(name[1]), name[2] == "snapshot", f"{self.folder}/{name[0]}") for name in names)
+        return sorted(
+            Version(int(name[1]), _SNAPSHOT if name[2] else int(name[3] or 0), f"{self.folder}/{name[0]}")
+            for name in names
+        )
 
     def _folder_of(self, number: int, kind: str) -> str:
         return f"{self.folder}/{number:010d}-{kind}"

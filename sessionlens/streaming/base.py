@@ -4,6 +4,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,22 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stored table is replayed. None of this depends on the table's size; a larger one takes more batches.
+
+    The table is dealt out into files of at most ``rows_per_file`` rows, enough for ``min_batches`` batches, unless
+    its own files are to be streamed ``in_place``. ``files_per_batch`` and ``state_partitions`` default to the
+    cluster's cores. The checkpoint fixes the latter for good, since adaptive execution cannot resize state.
+    """
+
+    files_per_batch: int | None = None
+    state_partitions: int | None = None
+    rows_per_file: int = 1_000_000
+    min_batches: int = 3
+    in_place: bool = False
+
+
 class StreamingJob(ABC):
     """A job that keeps the tables under ``folder`` current, with its checkpoint beside them.
 
@@ -64,19 +81,15 @@ class StreamingJob(ABC):
         reader = self.spark.readStream.schema(ddl(INPUTS[self.source]))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
-    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Run the stored history of the source table through the job in several batches, and return the result.
-
-        A table of enough files is streamed where it lies. A smaller one is first dealt out into more files.
-        """
-        history, landing = read_table(self.spark, data_dir, self.source), table_path(data_dir, self.source)
-        files, cores = len(history.inputFiles()), self.spark.sparkContext.defaultParallelism
-        if files < batches:
-            files, landing = batches * cores, f"{self.folder}/replayed"
-            write_once(history.repartition(files), landing)
-        files_per_batch = files // batches
-        # Adaptive execution cannot resize stateful shuffles, so they are sized after the input.
-        settings = {"spark.sql.shuffle.partitions": str(max(files_per_batch, cores))}
+    def replay(self, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+        """Run the stored history of the source table through the job in several batches, and return the result."""
+        cores = self.spark.sparkContext.defaultParallelism
+        files_per_batch = pace.files_per_batch or cores
+        landing = table_path(data_dir, self.source) if pace.in_place else f"{self.folder}/replayed"
+        if not pace.in_place:
+            history = read_table(self.spark, data_dir, self.source).repartition(pace.min_batches * files_per_batch)
+            write_once(history, landing, maxRecordsPerFile=pace.rows_per_file)
+        settings = {"spark.sql.shuffle.partitions": str(pace.state_partitions or cores)}
         self.start(self.watch(landing, files_per_batch), settings, availableNow=True).awaitTermination()
         return self.result()
 

@@ -7,9 +7,10 @@ from sessionlens.functions.times import HOUR, from_second, period_of
 from sessionlens.operators import categories
 from sessionlens.operators.actions import having, timed
 from sessionlens.operators.interactions import COUNTS
-from sessionlens.plans.matching import keep_matching
+from sessionlens.plans.matching import drop_matching
 from sessionlens.plans.reuse import cached
-from sessionlens.sources.versioned import VersionedTable
+from sessionlens.plans.unions import stack
+from sessionlens.sources.versioned import VersionedTable, by_day
 from sessionlens.streaming.base import StreamingJob
 
 
@@ -20,7 +21,8 @@ class DailyTopCategories(StreamingJob):
         super().__init__(spark, folder)
         self.limit = limit
         counts = {"category_id": "bigint", **dict.fromkeys(COUNTS, "bigint")}
-        self.counts = VersionedTable(spark, f"{folder}/counts", {"date": "string", **counts}, ["date", "category_id"])
+        daily = {"date": "string", **counts}
+        self.counts = VersionedTable(spark, f"{folder}/counts", daily, ["date", "category_id"], by_day("date"))
         self.top = VersionedTable(spark, f"{folder}/top", {"date": "string", "position": "int", **counts}, ["date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ class DailyTopCategories(StreamingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.counts.upsert(batch, number)
-        of_changed_dates = self.counts.read().join(self.counts.changes(number).select("date").distinct(), "date")
+        of_changed_dates = self.counts.read(self.counts.parts_of(self.counts.changes(number)))
         self.top.upsert(categories.top_categories(of_changed_dates, self.limit, ["date"]), number)
 
     def result(self) -> DataFrame:
@@ -48,11 +50,12 @@ class CitySlidingClicks(StreamingJob):
         super().__init__(spark, folder)
         self.users, self.length, self.slide = users, length, slide
         key = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "city": "string"}
-        self.windows = VersionedTable(spark, f"{folder}/windows", {**key, "click_count": "bigint"}, list(key))
+        schema = {**key, "click_count": "bigint"}
+        self.windows = VersionedTable(spark, f"{folder}/windows", schema, list(key), by_day("window_start"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(self._count(batch)) as added:
-            both = keep_matching(self.windows.read(), added, self.windows.key).unionByName(added)
+            both = self.windows.look_up(added).unionByName(added)
             totals = both.groupBy(*self.windows.key).agg(F.sum("click_count").alias("click_count"))
             self.windows.upsert(totals, number)
 
@@ -73,15 +76,19 @@ class CitySlidingClicks(StreamingJob):
 
 
 class ClickBlocklist(StreamingJob):
-    """Lists the users who click one product at least ``min_clicks`` times on one date."""
+    """Lists the users who click one product at least ``min_clicks`` times on one date.
 
-    def __init__(self, spark: SparkSession, folder: str, min_clicks: int = 20):
+    A batch reads the offences of its own dates, and those of the list's ``parts`` in which its offenders belong.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, min_clicks: int = 20, parts: int = 16):
         super().__init__(spark, folder)
         self.min_clicks = min_clicks
         offence = {"user_id": "bigint", "date": "string", "click_product_id": "bigint"}
         entry = {"user_id": "bigint", "first_date": "string", "offences": "bigint", "max_clicks": "bigint"}
-        self.offences = VersionedTable(spark, f"{folder}/offences", {**offence, "clicks": "bigint"}, list(offence))
-        self.blocklist = VersionedTable(spark, f"{folder}/blocklist", entry, ["user_id"])
+        counted = {**offence, "clicks": "bigint"}
+        self.offences = VersionedTable(spark, f"{folder}/offences", counted, list(offence), by_day("date"))
+        self.blocklist = VersionedTable(spark, f"{folder}/blocklist", entry, ["user_id"], f"pmod(user_id, {parts})")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -92,14 +99,17 @@ class ClickBlocklist(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.offences.upsert(batch, number)
-        entries = (
-            self.offences.read()
-            .join(self.offences.changes(number).select("user_id").distinct(), "user_id")
-            .groupBy("user_id")
-            .agg(F.min("date").alias("first_date"), F.count("*").alias("offences"), F.max("clicks").alias("max_clicks"))
-        )
-        self.blocklist.upsert(entries, number)
+        with cached(batch) as offences:
+            new = drop_matching(offences, self.offences.look_up(offences), self.offences.key)
+            changes = [
+                self.blocklist.look_up(offences),
+                offences.selectExpr("user_id", "date AS first_date", "clicks AS max_clicks"),
+                new.selectExpr("user_id", "1L AS offences"),
+            ]
+            entries = stack(changes).groupBy("user_id").agg(F.min("first_date"), F.sum("offences"), F.max("max_clicks"))
+            # The list goes first: once the offences are stored, none of them looks new any more.
+            self.blocklist.upsert(entries.toDF(*self.blocklist.schema), number)
+            self.offences.upsert(offences, number)
 
     def result(self) -> DataFrame:
         return self.blocklist.read()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.times import from_second
+from sessionlens.functions.times import HOUR, from_second, period_of
 from sessionlens.operators import sessions
 from sessionlens.operators.orders import orders_and_payments
+from sessionlens.plans.reuse import cached
+from sessionlens.plans.unions import stack
 from sessionlens.sources.versioned import VersionedTable
 from sessionlens.streaming.base import StreamingJob
 
@@ -31,28 +33,33 @@ class SessionRollup(StreamingJob):
 class SessionCounters(StreamingJob):
     """Publishes the 16 duration and depth counters after each batch.
 
-    They are counted from each session's current lengths, so a growing session leaves its former buckets.
+    The counters move by differences: a session that changed leaves its former buckets and enters its new ones.
+    Former lengths are filed under the hour in which the session first arrived, so a batch reads only the hours
+    of the sessions that are still growing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        lengths = {"session_id": "string", "visit_length": "bigint", "step_length": "bigint"}
+        lengths = {"session_id": "string", "visit_length": "bigint", "step_length": "bigint", "arrival": "bigint"}
         counters = {"counter": "string", "sessions": "bigint"}
-        self.lengths = VersionedTable(spark, f"{folder}/session_lengths", lengths, ["session_id"])
+        self.lengths = VersionedTable(spark, f"{folder}/session_lengths", lengths, ["session_id"], part="arrival")
         self.counters = VersionedTable(spark, f"{folder}/counters", counters, ["counter"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return sessions.summarize(stream)
+        # In a stream this is the time of the batch, which a repeated batch keeps.
+        stamped = stream.withColumn("arrival", period_of(F.unix_seconds(F.current_timestamp()), HOUR))
+        return sessions.summarize(stamped, F.min("arrival").alias("arrival"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.lengths.upsert(batch, number)
-        self.counters.replace(self._count(), number)
+        with cached(batch) as changed:
+            left = sessions.counters(self.lengths.look_up(changed)).withColumn("sessions", -F.col("sessions"))
+            moves = stack([self.counters.read(), left, sessions.counters(changed)])
+            # The counters go first: once the lengths are replaced, the former ones are gone.
+            self.counters.replace(moves.groupBy("counter").agg(F.sum("sessions").alias("sessions")), number)
+            self.lengths.upsert(changed, number)
 
     def result(self) -> DataFrame:
-        return self.counters.read() if self.counters.versions() else self._count()
-
-    def _count(self) -> DataFrame:
-        return sessions.counters(self.lengths.read())
+        return self.counters.read() if self.counters.versions() else sessions.counters(self.lengths.read())
 
 
 class OrderPayments(StreamingJob):

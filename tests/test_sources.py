@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from sessionlens.plans.reuse import materialize
 from sessionlens.sources.folders import shared_root
 from sessionlens.sources.schemas import INPUTS
-from sessionlens.sources.tables import catalog_table, catalog_tables, read_table
+from sessionlens.sources.tables import TableError, catalog_table, catalog_tables, publish_table, read_table
 from sessionlens.sources.versioned import VersionedTable
 from tests.comparing import assert_rows
 from tests.rows import action, frame
@@ -42,6 +43,18 @@ def test_narrow_catalog_types_are_widened(spark):
     assert dict(catalog_table(spark, "dept", "global_temp").dtypes) == INPUTS["dept"]
 
 
+def test_publishing_moves_a_name_but_never_costs_a_table_its_files(spark, tmp_path):
+    for name in ("old", "new"):
+        frame(spark, PAIR, [(name, 1)]).write.parquet(str(tmp_path / name))
+        publish_table(spark, "moving_pairs", PAIR, str(tmp_path / name))
+    assert_rows(spark.table("moving_pairs"), [("new", 1)])
+    assert list((tmp_path / "old").glob("*.parquet"))
+
+    frame(spark, PAIR, [("managed", 1)]).write.saveAsTable("managed_pairs")
+    with pytest.raises(TableError, match="not an external table"):
+        publish_table(spark, "managed_pairs", PAIR, str(tmp_path / "new"))
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -55,8 +68,21 @@ class TestVersionedTable:
             table.upsert(frame(spark, PAIR, rows), number)
             expected = [row for row in expected if row[0] not in keys] + rows
             assert_rows(table.read(), expected)
-        assert [(version.number, version.is_snapshot) for version in table.versions()] == [(5, True), (6, False)]
-        assert len(table.superseded_folders()) == 7
+        assert [(version.number, version.level) for version in table.versions()] == [(2, 1), (5, 1), (6, 0)]
+        assert len(table.superseded_folders()) == 6
+
+    def test_merges_rewrite_only_the_rows_of_their_own_versions(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], part="length(key)", max_change_sets=2)
+        table.replace(frame(spark, PAIR, [("a", 0), ("bb", 0), (None, 0)]), 0)
+        for number in range(1, 5):
+            table.upsert(frame(spark, PAIR, [("bb", number)]), number)
+
+        _, merged = table.versions()
+        assert (merged.level, [path.name for path in Path(merged.folder).glob("part=*")]) == (2, ["part=2"])
+        assert_rows(table.read(), [("a", 0), ("bb", 4), (None, 0)])
+        wanted = table.look_up(frame(spark, PAIR, [("bb", None), (None, None)]))
+        assert_rows(wanted, [("bb", 4), (None, 0)])
+        assert not any("part=1" in name for name in wanted.inputFiles())
 
     def test_a_version_is_written_only_once(self, spark, table):
         table.upsert(frame(spark, PAIR, [("a", 1)]), 0)

@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 from sessionlens.queries import streams
 from sessionlens.sources.tables import read_table
 from sessionlens.streaming.balances import AccountBalances
-from sessionlens.streaming.base import STATE_SETTINGS
+from sessionlens.streaming.base import STATE_SETTINGS, Pace
 from sessionlens.streaming.clicks import CitySlidingClicks, ClickBlocklist, DailyTopCategories
 from sessionlens.streaming.ingest import DistinctActions, LineIngest
 from sessionlens.streaming.sessions import OrderPayments, SessionCounters, SessionRollup
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
-from tests.rows import action, at, write_file, write_tables
+from tests.rows import START, action, at, log_line, write_file, write_tables
 
 FINAL_RESULTS = {
     LineIngest: streams.STREAM_ACTION_INGEST_SQL,
@@ -98,6 +98,51 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
 def test_a_partitioned_table_is_replayed_where_it_lies(spark, tmp_path, odd_dir):
     history = read_table(spark, odd_dir, "user_visit_action")
     history.write.partitionBy("date").parquet(str(tmp_path / "user_visit_action.parquet"))
-    result = DailyTopCategories(spark, str(tmp_path / "job")).replay(str(tmp_path))
+    result = DailyTopCategories(spark, str(tmp_path / "job")).replay(str(tmp_path), Pace(in_place=True))
     assert_matches_sql(result, streams.STREAM_TOP_CATEGORIES_SQL, odd_dir)
     assert not (tmp_path / "job/replayed").exists()
+
+
+def test_a_longer_history_takes_more_batches_and_no_more_state_partitions(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", user_visit_action=[action(str(number)) for number in range(8)])
+    job = SessionRollup(spark, str(tmp_path / "job"))
+    assert job.replay(data_dir, Pace(files_per_batch=1, state_partitions=3, rows_per_file=2, min_batches=1)).count() == 8
+    assert job.sessions.latest_number() == 3
+    assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("kind", [DailyTopCategories, CitySlidingClicks, ClickBlocklist, DistinctActions, LineIngest])
+def test_a_batch_neither_reads_nor_rewrites_the_parts_of_other_dates(spark, tmp_path, deliver, kind):
+    def rows_of(day):
+        click = action("s", day * 86400 + 40_000, user_id=day, click_category_id=1, click_product_id=1)
+        lines = [(f"file{day}", number, START, line) for number, line in enumerate([log_line(click), "cut"])]
+        return lines if kind is LineIngest else [click] * 20
+
+    users = read_table(spark, write_tables(tmp_path / "tables"), "user_info")
+    job = kind(spark, str(tmp_path / "job"), *([users] if kind is CitySlidingClicks else []))
+    rows_per_day = deliver(job, rows_of(1)).count()
+    first_day = {path: path.read_bytes() for path in (tmp_path / "job").rglob("*.parquet")}
+    # Corrupted on purpose for the test: a batch that opened one of these files would fail.
+    for path in first_day:
+        path.write_bytes(b"unreadable")
+
+    deliver(job, rows_of(2))
+
+    for path, content in first_day.items():
+        assert path.read_bytes() == b"unreadable"
+        path.write_bytes(content)
+    assert job.result().count() == 2 * rows_per_day > 0
+
+
+def test_counters_move_without_reading_sessions_that_arrived_at_other_times(spark, tmp_path):
+    def changed(*values):
+        return spark.sql(f"VALUES {values}").toDF(*job.lengths.schema)
+
+    job = SessionCounters(spark, str(tmp_path))
+    job.apply(changed("old", 2, 1, 100), 0)
+    # Corrupted on purpose for the test, as above.
+    for path in (tmp_path / "session_lengths").rglob("*.parquet"):
+        path.write_bytes(b"unreadable")
+    job.apply(changed("new", 2, 1, 101), 1)
+    job.apply(changed("new", 5, 2, 101), 2)
+    assert_rows(job.result().where("sessions > 0"), [("session_count", 2), ("1s_3s", 1), ("4s_6s", 1), ("1_3", 2)])
