@@ -9,8 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionlens.jobs.bank_warehouse import PARTS, BankTables, BankWarehouse
 from sessionlens.jobs.session_analysis import AnalysisOptions, ranking_report, run_task
 from sessionlens.jobs.task_queue import TaskQueue, status_table
+from sessionlens.jobs.text_load import TEXT_TABLES, TextLoader
 from sessionlens.operators.actions import clear_click_placeholder
 from sessionlens.operators.tasks import TaskError
 from sessionlens.queries.index import all_queries
@@ -18,7 +20,7 @@ from sessionlens.session import build_session
 from sessionlens.sources.jdbc import Database, DatabaseResults
 from sessionlens.sources.results import ParquetResults, ResultStore
 from sessionlens.sources.schemas import INPUTS
-from sessionlens.sources.tables import catalog_table, catalog_tables, write_table
+from sessionlens.sources.tables import TableError, catalog_table, catalog_tables, write_table
 from sessionlens.streaming.balances import AccountBalances
 from sessionlens.streaming.clicks import CitySlidingClicks, ClickBlocklist, DailyTopCategories
 from sessionlens.streaming.ingest import DistinctActions, LineIngest
@@ -43,9 +45,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command is _analyse and not (args.output or args.jdbc_url):
         parser.error("analyse needs --output or --jdbc-url")
+    if args.command is _load_text and not any(getattr(args, table) for table in TEXT_TABLES):
+        parser.error("load-text needs --actions, --users or --products")
     try:
         return args.command(args)
-    except TaskError as error:
+    except (TaskError, TableError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 
@@ -67,6 +71,24 @@ def _queue(args: argparse.Namespace) -> int:
     return 1 if "failed" in outcomes.values() else 0
 
 
+def _bank(args: argparse.Namespace) -> int:
+    spark, parts = _session(args), args.part or PARTS
+    inputs = BankTables(args.accounts_table, args.ledger_table, args.guarantees_table)
+    warehouse = BankWarehouse(spark, args.output, _output_database(spark, args), inputs)
+    warehouse.run(parts)
+    if set(parts) == set(PARTS):
+        write_table(warehouse.report(), f"{args.output}/account_report").show()
+    return 0
+
+
+def _load_text(args: argparse.Namespace) -> int:
+    spark = _session(args)
+    for table in TEXT_TABLES:
+        if folder := getattr(args, table):
+            TextLoader(spark, table, args.output, _output_database(spark, args)).load(folder)
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
     query = all_queries()[args.name]
     arguments = dict(args.set)
@@ -83,7 +105,8 @@ def _stream(args: argparse.Namespace) -> int:
     spark, kind = _session(args), STREAMS[args.name]
     job = kind(spark, args.output, *(_tables(spark, args, "user_info") if kind is CitySlidingClicks else ()))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(job.watch(args.landing, args.files_per_batch), **trigger).awaitTermination()
+    settings = {"spark.sql.shuffle.partitions": str(args.state_partitions)} if args.state_partitions else {}
+    job.start(job.watch(args.landing, args.files_per_batch), settings, **trigger).awaitTermination()
     job.result().show()
     return 0
 
@@ -104,6 +127,13 @@ def _tables(spark: SparkSession, args: argparse.Namespace, *names: str) -> list[
     return [catalog_table(spark, name, args.database) for name in names]
 
 
+def _output_database(spark: SparkSession, args: argparse.Namespace) -> str:
+    database = args.output_database or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(database):
+        raise TableError(f"There is no database {database}.")
+    return database
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.jdbc_url, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {})
 
@@ -161,6 +191,23 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument("--output", required=True, help="folder of the task statuses and the result tables")
     queue.set_defaults(command=_queue)
 
+    publishing = argparse.ArgumentParser(add_help=False)
+    publishing.add_argument("--output", required=True, help="folder for the files of the tables that are written")
+    publishing.add_argument("--output-database", help="catalog database of those tables (default: the current one)")
+    publishing.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+
+    bank = commands.add_parser("bank", parents=[publishing], help="run the bank's jobs on catalog tables")
+    bank.add_argument("--part", choices=PARTS, action="append", help="run only this part (default: all, and a report)")
+    bank.add_argument("--accounts-table", default=BankTables.accounts)
+    bank.add_argument("--ledger-table", default=BankTables.ledger)
+    bank.add_argument("--guarantees-table", default=BankTables.guarantees)
+    bank.set_defaults(command=_bank)
+
+    load_text = commands.add_parser("load-text", parents=[publishing], help="load folders of raw delimited text")
+    for option, table in zip(("--actions", "--users", "--products"), TEXT_TABLES):
+        load_text.add_argument(option, dest=table, metavar="FOLDER", help=f"text files for {table}")
+    load_text.set_defaults(command=_load_text)
+
     run = commands.add_parser("run", help="run a ready-made query")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
     run.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each input table")
@@ -173,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.set_defaults(command=_stream)
 

@@ -1,10 +1,12 @@
 """The history of the account register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import HOUR, period_of, to_second
-from sessionlens.plans.ordered import running
+from sessionlens.operators import ledger
+from sessionlens.plans.ordered import number_in_blocks, running
+from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
 from sessionlens.sources.schemas import ACCOUNT
 
@@ -29,3 +31,73 @@ def version_history(register: DataFrame, feed: DataFrame) -> DataFrame:
     later = changes.where("NOT is_deleted AND valid_to IS DISTINCT FROM changed_at")
     original = register.join(feed.groupBy("id").agg(F.min(changed_at).alias("valid_to")), "id", "left")
     return stack([original, later]).select(*ACCOUNT, "change_id", changed_at.alias("valid_from"), "valid_to")
+
+
+def with_holders(bookings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each booking with the number of versions that registered its account at ``booked_at``, as ``matches``.
+
+    That with the lowest id gives ``account_id``, ``unified_code``, ``zhmc`` and its ``version``, which counts an
+    id's versions from 1. Bookings are sorted in among the changes of their account's holder and take the latest,
+    so a busy account with many versions makes no pairs of the two.
+    """
+    changes = _holder_changes(history).selectExpr(
+        *ledger.ACCOUNT, "time AS booked_at", "struct(position, matches, holder) AS change"
+    )
+    merged = running(
+        stack([bookings, changes]),
+        "current",
+        F.max,
+        F.col("change"),
+        keys=ledger.ACCOUNT,
+        order=["booked_at", F.isnull("change")],
+        block=_hour("booked_at"),
+    )
+    return merged.where("change IS NULL").selectExpr(
+        *bookings.columns, "coalesce(current.matches, 0) AS matches", "current.holder.*"
+    )
+
+
+def _holder_changes(history: DataFrame) -> DataFrame:
+    """Each ``time`` at which a version of an account begins or ends, with the ``matches`` and ``holder`` from then on.
+
+    A version is valid for a range of those times. The range is cut into aligned cells whose lengths are powers of
+    two, as in a segment tree, so even many ids on one account at once give only a logarithmic number of rows each.
+    """
+    account = ledger.ACCOUNT
+    versions = materialize(
+        number_in_blocks(materialize(history), ["valid_from"], ["id"], _hour("valid_from"))
+        .dropna(subset=account)
+        .withColumn("holder", F.expr("struct(id AS account_id, int(position) AS version, unified_code, zhmc)"))
+    )
+    ends = versions.selectExpr(*account, "holder", "stack(2, true, valid_from, false, valid_to) AS (begins, time)")
+    ends = ends.where("begins OR time IS NOT NULL").withColumn("moment", F.struct(*account, "time"))
+    times = ends.select(*account, "time", "moment").distinct()
+    times = materialize(number_in_blocks(materialize(times), ["time"], account, _hour("time")))
+
+    spans = (
+        ends.join(times.select("moment", "position"), "moment")
+        .groupBy(*account, "holder")
+        .agg(F.min("position").alias("low"), F.expr("max(position) FILTER (WHERE NOT begins) AS high"))
+        .join(materialize(times.groupBy(*account).count()), account)
+        .withColumn("high", F.coalesce("high", F.col("count") + 1))
+    )
+    cells = (
+        spans.selectExpr("*", "explode(sequence(0, int(log2(high)) + 1)) AS level")
+        .selectExpr("*", "-shiftright(-low, level) AS first", "shiftright(high, level) AS beyond")
+        .where("first < beyond")
+        .selectExpr("*", "explode(array(IF(first % 2 = 1, first, 0), IF(beyond % 2 = 1, beyond - 1, 0))) AS cell")
+        .where("cell > 0")
+        .groupBy(*account, "level", "cell")
+        .agg(F.count("*").alias("matches"), F.min("holder").alias("holder"))
+    )
+    return materialize(
+        times.selectExpr("*", "explode(sequence(0, int(log2(position + 1)))) AS level")
+        .withColumn("cell", F.expr("shiftright(position, level)"))
+        .join(materialize(cells), [*account, "level", "cell"], "left")
+        .groupBy(*account, "time", "position")
+        .agg(F.sum("matches").alias("matches"), F.min("holder").alias("holder"))
+    )
+
+
+def _hour(time: str) -> Column:
+    return period_of(to_second(F.col(time)), HOUR)

@@ -1,13 +1,18 @@
-"""The account register as wide-column cells."""
+"""The account register: its wide-column cells, its history, and the bank's results per account."""
+
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionlens.jobs.bank_warehouse import BankTables, BankWarehouse
 from sessionlens.jobs.cell_store import CellStore, export_cells, read_export
 from sessionlens.operators.accounts import version_history
 from sessionlens.operators.cells import to_cells
+from sessionlens.queries import shared_sql as sql
+from sessionlens.queries.guarantees import GUARANTEE_CYCLE_JOB_SQL
 from sessionlens.sources.folders import new_folder
 from sessionlens.sources.schemas import ACCOUNT
-from sessionlens.sources.tables import catalog_tables, read_table
+from sessionlens.sources.tables import catalog_tables, folder_database, read_table
 
 _CELLS = f"""
 reverse(id::VARCHAR) AS row_key, 'cf1' AS family, unnest({list(ACCOUNT)}) AS qualifier,
@@ -70,3 +75,26 @@ SELECT {", ".join(ACCOUNT)}, change_id, changed_at AS valid_from,
 FROM (FROM account_wide UNION BY NAME FROM account_delta)
 QUALIFY is_deleted IS NOT TRUE AND (valid_from = valid_to) IS NOT TRUE
 """
+
+
+def bank_warehouse_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the cells, order the ledger and find the guarantee circles from catalog tables; report per account."""
+    names, database = astuple(BankTables()), folder_database(spark, data_dir)
+    catalog_tables(spark, data_dir, *names)
+    inputs = BankTables(*(f"{database}.{name}" for name in names))
+    warehouse = BankWarehouse(spark, output_dir or new_folder(spark, "bank"), database, inputs)
+    warehouse.run()
+    return warehouse.report()
+
+
+BANK_WAREHOUSE_JOB_SQL = f"""
+WITH {sql.ENTRIES},
+names AS (SELECT src_name AS zhmc, src_code AS src_id FROM guarantee_edge
+          UNION SELECT dst_name, dst_code FROM guarantee_edge),
+holders AS (
+    SELECT zhmc, min(cycle_id) AS cycle_id FROM names JOIN ({GUARANTEE_CYCLE_JOB_SQL}) USING (src_id) GROUP BY zhmc)
+SELECT id, reverse(id::VARCHAR) AS row_key,
+       {len(ACCOUNT)} * (row_number() OVER (ORDER BY reverse(id::VARCHAR)) - 1) + 1 AS first_cell,
+       coalesce(balances.entries, 0) AS entries, balance, cycle_id
+FROM account_wide LEFT JOIN balances USING (org_no, hqckzh) LEFT JOIN holders USING (zhmc)
+"""

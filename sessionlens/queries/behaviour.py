@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import funnel, orders, pages, searches, traffic, users
+from sessionlens.operators import funnel, orders, page_paths, pages, searches, traffic, users
 from sessionlens.operators.tasks import readable_tasks
 from sessionlens.queries import shared_sql as sql
 from sessionlens.sources.tables import read_table
@@ -50,6 +50,29 @@ FROM steps GROUP BY from_page, to_page
 """
 
 
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page paths of any length that many sessions follow, as candidates for the flows of page tasks."""
+    return page_paths.frequent_paths(read_table(spark, data_dir, "user_visit_action"))
+
+
+FREQUENT_PAGE_PATHS_SQL = f"""
+WITH RECURSIVE {sql.ACTIONS},
+visits AS MATERIALIZED (
+    SELECT session_id, page_id, row_number() OVER (PARTITION BY session_id ORDER BY ts, page_id) AS place
+    FROM (FROM actions WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND ts IS NOT NULL
+          QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER (PARTITION BY session_id ORDER BY ts, page_id))),
+trails AS (SELECT count(DISTINCT session_id) AS total FROM visits),
+walks(session_id, place, path, length) AS (
+    SELECT session_id, place, page_id::VARCHAR, 1 FROM visits
+    UNION ALL
+    FROM (SELECT v.session_id, v.place, path || '>' || page_id AS longer, length + 1
+          FROM walks w JOIN visits v ON v.session_id = w.session_id AND v.place = w.place + 1)
+    QUALIFY count(DISTINCT session_id) OVER (PARTITION BY longer) >= 5)
+SELECT path, length, count(DISTINCT session_id) AS sessions, sessions / any_value(total) AS share
+FROM walks, trails WHERE length > 1 GROUP BY path, length HAVING sessions * 500 >= any_value(total)
+"""
+
+
 def landing_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page on which sessions begin, how often they go no further and how often they pay."""
     return pages.landing_pages(read_table(spark, data_dir, "user_visit_action"))
@@ -58,10 +81,10 @@ def landing_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDING_PAGE_OUTCOMES_SQL = f"""
 WITH {sql.ACTIONS}
 SELECT landing AS page_id, count(*) AS sessions, avg((pages = 1)::INT) AS bounce_rate, avg(paid::INT) AS payment_rate
-FROM (SELECT first(page_id ORDER BY ts, page_id) AS landing, count(DISTINCT page_id) AS pages,
-             bool_or(len({sql.ids("pay_category_ids")}) > 0) AS paid
-      FROM actions WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND ts IS NOT NULL GROUP BY session_id)
-GROUP BY landing
+FROM (SELECT first(page_id ORDER BY ts, page_id) FILTER (page_id IS NOT NULL AND ts IS NOT NULL) AS landing,
+             count(DISTINCT page_id) AS pages, bool_or(len({sql.ids("pay_category_ids")}) > 0) AS paid
+      FROM actions WHERE session_id IS NOT NULL GROUP BY session_id)
+WHERE landing IS NOT NULL GROUP BY landing
 """
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.graph import communities, components, cores, rank
+from sessionlens.graph import communities, components, cores, rank, reach
 from sessionlens.graph.edges import vertices
 from sessionlens.operators import guarantees, ledger
 from sessionlens.queries import shared_sql as sql
@@ -191,6 +191,11 @@ FROM labels JOIN chains USING (component) GROUP BY ALL
 """
 
 
+def approx_guarantee_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many companies each guarantor stands behind, directly or through chains of any length."""
+    return reach.estimate_reach(_edges(spark, data_dir)).toDF("company_id", "direct_companies", "reached_companies")
+
+
 def guarantee_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much default risk flows to each guarantor: PageRank from the backed companies to their backers."""
     flows = _edges(spark, data_dir).selectExpr("dst AS src", "src AS dst", "amount AS weight")

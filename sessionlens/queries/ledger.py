@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import ledger
+from sessionlens.operators import accounts, ledger
 from sessionlens.queries import shared_sql as sql
+from sessionlens.queries.accounts import ACCOUNT_VERSION_HISTORY_SQL, account_version_history
 from sessionlens.sources.folders import new_folder
 from sessionlens.sources.tables import read_table, write_table
 
@@ -18,6 +19,32 @@ def ledger_sequence_job(spark: SparkSession, data_dir: str, output_dir: str | No
 LEDGER_SEQUENCE_JOB_SQL = f"WITH {sql.ENTRIES} FROM sequenced"
 
 
+def ledger_holder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every booking with the holder that its account had at that time, and set unusable ones aside."""
+    folder = output_dir or new_folder(spark, "ledger-holders")
+    entries = ledger.with_booking_times(read_table(spark, data_dir, "ledger_entry"))
+    write_table(entries.where("reason IS NOT NULL").drop("booked_at"), f"{folder}/unusable_entries")
+    bookings = entries.where("reason IS NULL").select(*ledger.ACCOUNT, "booked_at", "jdbz", "jyje", "zhye")
+    return write_table(accounts.with_holders(bookings, account_version_history(spark, data_dir)), f"{folder}/bookings")
+
+
+LEDGER_HOLDER_JOB_SQL = f"""
+WITH {sql.ENTRIES},
+bookings AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS booking,
+           txn_date + to_seconds(txn_time // 10000 * 3600 + txn_time // 100 % 100 * 60 + txn_time % 100) AS booked_at
+    FROM entries WHERE txn_time < 240000 AND txn_time % 10000 < 6000 AND txn_time % 100 < 60),
+versions AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST)::INT AS version
+    FROM ({ACCOUNT_VERSION_HISTORY_SQL}))
+SELECT b.org_no, b.hqckzh, booked_at, jdbz, jyje, zhye, count(id) OVER (PARTITION BY booking) AS matches,
+       id AS account_id, version, unified_code, zhmc
+FROM bookings b LEFT JOIN versions v ON b.org_no = v.org_no AND b.hqckzh = v.hqckzh
+     AND coalesce(valid_from, '-infinity') <= booked_at AND booked_at < coalesce(valid_to, 'infinity')
+QUALIFY row_number() OVER (PARTITION BY booking ORDER BY id) = 1
+"""
+
+
 def ledger_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bookings of each branch are unusable, and why."""
     return ledger.rejects_by_branch(read_table(spark, data_dir, "ledger_entry"))

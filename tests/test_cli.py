@@ -8,8 +8,9 @@ from sessionlens.queries.index import all_queries
 from sessionlens.sources.jdbc import Database, DatabaseResults
 from sessionlens.sources.results import ParquetResults
 from sessionlens.sources.schemas import RESULTS
+from sessionlens.sources.tables import folder_database
 from tests.comparing import assert_rows
-from tests.rows import action, frame, write_file, write_tables
+from tests.rows import action, frame, log_line, write_file, write_tables
 
 TASKS = [{"task_id": 1, "task_type": "session", "task_param": "{}"}, {"task_id": 2, "task_type": "session"}]
 ACTIONS = [action(session, click_category_id=4) for session in "abc"]
@@ -38,6 +39,69 @@ def test_analyse_explains_why_a_task_cannot_run(data, tmp_path, capsys, task_id,
     assert not (tmp_path / "out").exists()
 
 
+def test_analyse_refuses_a_task_of_another_type(tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "in", analysis_task=[{"task_id": 1, "task_type": "page", "task_param": "{}"}])
+    assert cli.main(["analyse", "1", "--data-dir", data_dir, "--output", str(tmp_path / "out")]) == 2
+    assert "of type page, not session" in capsys.readouterr().err
+
+
+class TestBank:
+    @pytest.fixture
+    def database(self, spark, tmp_path):
+        return folder_database(spark, str(tmp_path))
+
+    @pytest.fixture
+    def command(self, spark, tmp_path, database):
+        accounts = [(12, None, "b", "Acme", "1", None), (31, None, "b", "acme", "1", None), {"id": 9}]
+        frame(spark, "account_wide", accounts).write.saveAsTable(f"{database}.register")
+        options = ["--output", str(tmp_path / "out"), "--output-database", database]
+        return ["bank", *options, "--accounts-table", f"{database}.register"]
+
+    def test_cells_are_exported_from_a_catalog_table_alone_and_replaced_by_a_rerun(self, spark, tmp_path, command):
+        assert [cli.main([*command, "--part", "cells"]) for _ in range(2)] == [0, 0]
+        assert [path.name for path in (tmp_path / "out").iterdir()] == ["account_cells"]
+        assert spark.read.parquet(str(tmp_path / "out/account_cells")).count() == 18
+
+    def test_all_parts_give_a_report_per_account(self, spark, tmp_path, database, command):
+        entries = [("b", "1", "贷", 5.0, 5.0, "20240101", "1"), ("b", "1", "借", 2.0, 3.0, "20240101", "2"), {}]
+        frame(spark, "ledger_entry", entries).write.saveAsTable(f"{database}.bookings")
+        edges = [(7, "Other", 8, "Acme", 1.0), (8, None, 7, None, None)]
+        frame(spark, "guarantee_edge", edges).write.saveAsTable(f"{database}.edges")
+
+        tables = ["--ledger-table", f"{database}.bookings", "--guarantees-table", f"{database}.edges"]
+        assert cli.main([*command, *tables]) == 0
+
+        report = spark.read.parquet(str(tmp_path / "out/account_report"))
+        assert_rows(report, [(31, "13", 1, 2, 3.0, None), (12, "21", 7, 2, 3.0, 7), (9, "9", 13, 0, None, None)])
+        written = ("ledger_sequence", "unusable_entries", "guarantee_cycles")
+        assert [spark.table(f"{database}.{name}").count() for name in written] == [2, 1, 2]
+
+    @pytest.mark.parametrize(("table", "message"), [("absent", "no table"), ("register", "lacks these columns: jdbz")])
+    def test_a_missing_table_or_column_stops_all_parts(self, tmp_path, database, command, capsys, table, message):
+        assert cli.main([*command, "--ledger-table", f"{database}.{table}"]) == 2
+        assert message in capsys.readouterr().err
+        assert not (tmp_path / "out").exists()
+
+
+def test_load_text_takes_each_line_once_also_from_files_that_grow(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 2000})
+    database, texts = folder_database(spark, str(tmp_path)), tmp_path / "texts"
+    command = ["load-text", "--actions", str(texts), "--output", str(tmp_path / "out"), "--output-database", database]
+    lines = [f"{log_line(action('s', page_id=number))}\n" for number in range(1, 63)]
+    texts.mkdir()
+    # The blank and the cut line are made up for the test.
+    (texts / "a b+c%.txt").write_text("".join(lines[:60]) + "\n")
+    assert cli.main(command) == 0
+    (texts / "a b+c%.txt").write_text("".join(lines[:60]) + "\n" + lines[61])
+    (texts / "new.txt").write_text(lines[0] + " cut\x01short")
+    assert [cli.main(command), cli.main(command)] == [0, 0]
+
+    loaded = spark.sql(f"SELECT file_name, line_no, page_id FROM {database}.user_visit_action WHERE date = '2024-03-01'")
+    assert_rows(loaded, [("new.txt", 1, 1), *(("a b+c%.txt", number, number) for number in [*range(1, 61), 62])])
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/user_visit_action")).drop("shelf")
+    assert_rows(quarantine, [("a b+c%.txt", 61, "", "field_count"), ("new.txt", 2, " cut\x01short", "field_count")])
+
+
 def test_the_queue_can_work_from_a_database_into_it(spark, data, tmp_path, capsys):
     # Made-up credentials for the test; the embedded database takes any.
     options = {"user": "analyst", "password": "example"}

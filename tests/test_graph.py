@@ -5,10 +5,11 @@ from random import Random
 import pytest
 
 from sessionlens.graph.communities import find_communities
-from sessionlens.graph.components import MAX_PIECE_LINKS, strong_components, weak_components
+from sessionlens.graph.components import strong_components, weak_components
 from sessionlens.graph.cycles import short_cycles
 from sessionlens.graph.forests import resolve_chains
 from sessionlens.graph.paths import longest_paths, nearest_target
+from sessionlens.graph.reach import estimate_reach
 from sessionlens.operators.guarantees import cycle_edges
 from sessionlens.plans.iteration import NotConvergedError
 from sessionlens.queries.guarantees import guarantee_communities
@@ -37,8 +38,8 @@ def ring(vertices):
     return chain([*vertices, vertices[0]])
 
 
-def components_by_search(edges):
-    """Each vertex with the lowest id and the number of the vertices that it reaches and is reached from."""
+def reach_by_search(edges):
+    """Each vertex with all that it reaches, itself included."""
     successors = defaultdict(set)
     for src, dst in edges:
         successors[src].add(dst)
@@ -47,6 +48,12 @@ def components_by_search(edges):
         reach[vertex] = frontier = {vertex}
         while frontier := set().union(*(successors[other] for other in frontier)) - reach[vertex]:
             reach[vertex] = reach[vertex] | frontier
+    return reach
+
+
+def components_by_search(edges):
+    """Each vertex with the lowest id and the number of the vertices that it reaches and is reached from."""
+    reach = reach_by_search(edges)
     mutual = {vertex: [other for other in reach[vertex] if vertex in reach[other]] for vertex in reach}
     return [(vertex, min(members), len(members)) for vertex, members in mutual.items()]
 
@@ -55,9 +62,8 @@ def undirected(edges):
     return edges + [(dst, src) for src, dst in edges]
 
 
-@pytest.mark.parametrize("max_piece_links", [MAX_PIECE_LINKS, 2])
-def test_strong_components_equal_exhaustive_search(spark, many_small_graphs, max_piece_links):
-    found = strong_components(frame(spark, EDGE, many_small_graphs), max_piece_links=max_piece_links)
+def test_strong_components_equal_exhaustive_search(spark, many_small_graphs):
+    found = strong_components(frame(spark, EDGE, many_small_graphs))
     assert_rows(found, components_by_search(many_small_graphs))
 
 
@@ -96,6 +102,21 @@ def test_long_paths_take_few_steps(spark):
     assert_rows(nearest_target(edges, targets, max_steps=12), expected)
 
 
+def test_reach_is_estimated_closely_and_in_few_steps(spark):
+    random = Random(1)
+    tangle = [(random.randrange(1500), random.randrange(1500)) for _ in range(4000)]
+    edges = [*tangle, *chain(range(1499, 1800)), (5000, 5000), (5001, 5002), (5001, 5002), *ring([5003, 5004])]
+    direct = Counter(src for src, dst in set(edges) if src != dst)
+    reach = reach_by_search(edges)
+
+    found = estimate_reach(frame(spark, EDGE, edges), max_steps=20).collect()
+
+    assert {row.id: row.direct for row in found} == direct
+    for vertex, successors, estimate in found:
+        others = len(reach[vertex]) - 1
+        assert estimate >= successors and abs(estimate - others) <= 0.05 * others
+
+
 def test_chains_of_any_depth_are_resolved_and_loops_are_flagged(spark):
     line = [(node, node - 1 if node else None) for node in range(130)]
     loops = [(200, 200), (201, 200), *ring([210, 211, 212, 213])]
