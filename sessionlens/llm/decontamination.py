@@ -202,8 +202,8 @@ def _tokens_under(starts: Column, settings: Tiling) -> Column:
     """How many tokens the seeds at these distinct starts cover together."""
 
     def total(ordered: Column) -> Column:
-        news = F.transform(ordered, lambda at, index: F.least(at - F.get(ordered, index - 1), F.lit(settings.min_match)))
-        return F.aggregate(news, F.lit(0), lambda so_far, new: so_far + new)
+        gaps = F.transform(ordered, lambda start, index: start - F.get(ordered, index - 1))
+        return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(settings.min_match)))
 
     return let(F.sort_array(starts), total)
 

@@ -73,8 +73,8 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
     is_good = sample["is_good"].to_numpy()
     rows = SparseRows(from_lists(sample["buckets"]), from_lists(sample["shares"]).values, 2**BUCKET_BITS)
     # Counting within each kind gives the calibration its share of both.
-    rank = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good))
-    calibrating, fitting = (np.flatnonzero(test(rank % settings.calibration_every, 0)) for test in (np.equal, np.not_equal))
+    is_set_aside = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % settings.calibration_every == 0
+    calibrating, fitting = np.flatnonzero(is_set_aside), np.flatnonzero(~is_set_aside)
 
     weights = np.zeros(rows.width + 1)
     weights[-1] = np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))
@@ -161,7 +161,8 @@ def _features(texts: list[bytes]) -> pa.Array:
     buckets = Sequences((cells % 2**BUCKET_BITS).astype(np.int32), lengths)
     shares = Sequences(np.bincount(groups, amounts).astype(np.float32), lengths)
     rejected = _fails_rules(words.lengths, _counts(texts, words)[-1], Thresholds())
-    return pa.StructArray.from_arrays([to_lists(buckets), to_lists(shares), rejected], ["buckets", "shares", "rejected"])
+    fields = [to_lists(buckets), to_lists(shares), rejected]
+    return pa.StructArray.from_arrays(fields, ["buckets", "shares", "rejected"])
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, settings: Training) -> pa.Table:

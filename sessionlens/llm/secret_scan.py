@@ -27,8 +27,10 @@ class Rule(NamedTuple):
     min_length: int
 
 
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, 2, 6),
     Rule("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", "[0-9a-f]{24,}", 0, 24),
 )
@@ -122,8 +124,9 @@ def find_secrets(documents: DataFrame, models: MarkovModels, min_length: int = 1
         return _ranked(_packed(F.filter(found, lambda it: F.length(it["value"]) >= rule.min_length)), rank)
 
     def random_ones(runs: Column) -> Column:
-        verdicts = F.zip_with(_packed(runs), models.scores(runs["value"]), lambda it, score: F.when(score > threshold, it))
-        return F.filter(verdicts, lambda it: it.isNotNull())
+        scores = models.scores(runs["value"])
+        spans = F.zip_with(_packed(runs), scores, lambda span, score: F.when(score > threshold, span))
+        return F.filter(spans, lambda span: span.isNotNull())
 
     suspects = let(_located(text, f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{max(min_length, 2)},}}", 0), random_ones)
 

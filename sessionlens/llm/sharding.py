@@ -65,7 +65,8 @@ def files_as_shards(rows: DataFrame) -> DataFrame:
     if not all(is_whole for _, is_whole in files):
         return files_as_shards(materialize(plain))
     paths = pa.array([path for path, _ in files], pa.string())
-    numbers = rows.sparkSession.createDataFrame(pa.table({"path": paths, "shard": pa.array(range(len(paths)), "int32")}))
+    ranks = pa.array(range(len(paths)), pa.int32())
+    numbers = rows.sparkSession.createDataFrame(pa.table({"path": paths, "shard": ranks}))
     return located.join(F.broadcast(numbers), "path").select("row.*", "shard", "slot")
 
 

@@ -61,7 +61,7 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     Null and blank texts link like any others. Rows with a null or repeated id are linked by their own texts; a
     group in which every id is null has a null ``component_id``. Other columns are ignored; no rows give no rows.
     """
-    return _grouped(documents, settings).select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return _grouped(documents, settings).selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

@@ -202,7 +202,8 @@ def _extend(batches: Batches, settings: Winnowing) -> Iterator[pa.RecordBatch]:
         extensions = scoped(batch["anchor"].to_numpy().view(np.uint64)[seeds], left)
         for step in range(reach):
             extensions = (extensions ^ (extensions >> np.uint64(32)) ^ own[seeds, reach - left + step]) * MULTIPLIER
-        yield _matches(batch.take(seeds), left, reach - left, extensions, _above_lowest(extensions, ids[seeds]), settings)
+        is_later = _above_lowest(extensions, ids[seeds])
+        yield _matches(batch.take(seeds), left, reach - left, extensions, is_later, settings)
 
 
 def _above_lowest(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:

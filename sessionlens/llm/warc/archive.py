@@ -105,12 +105,13 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with the ``original`` that each revisits, if any. Only digests are shuffled to find those."""
     payloads = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload"))
     payloads = payloads.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload")})
+    lowest = F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL)")
     originals = materialize(
         payloads.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("payload_digest")
-        .agg(F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(lowest.alias("original"), F.count("*").alias("pages"))
+        .where("pages > 1")
+        .drop("pages")
     )
     return payloads.join(originals, "payload_digest", "left").withColumn(
         "original", F.expr("IF(page_id <=> original.page_id, NULL, original)")

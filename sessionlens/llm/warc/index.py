@@ -39,12 +39,13 @@ def url_key(url: Column) -> Column:
 
     def key(clean: Column) -> Column:
         host, port, path, query = (F.regexp_extract(clean, _URL, group) for group in (1, 2, 3, 4))
+        sorted_query = F.array_join(F.sort_array(F.split(query, "&")), "&")
         return F.concat(
             _reversed_host(host),
             F.when(port.isin(":", ":80", ":443"), "").otherwise(port),
             F.lit(")"),
             F.when(path == "", "/").otherwise(path),
-            F.when(query == "", "").otherwise(F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))),
+            F.when(query == "", "").otherwise(F.concat(F.lit("?"), sorted_query)),
         )
 
     return let(F.regexp_replace(F.trim(F.coalesce(url, F.lit(""))), r"[\x00-\x20\x7F]", "%20"), key)

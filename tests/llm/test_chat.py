@@ -93,7 +93,7 @@ def test_any_text_comes_back_and_cannot_forge_a_turn(spark, template):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "long " * 400_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, 0, None, None)]
 
     found = read_back(frame(spark, TURN, [*rows, (None, 0, "assistant", long)]))
 

@@ -41,7 +41,8 @@ def test_too_little_capacity_is_refused():
 
 
 def test_only_shards_that_give_or_take_are_written(spark, tmp_path):
-    rows = [(100 * shard + slot, "x" * 84, shard, slot) for shard, count in enumerate([10, 14, 6, 3]) for slot in range(count)]
+    counts = [10, 14, 6, 3]
+    rows = [(100 * shard + slot, "x" * 84, shard, slot) for shard in range(4) for slot in range(counts[shard])]
 
     result = reshard(frame(spark, SHARDED, rows), [1000, 1000, 1300], str(tmp_path / "new"))
 

@@ -39,7 +39,8 @@ def test_groups_equal_those_of_all_pairs(spark):
             base[edit * 30] = "changed"
             texts.append(" ".join(base))
     prints = dict(enumerate(map(plain_fingerprint, texts)))
-    expected = lowest_by_search(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 4])
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 4]
+    expected = lowest_by_search(prints, close)
 
     found = near_duplicate_groups(numbered(spark, texts).repartition(3)).collect()
 
