@@ -25,7 +25,9 @@ def estimate_reach(edges: DataFrame, precision: int = 12, max_steps: int | None
     links = materialize(simple(between)).selectExpr("src", "dst", "1L AS span", "false AS is_new")
 
     def step(state: DataFrame) -> DataFrame:
-        shortcuts = state.where("length > 0").selectExpr("id AS src", "far AS dst", "length AS span", "changed AS is_new")
+        shortcuts = state.where("length > 0").selectExpr(
+            "id AS src", "far AS dst", "length AS span", "changed AS is_new"
+        )
         offers = (
             join_at(stack([links, shortcuts]), "dst", state)
             .where("changed OR is_new")

@@ -42,10 +42,11 @@ class BankWarehouse:
 
     def report(self) -> DataFrame:
         """Per registered id, what was written: its first cell, its entries and balance, and its holder's circle."""
+        account_id = F.expr("bigint(max(value) FILTER (WHERE qualifier = 'id')) AS id")
         cells = (
             read_export(self.spark, self._cell_folder)
             .groupBy("row_key")
-            .agg(F.expr("bigint(max(value) FILTER (WHERE qualifier = 'id')) AS id"), F.min("position").alias("first_cell"))
+            .agg(account_id, F.min("position").alias("first_cell"))
         )
         balances = (
             self._result("ledger_sequence")

@@ -42,7 +42,8 @@ def with_booking_times(ledger: DataFrame) -> DataFrame:
     clock = F.regexp_replace(F.lpad("hxjysj", 6, "0"), "(..)(..)(..)", " $1:$2:$3")
     booked_at = F.concat(F.col("txn_date").cast("string"), clock).try_cast("timestamp_ntz")
     reason = F.coalesce("reason", F.when(F.isnull("booked_at"), "bad_time"))
-    return computed_once(_parsed(ledger), booked_at=booked_at).select(*ledger.columns, "booked_at", reason.alias("reason"))
+    timed = computed_once(_parsed(ledger), booked_at=booked_at)
+    return timed.select(*ledger.columns, "booked_at", reason.alias("reason"))
 
 
 def rejects_by_branch(ledger: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def _visits(actions: DataFrame) -> tuple[DataFrame, int]:
     in_order = Window.partitionBy("session_id").orderBy("hour")
     goes_on = F.col("first").eqNullSafe(F.col("before")).cast("int")
     starts, measures = materialize_measured(
-        hours.selectExpr("session_id", "hour", "size(pages) AS size", "pages[0] AS first", "element_at(pages, -1) AS last")
+        hours.selectExpr("*", "size(pages) AS size", "pages[0] AS first", "element_at(pages, -1) AS last")
+        .drop("pages")
         .withColumn("before", F.lag("last").over(in_order))
         .withColumn("start", F.sum(F.col("size") - goes_on).over(in_order) - F.col("size")),
         trails=F.count_if(F.isnull("before")),

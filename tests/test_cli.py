@@ -96,7 +96,9 @@ def test_load_text_takes_each_line_once_also_from_files_that_grow(spark, tmp_pat
     (texts / "new.txt").write_text(lines[0] + " cut\x01short")
     assert [cli.main(command), cli.main(command)] == [0, 0]
 
-    loaded = spark.sql(f"SELECT file_name, line_no, page_id FROM {database}.user_visit_action WHERE date = '2024-03-01'")
+    table = f"{database}.user_visit_action"
+    assert_rows(spark.sql(f"SHOW PARTITIONS {table}"), [("date=2024-03-01",)])
+    loaded = spark.table(table).select("file_name", "line_no", "page_id")
     assert_rows(loaded, [("new.txt", 1, 1), *(("a b+c%.txt", number, number) for number in [*range(1, 61), 62])])
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/user_visit_action")).drop("shelf")
     assert_rows(quarantine, [("a b+c%.txt", 61, "", "field_count"), ("new.txt", 2, " cut\x01short", "field_count")])

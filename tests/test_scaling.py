@@ -90,7 +90,7 @@ def test_filters_on_the_user_reach_the_scan(spark, small_dir):
 
 def test_category_counts_are_shuffled_once_for_all_tasks(plans_of, like_a_cluster):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plans_of("top_categories")))
-    assert [keys for keys in shuffles if "session_id" in keys and "category" in keys] == ["session_id, date, category_id"]
+    assert [keys for keys in shuffles if "session" in keys and "category" in keys] == ["session_id, date, category_id"]
 
 
 @pytest.mark.parametrize(

@@ -106,7 +106,8 @@ def test_a_partitioned_table_is_replayed_where_it_lies(spark, tmp_path, odd_dir)
 def test_a_longer_history_takes_more_batches_and_no_more_state_partitions(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", user_visit_action=[action(str(number)) for number in range(8)])
     job = SessionRollup(spark, str(tmp_path / "job"))
-    assert job.replay(data_dir, Pace(files_per_batch=1, state_partitions=3, rows_per_file=2, min_batches=1)).count() == 8
+    pace = Pace(files_per_batch=1, state_partitions=3, rows_per_file=2, min_batches=1)
+    assert job.replay(data_dir, pace).count() == 8
     assert job.sessions.latest_number() == 3
     assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 3
 

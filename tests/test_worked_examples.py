@@ -142,6 +142,7 @@ def catalogue_examples() -> dict[str, Example]:
     trend = [action("s", day * DAY, click_category_id=it) for day, it in [(0, 1), (0, 1), (1, 1), (1, 2), (7, 2)]]
     baskets = [action("s", order_category_ids=ids) for ids in ["10,2,3,3"] * 5 + ["2"] * 15 + ["3"] * 16 + ["x"]]
     baskets += [action("s", order_category_ids="8,9")] * 4
+    visits = [action(None, click_category_id=0), action("s", order_category_ids="01,x,,1", pay_category_ids="2")]
     tea = [(5, "tea", None)]
     in_cities = [action("s", user_id=who, click_product_id=it) for who, it in [(1, 6), (1, 5), (2, 5), (3, 5), (9, 5)]]
     demand = [action("s", click_product_id=6, order_product_ids="5,5"), action("s", click_product_id=5)]
@@ -156,10 +157,7 @@ def catalogue_examples() -> dict[str, Example]:
                 (4, 1, True, None, None, 2.5),
             ],
         ),
-        "visited_categories": Example(
-            {"user_visit_action": [action(None, click_category_id=0), action("s", order_category_ids="01,x,,1", pay_category_ids="2")]},
-            [(0,), (1,), (2,)],
-        ),
+        "visited_categories": Example({"user_visit_action": visits}, [(0,), (1,), (2,)]),
         "category_daily_trend": Example(
             {"user_visit_action": trend},
             [
@@ -226,7 +224,7 @@ def visitor_examples() -> dict[str, Example]:
     dirty = [*[action("s")] * 3, action(None, user_id=None, action_time="2024-03-01 24:00:00")]
     dirty += [action("s", -1, date="2024-03-01", user_id=2, click_product_id=0, order_product_ids="1, 2")]
     browsing = [action("a", search_keyword="tea"), action("b", user_id=2), action("c", user_id=3), action("d", DAY)]
-    filters = '{"endDate": ["2024-03-01"], "startAge": [30], "endAge": [30], "keywords": ["tea,ale"], "cities": ["Elm"]}'
+    filters = '{"endDate":["2024-03-01"], "startAge":[30], "endAge":[30], "keywords":["tea,ale"], "cities":["Elm"]}'
     enriched = {
         "user_visit_action": [action("a"), action("a"), action("b", user_id=2), action("c", user_id=3)],
         "user_info": [user(1, 20), user(2, 50)],
@@ -280,7 +278,8 @@ def guarantee_examples() -> dict[str, Example]:
     network = {"guarantee_edge": edges}
     clique = [guarantee(a, b) for a in range(1, 5) for b in range(a + 1, 5)]
     fringe = [guarantee(*pair) for pair in [(5, 1), (5, 2), (5, 6), (6, 1), (1, 6), (6, 6)]]
-    register = [(number, None, "b", name, account, None) for number, (name, account) in enumerate([("firm 1", "1"), ("firm 2", "1"), ("firm 2", "2"), ("firm 3", "3")])]
+    holdings = [("firm 1", "1"), ("firm 2", "1"), ("firm 2", "2"), ("firm 3", "3")]
+    register = [(number, None, "b", *holding, None) for number, holding in enumerate(holdings)]
     ledger = [booking(CREDIT, 1.0, 7.25), booking(DEBIT, 1.0, 6.25), booking(CREDIT, 1.0, 9.0, account="3")]
     return {
         "guarantee_risk_rank": Example(network, risk_scores({1: {2: 1}, 2: {1: 0.25, 3: 0.75}, 3: {}, 4: {}})),
