@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens.llm import decontamination, mixing, simhash, toxicity
 from sessionlens.llm.queries import CURRICULUM, reshard_evenly, toxicity_model
 from sessionlens.llm.tables import read_corpus
-from sessionlens.plans.reuse import materialize, release
+from sessionlens.plans.reuse import materialize, release, tracking_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(before)
+        with tracking_tables() as intermediate:
+            kept = stage(spark, docs, sf_dir)
+        before, docs = docs, materialize(kept)
+        release(before, *intermediate)
     return last(spark, docs, sf_dir)
