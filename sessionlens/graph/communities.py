@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionlens.graph.components import name_by_lowest_id
 from sessionlens.graph.edges import both_ways, label_ends, vertices
 from sessionlens.plans.ordered import running
-from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured, release
 
 _ADMISSION_QUEUES = 1024
 
@@ -34,8 +34,10 @@ def find_communities(edges: DataFrame, max_share: float = 0.25, always_allowed:
             break
         merged, largest = _merge(links, moves)
         if largest > max_size:
+            release(merged)
             moves = materialize(_admit(moves, max_size))
             merged, _ = _merge(links, moves)
+        release(links)
         links = merged
         members = members.join(moves.selectExpr("id AS label", "target"), "label", "left").selectExpr(
             "id", "coalesce(target, label) AS label"
