@@ -18,7 +18,7 @@ def cheapest_flow(arcs: list[Arc], source: Hashable, sink: Hashable) -> Iterator
     """The cheapest of the largest flows, as paths (their inner nodes) with the amount that each carries.
 
     Successive shortest paths, with all paths of one length filled at once, so that a network with few distinct
-    costs takes few rounds. The arcs are used up.
+    costs takes few passes. The arcs are used up.
     """
     for arc in arcs:
         arc.reverse = Arc(arc.head, arc.tail, 0, -arc.cost, arc)
