@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.batches import text_udf
-from sessionlens.llm.columns import bounded_sample
+from sessionlens.llm.columns import bounded_sample, or_empty
 from sessionlens.llm.linear import SparseRows, descend, from_lists, sigmoid, to_lists
 from sessionlens.llm.sequences import MULTIPLIER, RunningHash, Sequences, covered, hash_words, scoped
 from sessionlens.plans.reuse import materialize
@@ -40,7 +40,8 @@ class Thresholds:
 class Training:
     """The model is fitted on at most ``max_rows`` whole texts of ``max_characters`` together.
 
-    Every ``calibration_every``-th of them is set aside for the calibration.
+    If those drawn are too long for that, the longest are left out. Every ``calibration_every``-th of the rest is
+    set aside for the calibration.
     """
 
     max_rows: int = 4_000
@@ -170,12 +171,12 @@ def _training_sample(documents: DataFrame, labels: DataFrame, settings: Training
     present = verdicts.join(documents.select("doc_id"), "doc_id")
     drawn = bounded_sample(materialize(present), settings.max_rows, settings.seed).distinct()
     texts = materialize(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-    lengths = texts.select("lot", F.coalesce(F.length("text"), F.lit(0)).alias("length"))
-    fitting = lengths.withColumn("so_far", F.sum("length").over(Window.orderBy("lot")))
-    highest_lot = fitting.where(F.col("so_far") <= settings.max_characters).agg(F.max("lot")).first()[0]
+    length = F.length(or_empty("text"))
+    lengths = texts.select(length.alias("length")).withColumn("so_far", F.sum("length").over(Window.orderBy("length")))
+    longest = lengths.where(F.col("so_far") <= settings.max_characters).agg(F.max("length")).first()[0]
 
     features = text_udf(_features, "buckets array<int>, shares array<float>, rejected boolean")("text")
-    sample = texts.where(F.col("lot") <= F.lit(highest_lot))
+    sample = texts.where(length <= F.lit(longest))
     sample = sample.select("is_good", "lot", F.xxhash64("text").alias("tie"), F.inline(F.array(features)))
     return sample.where("NOT rejected").toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
 

@@ -63,7 +63,8 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
     """Fit a model to rows of ``doc_id`` and ``text``. ``prior`` is the share of toxic rows among the unlabelled.
 
     Ids only decide which rows are sampled, so the model does not depend on the partitioning. Null texts count as
-    empty, repeated rows each time, and other columns not at all. If either table is empty, nothing is toxic.
+    empty and repeated rows each time; rows without an id and other columns do not count. If either table is
+    empty, nothing is toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
