@@ -4,7 +4,8 @@
    Equal windows pick equal anchors, so no repeat is missed, yet only a fraction of all positions is shuffled.
 2. Extend. Every later occurrence of an anchor is joined to its first one in the corpus, and the match is
    extended word by word to the left and to the right, as far as the neighbouring anchors take over. A passage in
-   a million documents thus makes a million pairs and not their square.
+   a million documents thus makes a million pairs and not their square. A text that equals an earlier one
+   matches it from end to end, so its seeds need no extending.
 3. Complete. Where an occurrence parts from the first one, it may still agree with some other. Those leftover
    extensions are matched among themselves by hash, which makes the result exact.
 4. Cut. Matches of at least ``min_words`` words are chained into maximal repeats and taken out of the text.
@@ -76,9 +77,14 @@ def remove_repeats(documents: DataFrame, settings: Winnowing = Winnowing()) -> D
     nothing from each other, and a row with a null id neither loses nor causes anything. Other columns are
     ignored; no rows give no rows.
     """
-    # Both joins below are outer joins of the same rows, so Spark shuffles the texts only once.
+    # Every use of the texts below starts from this one join, so Spark shuffles them only once.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    seeded = texts.join(_seeds(texts, settings), "doc_id", "left")
+    later_seeds = F.filter("seeds", lambda seed: ~seed["is_first"])["anchor"]
+    seeded = (
+        texts.join(_seeds(texts, settings), "doc_id", "left")
+        .withColumn("is_copy", F.size(F.array_except(_text_anchors(), later_seeds)).eqNullSafe(0))
+        .withColumn("seeds", F.when(~F.col("is_copy"), F.col("seeds")))
+    )
     firsts = seeded.mapInArrow(partial(_contexts, settings=settings, of_firsts=True), _CONTEXT)
     matches = (
         seeded.mapInArrow(partial(_contexts, settings=settings, of_firsts=False), _CONTEXT)
@@ -89,7 +95,12 @@ def remove_repeats(documents: DataFrame, settings: Winnowing = Winnowing()) -> D
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("text_crc", "start", "end")).alias("matches"))
     )
-    return texts.join(matches, "doc_id", "left").mapInArrow(_cut, _RESULT)
+    return seeded.drop("seeds").join(matches, "doc_id", "left").mapInArrow(_cut, _RESULT)
+
+
+def _text_anchors() -> Column:
+    """Two hashes of the whole text, which pass through the join of anchors like any others."""
+    return F.array(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
 
 
 def _seeds(texts: DataFrame, settings: Winnowing) -> DataFrame:
@@ -97,6 +108,7 @@ def _seeds(texts: DataFrame, settings: Winnowing) -> DataFrame:
     holders = _holders("anchor")
     return (
         texts.where("doc_id IS NOT NULL")
+        .withColumn("text_anchors", _text_anchors())
         .mapInArrow(partial(_anchor_rows, settings=settings), "anchor bigint, doc_id bigint, stands_for int")
         .withColumn("is_later", F.col("stands_for") == 0)
         .withColumns({"is_first": ~_is_later(holders), "holders": F.sum("stands_for").over(holders)})
@@ -136,7 +148,10 @@ def _anchor_rows(batches: Batches, settings: Winnowing) -> Iterator[pa.RecordBat
     """One row per anchor and document. A chunk's lowest id stands for all its documents with that anchor."""
     for chunk in text_chunks(batches, _ANCHOR_CHUNK_BYTES):
         anchors = _winnow(hash_words(utf8(chunk["text"])), settings)
-        hashes, ids = anchors.hashes.view(np.int64), chunk["doc_id"].to_numpy()[anchors.rows]
+        long_enough = anchors.rows[run_starts(anchors.rows)]
+        whole = chunk["text_anchors"].take(long_enough).flatten().to_numpy()
+        hashes = np.concatenate([anchors.hashes.view(np.int64), whole])
+        ids = chunk["doc_id"].to_numpy()[np.concatenate([anchors.rows, long_enough.repeat(2)])]
         order = np.lexsort((ids, hashes))
         order = order[run_starts(hashes[order], ids[order])]
         lowest = np.flatnonzero(run_starts(hashes[order]))
@@ -241,7 +256,7 @@ def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         matches = chunk["matches"].flatten()
         spans = np.column_stack([matches.field(name).to_numpy() for name in ("text_crc", "start", "end")])
         per_row = np.split(spans, np.cumsum(chunk["matches"].value_lengths().fill_null(0).to_numpy())[:-1])
-        texts, words, removed, repeats = zip(*map(_without, utf8(chunk["text"]), per_row))
+        texts, words, removed, repeats = zip(*map(_without, utf8(chunk["text"]), per_row, chunk["is_copy"].to_pylist()))
         is_null = chunk["text"].is_null().to_numpy(zero_copy_only=False)
         yield pa.record_batch(
             {
@@ -254,13 +269,13 @@ def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _without(text: bytes, matches: np.ndarray) -> tuple[bytes, int, int, list[tuple[int, int]]]:
+def _without(text: bytes, matches: np.ndarray, is_copy: bool) -> tuple[bytes, int, int, list[tuple[int, int]]]:
     """The rest of a text, its words, the removed words and the maximal repeats."""
-    if not len(matches):
+    if not len(matches) and not is_copy:
         return text, len(text.split()), 0, []
     words = _WORD_AND_SPACE.findall(text)
     _, starts, ends = matches[matches[:, 0] == crc32(text)].T
-    removed = covered(starts, ends, len(words))
+    removed = covered(starts, ends, len(words)) | is_copy
     edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
     rest = text[: len(text) - len(text.lstrip())] + b"".join(compress(words, (~removed).tolist()))
     return rest, len(words), int(removed.sum()), list(zip(edges[::2], edges[1::2]))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -37,7 +38,8 @@ def test_removes_what_comparing_all_windows_would(spark, like_a_cluster, tuning,
 def test_a_passage_in_many_documents_stays_only_in_the_first_and_texts_are_shuffled_once(spark, like_a_cluster):
     passage = prose(0, 55)
     texts = [f" {prose(seed, 20)}\n{passage}\t{prose(-seed - 1000, 5)}" for seed in range(1, 60)]
-    texts += [prose(99, 60_000), f"new {prose(99, 60_000)}", "a " * 5000, "a " * 13, "a " * 12]
+    texts += [prose(99, 60_000), f"new {prose(99, 60_000)}", "a " * 5000, "a " * 13, "a " * 12, "a " * 12]
+    texts += [texts[5]] * 30
     result = remove_repeats(numbered(spark, texts))
 
     found = sorted(result.collect())
@@ -46,7 +48,8 @@ def test_a_passage_in_many_documents_stays_only_in_the_first_and_texts_are_shuff
     assert found[0].text == texts[0]
     assert found[1].text == f" {prose(2, 20)}\n{prose(-1002, 5)}"
     assert [tuple(span) for span in found[1].repeats] == [(20, 75)]
-    assert executed_plan(result).count("ReusedExchange [doc_id") == 3
+    final_plan = executed_plan(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text", final_plan)) == 2
 
 
 def test_null_and_repeated_ids_and_null_texts(spark):
