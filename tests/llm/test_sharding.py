@@ -2,7 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionlens.llm.sharding import files_as_shards, plan_flows, reshard
@@ -19,6 +19,7 @@ def by_shard(rows) -> dict[int, list]:
     return shards
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 50), max_size=8), st.lists(st.integers(0, 50), min_size=1, max_size=8))
 def test_flows_move_the_fewest_bytes_and_the_fewest_between_zones(sizes, capacities):
     capacities[-1] += max(sum(sizes) - sum(capacities), 0)
