@@ -65,19 +65,17 @@ def assign_positions(
     on the partitioning.
     """
     # A queue is cut into stretches that are summed up separately, so a large source is never sorted in one task.
-    stretch_width = (2**63 - 1) // (16 * shuffle_partitions(documents))
+    stretch_width = (2**63 - 1) // (2 * shuffle_partitions(documents))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(budget.seed), "doc_id", "text"), 1)
     queued = documents.select("doc_id", "source", word_count("text").alias("size"), lot.alias("lot"), *carry)
     queued = queued.withColumn("stretch", F.expr(f"struct(source, lot div {stretch_width} AS number)"))
 
     totals = materialize(queued.groupBy("stretch").agg(F.sum("size").alias("words")))
     sizes = totals.groupBy(F.col("stretch.source").alias("source")).agg(F.sum("words").alias("source_size"))
+    demand = materialize(source_demand(sizes, schedules, budget).withColumnRenamed("source", "demanded"))
     in_source = Window.partitionBy("stretch.source").orderBy("stretch.number")
-    stretches = materialize(
-        totals.withColumn("words_before", F.sum("words").over(in_source) - F.col("words"))
-        .join(source_demand(sizes, schedules, budget), F.expr("stretch.source <=> source"))
-        .drop("source", "words")
-    )
+    words_before = F.sum("words").over(in_source) - F.col("words")
+    stretches = materialize(totals.select("stretch", words_before.alias("words_before")))
 
     in_stretch = Window.partitionBy("stretch").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     size, target = F.col("size"), F.col("target")
@@ -87,8 +85,9 @@ def assign_positions(
     return (
         queued.join(stretches, "stretch")
         .withColumn("offset", F.col("words_before") + F.sum("size").over(in_stretch) - size)
+        .join(demand, F.expr("source <=> demanded"))
         .withColumn("positions", F.transform(drawn, lambda middle: _time_at(middle / target * F.col("area"))))
-        .drop("stretch", "lot", "words_before", "area", "pieces")
+        .drop("stretch", "lot", "words_before", "demanded", "area", "pieces")
     )
 
 
