@@ -161,10 +161,9 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, settings: Tiling) -> D
         tilings = [greedy_tiles(*np.split(pair.values, pair.lengths[:1]), settings.min_match) for pair in pairs]
         return pa.array(tilings, _TILES)
 
-    # Items join the narrow candidates first, so that the corpus takes part in one join only.
-    wanted = materialize(candidates.join(items.withColumnRenamed("text", "item_text"), "item"))
+    paired = texts.join(candidates, "key").join(items.withColumnRenamed("text", "item_text"), "item")
     # Declared nondeterministic so that the optimizer does not evaluate it once more for the filter.
-    tiled = texts.join(wanted, "key").withColumn("tiles", tile.asNondeterministic()("item_text", "text"))
+    tiled = paired.withColumn("tiles", tile.asNondeterministic()("item_text", "text"))
     coverage = F.aggregate("tiles", F.lit(0), lambda total, it: total + it["length"]) / F.col("tokens")
     overlaps = tiled.select("key", "item.item_id", coverage.alias("coverage"), "tiles")
     return overlaps.where(F.col("coverage") >= settings.min_coverage)
