@@ -4,11 +4,13 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.columns import let, or_empty, prefix_sums
 from sessionlens.llm.reply_trees import best_branches
+from sessionlens.plans.reuse import materialize
+from sessionlens.plans.unions import stack
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,11 @@ class Template:
 
 
 def format_conversations(
-    messages: DataFrame, replies: DataFrame | None = None, branches: int | None = 1, template: Template = Template()
+    messages: DataFrame,
+    replies: DataFrame | None = None,
+    branches: int | None = 1,
+    template: Template = Template(),
+    messages_per_task: int = 100_000,
 ) -> DataFrame:
     """One row per chosen branch: ``conv_id``, ``branch``, ``score``, the ``formatted`` text and its ``loss_mask``.
 
@@ -72,19 +78,33 @@ def format_conversations(
 
     A null role or text is empty, and no text is shortened. Rows that share a message id, repeated rows among
     them, become consecutive turns in the order of role and text. Other columns are ignored; no rows give no rows.
-    Since a branch becomes one string, it has to fit into one task; its tree does not.
+    Since a branch becomes one string, it has to fit into one task. Its tree does not: that is salted into pieces of
+    about ``messages_per_task``, which never changes the result.
     """
     steps = best_branches(messages if replies is None else replies, branches)
-    node = F.struct("conv_id", "message_id").alias("node")
-    contents = messages.select(node, or_empty("role").alias("role"), or_empty("text").alias("text"))
-    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text")))
-    return (
-        steps.select("*", node)
-        .join(contents, "node")
-        .groupBy("conv_id", "branch", "score")
-        .agg(turns.alias("turns"))
-        .select("conv_id", "branch", "score", F.inline(F.array(_render(F.col("turns"), template))))
+    chats = _gather_turns(messages, materialize(steps), messages_per_task)
+    rendered = _render(F.sort_array("turns"), template)
+    return chats.select("tree.conv_id", "branch", "score", F.inline(F.array(rendered)))
+
+
+def _gather_turns(messages: DataFrame, steps: DataFrame, messages_per_task: int) -> DataFrame:
+    """The ``turns`` of each branch. One shuffle both matches texts to steps and brings a tree's branches together."""
+    tree = F.struct("conv_id").alias("tree")
+    contents = messages.select(tree, "message_id", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    large = contents.groupBy("tree").agg(F.ceil(F.count("*") / messages_per_task).alias("salts")).where("salts > 1")
+    pieces = (
+        stack([contents, steps.select(tree, "message_id", F.struct("branch", "score", "depth").alias("step"))])
+        .join(materialize(large), "tree", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("message_id"), "salts"))
+        .repartition("tree", "salt")
+        .withColumn("steps", F.collect_list("step").over(Window.partitionBy("tree", "salt", "message_id")))
+        .where("step IS NULL")
+        .select("tree", "salt", "role", "text", F.inline("steps"))
+        .groupBy("tree", "salt", "branch", "score")
+        .agg(F.collect_list(F.struct("depth", "role", "text")).alias("turns"))
     )
+    salted = pieces.where("salt IS NOT NULL").groupBy("tree", "branch", "score")
+    return stack([pieces.where("salt IS NULL"), salted.agg(F.flatten(F.collect_list("turns")).alias("turns"))])
 
 
 def _render(turns: Column, template: Template) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.plans.ordered import number_rows, top_per_group
-from sessionlens.plans.reuse import materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_measured
 from sessionlens.plans.unions import stack
 
 _LAST_TURN = 2**63 - 1
@@ -41,14 +41,16 @@ def best_branches(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     def node(name: str) -> str:
         return f"IF({name} IS NULL, NULL, struct(conv_id, {name} AS id))"
 
-    messages = (
+    messages = materialize(
         replies.where("message_id IS NOT NULL")
         .groupBy("conv_id", "message_id")
         .agg(F.min("parent_id").alias("parent_id"), F.max(F.col("score").cast("double")).alias("score"))
-        .selectExpr(f"{node('message_id')} AS node", f"{node('parent_id')} AS above", "1L AS length", "score")
+        .selectExpr(f"{node('message_id')} AS node", f"{node('parent_id')} AS parent", "score")
         .fillna({"score": 0.0})
     )
-    levels = _climb(messages)
+    # Roots look themselves up, so that their null parents do not pile up in one task.
+    known = messages.join(messages.selectExpr("node AS found"), F.expr("nvl(parent, node) = found"), "left")
+    levels = _climb(known.selectExpr("node", "nvl2(parent, found, NULL) AS above", "1L AS length", "score"))
     parents = levels[0].where("above IS NOT NULL").select(F.col("above").alias("node")).distinct()
     leaves = _rooted(levels).join(parents, "node", "left_anti")
     leaves = leaves.selectExpr("node", "node.conv_id", "length", "score / length AS score")
@@ -76,13 +78,13 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     while True:
         level, measures = materialize_measured(messages, climbing=F.count("above"))
         levels.append(level)
-        # If no message has arrived at a root, those that remain are going round in circles.
+        # If no message has arrived at a root, those that remain lie on or below a circle.
         if measures["climbing"] in (0, climbing):
             return levels
         climbing, unfinished = measures["climbing"], level.where("above IS NOT NULL")
         ancestors = stack([unfinished, _rooted(levels)]).toDF("above", "beyond", "further", "gained")
-        messages = unfinished.join(ancestors, "above", "left").selectExpr(
-            "node", "beyond AS above", "length + nvl(further, 0) AS length", "score + nvl(gained, 0) AS score"
+        messages = unfinished.join(ancestors, "above").selectExpr(
+            "node", "beyond AS above", "length + further AS length", "score + gained AS score"
         )
 
 

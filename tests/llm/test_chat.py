@@ -71,6 +71,18 @@ def test_the_better_answer_is_formatted_with_its_mask(spark):
     assert [row.formatted[start:end] for start, end in row.loss_mask] == ["😀 4"]
 
 
+def test_salting_a_large_tree_changes_no_branch(spark, like_a_cluster):
+    rows = [(1, it, it // 2 or None, it % 3, "user", str(it)) for it in range(1, 32)] + [(2, 1, None, 0, "user", "a")]
+    messages = frame(spark, MESSAGE, rows)
+
+    whole, salted = (format_conversations(messages, branches=16, messages_per_task=it).collect() for it in (100, 4))
+
+    assert sorted(whole) == sorted(salted)
+    paths = [["a"], *([leaf >> up for up in range(4, -1, -1)] for leaf in range(16, 32))]
+    expected = ["".join(f"<turn>user<text>{text}</turn>" for text in path) for path in paths]
+    assert sorted(row.formatted for row in salted) == sorted(expected)
+
+
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|say|>", "<|end|>")])
 def test_any_text_comes_back_and_cannot_forge_a_turn(spark, template):
     chance = random.Random(10)
