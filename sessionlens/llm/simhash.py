@@ -66,11 +66,12 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the lowest id, null ids counting as highest."""
-    firsts = materialize(_grouped(documents, settings).where("key = first").select("key"))
+    firsts = materialize(_grouped(documents, settings).where("key = first").select("first").distinct())
     return (
         documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-        .join(firsts, "key", "left_semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        .join(firsts, F.expr("key = first"))
+        # The join leaves the rows partitioned by the stored key, so this window shuffles no text again.
+        .withColumn("copy", F.row_number().over(Window.partitionBy("first").orderBy(F.lit(0))))
         .where("copy = 1")
         .select("row.*")
     )

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from sessionlens.llm.components import lowest_connected
 from sessionlens.llm.simhash import SimHash, close_links, drop_near_duplicates, near_duplicate_groups, pivot_table
-from tests.llm.corpus import documents, frame, numbered, prose, with_clashing_columns, words
+from tests.llm.corpus import documents, executed_plan, frame, numbered, prose, with_clashing_columns, words
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -101,5 +101,11 @@ def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
     assert groups == {3: 4, None: 2, 7: 3, 8: 2}
 
 
+def test_dropping_shuffles_only_the_two_sides_of_its_join(spark, like_a_cluster):
+    kept = drop_near_duplicates(numbered(spark, [prose(1), prose(1), prose(2)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert executed_plan(kept).split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
