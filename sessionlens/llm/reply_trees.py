@@ -5,14 +5,15 @@ Self-joins double the distance that each message can see up its tree, so a tree
 no step gathers a tree or a path in one place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.plans.ordered import number_rows, top_per_group
+from sessionlens.plans.ordered import number_rows, running, top_per_group
 from sessionlens.plans.reuse import materialize, materialize_measured
 from sessionlens.plans.unions import stack
 
 _LAST_TURN = 2**63 - 1
+_BLOCK_BITS = 16
 
 
 def turns_as_messages(turns: DataFrame) -> DataFrame:
@@ -21,9 +22,21 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
 
 
 def chain_replies(messages: DataFrame) -> DataFrame:
-    """Trees without forks or scores, in which each message replies to the one with the next lower id."""
-    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    return messages.select("conv_id", "message_id").distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)})
+    """Trees without forks or scores, in which each message replies to the one with the next lower id.
+
+    A long conversation is linked in separate blocks of ids, so it is never sorted in one task.
+    """
+    chained = running(
+        messages.select("conv_id", "message_id").distinct(),
+        "parent_id",
+        F.max,
+        F.col("message_id"),
+        keys=["conv_id"],
+        order=["message_id"],
+        block=F.shiftright("message_id", _BLOCK_BITS),
+        inclusive=False,
+    )
+    return chained.withColumn("score", F.lit(0.0))
 
 
 def best_branches(replies: DataFrame, branches: int | None = 1) -> DataFrame:

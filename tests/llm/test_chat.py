@@ -62,6 +62,16 @@ def test_orphans_are_roots_and_circles_are_left_out(spark):
     assert paths == {(1, 1): [1, 2, 3], (None, 1): [1, 2], (3, 1): [5]}
 
 
+def test_a_long_conversation_is_chained_by_several_tasks(spark, like_a_cluster):
+    ids = list(range(-1_000_000, 2_000_000, 30_000))
+    rows = [(None, it) for it in ids] * 2 + [(1, 7)]
+
+    chained = chain_replies(frame(spark, MESSAGE, rows)).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.message_id, row.parent_id) for row in chained) == sorted([*zip(ids, [None, *ids]), (7, None)])
+    assert len({row.task for row in chained if row.conv_id is None}) > 4
+
+
 def test_the_better_answer_is_formatted_with_its_mask(spark):
     rows = [(1, 1, None, 0, "user", "2+2?"), (1, 2, 1, 1, "assistant", "5"), (1, 3, 1, 9, "assistant", "😀 4")]
 
