@@ -56,8 +56,9 @@ def assign_positions(
 ) -> DataFrame:
     """Each row's ``size`` in words, its ``offset`` in its source's queue and the ``positions`` at which it is read.
 
-    ``schedules`` has one row of ``knots`` per ``source``. The result also has ``doc_id``, ``source``,
-    ``source_size``, the source's ``target`` and the ``carry`` expressions, and no other input column.
+    ``schedules`` has the ``knots`` of each ``source``; of several rows for one source, that whose knots sort
+    first counts. The result also has ``doc_id``, ``source``, ``source_size``, the source's ``target`` and the
+    ``carry`` expressions, and no other input column.
 
     Documents are drawn whole, however long, so a source misses its target by half a document at most. Null and
     blank texts, and sources without a schedule, are never drawn. The null source is a source like any other, and
@@ -104,7 +105,8 @@ def source_demand(sizes: DataFrame, schedules: DataFrame, budget: Budget) -> Dat
     area. They run out in the order of supply per area, so the final words per unit of area are the highest that
     any such prefix of exhausted sources leaves to the rest. The windows see one row per source.
     """
-    scheduled = schedules.select(F.col("source").alias("scheduled"), _pieces(F.col("knots")).alias("pieces"))
+    chosen = schedules.groupBy("source").agg(F.min("knots").alias("knots"))
+    scheduled = chosen.select(F.col("source").alias("scheduled"), _pieces(F.col("knots")).alias("pieces"))
     sources = sizes.join(scheduled, F.expr("source <=> scheduled"), "left").selectExpr(
         "source",
         "source_size",

@@ -84,6 +84,16 @@ def test_odd_rows_and_sources_without_a_schedule(spark):
     assert Counter(map(tuple, mixed.collect())) == Counter(drawn * 3)
 
 
+def test_repeated_and_null_schedules_draw_no_document_more_often(spark):
+    rows = documents(spark, [(1, "a b", "s"), (2, "c d", None)])
+    schedules = rotating_schedules(rows, ROTATION)
+    without_knots = schedules.selectExpr("source", "NULL AS knots")
+
+    mixed = mix(rows, schedules.union(schedules).union(without_knots), Budget(volume=10, max_epochs=2))
+
+    assert Counter(row.doc_id for row in mixed.collect()) == {1: 2, 2: 2}
+
+
 def test_no_documents_give_no_mix(spark):
     rows = documents(spark, [])
     assert mix(rows, rotating_schedules(rows, ROTATION)).collect() == []
