@@ -110,13 +110,12 @@ def is_held_out() -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model from the documents that are not held out. Labels of harmless ones only serve to estimate the prior."""
-    settings = toxicity.Training()
+    settings, unlabelled = toxicity.Training(), documents.where(~is_held_out())
     known = labels.where(~is_held_out()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
     known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    prior = known.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
     confirmed = bounded_sample(known.where("is_toxic"), settings.max_toxic, settings.seed).select("doc_id")
     toxic = documents.join(F.broadcast(confirmed), "doc_id", "left_semi")
-    return toxicity.train(toxic, documents.where(~is_held_out()), prior, settings)
+    return toxicity.train(toxic, unlabelled, toxicity.estimate_prior(known, unlabelled), settings)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

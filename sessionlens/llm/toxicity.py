@@ -95,6 +95,19 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
     return ToxicityModel(terms, descend(gradient, start, settings.steps, 0.2, np.append(start[:-1], -np.inf)))
 
 
+def estimate_prior(reviewed: DataFrame, documents: DataFrame) -> float:
+    """The share of toxic documents, from one row of ``is_toxic`` for each of them that was reviewed.
+
+    Reviews with both verdicts are taken for a fair sample. A list of toxic documents alone is none: it only shows
+    that at least those are toxic, so their share of all documents is the estimate. Null verdicts do not count,
+    and without a toxic one the share is 0.
+    """
+    toxic, harmless = reviewed.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+    if not toxic:
+        return 0.0
+    return toxic / (toxic + harmless if harmless else max(documents.count(), toxic))
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score``, replacing a column of that name. Rows are scored one by one, whatever their ids."""
     return documents.withColumn("score", model.score("text"))

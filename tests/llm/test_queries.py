@@ -95,6 +95,12 @@ def test_held_out_labels_do_not_reach_the_toxicity_model(spark, odd_corpus):
     assert honest == other
 
 
+def test_labels_of_toxic_documents_alone_leave_the_harmless_ones_in(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=CLEAN + TOXIC, labels=[(row[0], None, 1) for row in TOXIC[:80]])
+    kept = corpus_pipeline.remove_toxic(spark, read_corpus(spark, data_dir, "documents"), data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in CLEAN]
+
+
 def test_quality_is_recognised_in_held_out_documents(spark, medium_dir):
     labels = read_corpus(spark, medium_dir, "labels").where(queries.is_held_out())
     verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id").collect()

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from sessionlens.llm.columns import bounded_sample
-from sessionlens.llm.toxicity import Training, drop_toxic, score_toxicity, train
-from tests.llm.corpus import documents, numbered, prose, with_clashing_columns
+from sessionlens.llm.toxicity import Training, drop_toxic, estimate_prior, score_toxicity, train
+from tests.llm.corpus import documents, frame, numbered, prose, with_clashing_columns
 
 # Made-up words that stand in for abuse.
 INSULTS = ["grubnak", "snorfle", "blatherix", "quozzle", "ümpfling"]
@@ -47,6 +47,15 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     assert np.array_equal(again.terms, model.terms) and np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize(
+    ("verdicts", "prior"),
+    [([True, False, False, False, None], 0.25), ([True, True, None], 0.1), ([False], 0), ([], 0)],
+)
+def test_the_prior_comes_from_a_fair_sample_or_else_from_the_confirmed_share(spark, verdicts, prior):
+    reviewed = frame(spark, {"is_toxic": "bool"}, [(it,) for it in verdicts])
+    assert estimate_prior(reviewed, rows_of(spark, range(20))) == prior
+
+
 def test_the_training_sample_is_bounded_and_stable(spark):
     rows = rows_of(spark, range(1000))
     samples = [sorted(bounded_sample(it, 50, seed=1).collect()) for it in (rows, rows.repartition(7))]
