@@ -4,10 +4,10 @@ Both spread the lowest label along edges. Vertices are renumbered for this, busi
 hashed order: real ids are often handed out along a chain, which is the slowest order there is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import both_ways, degrees, join_at, label_ends, simple, vertices
+from sessionlens.graph.edges import both_ways, degrees, join_at, label_ends, simple
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize, materialize_counted, release
 from sessionlens.plans.unions import stack
@@ -25,7 +25,7 @@ def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFra
 
     ``max_steps`` limits the steps of one pass; reaching it raises ``NotConvergedError``.
     """
-    numbers = _renumber(edges)
+    numbers = _renumber(edges, busy_by="passages")
     links, remaining = _trim(simple(_in_numbers(edges, numbers.where("passable"))))
     found = [numbers.limit(0).selectExpr("number AS id", "number AS label")]
     while remaining:
@@ -40,7 +40,7 @@ def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFra
 
 def weak_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """The ``id``, ``component`` and component ``size`` of every vertex when direction is ignored."""
-    numbers = _renumber(edges)
+    numbers = _renumber(edges, busy_by="degree")
     links = materialize(both_ways(_in_numbers(edges, numbers)))
     return name_by_lowest_id(_in_ids(_spread_lowest(links, max_steps, symmetric=True), numbers))
 
@@ -52,9 +52,9 @@ def name_by_lowest_id(members: DataFrame) -> DataFrame:
     return members.join(materialize(names), "label").select("id", "component", "size")
 
 
-def _renumber(edges: DataFrame) -> DataFrame:
-    """Each vertex with a unique ``number``. The degree class goes above the bits that tell rows apart."""
-    number = "monotonically_increasing_id() - shiftleft(floor(log2(degree)), 54) AS number"
+def _renumber(edges: DataFrame, busy_by: str) -> DataFrame:
+    """Each vertex with a unique ``number``. How busy it is, by a column of ``degrees``, goes into the highest bits."""
+    number = f"monotonically_increasing_id() - shiftleft(floor(2 * log2(1 + {busy_by})), 54) AS number"
     return materialize(degrees(edges).sortWithinPartitions(F.xxhash64("id")).selectExpr("*", number))
 
 
@@ -63,15 +63,14 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
 
     That is repeated while it removes a third of the links. The rest of a long chain is left to the shortcuts.
     """
-    links, count = materialize_counted(links)
-    while count:
-        before, count_before = links, count
-        passable = degrees(links).where("passable")
-        links, count = materialize_counted(label_ends(links, passable, "passable", "left_semi"))
-        release(before)
-        if 3 * count > 2 * count_before:
-            break
-    return links, count
+    while True:
+        offered = Observation()
+        marked = label_ends(links, degrees(links), "passable").observe(offered, F.count("*").alias("links"))
+        kept, count = materialize_counted(marked.where("src_passable AND dst_passable").select("src", "dst"))
+        release(links)
+        if not count or 3 * count > 2 * offered.get["links"]:
+            return kept, count
+        links = kept
 
 
 def _in_numbers(edges: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -120,7 +119,9 @@ def _spread_lowest(links: DataFrame, max_steps: int | None, symmetric: bool = Fa
         )
         return stack([updated, state.where("former <> id").select("id", "former")])
 
-    start = vertices(links).selectExpr("id", "id AS label", "true AS changed", "id AS former")
+    # The shuffle that lists the vertices also makes the first hop.
+    heard = links.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (id, label)")
+    start = heard.groupBy("id").agg(F.min("label").alias("label")).selectExpr("*", "true AS changed", "id AS former")
     return until_stable(start, step, max_steps).where("label IS NOT NULL").select("id", "label")
 
 

@@ -10,9 +10,16 @@ def vertices(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``degree``. It is ``passable`` if edges both enter and leave it, as on any cycle."""
-    ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, id)")
-    return ends.groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("min(side) < max(side) AS passable"))
+    """Each ``id`` with its ``degree`` and its ``passages``: the lesser of its entering and its leaving edges.
+
+    A vertex is ``passable`` if it has a passage, as all on a cycle do.
+    """
+    return (
+        edges.selectExpr("posexplode(array(src, dst)) AS (entering, id)")
+        .groupBy("id")
+        .agg(F.expr("count(*) AS degree"), F.expr("least(sum(entering), sum(1 - entering)) AS passages"))
+        .withColumn("passable", F.col("passages") > 0)
+    )
 
 
 def simple(edges: DataFrame) -> DataFrame:
