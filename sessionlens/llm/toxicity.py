@@ -5,8 +5,9 @@ the risk on harmless text can still be estimated: it is the risk on all text, le
 toxic text. A model that drives this difference below zero has begun to memorise, so it is pushed back whenever
 that happens (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-Features are the presence of terms: words and their stems. Weights cannot be negative, so a toxic remark is not
-diluted by any amount of harmless text around it.
+Features are the mentions of terms: words and their stems. Weights cannot be negative, so a toxic remark is not
+diluted by any amount of harmless text around it. A term's effect saturates after a few mentions, so a long text
+does not turn toxic by repeating a faintly suspicious word.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,8 @@ from sessionlens.llm.linear import SparseRows, descend, from_lists, sigmoid, to_
 from sessionlens.llm.sequences import Sequences, fold, hash_words, scoped
 from sessionlens.plans.reuse import materialize_measured
 
-STEM_BYTES = 6
+STEM_BYTES = (4, 6)
+SATURATING_MENTIONS = 3
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ class ToxicityModel:
         """From 0 to 1, by the whole text and nothing else. A null or empty text gets the lowest score there is."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            return pa.array(sigmoid(_presence(_known_terms(texts, self.terms), self.terms).margins(self.weights)))
+            rows = _mention_counts(_known_terms(texts, self.terms), self.terms)
+            return pa.array(sigmoid(rows.margins(self.weights)))
 
         return text_udf(scores, "double")(text)
 
@@ -74,10 +77,11 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
         return sample.withColumn("is_toxic", F.lit(is_toxic))
 
     examples = drawn(toxic, settings.max_toxic, True).union(drawn(unlabelled, settings.max_unlabelled, False))
+    variety = F.size(F.array_distinct("terms"))
     examples, totals = materialize_measured(
-        examples.select("is_toxic", "lot", text_udf(_distinct_terms, "array<bigint>")("text").alias("terms")),
-        toxic=F.sum(F.when(F.col("is_toxic"), F.size("terms"))),
-        unlabelled=F.sum(F.when(~F.col("is_toxic"), F.size("terms"))),
+        examples.select("is_toxic", "lot", text_udf(_term_lists, "array<bigint>")("text").alias("terms")),
+        toxic=F.sum(F.when(F.col("is_toxic"), variety)),
+        unlabelled=F.sum(F.when(~F.col("is_toxic"), variety)),
     )
     if not (totals["toxic"] and totals["unlabelled"] and prior):
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
@@ -89,7 +93,7 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
 
     sample = examples.select("is_toxic", "lot", F.xxhash64("terms").alias("tie"), known("terms").alias("known"))
     sample = sample.toArrow().sort_by([(name, "ascending") for name in ("is_toxic", "lot", "tie")])
-    rows = _presence(from_lists(sample["known"]), terms)
+    rows = _mention_counts(from_lists(sample["known"]), terms)
     gradient = partial(_risk_gradient, rows, sample["is_toxic"].to_numpy(), prior, settings.sparsity)
     start = np.append(np.zeros(len(terms)), np.log(prior) - np.log(max(1 - prior, 1e-6)))
     return ToxicityModel(terms, descend(gradient, start, settings.steps, 0.2, np.append(start[:-1], -np.inf)))
@@ -140,7 +144,7 @@ def _telling_terms(examples: DataFrame, expected: float, settings: Training) ->
         for count, share in ((hits, expected), (total - hits, 1 - expected))
     )
     best = (
-        examples.select("is_toxic", F.explode("terms").alias("term"))
+        examples.select("is_toxic", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count_if("is_toxic").alias("hits"), F.count("*").alias("total"))
         .where((hits > total * expected) & (evidence >= settings.min_evidence))
@@ -151,21 +155,25 @@ def _telling_terms(examples: DataFrame, expected: float, settings: Training) ->
 
 
 def _terms(texts: list[bytes]) -> Sequences:
-    """Each word's hash, followed by its first bytes as a number."""
+    """Each word's hash, followed by its stems: its first bytes as a number, with the stem's width in the top byte."""
     folded = [fold(text) for text in texts]
     words = hash_words(folded)
-    stems = np.array(b" ".join(folded).split(), f"S{STEM_BYTES}").astype("S8").view(np.uint64)
-    return Sequences(np.column_stack([words.values, stems]).ravel().view(np.int64), 2 * words.lengths)
+    heads = np.array(b" ".join(folded).split(), "S8").view("<u8")
+    stems = [heads & np.uint64(256**width - 1) | np.uint64(width << 56) for width in STEM_BYTES]
+    return Sequences(np.column_stack([words.values, *stems]).ravel().view(np.int64), (1 + len(stems)) * words.lengths)
 
 
-def _once_each(terms: Sequences) -> Sequences:
-    owners = terms.owners()
-    firsts = np.sort(np.unique(scoped(terms.values.astype(np.uint64), owners), return_index=True)[1])
-    return Sequences(terms.values[firsts], np.bincount(owners[firsts], minlength=len(terms.lengths)))
+def _saturated(terms: Sequences) -> Sequences:
+    """Each text's terms, less the mentions that add nothing any more."""
+    in_text = scoped(terms.values.astype(np.uint64), terms.owners())
+    _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
+    mentions = np.zeros(len(in_text), np.int64)
+    mentions[firsts] = np.minimum(counts, SATURATING_MENTIONS)
+    return Sequences(np.repeat(terms.values, mentions), terms.totals(mentions))
 
 
-def _distinct_terms(texts: list[bytes]) -> pa.Array:
-    return to_lists(_once_each(_terms(texts)))
+def _term_lists(texts: list[bytes]) -> pa.Array:
+    return to_lists(_saturated(_terms(texts)))
 
 
 def _among(found: Sequences, terms: np.ndarray) -> Sequences:
@@ -176,8 +184,9 @@ def _among(found: Sequences, terms: np.ndarray) -> Sequences:
 
 
 def _known_terms(texts: list[bytes], terms: np.ndarray) -> Sequences:
-    return _once_each(_among(_terms(texts), terms))
+    return _saturated(_among(_terms(texts), terms))
 
 
-def _presence(places: Sequences, terms: np.ndarray) -> SparseRows:
+def _mention_counts(places: Sequences, terms: np.ndarray) -> SparseRows:
+    """A row per text and a column per term. A place that is listed several times adds up."""
     return SparseRows(places, np.ones(len(places.values), np.float32), len(terms))

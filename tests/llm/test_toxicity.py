@@ -42,6 +42,14 @@ def test_whole_texts_count_whatever_their_case_and_punctuation(spark, model):
     assert scores[6] > 10 * scores[4], "an unseen form of a word counts through its stem"
 
 
+def test_further_mentions_raise_the_score_until_they_saturate(spark, model):
+    texts = [" ".join(["grubs"] * times) for times in (0, 1, 2, 3, 1000)]
+
+    scores = [row.score for row in score_toxicity(numbered(spark, texts), model).orderBy("doc_id").collect()]
+
+    assert scores[0] < scores[1] < scores[2] < scores[3] == scores[4]
+
+
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     again = train(rows_of(spark, range(0, 1500, 15)).repartition(3), rows_of(spark, range(1499, -1, -1)), prior=0.2)
     assert np.array_equal(again.terms, model.terms) and np.array_equal(again.weights, model.weights)
