@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.columns import let, or_empty, prefix_sums
 from sessionlens.llm.reply_trees import best_branches
-from sessionlens.plans.reuse import materialize
+from sessionlens.plans.reuse import materialize, release, tracking_tables
 from sessionlens.plans.unions import stack
 
 
@@ -81,8 +81,11 @@ def format_conversations(
     Since a branch becomes one string, it has to fit into one task. Its tree does not: that is salted into pieces of
     about ``messages_per_task``, which never changes the result.
     """
-    steps = best_branches(messages if replies is None else replies, branches)
-    chats = _gather_turns(messages, materialize(steps), messages_per_task)
+    with tracking_tables() as levels:
+        paths = best_branches(messages if replies is None else replies, branches)
+    steps = materialize(paths)
+    release(*levels)
+    chats = _gather_turns(messages, steps, messages_per_task)
     rendered = _render(F.sort_array("turns"), template)
     return chats.select("tree.conv_id", "branch", "score", F.inline(F.array(rendered)))
 

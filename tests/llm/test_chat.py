@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.chat import Template, format_conversations
 from sessionlens.llm.reply_trees import best_branches, chain_replies, turns_as_messages
+from sessionlens.sources.folders import child_names, shared_root
 from tests.llm.corpus import frame, with_clashing_columns
 
 MESSAGE = {
@@ -125,3 +126,14 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert read_back(frame(spark, TURN, [])) == {}
+
+
+def test_scratch_tables_do_not_grow_with_the_depth_of_a_tree(spark):
+    def tables_left(depth: int) -> int:
+        folder = f"{shared_root(spark)}/sessionlens"
+        before = set(child_names(spark, folder))
+        chain = frame(spark, MESSAGE, [(1, it, it - 1, 0.0, "user", "hi") for it in range(depth)])
+        assert format_conversations(chain).first().formatted.count("hi") == depth
+        return len(set(child_names(spark, folder)) - before)
+
+    assert tables_left(9) == tables_left(1)
