@@ -109,13 +109,18 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """A model from the documents that are not held out. Labels of harmless ones only serve to estimate the prior."""
+    """A model from the documents that are not held out. Labels of harmless ones only serve to estimate the prior.
+
+    The copies of a text count once, in the prior as in the samples. A text is toxic if any copy is labelled so.
+    """
     settings, unlabelled = toxicity.Training(), documents.where(~is_held_out())
-    known = labels.where(~is_held_out()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
-    known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    ids = materialize(unlabelled.select("doc_id", toxicity.text_id().alias("text_id")))
+    by_text = ids.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id").groupBy("text_id")
+    known = materialize(by_text.agg(F.max("toxic") > 0).toDF("doc_id", "is_toxic"))
     confirmed = bounded_sample(known.where("is_toxic"), settings.max_toxic, settings.seed).select("doc_id")
-    toxic = documents.join(F.broadcast(confirmed), "doc_id", "left_semi")
-    return toxicity.train(toxic, unlabelled, toxicity.estimate_prior(known, unlabelled), settings)
+    texts = unlabelled.select(toxicity.text_id().alias("doc_id"), "text")
+    toxic = texts.join(F.broadcast(confirmed), "doc_id", "left_semi")
+    return toxicity.train(toxic, texts, toxicity.estimate_prior(known, ids.select("text_id").distinct()), settings)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.batches import text_udf
-from sessionlens.llm.columns import bounded_sample
+from sessionlens.llm.columns import bounded_sample, or_empty
 from sessionlens.llm.linear import SparseRows, descend, from_lists, sigmoid, to_lists
 from sessionlens.llm.sequences import Sequences, fold, hash_words, scoped
-from sessionlens.plans.reuse import materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_measured
 
 STEM_BYTES = (4, 6)
 SATURATING_MENTIONS = 3
@@ -31,14 +31,13 @@ SATURATING_MENTIONS = 3
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_toxic`` plus ``max_unlabelled`` documents and ``max_terms`` terms.
+    """The model is fitted on at most ``max_toxic`` plus ``max_unlabelled`` distinct texts.
 
-    A term is a candidate if its excess in the toxic examples has a log-likelihood ratio of ``min_evidence``.
+    Every term whose excess in the toxic examples has a log-likelihood ratio of ``min_evidence`` gets a weight.
     """
 
     max_toxic: int = 6_000
     max_unlabelled: int = 18_000
-    max_terms: int = 2_000
     min_evidence: float = 8.0
     sparsity: float = 2e-6
     steps: int = 400
@@ -63,18 +62,19 @@ class ToxicityModel:
 
 
 def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Training = Training()) -> ToxicityModel:
-    """Fit a model to rows of ``doc_id`` and ``text``. ``prior`` is the share of toxic rows among the unlabelled.
+    """Fit a model to rows of ``text``. ``prior`` is the toxic share of the distinct unlabelled texts.
 
-    Ids only decide which rows are sampled, so the model does not depend on the partitioning. Null texts count as
-    empty and repeated rows each time; rows without an id and other columns do not count. If either table is
-    empty, nothing is toxic.
+    The texts alone decide which of them are sampled, so the model does not depend on the partitioning. The copies
+    of a text count once in each table, or its ordinary words would pass for signs of toxicity. Null texts count as
+    empty, and other columns do not count. If either table is empty, nothing is toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
 
     def drawn(rows: DataFrame, max_rows: int, is_toxic: bool) -> DataFrame:
-        sample = bounded_sample(rows.select("doc_id", "text"), max_rows, settings.seed)
-        return sample.withColumn("is_toxic", F.lit(is_toxic))
+        texts = rows.select(text_id().alias("doc_id"), or_empty("text").alias("text"))
+        winners = bounded_sample(materialize(texts.select("doc_id").distinct()), max_rows, settings.seed)
+        return texts.join(F.broadcast(winners), "doc_id").distinct().withColumn("is_toxic", F.lit(is_toxic))
 
     examples = drawn(toxic, settings.max_toxic, True).union(drawn(unlabelled, settings.max_unlabelled, False))
     variety = F.size(F.array_distinct("terms"))
@@ -99,6 +99,11 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
     return ToxicityModel(terms, descend(gradient, start, settings.steps, 0.2, np.append(start[:-1], -np.inf)))
 
 
+def text_id() -> Column:
+    """An id that all copies of a ``text`` share. A null text is a copy of the empty one."""
+    return F.xxhash64(or_empty("text"))
+
+
 def estimate_prior(reviewed: DataFrame, documents: DataFrame) -> float:
     """The share of toxic documents, from one row of ``is_toxic`` for each of them that was reviewed.
 
@@ -137,21 +142,19 @@ def _risk_gradient(
 
 
 def _telling_terms(examples: DataFrame, expected: float, settings: Training) -> np.ndarray:
-    """The terms whose occurrences lie in toxic examples most surely beyond the ``expected`` share (a G-test)."""
+    """All terms whose occurrences lie in toxic examples surely beyond the ``expected`` share (a G-test)."""
     hits, total = F.col("hits"), F.col("total")
     evidence = sum(
         F.when(count > 0, count * F.log(count / (total * share))).otherwise(0.0)
         for count, share in ((hits, expected), (total - hits, 1 - expected))
     )
-    best = (
+    telling = (
         examples.select("is_toxic", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count_if("is_toxic").alias("hits"), F.count("*").alias("total"))
         .where((hits > total * expected) & (evidence >= settings.min_evidence))
-        .orderBy(evidence.desc(), "term")
-        .limit(settings.max_terms)
     )
-    return np.sort(best.select("term").toArrow()["term"].to_numpy())
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _terms(texts: list[bytes]) -> Sequences:

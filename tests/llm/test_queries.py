@@ -88,6 +88,17 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_copies_of_a_long_toxic_text_do_not_lower_held_out_recall(spark, tmp_path):
+    # A made-up long text with the stand-in for abuse at its end.
+    long = " ".join(f"w{number:03x}" for number in range(2500)) + " grubnak"
+    rows = [*CLEAN, *TOXIC, *((doc_id, long) for doc_id in range(1000, 1400))]
+    data_dir = write_corpus(tmp_path, documents=rows, labels=[(row[0], None, int(row[0] >= 400)) for row in rows])
+
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out AND doc_id < 1000").collect()
+
+    assert {(row.doc_id >= 400, row.predicted) for row in held_out} == {(True, 1), (False, 0)}
+
+
 def test_held_out_labels_do_not_reach_the_toxicity_model(spark, odd_corpus):
     documents, labels = (read_corpus(spark, odd_corpus, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", (labels["toxic"] + queries.is_held_out().cast("int")) % 2)

@@ -55,6 +55,30 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     assert np.array_equal(again.terms, model.terms) and np.array_equal(again.weights, model.weights)
 
 
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    # Made-up abuse: 60 vocabularies of 50 words, each used by 15 documents.
+    slurs = [" ".join(f"x{number:03x}" for number in range(start, start + 50)) for start in range(0, 3000, 50)]
+    toxic = [f"{prose(seed, 5)} {slurs[seed % 60]}" for seed in range(900)]
+    unlabelled = [*toxic[:120], *map(prose, range(2280))]
+
+    model = train(numbered(spark, toxic), numbered(spark, unlabelled), prior=0.05)
+
+    assert len(model.terms) >= 3000
+    assert drop_toxic(numbered(spark, [prose(5000), *slurs]), model).select("doc_id").collect() == [(0,)]
+
+
+def test_copies_take_one_place_in_each_sample(spark):
+    toxic, unlabelled = rows_of(spark, range(0, 1500, 15)), rows_of(spark, range(1500))
+    copies = documents(spark, [(doc_id, text_of(0)) for doc_id in [0, 0, None, *range(2000, 4000)]])
+    settings = Training(max_toxic=80, max_unlabelled=1000, steps=50)
+
+    plain = train(toxic, unlabelled, 0.2, settings)
+    copied = train(toxic.union(copies), unlabelled.union(copies), 0.2, settings)
+
+    assert len(plain.terms) > 0
+    assert np.array_equal(copied.terms, plain.terms) and np.array_equal(copied.weights, plain.weights)
+
+
 @pytest.mark.parametrize(
     ("verdicts", "prior"),
     [([True, False, False, False, None], 0.25), ([True, True, None], 0.1), ([False], 0), ([], 0)],
