@@ -2,10 +2,12 @@
 
 Tiling marks the longest run of tokens that a document and an item share, then the longest among the tokens that
 are left, and so on. The tiles may lie in any order, so an item is found even if its sentences were shuffled or
-other text was put between them. Tokens are words without regard to case, punctuation or Unicode form.
+other text was put between them. One long tile is enough by itself, so a quote from an item is found too. Tokens are
+words without regard to case, punctuation or Unicode form.
 
 Only promising pairs are tiled. Documents and items are joined on seeds, their runs of ``min_match`` tokens, and a
-pair goes on if its shared seeds cover enough of the item; tiles can never cover more than those.
+pair goes on if its shared seeds cover enough of the item, or enough of them follow each other in it. Tiles consist
+of such seeds, so no overlap is lost.
 """
 
 from collections import defaultdict, deque
@@ -38,17 +40,19 @@ _TILES = pa.list_(pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(),
 class Tiling:
     """A document is contaminated if tiles of ``min_match`` tokens or more cover ``min_coverage`` of an item.
 
-    Seeds that occur more than ``common_seed_count`` times in the benchmark count as boilerplate, which affects
-    only the cost.
+    It is also contaminated, whatever the coverage, if one tile holds ``min_quote`` tokens that are not boilerplate.
+    Boilerplate is what lies under seeds that occur more than ``common_seed_count`` times in the benchmark's distinct
+    texts. It counts towards the coverage like any other text.
     """
 
     min_match: int = 4
     min_coverage: float = 0.6
     common_seed_count: int = 16
+    min_quote: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
-            raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
+        if self.min_match < 1 or self.min_quote < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("min_match and min_quote must be positive, and min_coverage above 0 and at most 1.")
 
 
 class Tile(NamedTuple):
@@ -140,7 +144,7 @@ def _mark_runs(ours: _Unmarked, theirs: _Unmarked, length: int) -> Iterator[Tile
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, settings: Tiling) -> DataFrame:
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
-    items = materialize(items.distinct())
+    items = materialize(_with_seeds(materialize(items.distinct()), settings))
     item_seeds, count = materialize_counted(_item_seeds(items, settings))
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, count))
 
@@ -150,8 +154,11 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, settings: Tiling) -> D
         texts.mapInArrow(partial(_document_seeds, bloom=bloom, settings=settings), f"key {key_type}, seed bigint")
         .join(item_seeds, "seed")
         .groupBy("key", "item", "tokens", "granted")
-        .agg(_tokens_under(F.collect_set("start"), settings).alias("shared"))
-        .where((F.col("shared") + F.col("granted")) / F.col("tokens") >= settings.min_coverage)
+        .agg(
+            _tokens_under(F.collect_set("start"), settings).alias("shared"),
+            _may_hold_quote(F.collect_set("rank"), settings).alias("may_quote"),
+        )
+        .where(((F.col("shared") + F.col("granted")) / F.col("tokens") >= settings.min_coverage) | F.col("may_quote"))
         .select("key", "item", "tokens")
     )
 
@@ -161,42 +168,69 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, settings: Tiling) -> D
         tilings = [greedy_tiles(*np.split(pair.values, pair.lengths[:1]), settings.min_match) for pair in pairs]
         return pa.array(tilings, _TILES)
 
-    paired = texts.join(candidates, "key").join(items.withColumnRenamed("text", "item_text"), "item")
+    paired = texts.join(candidates, "key").join(items.selectExpr("item", "text AS item_text", "boilerplate"), "item")
     # Declared nondeterministic so that the optimizer does not evaluate it once more for the filter.
     tiled = paired.withColumn("tiles", tile.asNondeterministic()("item_text", "text"))
     coverage = F.aggregate("tiles", F.lit(0), lambda total, it: total + it["length"]) / F.col("tokens")
-    overlaps = tiled.select("key", "item.item_id", coverage.alias("coverage"), "tiles")
-    return overlaps.where(F.col("coverage") >= settings.min_coverage)
-
+    quotes = F.exists("tiles", lambda it: _own_tokens(it, F.col("boilerplate")) >= settings.min_quote)
+    overlaps = tiled.where((coverage >= settings.min_coverage) | quotes)
+    return overlaps.select("key", "item.item_id", coverage.alias("coverage"), "tiles")
 
-def _item_seeds(items: DataFrame, settings: Tiling) -> DataFrame:
-    """The ``seed`` at each ``start`` of each item, with the item's number of ``tokens``.
 
-    Boilerplate, such as a question's stock opening, would pair many documents with many items. Where it cannot
-    reach the coverage by itself, it is left out of the join and ``granted`` to every document instead.
-    """
+def _with_seeds(items: DataFrame, settings: Tiling) -> DataFrame:
+    """Add each item's number of ``tokens``, the places of its ``boilerplate``, and its ``seeds``, common ones last."""
     seeds = materialize(
         items.select("item", text_udf(partial(_seed_lists, settings=settings), "array<bigint>")("text").alias("seeds"))
         .withColumn("tokens", F.size("seeds") + settings.min_match - 1)
         .select("item", "tokens", F.posexplode("seeds").alias("start", "seed"))
     )
-    common = materialize(seeds.groupBy("seed").count().where(F.col("count") > settings.common_seed_count))
+    counts = seeds.groupBy("seed").agg(F.count_distinct("item.text_hash", "start").alias("count"))
+    common = materialize(counts.where(F.col("count") > settings.common_seed_count))
     is_common = F.col("count").isNotNull()
-    common_starts = F.collect_list(F.when(is_common, F.col("start")))
+    common_places = F.when(is_common, F.sequence("start", F.col("start") + settings.min_match - 1))
     return (
         seeds.join(common, "seed", "left")
         .groupBy("item", "tokens")
         .agg(
-            _tokens_under(common_starts, settings).alias("boilerplate"),
-            F.collect_list(F.struct("start", "seed", is_common.alias("is_common"))).alias("seeds"),
+            F.array_distinct(F.flatten(F.collect_list(common_places))).alias("boilerplate"),
+            F.sort_array(F.collect_list(F.struct(is_common.alias("is_common"), "start", "seed"))).alias("seeds"),
         )
-        .withColumn("granted", F.expr(f"IF(boilerplate / tokens < {settings.min_coverage}D, boilerplate, 0)"))
-        .select("item", "tokens", "granted", F.inline("seeds"))
-        .where("granted = 0 OR NOT is_common")
-        .drop("is_common")
+        .join(items, "item")
+    )
+
+
+def _item_seeds(items: DataFrame, settings: Tiling) -> DataFrame:
+    """The ``seed`` at each ``start`` of each item, and its ``rank`` among those of the item that are not common.
+
+    Boilerplate, such as a question's stock opening, would pair many documents with many items. Where it cannot
+    reach the coverage by itself, it is left out of the join and ``granted`` to every document instead.
+    """
+    boilerplate = F.size("boilerplate")
+    granted = F.when(boilerplate / F.col("tokens") < settings.min_coverage, boilerplate).otherwise(0)
+    return (
+        items.select("item", "tokens", granted.alias("granted"), F.posexplode("seeds").alias("rank", "it"))
+        .where("granted = 0 OR NOT it.is_common")
+        .selectExpr("item", "tokens", "granted", "it.start", "it.seed", "IF(it.is_common, NULL, rank) AS rank")
     )
 
 
+def _may_hold_quote(ranks: Column, settings: Tiling) -> Column:
+    """Whether as many of these distinct ranks follow each other as the shortest quote has seeds."""
+    further = max(settings.min_quote - settings.min_match, 0)
+
+    def has_run(ordered: Column) -> Column:
+        spans = F.transform(ordered, lambda rank, index: F.get(ordered, index + further) - rank)
+        return F.exists(spans, lambda span: span.eqNullSafe(further))
+
+    return let(F.sort_array(ranks), has_run)
+
+
+def _own_tokens(tile: Column, boilerplate: Column) -> Column:
+    """How many of a tile's tokens lie at none of the item's ``boilerplate`` places."""
+    first, length = tile["item_start"], tile["length"]
+    return length - F.size(F.filter(boilerplate, lambda place: place.between(first, first + length - 1)))
+
+
 def _tokens_under(starts: Column, settings: Tiling) -> Column:
     """How many tokens the seeds at these distinct starts cover together."""
 

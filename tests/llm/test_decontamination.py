@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -73,6 +74,39 @@ def test_reordered_and_restyled_items_are_caught_and_mere_quotes_are_not(spark):
     assert [row[1:] for row in flags.orderBy("doc_id").collect()] == expected
 
 
+def test_a_long_quote_is_caught_unless_it_is_boilerplate(spark):
+    item, opening = words(1, 59), words(2, 15)
+    questions = [[*opening, *words(seed, 45)] for seed in range(10, 30)]
+    # An item does not turn into boilerplate by being listed many times.
+    benchmark = frame(spark, ITEM, list(enumerate(map(" ".join, [*[item] * 20, *questions]))))
+    quotes = [item[10:45], item[-13:], item[-12:], opening, questions[0][:27], questions[0][:28]]
+    corpus = numbered(spark, [f"{prose(3)} {' '.join(quote)} {prose(4)}" for quote in quotes])
+
+    flags = flag_contaminated(corpus, benchmark).where("contaminated").orderBy("doc_id")
+
+    assert flags.drop("contaminated").collect() == [(0, 0, 35 / 59), (1, 0, 13 / 59), (5, 20, 28 / 60)]
+
+
+def test_quotes_equal_those_of_tiling_all_pairs(spark):
+    chance = random.Random(3)
+    items, texts = ([chance.choices("abcd", k=30) for _ in range(20)] for _ in range(2))
+    counts = Counter(tuple(item[at : at + 4]) for item in items for at in range(27))
+    expected = set()
+    for item_id, item in enumerate(items):
+        boilerplate = {at + step for at in range(27) if counts[tuple(item[at : at + 4])] > 4 for step in range(4)}
+        for doc_id, text in enumerate(texts):
+            tiles = [set(range(at, at + length)) for at, _, length in tiles_by_search(item, text, 4)]
+            if sum(map(len, tiles)) / 30 >= 0.6 or any(len(tile - boilerplate) >= 6 for tile in tiles):
+                expected.add((doc_id, item_id))
+
+    benchmark = frame(spark, ITEM, list(enumerate(map(" ".join, items))))
+    corpus = numbered(spark, list(map(" ".join, texts)))
+    found = find_overlaps(corpus, benchmark, Tiling(common_seed_count=4, min_quote=6)).collect()
+
+    assert {(row.doc_id, row.item_id) for row in found} == expected
+    assert len(expected) > 10
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark):
     leak = prose(1, 20)
     benchmark = frame(spark, ITEM, [(None, leak), (None, leak), (1, None), (2, ""), (3, "too short")])
