@@ -48,7 +48,11 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _chunk_bounds(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def chunk_bounds(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """The starts and ends of runs of rows whose sizes add up to about ``chunk_bytes``."""
     chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
-    return pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)])
+    return pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(sizes)])
+
+
+def _chunk_bounds(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+    return chunk_bounds(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
