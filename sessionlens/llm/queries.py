@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import decontamination, mixing, quality, secret_scan, sharding, simhash, substrings, toxicity
+from sessionlens.llm.bpe.codec import decode_ids, encode_texts
+from sessionlens.llm.bpe.vocabulary import load_vocabulary
 from sessionlens.llm.chat import Template, format_conversations
+from sessionlens.llm.collocations import mine_collocations
 from sessionlens.llm.columns import WORD, bounded_sample, or_empty
+from sessionlens.llm.hard_negatives import mine_hard_negatives
 from sessionlens.llm.reply_trees import chain_replies, turns_as_messages
 from sessionlens.llm.tables import read_corpus
 from sessionlens.llm.warc.archive import Archive
@@ -14,6 +18,8 @@ from sessionlens.sources.folders import new_folder
 
 SHARDS = 40
 HOLD_OUT_EVERY = 5
+ANCHOR_EVERY = 50
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # Three ramps with the mean weights 3, 1 and 2: the first kind of source fades as the other two come in.
 CURRICULUM = ([(0, 4), (0.5, 3), (1, 2)], [(0, 0.5), (0.5, 1), (1, 1.5)], [(0, 1.5), (0.5, 2), (1, 2.5)])
 
@@ -191,3 +197,67 @@ originals AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM originals
 """
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best collocations, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    return mine_collocations(read_corpus(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "CAST(rank AS bigint) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "words AS n",
+        "score",
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM texts),
+places AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS place FROM pieces),
+counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM places, range(1, 5) sizes(size) WHERE place + size - 1 <= len(places.words) GROUP BY ALL),
+candidates AS (FROM counts WHERE len(words) > 1 AND f >= 30),
+cuts AS (
+    SELECT c.lang, c.words, c.f AS a, l.f AS l, r.f AS r, (2000000 * c.f::HUGEINT // (l.f + r.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts l ON l.lang = c.lang AND l.words = c.words[:k]
+    JOIN counts r ON r.lang = c.lang AND r.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
+inside AS (
+    SELECT lang, words[place:place + size - 1] AS part, f
+    FROM candidates, range(1, 4) places(place), range(2, 4) sizes(size)
+    WHERE size < len(words) AND place + size - 1 <= len(words)),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts
+    WHERE NOT EXISTS (FROM inside WHERE inside.lang = cuts.lang AND part = words AND 100 * f >= 80 * a))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def anchored_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all rows, of every row whose id is a multiple of ``ANCHOR_EVERY``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that these decode to."""
+    vocabulary = load_vocabulary(TOKENIZER_FILE, tokenizer_dir)
+    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -38,8 +38,9 @@ ODD = CLEAN + TOXIC + COPIES + LEAKS + UNUSUAL
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    types = {"bigint": "int64", "int": "int32", "array<double>": pa.list_(pa.float64())}
     for name, columns in CORPUS_TABLES.items():
-        schema = pa.schema({it: {"bigint": "int64", "int": "int32"}.get(kind, kind) for it, kind in columns.items()})
+        schema = pa.schema({column: types.get(kind, kind) for column, kind in columns.items()})
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -68,8 +69,9 @@ def test_odd_rows_give_a_row_each_and_empty_tables_none(spark, odd_corpus, tmp_p
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL, "medium_dir"),
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL, "medium_dir"),
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL, "odd_corpus"),
+        (queries.top_collocations, queries.TOP_COLLOCATIONS_SQL, "medium_dir"),
     ],
-    ids=["passages", "pages", "odd pages"],
+    ids=["passages", "pages", "odd pages", "collocations"],
 )
 def test_query_gives_what_its_sql_states(spark, request, query, sql, tables):
     data_dir, connection = request.getfixturevalue(tables), duckdb.connect()
