@@ -2,24 +2,25 @@
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-from sessionlens.llm.batches import chunk_bounds, utf8
+from sessionlens.llm.batches import Batches, chunk_bounds, utf8
 from sessionlens.llm.bpe.backtracking import BacktrackingEncoder
 from sessionlens.llm.bpe.pieces import character_classes, piece_bounds
 from sessionlens.llm.bpe.vocabulary import Vocabulary
-from sessionlens.llm.columns import or_empty
 from sessionlens.llm.sequences import covered, ranges
 
 # A task remembers the ids of the pieces that it has met, until these take about this much memory.
 MAX_CACHE_BYTES = 1 << 26
 _CACHE_ENTRY_BYTES = 128
-_CHUNK_BYTES = 1 << 21
+_CHUNK_SIZE = 1 << 20
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, specials_as_text: bool = False) -> DataFrame:
@@ -29,16 +30,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, specials_as_text:
     and empty texts give no ids, and bytes that are not UTF-8 are read as U+FFFD. Rows are encoded one by one, whatever
     their ids or repeats, and the time grows linearly even for a very long text without blanks. No rows give no rows.
     """
-    classes = character_classes()
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(vocabulary, classes, specials_as_text)
-        for texts in map(utf8, batches):
-            chunks = chunk_bounds(np.fromiter(map(len, texts), np.int64), _CHUNK_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[start:end]) for start, end in chunks])
-
-    return documents.withColumn("ids", encode(F.make_valid_utf8(or_empty("text"))))
+    return _convert(documents, _encoding(vocabulary, specials_as_text))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, skip_specials: bool = False) -> DataFrame:
@@ -47,14 +39,58 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, skip_specials: bool = Fa
     Null and unknown ids are skipped, a null list is an empty text, and broken UTF-8 becomes U+FFFD. Rows are decoded
     one by one and whole. No rows give no rows.
     """
-    table = OffsetTable(vocabulary, skip_specials)
+    return _convert(rows, _decoding(vocabulary, skip_specials))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    return _convert(documents, _encoding(vocabulary, False), _decoding(vocabulary, False))
+
+
+class _Conversion(NamedTuple):
+    """Once per task, ``prepare`` makes the function from a chunk of column ``source`` to one of ``target``."""
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        chunks = chunk_bounds(4 * lists.value_lengths().fill_null(0).to_numpy())
-        return pa.concat_arrays([table.decode(lists[start:end]) for start, end in chunks])
+    source: str
+    target: str
+    target_type: DataType
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]]
 
-    return rows.withColumn("text", decode("ids"))
+
+def _encoding(vocabulary: Vocabulary, specials_as_text: bool) -> _Conversion:
+    classes = character_classes()
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder = TextEncoder(vocabulary, classes, specials_as_text)
+        return lambda texts: encoder.encode([text.decode(errors="replace").encode() for text in utf8(texts)])
+
+    return _Conversion("text", "ids", ArrayType(IntegerType()), prepare)
+
+
+def _decoding(vocabulary: Vocabulary, skip_specials: bool) -> _Conversion:
+    table = OffsetTable(vocabulary, skip_specials)
+    return _Conversion("ids", "text", StringType(), lambda: table.decode)
+
+
+def _convert(rows: DataFrame, *conversions: _Conversion) -> DataFrame:
+    """Results leave chunk by chunk, so a worker never holds those of a whole batch."""
+    types = {field.name: field.dataType for field in rows.schema}
+    types |= {step.target: step.target_type for step in conversions}
+    # Columns travel under plain names, since mapInArrow would take a dot in one for a path.
+    alias = {name: f"column{place}" for place, name in enumerate(types)}
+
+    def convert(batches: Batches) -> Iterator[pa.RecordBatch]:
+        functions = [step.prepare() for step in conversions]
+        for batch in batches:
+            given = batch[alias[conversions[0].source]]
+            sizes = given.value_lengths() if pa.types.is_nested(given.type) else pc.binary_length(given)
+            for start, end in chunk_bounds(sizes.fill_null(0).to_numpy(), _CHUNK_SIZE):
+                columns = dict(zip(batch.column_names, batch[start:end].columns))
+                for step, function in zip(conversions, functions):
+                    columns[alias[step.target]] = function(columns[alias[step.source]])
+                yield pa.record_batch(columns)
+
+    schema = StructType([StructField(alias[name], kind) for name, kind in types.items()])
+    return rows.toDF(*map(alias.get, rows.columns)).mapInArrow(convert, schema).toDF(*types)
 
 
 class TextEncoder:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import decontamination, mixing, quality, secret_scan, sharding, simhash, substrings, toxicity
-from sessionlens.llm.bpe.codec import decode_ids, encode_texts
+from sessionlens.llm.bpe.codec import round_trip
 from sessionlens.llm.bpe.vocabulary import load_vocabulary
 from sessionlens.llm.chat import Template, format_conversations
 from sessionlens.llm.collocations import mine_collocations
@@ -254,8 +254,7 @@ def anchored_triples(embeddings: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that these decode to."""
     vocabulary = load_vocabulary(TOKENIZER_FILE, tokenizer_dir)
-    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return round_trip(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
