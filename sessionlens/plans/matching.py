@@ -1,8 +1,8 @@
-"""Filtering rows by the keys of another table, where a null key matches a null key."""
+"""Matching rows with the keys of another table, where a null key matches a null key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def drop_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return _join(rows, others, key, "left_anti")
 
 
+def join_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's key, as a window would, but without sending a hot key to one task.
+
+    The join is on the key as a struct, so it shares no shuffle with the aggregation and Spark is free to split it.
+    """
+    per_key = rows.groupBy(*key).agg(*(value.alias(name) for name, value in totals.items()))
+    per_key = per_key.select(F.struct(*key).alias("_key"), *totals)
+    return rows.join(per_key, F.struct(*key) == F.col("_key")).drop("_key")
+
+
 def _join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Keys are compared as structs, in which null equals null."""
     return rows.join(others.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), how)

@@ -1,6 +1,8 @@
 """Running totals, numbering and top lists that never sort a whole key in one task."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from sessionlens.plans.reuse import materialize
 
 Order = Sequence[Column | str]
 
+ROWS_PER_TASK = 1_000_000
 _TOP_LIST_SHARDS = 256
 
 
@@ -29,13 +32,27 @@ def running(
     are sorted separately, each led by one extra row that carries in the total of the blocks before it. Only
     those totals, one per block, ever meet in one task.
     """
-    own = rows.withColumns({"_block": block, "_own": F.lit(True), name: value})
+    return running_columns(rows, {name: value}, combine, keys=keys, order=order, block=block, inclusive=inclusive)
+
+
+def running_columns(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    combine: Callable[[str], Column],
+    *,
+    keys: Sequence[str],
+    order: Order,
+    block: Column,
+    inclusive: bool = True,
+) -> DataFrame:
+    """``running`` for several named values in the same shuffles."""
+    own = rows.withColumns({"_block": block, "_own": F.lit(True), **values})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         own.groupBy(*keys, "_block")
-        .agg(combine(name).alias(name))
-        .withColumns({name: combine(name).over(earlier_blocks), "_own": F.lit(False)})
-        .where(F.col(name).isNotNull())
+        .agg(*(combine(name).alias(name) for name in values))
+        .withColumns({**{name: combine(name).over(earlier_blocks) for name in values}, "_own": F.lit(False)})
+        .where(reduce(operator.or_, map(F.isnotnull, values)))
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -44,7 +61,7 @@ def running(
     )
     return (
         own.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(so_far))
+        .withColumns({name: combine(name).over(so_far) for name in values})
         .where("_own")
         .drop("_block", "_own")
     )
@@ -77,20 +94,28 @@ def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: s
 
 
 def number_in_blocks(
-    rows: DataFrame, order: Order, keys: Sequence[str], block: Column, rows_per_task: int = 1_000_000
+    rows: DataFrame,
+    order: Order,
+    keys: Sequence[str],
+    block: Column,
+    rows_per_task: int = ROWS_PER_TASK,
+    is_large: Column | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its key, from 1, with a single shuffle of the rows.
 
     A key with more than ``rows_per_task`` rows is sorted in separate pieces, one per ``block``, which must not
-    decrease along ``order``. That changes where rows are numbered, and never their numbers.
+    decrease along ``order``. That changes where rows are numbered, and never their numbers. Whoever knows the large
+    keys already can pass ``is_large``, a condition on the keys, and save the scan that counts them.
     """
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    large = materialize(keyed.groupBy("_key").count().where(F.col("count") > rows_per_task))
+    keyed = rows.withColumn("_key", F.struct(*keys)).withColumn("_piece", F.struct("_key", block.alias("_block")))
+    if is_large is None:
+        large = materialize(keyed.groupBy("_key").count().where(F.col("count") > rows_per_task))
+        cut = keyed.join(large, "_key", "left_semi")
+    else:
+        cut = keyed.where(is_large)
     so_far = Window.partitionBy("_piece._key").orderBy("_piece._block")
-    keyed = keyed.withColumn("_piece", F.struct("_key", block.alias("_block")))
     offsets = materialize(
-        keyed.join(large, "_key", "left_semi")
-        .groupBy("_piece")
+        cut.groupBy("_piece")
         .count()
         .select("_piece", (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
     )

@@ -1,5 +1,6 @@
 """Keeping intermediate results that are needed more than once."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sessionlens.sources.folders import ScratchFolder
+from sessionlens.sources.folders import ScratchFolder, qualified
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 _TRACKED: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("tracked_tables", default=())
@@ -24,11 +25,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = ScratchFolder(spark)
     rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.location)
-    stored = spark.read.schema(rows.schema).parquet(folder.location)
-    _FOLDER_OF[stored] = folder
-    for tables in _TRACKED.get():
-        tables.append(stored)
-    return stored
+    return _own(spark.read.schema(rows.schema).parquet(folder.location), folder)
+
+
+def materialize_bucketed(rows: DataFrame, buckets: int, *key: str) -> DataFrame:
+    """Materialize the rows in one file per bucket of the key. A join on that key does not shuffle them again."""
+    spark, table = rows.sparkSession, f"sessionlens_scratch_{uuid.uuid4().hex}"
+    folder = ScratchFolder(spark)
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer.saveAsTable(table, "parquet", path=qualified(spark, folder.location))
+    # Only the catalog can tell Spark about buckets. The DataFrame remembers them, and an external table's files stay.
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return _own(stored, folder)
 
 
 def release(*tables: DataFrame) -> None:
@@ -79,3 +88,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _own(stored: DataFrame, folder: ScratchFolder) -> DataFrame:
+    _FOLDER_OF[stored] = folder
+    for tables in _TRACKED.get():
+        tables.append(stored)
+    return stored
