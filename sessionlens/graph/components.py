@@ -1,132 +1,98 @@
-"""Strongly and weakly connected components, each named by its lowest vertex id.
+"""Strongly and weakly connected components, each named by its lowest vertex id."""
 
-Both spread the lowest label along edges. Vertices are renumbered for this, busiest first and otherwise in
-hashed order: real ids are often handed out along a chain, which is the slowest order there is.
-"""
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import both_ways, degrees, join_at, label_ends, simple
-from sessionlens.plans.iteration import until_stable
-from sessionlens.plans.reuse import materialize, materialize_counted, release
+from sessionlens.graph.contraction import contract, expand, to_links, to_pairs
+from sessionlens.graph.edges import join_at, label_ends, vertices
+from sessionlens.graph.spreading import lowest_both_ways
+from sessionlens.graph.stars import to_stars
+from sessionlens.plans.iteration import NotConvergedError
+from sessionlens.plans.reuse import materialize, materialize_counted, release, tracking_tables
 from sessionlens.plans.unions import stack
 
-HOPS_PER_STEP = 4
+# Labels are spread once a round of contraction keeps more than this share of the links.
+STALLED_SHARE = 0.8
 
 
-def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """The ``id``, ``component`` and component ``size`` of every vertex.
+def circle_members(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """The ``id``, ``component`` and ``size`` of the vertices whose strong component has other members too. Stored.
 
-    A pass finds, for all vertices at once, the lowest label upstream and the lowest label downstream. Where the
-    two agree, the vertex belongs to that label's component. Members of any component agree on both, so the rest
-    of the graph falls apart into independent pieces, one per pair of labels. These are trimmed and go through
-    the next pass together.
+    The graph is contracted round by round. Where that stalls, one pass of labels takes out the components that it
+    can name and cuts the links between pieces that share none, and contraction goes on with the rest. When no link
+    is left, the rounds are undone in reverse to place the bypassed vertices.
 
-    ``max_steps`` limits the steps of one pass; reaching it raises ``NotConvergedError``.
+    ``max_steps`` limits the rounds, and the steps of each pass; reaching it raises ``NotConvergedError``.
     """
-    numbers = _renumber(edges, busy_by="passages")
-    links, remaining = _trim(simple(_in_numbers(edges, numbers.where("passable"))))
-    found = [numbers.limit(0).selectExpr("number AS id", "number AS label")]
-    while remaining:
-        marks = _lowest_both_ways(links, max_steps)
-        found.append(marks.where("mark.up = mark.down").selectExpr("id", "mark.up AS label"))
-        undecided = label_ends(links, marks.where("mark.up <> mark.down"), "mark").where("src_mark = dst_mark")
-        passed, (links, remaining) = links, _trim(undecided.select("src", "dst"))
-        release(passed)
-    release(links)
-    return name_by_lowest_id(_in_ids(stack(found), numbers))
-
-
-def weak_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """The ``id``, ``component`` and component ``size`` of every vertex when direction is ignored."""
-    numbers = _renumber(edges, busy_by="degree")
-    links = materialize(both_ways(_in_numbers(edges, numbers)))
-    return name_by_lowest_id(_in_ids(_spread_lowest(links, max_steps, symmetric=True), numbers))
+    with tracking_tables() as scratch:
+        pairs, count = materialize_counted(to_pairs(edges))
+        rounds, found = [], []
+        while count:
+            if len(rounds) == max_steps:
+                raise NotConvergedError(f"{count} links were left after {max_steps} rounds.")
+            before, (pairs, count, bypassed) = count, contract(pairs)
+            rounds.append(bypassed)
+            if count > STALLED_SHARE * before:
+                labels, undecided = _split(to_links(pairs), max_steps)
+                found.append(labels)
+                pairs, count = materialize_counted(to_pairs(undecided))
+        for bypassed in reversed(rounds):
+            found.append(materialize(expand(bypassed, stack(found))) if found else expand(bypassed, None))
+    members = materialize(_name_groups(stack(found or [pairs.selectExpr("one AS id", "other AS label")])))
+    release(*scratch)
+    return members
 
 
-def name_by_lowest_id(members: DataFrame) -> DataFrame:
-    """Replace the arbitrary ``label`` of each ``id`` with its group's lowest id, as ``component``, and ``size``."""
-    members = materialize(members)
-    names = members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return members.join(materialize(names), "label").select("id", "component", "size")
+def strong_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """The ``id``, ``component`` and component ``size`` of every vertex."""
+    return with_loners(vertices(edges), circle_members(edges, max_steps))
 
 
-def _renumber(edges: DataFrame, busy_by: str) -> DataFrame:
-    """Each vertex with a unique ``number``. How busy it is, by a column of ``degrees``, goes into the highest bits."""
-    number = f"monotonically_increasing_id() - shiftleft(floor(2 * log2(1 + {busy_by})), 54) AS number"
-    return materialize(degrees(edges).sortWithinPartitions(F.xxhash64("id")).selectExpr("*", number))
+def network_members(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """The ``id``, ``component`` and ``size`` of the vertices that are tied to others, whatever the direction."""
+    return _name_groups(to_stars(edges, max_steps).toDF("id", "label"))
 
 
-def _trim(links: DataFrame) -> tuple[DataFrame, int]:
-    """Store and count the links, less those at vertices that nothing enters or nothing leaves.
+def weak_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """The ``id``, ``component`` and component ``size`` of every vertex when direction is ignored."""
+    return with_loners(vertices(edges), network_members(edges, max_steps))
 
-    That is repeated while it removes a third of the links. The rest of a long chain is left to the shortcuts.
-    """
-    while True:
-        offered = Observation()
-        marked = label_ends(links, degrees(links), "passable").observe(offered, F.count("*").alias("links"))
-        kept, count = materialize_counted(marked.where("src_passable AND dst_passable").select("src", "dst"))
-        release(links)
-        if not count or 3 * count > 2 * offered.get["links"]:
-            return kept, count
-        links = kept
 
+def with_loners(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``component`` and ``size`` of each row's ``id``. One that is no member is a component alone."""
+    alone = {"component": F.coalesce("component", "id"), "size": F.coalesce("size", F.lit(1))}
+    return rows.join(members, "id", "left").withColumns(alone)
 
-def _in_numbers(edges: DataFrame, numbers: DataFrame) -> DataFrame:
-    return label_ends(edges, numbers, "number").selectExpr("src_number AS src", "dst_number AS dst")
 
+def label_components(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each edge with the ``src_component`` and ``dst_component`` of its ends. Only the members are joined."""
+    labels = {f"{end}_component": F.coalesce(f"{end}_component", end) for end in ("src", "dst")}
+    return label_ends(edges, members, "component", "left").withColumns(labels)
 
-def _in_ids(labels: DataFrame, numbers: DataFrame) -> DataFrame:
-    """A vertex that got no label is a component alone."""
-    labelled = numbers.join(labels.withColumnRenamed("id", "number"), "number", "left")
-    return labelled.selectExpr("id", "coalesce(label, number) AS label")
 
+def condense(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges between different components, with these as their ends."""
+    labelled = label_components(edges.select("src", "dst"), members)
+    return labelled.selectExpr("src_component AS src", "dst_component AS dst").where("src <> dst")
 
-def _lowest_both_ways(links: DataFrame, max_steps: int | None) -> DataFrame:
-    """Both directions share their steps: the graph takes the even numbers and its reverse the odd ones."""
-    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    up, down = (f"max(shiftright(label, 1)) FILTER (WHERE id & 1 = {parity})" for parity in (0, 1))
-    marks = _spread_lowest(doubled, max_steps).groupBy(F.shiftright("id", 1))
-    return marks.agg(F.expr(f"struct({up} AS up, {down} AS down)")).toDF("id", "mark")
 
+def name_by_lowest_id(members: DataFrame) -> DataFrame:
+    """Replace the arbitrary ``label`` of each ``id`` with its group's lowest id, as ``component``, and ``size``."""
+    members = materialize(members)
+    names = members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return members.join(materialize(names), "label").select("id", "component", "size")
 
-def _spread_lowest(links: DataFrame, max_steps: int | None, symmetric: bool = False) -> DataFrame:
-    """Each ``id`` with the lowest vertex from which links lead to it, as ``label``.
 
-    A vertex listens to its neighbours and to every vertex whose label it has ever worn. These shortcuts grow
-    from step to step, so a label crosses a long chain or ring in a logarithmic number of steps, wherever it
-    enters. Only news is sent, and it travels ``HOPS_PER_STEP`` hops for each time the state is written.
+def _split(links: DataFrame, max_steps: int | None) -> tuple[DataFrame, DataFrame]:
+    """The followers in the components that one pass finds, and the links that may still lie inside others."""
+    marks = lowest_both_ways(links, max_steps)
+    named = name_by_lowest_id(marks.where("mark.up = mark.down").selectExpr("id", "mark.up AS label"))
+    undecided = label_ends(links, marks.where("mark.up <> mark.down"), "mark").where("src_mark = dst_mark")
+    return materialize(named.where("id <> component").selectExpr("id", "component AS label")), undecided
 
-    The state has a row per vertex, and a row without a label for each label that a vertex has put off.
-    """
 
-    def step(state: DataFrame) -> DataFrame:
-        current = state.where("label IS NOT NULL")
-        shortcuts = state.selectExpr("explode(array(label, former)) AS src", "id AS dst").where("src <> dst")
-        routes = [links, shortcuts, current.selectExpr("id AS src", "id AS dst")]
-        if symmetric:
-            routes.append(shortcuts.selectExpr("dst AS src", "src AS dst"))
-        offers = _send(current.where("changed"), stack(routes))
-        updated = (
-            stack([offers, current.selectExpr("id", "label", "label AS passed_on", "label AS former")])
-            .groupBy("id")
-            .agg(
-                F.expr("min(label) AS label"),
-                F.expr("min(label) < min(passed_on) AS changed"),
-                F.expr("IF(min(label) < min(former), min(former), NULL) AS former"),
-            )
-        )
-        return stack([updated, state.where("former <> id").select("id", "former")])
-
-    # The shuffle that lists the vertices also makes the first hop.
-    heard = links.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (id, label)")
-    start = heard.groupBy("id").agg(F.min("label").alias("label")).selectExpr("*", "true AS changed", "id AS former")
-    return until_stable(start, step, max_steps).where("label IS NOT NULL").select("id", "label")
-
-
-def _send(news: DataFrame, routes: DataFrame) -> DataFrame:
-    """The labels that reach each ``id``. Those that were there before the last hop are already ``passed_on``."""
-    for _ in range(HOPS_PER_STEP - 1):
-        news = join_at(routes, "src", news).groupBy("dst").min("label").toDF("id", "label")
-    return join_at(routes, "src", news).selectExpr("dst AS id", "label", "IF(src = dst, label, NULL) AS passed_on")
+def _name_groups(followers: DataFrame) -> DataFrame:
+    """From each ``id`` with its group's leader as ``label``: leaders and followers with ``component`` and ``size``."""
+    leaders = followers.groupBy("label").agg(F.least("label", F.min("id")), F.count("*") + 1)
+    leaders = leaders.toDF("id", "component", "size")
+    return leaders.unionByName(join_at(followers, "label", leaders).drop("label"))

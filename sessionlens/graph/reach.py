@@ -8,21 +8,24 @@ cross a long chain in a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.components import strong_components
-from sessionlens.graph.edges import join_at, label_ends, simple
+from sessionlens.graph.components import circle_members, condense, with_loners
+from sessionlens.graph.edges import join_at, simple, vertices
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
 
 
-def estimate_reach(edges: DataFrame, precision: int = 12, max_steps: int | None = None) -> DataFrame:
+def estimate_reach(
+    edges: DataFrame, circles: DataFrame | None = None, precision: int = 12, max_steps: int | None = None
+) -> DataFrame:
     """Each ``id`` with an edge to another vertex, its exact ``direct`` successors and all others ``reached``.
 
-    A sketch has at most ``2**precision`` registers; the default gives a standard error of 1.6%.
+    A sketch has at most ``2**precision`` registers; the default gives a standard error of 1.6%. ``circles`` is
+    the result of ``circle_members``, if that is at hand.
     """
-    labels = materialize(strong_components(edges))
-    between = label_ends(edges, labels, "component").selectExpr("src_component AS src", "dst_component AS dst")
-    links = materialize(simple(between)).selectExpr("src", "dst", "1L AS span", "false AS is_new")
+    circles = circles or circle_members(edges)
+    labels = materialize(with_loners(vertices(edges), circles))
+    links = materialize(simple(condense(edges, circles))).selectExpr("src", "dst", "1L AS span", "false AS is_new")
 
     def step(state: DataFrame) -> DataFrame:
         shortcuts = state.where("length > 0").selectExpr(

@@ -2,6 +2,8 @@
 
 A row with both codes is an edge from the guarantor to the company it backs. A component is a largest set of
 companies that all reach each other along edges, named by its lowest code. One of two or more is a circle.
+
+Functions that take ``circles``, the result of ``components.circle_members``, work it out if it is not given.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.numbers import to_cents
 from sessionlens.graph import components, cycles, paths
-from sessionlens.graph.edges import both_ways, label_ends
+from sessionlens.graph.edges import both_ways, vertices
 from sessionlens.operators import ledger
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
@@ -21,20 +23,20 @@ def to_edges(guarantees: DataFrame) -> DataFrame:
     return renamed.where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def with_components(edges: DataFrame) -> DataFrame:
+def with_components(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """Each edge with the ``src_component`` and ``dst_component`` of its ends."""
-    return label_ends(edges, components.strong_components(edges), "component")
+    return components.label_components(edges, circles or components.circle_members(edges))
 
 
-def cycle_edges(edges: DataFrame) -> DataFrame:
+def cycle_edges(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """The edges that lie on a cycle, with their component as ``cycle_id``. Self-loops and repeats stay."""
-    return _inside_components(edges).selectExpr("cycle_id", "src AS src_id", "amount", "dst AS dst_id")
+    return _inside_components(edges, circles).selectExpr("cycle_id", "src AS src_id", "amount", "dst AS dst_id")
 
 
-def component_links(edges: DataFrame) -> DataFrame:
+def component_links(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """The guarantees, guarantors and amount from each component to each other one and to itself."""
     return (
-        with_components(edges)
+        with_components(edges, circles)
         .groupBy("src_component", "dst_component")
         .agg(
             F.count("*").alias("guarantees"),
@@ -78,26 +80,28 @@ def short_circles(edges: DataFrame) -> DataFrame:
     )
 
 
-def contagion_distance(edges: DataFrame) -> DataFrame:
+def contagion_distance(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """The companies that back a circle, directly or through others, with the ``hops`` to the nearest one."""
-    members = components.strong_components(edges).where("size > 1")
+    members = circles or components.circle_members(edges)
     nearest = paths.nearest_target(edges, members.selectExpr("id", "component AS label"))
     return nearest.selectExpr("id AS company_id", "CAST(hops AS INT)", "label AS cycle_id")
 
 
-def chain_depth(edges: DataFrame) -> DataFrame:
+def chain_depth(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """The length of the longest chain of guarantees below each company, a circle counting as one stage."""
-    labels = components.strong_components(edges)
-    stages = label_ends(edges, labels, "component").selectExpr("src_component AS src", "dst_component AS dst")
-    depths = paths.longest_paths(stages).toDF("component", "depth")
+    members = circles or components.circle_members(edges)
+    labels = components.with_loners(vertices(edges), members)
+    depths = paths.longest_paths(components.condense(edges, members)).toDF("component", "depth")
     return labels.join(depths, "component", "left").selectExpr(
         "id AS company_id", "component AS component_id", "CAST(coalesce(depth, 0) AS INT) AS depth"
     )
 
 
-def circle_cover(edges: DataFrame, register: DataFrame, entries: DataFrame) -> DataFrame:
+def circle_cover(
+    edges: DataFrame, register: DataFrame, entries: DataFrame, circles: DataFrame | None = None
+) -> DataFrame:
     """Per circle, the amount guaranteed inside it beside the deposits held under its companies' names."""
-    inside = materialize(_inside_components(edges))
+    inside = materialize(_inside_components(edges, circles))
     circles = inside.groupBy("cycle_id").agg(
         F.count_distinct("src").alias("companies"), _total(F.col("amount")).alias("guaranteed")
     )
@@ -116,8 +120,8 @@ def circle_cover(edges: DataFrame, register: DataFrame, entries: DataFrame) -> D
     return totals.where("companies > 1")
 
 
-def _inside_components(edges: DataFrame) -> DataFrame:
-    inside = with_components(edges).where("src_component = dst_component")
+def _inside_components(edges: DataFrame, circles: DataFrame | None) -> DataFrame:
+    inside = with_components(edges, circles).where("src_component = dst_component")
     return inside.withColumnRenamed("src_component", "cycle_id").drop("dst_component")
 
 
