@@ -1,8 +1,13 @@
-"""The network of loan guarantees between companies."""
+"""The network of loan guarantees between companies.
+
+The queries that need its circles can share them: given an ``index_dir``, each brings the component index in that
+folder up to date with the guarantees and reads the circles from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.graph import communities, components, cores, rank, reach
+from sessionlens.graph.component_index import ComponentIndex
 from sessionlens.graph.edges import vertices
 from sessionlens.operators import guarantees, ledger
 from sessionlens.queries import shared_sql as sql
@@ -59,10 +64,10 @@ FROM named GROUP BY id
 """
 
 
-def guarantee_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarantee_strong_components(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every company with its strongly connected component and that component's size."""
-    labels = components.strong_components(_edges(spark, data_dir))
-    return labels.toDF("company_id", "component_id", "component_size")
+    edges, circles = _network(spark, data_dir, index_dir)
+    return components.with_loners(vertices(edges), circles).toDF("company_id", "component_id", "component_size")
 
 
 GUARANTEE_STRONG_COMPONENTS_SQL = f"""
@@ -85,17 +90,19 @@ FROM (SELECT id AS company_id, min(origin) AS component_id FROM linked GROUP BY
 """
 
 
-def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_triplets(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every guarantee with the components of both of its ends."""
-    return guarantees.with_components(_edges(spark, data_dir).select("src", "dst", "amount"))
+    return guarantees.with_components(*_network(spark, data_dir, index_dir)).drop("src_name", "dst_name")
 
 
 EDGE_TRIPLETS_SQL = f"WITH RECURSIVE {_COMPONENTS} SELECT * EXCLUDE (src_name, dst_name) FROM triplets"
 
 
-def guarantee_cycle_job(spark: SparkSession, data_dir: str, view: str = CYCLE_VIEW) -> DataFrame:
+def guarantee_cycle_job(
+    spark: SparkSession, data_dir: str, view: str = CYCLE_VIEW, index_dir: str | None = None
+) -> DataFrame:
     """Find every guarantee that lies on a circle of companies, and offer the result to SQL as a view."""
-    guarantees.cycle_edges(_edges(spark, data_dir)).createOrReplaceTempView(view)
+    guarantees.cycle_edges(*_network(spark, data_dir, index_dir)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -105,9 +112,9 @@ SELECT src_component AS cycle_id, src AS src_id, amount, dst AS dst_id FROM trip
 """
 
 
-def guarantee_component_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarantee_component_links(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The exposure within and between components."""
-    return guarantees.component_links(_edges(spark, data_dir))
+    return guarantees.component_links(*_network(spark, data_dir, index_dir))
 
 
 GUARANTEE_COMPONENT_LINKS_SQL = f"""
@@ -118,10 +125,11 @@ FROM triplets GROUP BY ALL
 """
 
 
-def guarantee_circle_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarantee_circle_cover(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The amount guaranteed inside each circle beside the deposits that its companies hold."""
     entries = ledger.usable_entries(read_table(spark, data_dir, "ledger_entry"))
-    return guarantees.circle_cover(_edges(spark, data_dir), read_table(spark, data_dir, "account_wide"), entries)
+    edges, circles = _network(spark, data_dir, index_dir)
+    return guarantees.circle_cover(edges, read_table(spark, data_dir, "account_wide"), entries, circles)
 
 
 GUARANTEE_CIRCLE_COVER_SQL = f"""
@@ -158,9 +166,9 @@ FROM walks WHERE here = visited[1]
 """
 
 
-def guarantee_contagion_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarantee_contagion_distance(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The guarantors that a default inside a circle could reach, and in how many steps."""
-    return guarantees.contagion_distance(_edges(spark, data_dir))
+    return guarantees.contagion_distance(*_network(spark, data_dir, index_dir))
 
 
 GUARANTEE_CONTAGION_DISTANCE_SQL = f"""
@@ -174,9 +182,9 @@ FROM reached
 """
 
 
-def guarantee_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarantee_chain_depth(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The longest chain of guarantees below each company, counting a circle as one stage."""
-    return guarantees.chain_depth(_edges(spark, data_dir))
+    return guarantees.chain_depth(*_network(spark, data_dir, index_dir))
 
 
 GUARANTEE_CHAIN_DEPTH_SQL = f"""
@@ -191,9 +199,10 @@ FROM labels JOIN chains USING (component) GROUP BY ALL
 """
 
 
-def approx_guarantee_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_guarantee_reach(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Estimate how many companies each guarantor stands behind, directly or through chains of any length."""
-    return reach.estimate_reach(_edges(spark, data_dir)).toDF("company_id", "direct_companies", "reached_companies")
+    estimates = reach.estimate_reach(*_network(spark, data_dir, index_dir))
+    return estimates.toDF("company_id", "direct_companies", "reached_companies")
 
 
 def guarantee_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +253,13 @@ def guarantee_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return guarantees.to_edges(read_table(spark, data_dir, "guarantee_edge"))
+
+
+def _network(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The edges, and the members of their circles."""
+    edges = _edges(spark, data_dir)
+    if index_dir is None:
+        return edges, components.circle_members(edges)
+    index = ComponentIndex(spark, index_dir)
+    index.refresh(edges)
+    return edges, index.members()
