@@ -15,7 +15,8 @@ from sessionlens.operators import sessions
 from sessionlens.operators.actions import having
 from sessionlens.operators.categories import count_by_category
 from sessionlens.operators.tasks import Task, actions_by_task, for_any_task, per_task, task_ids
-from sessionlens.plans.reuse import materialize
+from sessionlens.plans.bloom import BloomFilter
+from sessionlens.plans.reuse import materialize_counted
 from sessionlens.plans.unions import stack
 
 _USER_FILTERS = ("age", "sex", "professional", "city")
@@ -42,9 +43,13 @@ def actions_of(actions: DataFrame, tasks: Sequence[Task], chosen: DataFrame) ->
 
 
 def cohort_actions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """All in-range actions of each task's cohort."""
-    members = materialize(select_cohort(actions, users, tasks).select("task_id", "session_id"))
-    return actions_of(actions, tasks, members)
+    """All in-range actions of each task's cohort.
+
+    A Bloom filter keeps nearly all other actions out of the exact join, so a small cohort shuffles little of the log.
+    """
+    key = ["task_id", "session_id"]
+    members, count = materialize_counted(select_cohort(actions, users, tasks).select(*key))
+    return BloomFilter(members, key, count).probably_in(actions_by_task(actions, tasks)).join(members, key, "left_semi")
 
 
 def session_category_counts(actions: DataFrame, tasks: Sequence[Task], members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sessionlens.plans.bloom import BloomFilter
 from sessionlens.plans.iteration import NotConvergedError, until_stable
 from sessionlens.plans.ordered import number_in_blocks, number_rows, running, top_per_group
 from sessionlens.plans.pairs import co_occurrence
@@ -76,6 +77,16 @@ def test_co_occurrence_is_exact_for_any_tile_size(spark, tile_size):
     assert_rows(co_occurrence(members, tile_size), [(*pair, count) for pair, count in expected.items()])
 
 
+@pytest.mark.parametrize(("max_blocks", "most_others"), [(1 << 19, 300), (1, 99_000)])
+def test_a_bloom_filter_loses_no_row_even_when_it_is_full(spark, max_blocks, most_others):
+    rows, bloom = spark.range(100_000), BloomFilter(spark.range(0, 100_000, 100), ["id"], 1000, max_blocks)
+    passed = {row.id for row in bloom.probably_in(rows).collect()}
+    assert passed >= set(range(0, 100_000, 100)) and len(passed) <= 1000 + most_others
+    assert {row.id for row in bloom.surely_not_in(rows).collect()} == set(range(100_000)) - passed
+    with pytest.raises(TypeError):
+        bloom.probably_in(rows.selectExpr("CAST(id AS int) AS id"))
+
+
 def test_iteration_runs_to_its_end_or_fails(spark):
     def halve(state):
         return state.selectExpr("id DIV 2 AS id", "id > 0 AS changed")
