@@ -1,15 +1,19 @@
-"""Euler trails through many independent multigraphs, of any size."""
+"""Euler trails through many independent multigraphs, of any size.
+
+After Atallah and Vishkin, "Finding Euler Tours in Parallel", 1984. Pairing the edges into and out of each vertex in
+any way strings a group's edges into lists: paths and loops. Lists that share a vertex are spliced there, until one is
+left. A group leaves the work as soon as it is settled, and an edge as soon as its place in its list is known.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.forests import resolve_chains
-from sessionlens.plans.iteration import until_stable
-from sessionlens.plans.ordered import number_rows
-from sessionlens.plans.reuse import materialize, materialize_counted, release, tracking_tables
+from sessionlens.plans.matching import join_totals
+from sessionlens.plans.ordered import running
+from sessionlens.plans.reuse import materialize, materialize_measured, release, tracking_tables
 from sessionlens.plans.unions import stack
 
-_VERTEX = ["group", "vertex"]
+JUMPS_PER_STEP = 4
 
 
 def order_trails(edges: DataFrame) -> DataFrame:
@@ -17,119 +21,99 @@ def order_trails(edges: DataFrame) -> DataFrame:
 
     Positions number a group's edges from 1 so that each starts where the one before ended. They are null
     throughout a group that has no such order. No group is ever gathered.
-
-    After Atallah and Vishkin, "Finding Euler Tours in Parallel", 1984: an extra edge from the end to the start
-    closes the trail. Pairing the edges into and out of each vertex in any way gives a set of loops. These are
-    spliced into one, which is cut at the extra edge and numbered.
     """
-    real = edges.selectExpr("group", "src", "dst", "false AS closing", "payload")
-    circuit = materialize(stack([real, _closing_edges(edges)]).withColumn("id", F.monotonically_increasing_id()))
-    ends = circuit.selectExpr("group", "id", "posexplode(array(src, dst)) AS (entering, vertex)")
-    turns = materialize(
-        number_rows(ends.join(circuit.where("closing"), "group", "left_semi"), ["id"], [*_VERTEX, "entering"])
-        .groupBy(*_VERTEX, "position")
-        .agg(F.expr("max(id) FILTER (WHERE entering = 1) AS src"), F.expr("max(id) FILTER (WHERE entering = 0) AS dst"))
-    )
-    # Loops can only touch where a vertex is passed twice, so in most groups the pairing is final.
-    forked = materialize(turns.where("position > 1").select("group").distinct())
-    plain, tangled = (turns.join(forked, "group", how).drop("position") for how in ("left_anti", "left_semi"))
-    turns = stack([plain, _splice_loops(_with_loops(tangled))])
+    numbered = materialize(edges.withColumn("id", F.monotonically_increasing_id()))
+    lists, settled = _pair_up(numbered), []
+    while True:
+        with tracking_tables() as scratch:
+            judged = _judge(_rank(materialize(lists)))
+        judged, counts = materialize_measured(judged, tangled=F.count_if("is_tangled"))
+        release(numbered, *scratch)
+        settled.append(judged.where("NOT is_tangled AND id >= 0"))
+        if not counts["tangled"]:
+            return stack(settled).selectExpr("group", "payload", "IF(is_whole, place.depth + 1, NULL) AS position")
+        lists = _splice(judged.where("is_tangled"))
 
-    predecessors = circuit.join(turns.selectExpr("dst AS id", "src AS previous"), "id")
-    depths = _depths(predecessors.selectExpr("id", "IF(closing, NULL, previous) AS previous"))
-    placed = materialize(circuit.where("NOT closing").join(depths, "id", "left"))
-    connected = materialize(placed.groupBy("group").agg(F.expr("every(depth IS NOT NULL) AS connected")))
-    return placed.join(connected, "group").selectExpr("group", "payload", "IF(connected, depth, NULL) AS position")
 
+def _pair_up(edges: DataFrame) -> DataFrame:
+    """Give the n-th edge that leaves a vertex the n-th that enters it as its ``previous`` one, if there is one.
 
-def _closing_edges(edges: DataFrame) -> DataFrame:
-    """For each group whose degrees allow a trail, the edge from that trail's end to its start."""
+    A path ends in an extra edge with a negative id, so that loops can be spliced in at its last vertex too.
+    """
+    ends = edges.selectExpr("group", "id", "stack(2, false, src, payload, true, dst, NULL) AS (entering, src, payload)")
+    # The high bits of an id tell which task has numbered the edge, so they make blocks of a size that suits a task.
+    keys, block = ["group", "src", "entering"], F.shiftright("id", 33)
     return (
-        edges.selectExpr("group", "posexplode(array(src, dst)) AS (entering, vertex)")
-        .groupBy(*_VERTEX)
-        .agg(F.expr("sum(1 - 2 * entering) AS surplus"))
-        .groupBy("group")
+        running(ends, "turn", F.sum, F.lit(1), keys=keys, order=["id"], block=block)
+        .groupBy("group", "src", "turn")
         .agg(
-            F.expr("coalesce(min(vertex) FILTER (WHERE surplus < 0), min(vertex)) AS src"),
-            F.expr("coalesce(min(vertex) FILTER (WHERE surplus > 0), min(vertex)) AS dst"),
-            F.expr("sum(abs(surplus)) <= 2 AS closing"),
+            F.expr("max(id) FILTER (WHERE NOT entering) AS id"),
+            F.expr("max(id) FILTER (WHERE entering) AS previous"),
+            F.expr("any_value(payload, true) AS payload"),
         )
-        .where("closing")
+        .selectExpr("group", "src", "coalesce(id, ~previous) AS id", "payload", "previous", "true AS is_rewired")
     )
 
 
-def _depths(lists: DataFrame) -> DataFrame:
-    """How often each ``id`` can step to its ``previous`` one, by pointer doubling. Ids on a loop get no row."""
-
-    def double(state: DataFrame) -> DataFrame:
-        behind = state.selectExpr("id AS target", "previous AS further", "depth AS gained")
-        # An id that has arrived looks itself up, so that the null pointers do not pile up in one task.
-        return state.join(behind, F.expr("coalesce(previous, id) = target")).selectExpr(
-            "id",
-            "further AS previous",
-            "IF(previous IS NULL, depth, depth + gained) AS depth",
-            "previous IS NOT NULL AND further IS NULL AS changed",
-        )
-
-    start = materialize(lists.withColumn("depth", F.col("previous").isNotNull().cast("bigint")))
-    return until_stable(start, lambda state: double(double(state))).where("previous IS NULL").drop("previous")
-
-
-def _with_loops(turns: DataFrame) -> DataFrame:
-    """Each turn, from edge ``src`` to edge ``dst``, with the ``loop`` it lies on, found by pointer doubling."""
-
-    def double(state: DataFrame) -> DataFrame:
-        ahead = state.selectExpr("src AS dst", "dst AS further", "loop AS loop_ahead")
-        return state.join(ahead, "dst").selectExpr(
-            "src", "further AS dst", "least(loop, loop_ahead) AS loop", "loop_ahead < loop AS changed"
-        )
-
-    # Hashed names put the loops in a random order. XXH64 maps 64-bit integers one to one.
-    start = materialize(turns.selectExpr("src", "dst", "xxhash64(src) AS loop"))
-    return turns.join(until_stable(start, lambda state: double(double(state))).drop("dst"), "src")
-
+def _rank(lists: DataFrame) -> DataFrame:
+    """Add each edge's ``place``: its ``list`` and its ``depth`` behind the head of that, found by pointer jumping.
 
-def _splice_loops(turns: DataFrame) -> DataFrame:
-    """Rewire the turns until no two loops share a vertex.
-
-    Every loop picks one vertex where it meets a lower loop. Passing the exits of the chosen turns around at
-    such a vertex merges their loops, and since loops only ever join lower ones, no merge undoes another.
+    A path's head is its first edge, and a loop's the one with the lowest hash; an edge has been all the way round
+    when it meets the same head twice. XXH64 maps ids one to one, so lists get distinct names in a random order.
     """
-    turns = materialize(turns)
+    further = """IF(place.target IS NULL, place, struct(
+        least(place.list, behind.list) AS list,
+        IF(behind.list < place.list, place.span + behind.depth, place.depth) AS depth,
+        place.span + behind.span AS span,
+        IF(behind.list = place.list, NULL, behind.target) AS target))"""
+    own_list = "struct(previous IS NOT NULL AS is_loop, xxhash64(id) AS head) AS list"
+    state = lists.withColumn("place", F.expr(f"struct({own_list}, 0L AS depth, 1L AS span, previous AS target)"))
+    is_open, ranked = F.col("place.target").isNotNull(), [state]
     while True:
-        with tracking_tables() as made:
-            guests, merges = materialize_counted(_guests(turns))
-            if not merges:
-                return turns
-            chosen = guests.selectExpr("explode(array(src, host.src)) AS src").distinct()
-            merged = resolve_chains(_host_trees(guests)).selectExpr("id AS loop", "top")
-            rewired = stack([turns.join(chosen, "src", "left_anti"), _pass_exits_around(turns.join(chosen, "src"))])
-        spliced = rewired.join(merged, "loop", "left").selectExpr(*_VERTEX, "src", "dst", "coalesce(top, loop) AS loop")
-        earlier, turns = turns, materialize(spliced)
-        release(earlier, *made)
-
-
-def _guests(turns: DataFrame) -> DataFrame:
-    """Each ``loop`` that meets a lower one, with the turn (``src``) at which it does and the ``host`` turn there."""
-    visits = turns.groupBy(*_VERTEX, "loop").agg(F.min("src").alias("src"))
-    hosts = visits.groupBy(*_VERTEX).agg(F.expr("min(struct(loop, src)) AS host"), F.expr("count(*) AS loops"))
-    return (
-        visits.join(materialize(hosts.where("loops > 1")), _VERTEX)
-        .where("loop > host.loop")
-        .groupBy("loop")
-        .agg(F.min("src").alias("src"), F.min_by("host", "src").alias("host"))
+        moving, places = state.where(is_open), state.selectExpr("id AS target", "place AS behind")
+        # Of the edges that have arrived, only those that others still point at are kept, and only their places.
+        landmarks = state.where(~is_open).join(moving.selectExpr("place.target AS id"), "id", "left_semi")
+        for _ in range(JUMPS_PER_STEP):
+            # An edge that has just arrived looks itself up, so that the null pointers do not pile up in one task.
+            moving = moving.join(places, F.expr("coalesce(place.target, id) = target"))
+            moving = moving.selectExpr(*lists.columns, f"{further} AS place")
+        state, counts = materialize_measured(stack([moving, landmarks.select("id", "place")]), left=F.count_if(is_open))
+        ranked.append(state.where("is_rewired IS NOT NULL"))
+        if not counts["left"]:
+            return stack(ranked).where(~is_open)
+
+
+def _judge(ranked: DataFrame) -> DataFrame:
+    """A group ``is_whole`` as one list. It is hopeless with two paths, or if the last splice found nothing to join."""
+    is_whole = F.min("place.list.head") == F.max("place.list.head")
+    is_tangled = ~is_whole & (F.count_if(F.isnull("previous")) < 2) & F.bool_or("is_rewired")
+    return join_totals(ranked, ["group"], is_whole=is_whole, is_tangled=is_tangled)
+
+
+def _splice(ranked: DataFrame) -> DataFrame:
+    """Merge every list that meets a lower one into it, at one of the vertices where they meet.
+
+    There the host and its guests pass their ``previous`` edges around. Lists only ever join lower ones, so no merge
+    undoes another.
+    """
+    visit = F.struct("place.list", "id", "previous")
+    guests = materialize(
+        join_totals(ranked, ["group", "src"], host=F.min(visit))
+        .where("place.list > host.list")
+        .groupBy("place.list")
+        .agg(F.min(F.struct("id", "previous", "host")).alias("guest"))
+        .select("guest.*")
+    )
+    # The host queues twice: first to give its previous edge away, and last to get that of the last guest.
+    turns = f"stack(3, {-(2**63)}, NULL, host.previous, id, id, previous, {2**63 - 1}, host.id, NULL)"
+    queue = guests.selectExpr("host.id AS host", f"{turns} AS (turn, id, given)").distinct()
+    order = {"keys": ["host"], "order": ["turn"], "block": F.shiftright("turn", 33), "inclusive": False}
+    passed = running(queue, "taken", F.max, F.struct("turn", "given"), **order).select("id", "taken")
+    return ranked.join(passed, "id", "left").selectExpr(
+        "group",
+        "src",
+        "id",
+        "payload",
+        "IF(taken IS NULL, previous, taken.given) AS previous",
+        "taken IS NOT NULL AS is_rewired",
     )
-
-
-def _host_trees(guests: DataFrame) -> DataFrame:
-    """The loops that merge, each with the loop that it joins as its ``parent``."""
-    loops = guests.selectExpr("stack(2, loop, host.loop, host.loop, NULL) AS (id, parent)")
-    return loops.groupBy("id").agg(F.max("parent").alias("parent"))
-
-
-def _pass_exits_around(turns: DataFrame) -> DataFrame:
-    """At each vertex, give every turn the ``dst`` of the one before it, and the first that of the last."""
-    ring = materialize(number_rows(turns, ["src"], _VERTEX))
-    sizes = materialize(ring.groupBy(*_VERTEX).count())
-    exits = ring.join(sizes, _VERTEX).selectExpr(*_VERTEX, "position % count + 1 AS position", "dst")
-    return ring.drop("dst").join(exits, [*_VERTEX, "position"]).drop("position")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.numbers import to_cents
 from sessionlens.functions.times import parse_compact_day
 from sessionlens.graph.trails import order_trails
+from sessionlens.plans.matching import keep_matching
 from sessionlens.plans.ordered import number_in_blocks, running
 from sessionlens.plans.reuse import computed_once, materialize
 from sessionlens.sources.schemas import INPUTS
@@ -57,10 +58,13 @@ def rejects_by_branch(ledger: DataFrame) -> DataFrame:
     )
 
 
-def in_sequence(entries: DataFrame) -> DataFrame:
-    """Each entry with its ``position`` in its account. Repeated entries take consecutive positions."""
+def in_sequence(entries: DataFrame, is_heavy: Column | None = None) -> DataFrame:
+    """Each entry with its ``position`` in its account. Repeated entries take consecutive positions.
+
+    Heavy accounts are sorted in pieces. Unless ``is_heavy`` names them, a scan of its own finds them.
+    """
     ten_minutes = F.expr("struct(txn_date, txn_time div 1000 AS period)")
-    numbered = number_in_blocks(entries, _booking_order(), ACCOUNT, ten_minutes)
+    numbered = number_in_blocks(entries, _booking_order(), ACCOUNT, ten_minutes, is_large=is_heavy)
     return numbered.select(*ACCOUNT, "position", "txn_date", "txn_time", "jdbz", "jyje", "zhye")
 
 
@@ -80,7 +84,7 @@ def balance_breaks(entries: DataFrame) -> DataFrame:
 
     They point to lost or corrupt bookings. An account's first second has nothing to continue and is exempt.
     """
-    bookings = _distinct_in_cents(entries)
+    bookings = materialize(_distinct_in_cents(entries))
     closings = bookings.groupBy(*MOMENT, F.col("balance_cents").alias("opening_cents")).count()
     own_closing = (F.col("opening_cents") == F.col("balance_cents")).cast("int")
     unexplained = bookings.join(closings, [*MOMENT, "opening_cents"], "left").where(
@@ -111,9 +115,8 @@ def chain_order(entries: DataFrame) -> DataFrame:
     Taking balances as vertices and entries as edges, such a chain is a trail through all edges. Where none
     exists, ``chainable`` is false and ``position`` is null.
     """
-    bookings = _distinct_in_cents(entries)
-    mixed = bookings.groupBy(*MOMENT).agg((F.bool_or(_is_credit()) & F.bool_or(~_is_credit())).alias("mixed"))
-    edges = bookings.join(materialize(mixed.where("mixed")), MOMENT, "left_semi").select(
+    mixed = entries.groupBy(*MOMENT).agg((F.bool_or(_is_credit()) & F.bool_or(~_is_credit())).alias("mixed"))
+    edges = _distinct_in_cents(keep_matching(entries, mixed.where("mixed"), MOMENT)).select(
         F.struct(*MOMENT).alias("group"),
         F.col("opening_cents").alias("src"),
         F.col("balance_cents").alias("dst"),
@@ -207,12 +210,10 @@ def _last_entry() -> Column:
 
 def _distinct_in_cents(entries: DataFrame) -> DataFrame:
     amount, balance = to_cents(F.col("jyje")), to_cents(F.col("zhye"))
-    return materialize(
-        entries.select(
-            *MOMENT,
-            "jdbz",
-            amount.alias("amount_cents"),
-            balance.alias("balance_cents"),
-            (balance - _signed(amount)).alias("opening_cents"),
-        ).distinct()
-    )
+    return entries.select(
+        *MOMENT,
+        "jdbz",
+        amount.alias("amount_cents"),
+        balance.alias("balance_cents"),
+        (balance - _signed(amount)).alias("opening_cents"),
+    ).distinct()
