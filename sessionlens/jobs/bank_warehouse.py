@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.jobs.cell_store import export_cells, read_export
+from sessionlens.jobs.ledger_order import order_ledger
 from sessionlens.operators import guarantees, ledger
 from sessionlens.plans.parallel import in_parallel
 from sessionlens.plans.reuse import materialize
@@ -87,8 +88,10 @@ class BankWarehouse:
         export_cells(accounts, self._cell_folder)
 
     def _order_ledger(self, entries: DataFrame) -> None:
-        self._publish(ledger.unusable_entries(entries), "unusable_entries")
-        self._publish(ledger.in_sequence(ledger.usable_entries(entries)), "ledger_sequence")
+        unusable = f"{self.folder}/unusable_entries"
+        self._publish(order_ledger(entries, unusable), "ledger_sequence")
+        schema = {**INPUTS["ledger_entry"], "reason": "string"}
+        publish_table(self.spark, f"{self.database}.unusable_entries", schema, unusable)
 
     def _find_cycles(self, rows: DataFrame) -> None:
         self._publish(guarantees.cycle_edges(guarantees.to_edges(rows)), "guarantee_cycles")

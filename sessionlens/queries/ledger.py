@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import accounts, ledger
+from sessionlens.jobs.ledger_order import order_ledger
+from sessionlens.operators import accounts, funds, ledger
 from sessionlens.queries import shared_sql as sql
 from sessionlens.queries.accounts import ACCOUNT_VERSION_HISTORY_SQL, account_version_history
 from sessionlens.sources.folders import new_folder
@@ -11,14 +12,45 @@ from sessionlens.sources.tables import read_table, write_table
 
 def ledger_sequence_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number each account's bookings in order, and set the unusable ones aside in a table of their own."""
-    stored = read_table(spark, data_dir, "ledger_entry")
-    write_table(ledger.unusable_entries(stored), f"{output_dir or new_folder(spark, 'ledger')}/unusable_entries")
-    return ledger.in_sequence(ledger.usable_entries(stored))
+    folder = output_dir or new_folder(spark, "ledger")
+    return order_ledger(read_table(spark, data_dir, "ledger_entry"), f"{folder}/unusable_entries")
 
 
 LEDGER_SEQUENCE_JOB_SQL = f"WITH {sql.ENTRIES} FROM sequenced"
 
 
+def ledger_fund_tracing_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write which credits paid for each debit, first in, first out, and how long the money stayed."""
+    folder = output_dir or new_folder(spark, "fund-tracing")
+    return write_table(funds.trace_funds(ledger_sequence_job(spark, data_dir, folder)), f"{folder}/traced_amounts")
+
+
+LEDGER_FUND_TRACING_JOB_SQL = f"""
+WITH {sql.ENTRIES},
+signed AS (SELECT *, if(jdbz = '贷', 1, -1) * (jyje * 100)::BIGINT AS cents FROM sequenced),
+items AS (
+    SELECT *, sum(abs(cents)) OVER (PARTITION BY org_no, hqckzh, cents > 0 ORDER BY position) AS high,
+           high - abs(cents) AS low
+    FROM (SELECT org_no, hqckzh, position, cents, txn_date FROM signed WHERE jyje > 0
+          UNION ALL SELECT org_no, hqckzh, 0, (zhye * 100)::BIGINT - cents, NULL FROM signed WHERE position = 1)
+    WHERE cents <> 0),
+shared AS (
+    SELECT org_no, hqckzh, f.position AS credit_position, u.position AS debit_position,
+           (least(f.high, u.high) - greatest(f.low, u.low))::BIGINT AS amount_cents,
+           (u.txn_date - f.txn_date)::INT AS days_held
+    FROM items f JOIN items u USING (org_no, hqckzh)
+    WHERE f.cents > 0 AND u.cents < 0 AND f.low < u.high AND u.low < f.high),
+spent AS (
+    SELECT org_no, hqckzh, position, sum(amount_cents) AS spent
+    FROM (SELECT *, unnest([credit_position, debit_position]) AS position FROM shared) GROUP BY ALL)
+FROM shared
+UNION ALL
+SELECT org_no, hqckzh, if(cents > 0, position, NULL), if(cents < 0, position, NULL),
+       (abs(cents) - coalesce(spent, 0))::BIGINT AS rest, NULL
+FROM items LEFT JOIN spent USING (org_no, hqckzh, position) WHERE rest > 0
+"""
+
+
 def ledger_holder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every booking with the holder that its account had at that time, and set unusable ones aside."""
     folder = output_dir or new_folder(spark, "ledger-holders")

@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
-from itertools import pairwise, permutations
+from itertools import groupby, pairwise, permutations, zip_longest
 from random import Random
 
 import pytest
 
+from sessionlens.graph import trails
 from sessionlens.graph.trails import order_trails
-from sessionlens.operators.ledger import CREDIT, DEBIT
+from sessionlens.operators.funds import trace_funds
+from sessionlens.operators.ledger import CREDIT, DEBIT, in_sequence, usable_entries
+from sessionlens.plans.reuse import materialize_measured
 from sessionlens.queries import shared_sql
 from sessionlens.queries.ledger import ledger_chain_order, ledger_sequence_job
 from tests.comparing import assert_rows, duck
@@ -74,6 +77,52 @@ def test_trails_are_found_exactly_where_some_order_of_the_edges_is_one(spark):
             assert {position for position, *_ in placed[group]} == {None}
 
 
+def test_one_long_group_does_not_keep_the_short_ones_in_the_iteration(spark, monkeypatch):
+    written = []
+
+    def counting(rows, **measures):
+        stored, values = materialize_measured(rows, **measures)
+        written.append(stored.count())
+        return stored, values
+
+    monkeypatch.setattr(trails, "materialize_measured", counting)
+    edges = spark.range(20_000).selectExpr(
+        "IF(id < 1000, -1, id div 2) AS group", "id AS src", "id + 1 AS dst", "id AS payload"
+    )
+
+    found = order_trails(edges).drop("group")
+
+    assert_rows(found, [(number, number + 1 if number < 1000 else number % 2 + 1) for number in range(20_000)])
+    first, *later_steps, _ = written
+    # Every path has one extra edge at its end.
+    assert first == 20_000 + 9501 and len(later_steps) == 4 and max(later_steps) <= 1001
+
+
+def test_funds_are_traced_as_if_cent_by_cent(spark):
+    random = Random(5)
+    rows = [
+        ("01", str(account), random.choice([CREDIT, DEBIT]), random.randint(-1, 4) / 100, random.randint(-4, 4) / 100)
+        + (f"202401{random.randint(1, 9):02}", "120000")
+        for account in range(150)
+        for _ in range(1 + account % 12)
+    ]
+    sequenced = in_sequence(usable_entries(frame(spark, "ledger_entry", rows)))
+    expected = Counter()
+    for account, entries in groupby(sorted(sequenced.collect()), lambda row: row[:2]):
+        cents = {CREDIT: [], DEBIT: []}
+        for row in entries:
+            if row.position == 1:
+                opening = round(100 * (row.zhye - (row.jyje if row.jdbz == CREDIT else -row.jyje)))
+                cents[CREDIT if opening > 0 else DEBIT] += [(0, None)] * abs(opening)
+            cents[row.jdbz] += [(row.position, row.txn_date)] * round(100 * row.jyje)
+        for (credit, came), (debit, went) in zip_longest(cents[CREDIT], cents[DEBIT], fillvalue=(None, None)):
+            expected[(*account, credit, debit), came and went and (went - came).days] += 1
+
+    traced = trace_funds(sequenced, block_entries=3)
+
+    assert_rows(traced, [(*pair, amount, days) for (pair, days), amount in expected.items()])
+
+
 def meets_eulers_condition(edges):
     surplus = Counter(src for src, _ in edges)
     surplus.subtract(dst for _, dst in edges)

@@ -4,27 +4,25 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sessionlens.graph.edges import degrees, label_ends
+from sessionlens.jobs.ledger_order import order_ledger
 from sessionlens.models.recommendations import with_ranks
-from sessionlens.operators import actions, affinity, cohort, sessions, traffic
+from sessionlens.operators import actions, affinity, cohort, ledger, sessions, traffic
 from sessionlens.operators.tasks import Task, actions_by_task
+from sessionlens.plans.matching import join_totals
 from sessionlens.plans.pairs import co_occurrence
 from sessionlens.queries.index import all_queries
 from sessionlens.sources.tables import catalog_tables, read_table
+from tests.comparing import assert_rows
+from tests.plans import plan_of, shuffled_rows
 from tests.rows import action, frame
 
 QUERIES = all_queries()
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as it was finally executed."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def log_scans(plans: str) -> list[list[str]]:
     """The columns that each scan of the action log reads."""
     scans = re.findall(r"FileScan.*user_visit_action.*ReadSchema: struct<(.*)>", plans)
@@ -101,6 +99,43 @@ def test_positions_are_added_without_a_further_shuffle(spark, small_dir, setting
     assert len(re.findall(r"Exchange (hash|range)", plan_of(QUERIES[name](spark, small_dir)))) == shuffles
 
 
+def test_a_small_cohort_shuffles_a_small_share_of_the_log(spark, like_a_cluster):
+    blank = (f"'' AS {name}" for name in ("action_time", "search_keyword", "click_category_id"))
+    log = spark.range(200_000).selectExpr(
+        "id div 10 AS user_id", "string(id div 10) AS session_id", "id AS date", *blank
+    )
+    traits = ("id % 100 AS age", *(f"string(id) AS {name}" for name in ("professional", "city", "sex")))
+    users = spark.range(20_000).selectExpr("id AS user_id", *traits)
+    tasks = [Task(1, start_age=7, end_age=7), Task(2, start_age=8, end_age=8)]
+
+    found = cohort.cohort_actions(log, users, tasks)
+
+    assert_rows(found, cohort.actions_of(log, tasks, cohort.select_cohort(log, users, tasks)))
+    assert found.count() == 4000 <= shuffled_rows(found) < 6000
+
+
+@pytest.mark.parametrize(("rows_per_task", "scans"), [(5000, 3), (1_000_000, 2)])
+def test_the_pass_for_unusable_entries_finds_the_heavy_accounts(
+    spark, tmp_path, like_a_cluster, written_plans, rows_per_task, scans
+):
+    spark.range(30_000).selectExpr(
+        "'01' AS org_no",
+        "string(IF(id % 3 = 0, 0, id % 1000)) AS hqckzh",
+        f"IF(id % 101 = 0, NULL, '{ledger.CREDIT}') AS jdbz",
+        *(f"double(id) AS {name}" for name in ("jyje", "zhye")),
+        "string(20240101 + id % 28) AS hxjyrq",
+        "string(id) AS hxjysj",
+    ).write.save(str(tmp_path / "ledger_entry.parquet"))
+    stored = read_table(spark, str(tmp_path), "ledger_entry")
+
+    sequenced = order_ledger(stored, str(tmp_path / "unusable"), rows_per_task)
+
+    assert len(re.findall("FileScan.*ledger_entry", "\n".join([*written_plans, plan_of(sequenced)]))) == scans
+    placed = sequenced.withColumn("task", F.spark_partition_id()).collect()
+    assert (len({row.task for row in placed if row.hqckzh == "0"}) > 1) == (rows_per_task < 10_000)
+    assert_rows([row[:-1] for row in placed], ledger.in_sequence(ledger.usable_entries(stored)))
+
+
 def test_session_counters_need_no_second_scan(plans_of):
     assert plans_of("session_counters").count("FileScan") == 1
 
@@ -182,6 +217,9 @@ class TestHotJoinKeysAreSplit:
         edges = skewed.toDF("src", "dst")
         assert "skew=true" in plan_of(label_ends(edges, degrees(edges), "degree"))
 
+    def test_the_totals_of_a_key_with_a_third_of_the_rows(self, skewed):
+        assert "skew=true" in plan_of(join_totals(skewed, ["key"], lowest=F.min("other")))
+
     def test_a_robot_with_a_third_of_the_actions(self, skewed):
         time = "string(TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(0, 0, 0, pmod(other, 20000))) AS action_time"
         log = skewed.selectExpr("string(key) AS session_id", "other AS user_id", time)
