@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from sessionlens.functions.charsets import UTF_8, with_decoded, with_encoded
 from sessionlens.plans.parallel import in_parallel
 from sessionlens.sources import delimited
 from sessionlens.sources.schemas import INPUTS
@@ -13,10 +15,11 @@ from sessionlens.sources.tables import appending, read_or_empty
 
 @dataclass(frozen=True)
 class TextExport:
-    """One text folder per table. Rows that the format cannot hold go to ``<table>_unwritable`` as Parquet."""
+    """One text folder per table. Rows that the format or charset cannot hold go to ``<table>_unwritable``."""
 
     spark: SparkSession
     folder: str
+    charset: str = UTF_8
 
     def write(self, tables: Mapping[str, DataFrame], append: bool = False) -> None:
         """Replace the folders of the named tables, or add to them."""
@@ -25,19 +28,23 @@ class TextExport:
             return appending(rows) if append else rows.write.mode("overwrite")
 
         def write_table(name: str) -> None:
-            rows, writable = tables[name], delimited.is_writable(INPUTS[name])
-            lines = rows.where(writable).select(delimited.format_line(INPUTS[name]))
-            writer(lines).text(f"{self.folder}/{name}")
-            writer(rows.where(~writable)).parquet(f"{self.folder}/{name}_unwritable")
+            lines = tables[name].withColumn("line", delimited.format_line(INPUTS[name]))
+            rows = with_encoded(lines, "line", "raw", self.charset)
+            writable = delimited.is_writable(INPUTS[name]) & F.col("raw").isNotNull()
+            # Neither the cast nor the text writer looks at the bytes.
+            writer(rows.where(writable).select(F.col("raw").cast("string"))).text(f"{self.folder}/{name}")
+            writer(rows.where(~writable).drop("line", "raw")).parquet(f"{self.folder}/{name}_unwritable")
 
         in_parallel(self.spark, write_table, tables)
 
     def lines(self, name: str) -> DataFrame:
-        return delimited.read_lines(self.spark, f"{self.folder}/{name}")
+        """Each ``line`` of a folder in one plain scan, which skips a byte order mark at the start of a file."""
+        raw = self.spark.read.text(f"{self.folder}/{name}").select(F.col("value").cast("binary").alias("raw"))
+        return with_decoded(raw, "raw", "line", self.charset).drop("raw")
 
     def read(self, name: str) -> DataFrame:
-        """The exported rows, typed again. A stored text ``null`` comes back as a null."""
-        return delimited.read_delimited(self.spark, f"{self.folder}/{name}", INPUTS[name])
+        """The exported rows, typed again, from exactly the stored bytes. The text ``null`` comes back as a null."""
+        return delimited.read_delimited(self.spark, f"{self.folder}/{name}", INPUTS[name], self.charset).rows
 
     def unwritable(self, name: str) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/{name}_unwritable", INPUTS[name])

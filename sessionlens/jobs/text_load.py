@@ -4,14 +4,15 @@ A line is known by its file's name and its place in that file. Files may be adde
 a time; a load then reads only the files whose size has changed, and stores only the lines that it lacks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.charsets import UTF_8
 from sessionlens.jobs.action_load import LINE_KEY, Quarantine
 from sessionlens.operators.log_lines import parse_lines
 from sessionlens.plans.reuse import materialize, release, tracking_tables
 from sessionlens.plans.unions import stack
-from sessionlens.sources.delimited import format_line, split_line, typed_fields
+from sessionlens.sources.delimited import format_line, read_lines, split_line, typed_fields
 from sessionlens.sources.insert_only import InsertOnlyTable
 from sessionlens.sources.schemas import INPUTS, Schema
 from sessionlens.sources.tables import appending, read_or_empty
@@ -35,18 +36,21 @@ class TextLoader:
         partition = "date" if "date" in self._schema else None
         stored = {**self._schema, **_ORIGIN}
         self.rows = InsertOnlyTable(spark, f"{folder}/{table}", stored, LINE_KEY, partition, "file_name")
-        rejected = {**_ORIGIN, "line": "string", "status": "string"}
+        rejected = {**_ORIGIN, "line": "string", "status": "string", "raw": "binary"}
         self.quarantine = Quarantine(spark, f"{folder}/quarantine/{table}", rejected)
 
-    def load(self, text_folder: str) -> None:
-        """Load what is new in a folder of UTF-8 files. A load that was stopped is completed by the next."""
+    def load(self, text_folder: str, charset: str = UTF_8) -> None:
+        """Load what is new in a folder of text files. A load that was stopped is completed by the next.
+
+        A line that is not valid in the charset is quarantined as ``undecodable``, with its ``raw`` bytes.
+        """
         listing = self._spark.read.load(text_folder, "binaryFile").select(*(f"_metadata.{name}" for name in _FILE))
         done = read_or_empty(self._spark, self._done_folder, _FILE)
         with tracking_tables() as scratch:
             changed = materialize(listing.join(done, list(_FILE), "left_anti"))
             if names := [row.file_name for row in changed.collect()]:
-                lines = _numbered_lines(self._spark, text_folder, F.col("_metadata.file_name").isin(names))
-                parsed = materialize(self._parse(lines))
+                lines = read_lines(self._spark, text_folder, charset, F.col("_metadata.file_name").isin(names))
+                parsed = materialize(self._parse(lines.selectExpr("file_name", "position AS line_no", "line", "raw")))
                 self.rows.insert_missing(parsed.where("status = 'ok'"))
                 self.quarantine.add(parsed)
                 appending(changed).parquet(self._done_folder)
@@ -73,24 +77,7 @@ class TextLoader:
             status = F.when(F.size(fields) == len(self._schema), "ok").otherwise("field_count")
             split = lines.withColumn("fields", split_line(F.col("line")))
             parsed = split.withColumns({"status": status, **typed_fields(fields, self._schema)}).drop("fields")
+        is_undecodable = F.isnull("line")
+        parsed = parsed.withColumn("status", F.when(is_undecodable, "undecodable").otherwise(F.col("status")))
+        parsed = parsed.withColumn("raw", F.when(is_undecodable, F.col("raw")))
         return parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
-
-
-def _numbered_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """Each ``line`` with its ``file_name`` and its ``line_no`` from 1.
-
-    A large file is read in blocks by many tasks. Each counts its own lines, and one offset per block does the rest.
-    """
-    block = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block")
-    counted = materialize(
-        spark.read.text(folder).where(wanted).select(block, "value", F.monotonically_increasing_id().alias("number"))
-    )
-    so_far = Window.partitionBy("block.file_name").orderBy("block.file_block_start")
-    offsets = materialize(
-        counted.groupBy("block")
-        .agg(F.count("*").alias("lines"), F.max("number").alias("last"))
-        .select("block", (F.sum("lines").over(so_far) - F.col("last")).alias("offset"))
-    )
-    # Spark reports names as they stand in a URI, where a plus is no space.
-    name = "url_decode(replace(block.file_name, '+', '%2B')) AS file_name"
-    return counted.join(offsets, "block").selectExpr(name, "number + offset AS line_no", "value AS line")

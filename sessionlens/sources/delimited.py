@@ -1,9 +1,13 @@
 """Warehouse-style text: one row per line, no header, no quoting, no escaping and no trimming."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.charsets import UTF_8, with_decoded
 from sessionlens.sources.schemas import Schema
+from sessionlens.sources.text_files import read_byte_lines
 
 # The field separator and the spelling of a missing value.
 SEPARATOR = "\x01"
@@ -34,12 +38,25 @@ def typed_fields(fields: Column, schema: Schema) -> dict[str, Column]:
     }
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a text folder, in a column named ``line``."""
-    return spark.read.text(folder).toDF("line")
+def read_lines(spark: SparkSession, folder: str, charset: str = UTF_8, wanted: Column | None = None) -> DataFrame:
+    """What ``read_byte_lines`` gives, and each ``line`` as text, or null if it is not valid in the charset.
+
+    A carriage return before the line feed belongs to the line's end, since no value can hold one.
+    """
+    lines = with_decoded(read_byte_lines(spark, folder, wanted), "raw", "line", charset)
+    return lines.withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+
+
+class DelimitedText(NamedTuple):
+    """The typed ``rows`` of a folder, and its ``undecodable`` lines with their places and bytes."""
+
+    rows: DataFrame
+    undecodable: DataFrame
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def read_delimited(spark: SparkSession, folder: str, schema: Schema, charset: str = UTF_8) -> DelimitedText:
     """A text folder as typed rows. Fields beyond the schema's are ignored."""
-    lines = read_lines(spark, folder).select(split_line(F.col("line")).alias("fields"))
-    return lines.withColumns(typed_fields(F.col("fields"), schema)).drop("fields")
+    lines = read_lines(spark, folder, charset)
+    split = lines.where("line IS NOT NULL").select(split_line(F.col("line")).alias("fields"))
+    rows = split.withColumns(typed_fields(F.col("fields"), schema)).drop("fields")
+    return DelimitedText(rows, lines.where("line IS NULL").drop("line"))
