@@ -12,7 +12,7 @@ from sessionlens.operators.cohort import select_cohort
 from sessionlens.operators.tasks import Task, TaskError, find_task
 from sessionlens.sources.jdbc import Database, DatabaseResults, DeliveryError
 from sessionlens.sources.results import ParquetResults
-from sessionlens.sources.schemas import INPUTS, RESULTS
+from sessionlens.sources.schemas import INPUTS, RESULTS, conform
 from tests.comparing import assert_rows
 from tests.rows import action, at, frame
 
@@ -134,6 +134,25 @@ class TestDatabase:
                 store.replace([1], tables)
             assert store.read("top10_category").isEmpty()
 
+    @pytest.mark.parametrize(
+        ("user", "largest_share"),
+        [("id", 0.15), ("IF(id < 2, IF(id = 0, -9223372036854775808, 9223372036854775807), id)", 0.2), ("7", 1)],
+        ids=["even ids", "extreme ids", "one user"],
+    )
+    def test_the_detail_table_is_read_in_ranges_of_similar_size(self, spark, database, user, largest_share):
+        store, schema = DatabaseResults(database), RESULTS["session_detail"]
+        filled = {"task_id": "1", "user_id": f"IF(id % 100 = 99, NULL, {user})", "session_id": "id"}
+        rows = conform(spark.range(2000).selectExpr(*(f"{filled.get(it, 'NULL')} AS {it}" for it in schema)), schema)
+        store.create_tables()
+        assert store.read("session_detail").isEmpty()
+        store.replace([1], {"session_detail": rows})
+
+        read = store.read("session_detail")
+
+        assert_rows(read, rows)
+        per_task = read.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        assert len(per_task) <= database.max_connections and max(row[1] for row in per_task) <= largest_share * 2000
+
     def test_a_database_error_fails_the_job_and_keeps_the_old_rows(self, spark, database):
         store, rows = DatabaseResults(database), frame(spark, RESULTS["top10_category"], self.ROWS)
         store.replace([1], {"top10_category": rows})
