@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import affinity, categories, products
+from sessionlens.operators import affinity, categories, products, sales
 from sessionlens.operators.tasks import readable_tasks
+from sessionlens.plans.reuse import materialize
 from sessionlens.queries import shared_sql as sql
-from sessionlens.sources.tables import read_table
+from sessionlens.sources.folders import new_folder
+from sessionlens.sources.tables import read_table, replace_partitions
 
 _COUNTS = sql.item_counts("user_visit_action")
 
@@ -214,3 +216,24 @@ SELECT product_id, (place - 1)::INT AS position, object IS NOT NULL AS readable,
        try_cast(regexp_extract(object ->> 'price', '^[0-9.eE+-]+$') AS DOUBLE) AS price
 FROM (SELECT product_id, unnest(objects) AS object, generate_subscripts(objects, 1) AS place FROM lists)
 """
+
+
+def daily_sales_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each day's ordered and paid units, their value and their buyers, per brand and product status."""
+    actions, catalogue = read_table(spark, data_dir, "user_visit_action"), read_table(spark, data_dir, "product_info")
+    folder = f"{output_dir or new_folder(spark, 'sales')}/daily_sales"
+    return replace_partitions(materialize(sales.daily_sales(actions, catalogue)), folder, actions.select("date"))
+
+
+DAILY_SALES_JOB_SQL = f"""
+WITH purchases AS (SELECT DISTINCT * FROM user_visit_action),
+units AS (
+    SELECT date, user_id, false AS paid, unnest({sql.ids("order_product_ids")}) AS product_id FROM purchases
+    UNION ALL SELECT date, user_id, true, unnest({sql.ids("pay_product_ids")}) FROM purchases),
+catalogue AS (
+    SELECT * REPLACE (if(isfinite(price), price, NULL) AS price) FROM ({PRODUCT_ATTRIBUTES_SQL}) WHERE position = 0)
+SELECT date, brand, product_status, count(*) FILTER (NOT paid) AS ordered_units, count(*) FILTER (paid) AS paid_units,
+       coalesce(sum(price) FILTER (NOT paid), 0) AS ordered_value, coalesce(sum(price) FILTER (paid), 0) AS paid_value,
+       count(*) FILTER (paid AND price IS NULL) AS unpriced_units, count(DISTINCT user_id) FILTER (paid) AS buyers
+FROM units LEFT JOIN catalogue USING (product_id) GROUP BY date, brand, product_status
+"""

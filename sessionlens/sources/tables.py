@@ -134,3 +134,17 @@ def write_table(rows: DataFrame, folder: str, partition_column: str | None = Non
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_column)
     writer.parquet(folder)
     return read_or_empty(rows.sparkSession, folder, dict(rows.dtypes))
+
+
+def replace_partitions(rows: DataFrame, folder: str, covered: DataFrame) -> DataFrame:
+    """Make the rows the only ones in the ``covered`` partitions, keep all others, and return the table.
+
+    ``covered`` has the partition column alone, with values that can stand in a folder's name as they are.
+    """
+    spark, (column,) = rows.sparkSession, covered.columns
+    stored = set(folders.child_names(spark, folder))
+    # A dynamic overwrite does not touch a partition that no longer has any rows.
+    for (value,) in covered.subtract(rows.select(column)).collect() if stored else ():
+        if f"{column}={value}" in stored:
+            write_table(rows.drop(column).limit(0), f"{folder}/{column}={value}")
+    return write_table(rows, folder, column)
