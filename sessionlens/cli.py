@@ -9,9 +9,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionlens.functions.charsets import UTF_8
 from sessionlens.jobs.bank_warehouse import PARTS, BankTables, BankWarehouse
+from sessionlens.jobs.region_load import LoadError, RegionLoad
 from sessionlens.jobs.session_analysis import AnalysisOptions, ranking_report, run_task
 from sessionlens.jobs.task_queue import TaskQueue, status_table
+from sessionlens.jobs.text_conversion import TextConversion
 from sessionlens.jobs.text_load import TEXT_TABLES, TextLoader
 from sessionlens.operators.actions import clear_click_placeholder
 from sessionlens.operators.tasks import TaskError
@@ -49,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("load-text needs --actions, --users or --products")
     try:
         return args.command(args)
-    except (TaskError, TableError) as error:
+    except (LoadError, TaskError, TableError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 
@@ -85,7 +88,21 @@ def _load_text(args: argparse.Namespace) -> int:
     spark = _session(args)
     for table in TEXT_TABLES:
         if folder := getattr(args, table):
-            TextLoader(spark, table, args.output, _output_database(spark, args)).load(folder)
+            TextLoader(spark, table, args.output, _output_database(spark, args)).load(folder, args.charset)
+    return 0
+
+
+def _convert_text(args: argparse.Namespace) -> int:
+    conversion = TextConversion(_session(args), args.output)
+    conversion.convert(args.source, args.charset)
+    conversion.outcomes().groupBy("status").count().show()
+    return 0
+
+
+def _load_regions(args: argparse.Namespace) -> int:
+    load = RegionLoad(_session(args), args.output)
+    load.deliver(args.cells, args.split_keys.read_text(encoding="utf-8").splitlines())
+    load.manifest().orderBy("region").show()
     return 0
 
 
@@ -206,8 +223,21 @@ def _parser() -> argparse.ArgumentParser:
     load_text = commands.add_parser("load-text", parents=[publishing], help="load folders of raw delimited text")
     for option, table in zip(("--actions", "--users", "--products"), TEXT_TABLES):
         load_text.add_argument(option, dest=table, metavar="FOLDER", help=f"text files for {table}")
+    load_text.add_argument("--charset", default=UTF_8, help="charset of the files, such as GBK")
     load_text.set_defaults(command=_load_text)
 
+    convert = commands.add_parser("convert-text", help="convert a folder of text files to UTF-8")
+    convert.add_argument("--source", required=True, help="folder of the text files")
+    convert.add_argument("--charset", required=True, help="their charset, such as GBK")
+    convert.add_argument("--output", required=True, help="folder for the converted text and the quarantine")
+    convert.set_defaults(command=_convert_text, hive=False)
+
+    regions = commands.add_parser("load-regions", help="cut exported cell files at a table's split keys")
+    regions.add_argument("--cells", required=True, help="folder of the exported cell files")
+    regions.add_argument("--split-keys", type=Path, required=True, help="text file with one split key per line")
+    regions.add_argument("--output", required=True, help="folder for the load and its manifest")
+    regions.set_defaults(command=_load_regions, hive=False)
+
     run = commands.add_parser("run", help="run a ready-made query")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
     run.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each input table")

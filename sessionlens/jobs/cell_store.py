@@ -1,9 +1,11 @@
 """The account register as sorted cell files, ready for the bulk loader of a wide-column store."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.operators.cells import CELL, FAMILY, row_key, sort_cells, to_cells, to_sorted_cells
+from sessionlens.operators.cells import CELL, FAMILY, region_of, row_key, sort_cells, to_cells, to_sorted_cells
 from sessionlens.plans.reuse import materialize, materialize_counted
 from sessionlens.plans.unions import stack
 from sessionlens.sources.schemas import ACCOUNT, ddl
@@ -12,10 +14,27 @@ from sessionlens.sources.versioned import VersionedTable
 _STAMP = {"changed_at": "timestamp_ntz", "change_id": "bigint"}
 
 
-def export_cells(accounts: DataFrame, folder: str) -> None:
-    """Replace the export with one sorted file per range of row keys."""
-    # A row limit per file, if the session has one, could part the cells of a row key.
-    to_sorted_cells(accounts).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+def export_cells(accounts: DataFrame, folder: str, split_keys: Sequence[str] = ()) -> None:
+    """Replace the export with one sorted file per range of row keys. Split keys also cut it into regions."""
+    if split_keys:
+        write_regions(to_sorted_cells(accounts), folder, split_keys)
+    else:
+        _whole_files(to_sorted_cells(accounts)).parquet(folder)
+
+
+def write_regions(cells: DataFrame, folder: str, split_keys: Sequence[str]) -> None:
+    """Write cells that are partitioned by ranges of row keys as sorted files in ``region=<number>``.
+
+    The ranges follow the data, so a large region is written by many tasks. A task begins a new file at a split key.
+    """
+    ordered = cells.withColumn("region", region_of(split_keys))
+    ordered = ordered.sortWithinPartitions("region", "row_key", "family", "qualifier")
+    _whole_files(ordered).partitionBy("region").parquet(folder)
+
+
+def _whole_files(cells: DataFrame) -> DataFrameWriter:
+    """A row limit per file, if the session has one, could part the cells of a row key."""
+    return cells.write.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

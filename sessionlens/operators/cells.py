@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.sources.schemas import Schema
@@ -33,6 +33,29 @@ def sort_cells(cells: DataFrame) -> DataFrame:
     return cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "qualifier")
 
 
+def region_of(split_keys: Sequence[str]) -> Column:
+    """The number of split keys that are not above a cell's ``row_key`` in byte order, found by bisection."""
+    keys, steps = _key_array(split_keys), [1 << power for power in reversed(range(len(split_keys).bit_length() + 1))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(keys, passed + step - 1) <= F.col("row_key"), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def region_bounds(spark: SparkSession, split_keys: Sequence[str]) -> DataFrame:
+    """Each ``region`` with the ``start_key`` that it includes and the ``end_key`` that it excludes. Null is open."""
+    keys, region = _key_array(split_keys), F.col("id").cast("int")
+    regions = spark.range(len(split_keys) + 1, numPartitions=1)
+    return regions.select(region, F.get(keys, region - 1), F.get(keys, region)).toDF("region", "start_key", "end_key")
+
+
+def _key_array(split_keys: Sequence[str]) -> Column:
+    if len(set(split_keys)) < len(split_keys) or not all(isinstance(key, str) and key for key in split_keys):
+        raise ValueError("Split keys must be distinct texts, and none may be empty.")
+    return F.lit(sorted(split_keys, key=str.encode)).cast("array<string>")
+
+
 def _spread(keyed: DataFrame, family: str, carry: Sequence[str]) -> DataFrame:
     def cell(name: str) -> Column:
         value = F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -1,18 +1,24 @@
 """The account register: its wide-column cells, its history, and the bank's results per account."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.bank_warehouse import BankTables, BankWarehouse
 from sessionlens.jobs.cell_store import CellStore, export_cells, read_export
+from sessionlens.jobs.region_load import RegionLoad
+from sessionlens.operators import companies
 from sessionlens.operators.accounts import version_history
 from sessionlens.operators.cells import to_cells
 from sessionlens.queries import shared_sql as sql
 from sessionlens.queries.guarantees import GUARANTEE_CYCLE_JOB_SQL
 from sessionlens.sources.folders import new_folder
 from sessionlens.sources.schemas import ACCOUNT
-from sessionlens.sources.tables import catalog_tables, folder_database, read_table
+from sessionlens.sources.tables import catalog_tables, folder_database, read_table, write_table
+
+# The keys at which the regions of the target table begin.
+SPLIT_KEYS = ("0", "021", "1", "15", "3", "5", "55", "8")
 
 _CELLS = f"""
 reverse(id::VARCHAR) AS row_key, 'cf1' AS family, unnest({list(ACCOUNT)}) AS qualifier,
@@ -36,10 +42,12 @@ def wide_column_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 WIDE_COLUMN_CELLS_SQL = f"SELECT {_CELLS} FROM account_wide"
 
 
-def account_cell_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_cell_export_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_keys: Sequence[str] = ()
+) -> DataFrame:
     """Write the register as globally sorted cell files, and return the cells with their places in them."""
     folder = f"{output_dir or new_folder(spark, 'cell-export')}/account_cells"
-    export_cells(scan_catalog_table(spark, data_dir), folder)
+    export_cells(scan_catalog_table(spark, data_dir), folder, split_keys)
     return read_export(spark, folder)
 
 
@@ -48,6 +56,51 @@ SELECT row_number() OVER (ORDER BY row_key, qualifier) AS position, * FROM ({WID
 """
 
 
+def cell_region_load_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_keys: Sequence[str] = SPLIT_KEYS
+) -> DataFrame:
+    """Export the register's cells, deliver them to a table's regions, and report what each region has received."""
+    folder = output_dir or new_folder(spark, "region-load")
+    export_cells(scan_catalog_table(spark, data_dir), f"{folder}/account_cells")
+    load = RegionLoad(spark, f"{folder}/regions")
+    load.deliver(f"{folder}/account_cells", split_keys)
+    return load.manifest().drop("files")
+
+
+def company_master_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one master of the account holders and the guarantee network's companies, and map each record to it."""
+    folder = output_dir or new_folder(spark, "company-master")
+    master = companies.merge_companies(*(read_table(spark, data_dir, it) for it in ("account_wide", "guarantee_edge")))
+    known = write_table(master.companies, f"{folder}/companies")
+    mapping = write_table(master.mapping, f"{folder}/company_records")
+    return mapping.join(known, companies.MASTER).select(*mapping.columns, "records", "company_name")
+
+
+COMPANY_MASTER_JOB_SQL = """
+WITH RECURSIVE mentions AS (
+    SELECT DISTINCT (source = 'account', record_id) AS record, source, record_id, nullif(code, '') AS code,
+           nullif(translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
+    FROM (SELECT 'account' AS source, id AS record_id, zhmc AS name, unified_code AS code FROM account_wide
+          UNION ALL SELECT 'guarantee', unnest([src_code, dst_code]), unnest([src_name, dst_name]), NULL
+          FROM guarantee_edge)
+    WHERE record_id IS NOT NULL),
+records AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY record) AS number FROM mentions),
+matches AS (
+    SELECT a.number, b.number AS other FROM records a JOIN records b USING (name)
+    UNION SELECT a.number, b.number FROM records a JOIN records b USING (code)),
+reached(origin, number) AS (
+    SELECT number, number FROM records
+    UNION SELECT origin, other FROM reached JOIN matches USING (number) WHERE other > origin),
+members AS (FROM records JOIN (SELECT number, min(origin) AS company FROM reached GROUP BY number) USING (number)),
+masters AS (
+    SELECT company, arg_min(source, number) AS master_source, arg_min(record_id, number) AS master_id,
+           count(DISTINCT number) AS records, first(name ORDER BY uses DESC, name) AS company_name
+    FROM (SELECT *, count(name) OVER (PARTITION BY company, name) AS uses FROM members) GROUP BY company)
+SELECT DISTINCT source, record_id, master_source, master_id, records, company_name
+FROM members JOIN masters USING (company)
+"""
+
+
 def account_cell_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the register as cells and merge the change feed in, so that each account's latest version wins."""
     store = CellStore(spark, f"{output_dir or new_folder(spark, 'cell-store')}/cell_store")

@@ -4,6 +4,7 @@ import uuid
 import pytest
 
 from sessionlens import cli
+from sessionlens.jobs.cell_store import export_cells
 from sessionlens.queries.index import all_queries
 from sessionlens.sources.jdbc import Database, DatabaseResults
 from sessionlens.sources.results import ParquetResults
@@ -139,3 +140,19 @@ def test_stream_catches_up_with_a_landing_folder(data, tmp_path, capsys):
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
+def test_convert_text_writes_utf_8(tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/log").write_bytes("火锅\n".encode("gbk"))
+    folders = ["--source", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
+    assert cli.main(["convert-text", *folders, "--charset", "GBK"]) == 0
+    assert [part.read_bytes() for part in tmp_path.glob("out/text/source=log/*/part-*")] == ["火锅\n".encode()]
+
+
+def test_load_regions_takes_its_split_keys_from_a_file(spark, tmp_path):
+    export_cells(frame(spark, "account_wide", [{"id": 1}, {"id": 7}]), str(tmp_path / "cells"))
+    (tmp_path / "keys").write_text("3\n5\n")
+    folders = ["--cells", str(tmp_path / "cells"), "--output", str(tmp_path / "out")]
+    assert cli.main(["load-regions", *folders, "--split-keys", str(tmp_path / "keys")]) == 0
+    assert sorted(path.name for path in tmp_path.glob("out/loads/*/region=*")) == ["region=0", "region=2"]

@@ -1,9 +1,11 @@
 """Every ready-made query against the SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import pytest
 
+from sessionlens.queries.accounts import SPLIT_KEYS
 from sessionlens.queries.index import all_queries, sql_of
 from tests.comparing import assert_matches_sql
 
@@ -36,5 +38,9 @@ def test_query_gives_what_its_sql_states(comparisons, name, tables):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
-    expected = [(None, 0, 0, 0, 0)] if name == "approx_daily_audience" else []
-    assert QUERIES[name](spark, empty_dir).collect() == expected
+    bounds = enumerate(pairwise([None, *SPLIT_KEYS, None]))
+    expected = {
+        "approx_daily_audience": [(None, 0, 0, 0, 0)],
+        "cell_region_load_job": [(region, *keys, 0, None, None, 0, 0, 0) for region, keys in bounds],
+    }.get(name, [])
+    assert sorted(QUERIES[name](spark, empty_dir).collect()) == expected
