@@ -16,7 +16,7 @@ from sessionlens.llm.batches import text_udf
 from sessionlens.llm.columns import bounded_sample, or_empty
 from sessionlens.llm.linear import SparseRows, descend, from_lists, sigmoid, to_lists
 from sessionlens.llm.sequences import MULTIPLIER, RunningHash, Sequences, covered, hash_words, scoped
-from sessionlens.plans.reuse import materialize
+from sessionlens.plans.reuse import materialize, materialize_counted
 
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (1, 3)
@@ -40,8 +40,8 @@ class Thresholds:
 class Training:
     """The model is fitted on at most ``max_rows`` whole texts of ``max_characters`` together.
 
-    If those drawn are too long for that, the longest are left out. Every ``calibration_every``-th of the rest is
-    set aside for the calibration.
+    Texts are taken in a seeded random order, long ones as readily as short ones, until either bound is reached. Only
+    a text that passes ``max_characters`` alone is skipped. Every ``calibration_every``-th is set aside for calibration.
     """
 
     max_rows: int = 4_000
@@ -68,7 +68,8 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
 
     Null labels and ids are skipped, and of two labels for one id the lower counts. So are texts that the default
     rules reject, since the model never decides on those. Without examples of both kinds, every text gets the
-    smoothed share of good examples, which is one half if there are none.
+    smoothed share of good examples, which is one half if there are none. If every labelled text is too long for the
+    sample, ``ValueError`` is raised, since a model that judges nothing would pass everything.
     """
     sample = _training_sample(documents, labels, settings)
     is_good = sample["is_good"].to_numpy()
@@ -171,13 +172,16 @@ def _training_sample(documents: DataFrame, labels: DataFrame, settings: Training
     present = verdicts.join(documents.select("doc_id"), "doc_id")
     drawn = bounded_sample(materialize(present), settings.max_rows, settings.seed).distinct()
     texts = materialize(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-    length = F.length(or_empty("text"))
-    lengths = texts.select(length.alias("length")).withColumn("so_far", F.sum("length").over(Window.orderBy("length")))
-    longest = lengths.where(F.col("so_far") <= settings.max_characters).agg(F.max("length")).first()[0]
+    texts = texts.withColumns({"tie": F.xxhash64("text"), "length": F.length(or_empty("text"))})
+    fitting = texts.where(F.col("length") <= settings.max_characters).select("lot", "tie", "length").distinct()
+    so_far = F.sum("length").over(Window.orderBy("lot", "tie").rowsBetween(Window.unboundedPreceding, 0))
+    taken, count = materialize_counted(fitting.withColumn("fits", so_far <= settings.max_characters).where("fits"))
+    if not count and not texts.isEmpty():
+        raise ValueError(f"Every labelled text has more than max_characters, which is {settings.max_characters}.")
 
     features = text_udf(_features, "buckets array<int>, shares array<float>, rejected boolean")("text")
-    sample = texts.where(length <= F.lit(longest))
-    sample = sample.select("is_good", "lot", F.xxhash64("text").alias("tie"), F.inline(F.array(features)))
+    sample = texts.join(F.broadcast(taken), ["lot", "tie"], "left_semi").distinct()
+    sample = sample.select("is_good", "lot", "tie", F.inline(F.array(features)))
     return sample.where("NOT rejected").toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
 
 

@@ -3,9 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from sessionlens.llm import quality
 from sessionlens.llm.linear import sigmoid
-from sessionlens.llm.quality import Training, judge_quality, platt_scaling, train
+from sessionlens.llm.quality import QualityModel, Training, judge_quality, platt_scaling, train
+from sessionlens.llm.sequences import MULTIPLIER, hash_words
 from tests.llm.corpus import documents, frame, numbered, prose, split, with_clashing_columns, words
 
 LABEL = {"doc_id": "int64", "quality": "int32"}
@@ -76,6 +79,44 @@ def test_the_bounded_model_does_not_depend_on_order_or_partitioning(spark):
     assert np.array_equal(models[0].weights, models[1].weights) and models[0].weights[:-1].any()
 
 
+def test_texts_of_equal_length_beyond_the_budget_still_give_a_model(spark):
+    def chunks(seeds):
+        # Every fourth text is spoilt on purpose for the test.
+        return documents(spark, [(it, (prose(it, 800) if it % 4 else prose(it, 800).upper())[:4096]) for it in seeds])
+
+    model = train(chunks(range(4000)), labelled(spark, range(4000))[1], Training(steps=60))
+
+    assert all(row.kept == (row.doc_id % 4 > 0) for row in judge_quality(chunks(range(5000, 5200)), model).collect())
+
+
+def test_long_texts_are_sampled_like_short_ones_unless_they_pass_the_budget_alone(spark):
+    rows = documents(spark, [(0, prose(0, 30_000)), *((it, prose(it, 400 if it % 2 else 12)) for it in range(1, 400))])
+    labels, settings = frame(spark, LABEL, [(it, it % 2) for it in range(400)]), Training(max_characters=120_000)
+
+    is_long = quality._training_sample(rows, labels, settings)["is_good"].to_numpy()
+
+    assert 45 <= is_long.sum() <= 51 and 0.35 < is_long.mean() < 0.65
+    with pytest.raises(ValueError, match="max_characters"):
+        train(rows.where("doc_id = 0"), labels, settings)
+
+
+def test_the_margin_is_the_mean_weight_of_each_kind_of_n_gram():
+    weights, texts = np.random.default_rng(1).normal(size=2**17 + 1), ["", "é", "one", "a b a b", prose(1), "😀 x\ny"]
+
+    def mean_weight(symbols: list[int], size: int) -> float:
+        grams = [symbols[at : at + size] for at in range(len(symbols) - size + 1)]
+        hashes = (sum(symbol * int(MULTIPLIER) ** power for power, symbol in enumerate(gram, 1)) for gram in grams)
+        return sum(weights[it % 2**64 >> 47] for it in hashes) / max(len(grams), 1)
+
+    def margin(text: str) -> float:
+        tokens, characters = [xxh3_64_intdigest(it.encode()) for it in split(text)], list(map(ord, text))
+        return weights[-1] + sum(map(mean_weight, [tokens, tokens, characters, characters], [1, 2, 1, 3]))
+
+    encoded = [text.encode() for text in texts]
+    expected = sigmoid(np.array(list(map(margin, texts))))
+    assert QualityModel(weights).probabilities(encoded, hash_words(encoded)) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (None, 0), (2, None), (3, 0)]])
 def test_without_both_labels_only_the_rules_decide(spark, labels):
     rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (2, prose(3)), (3, None)]
