@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.plans.bloom import BloomFilter
+from sessionlens.plans.reuse import materialize_counted
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,6 +25,20 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def edit_documents(
+    documents: DataFrame, keys: DataFrame, edit: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep or drop some documents, without shuffling the texts of all the others.
+
+    ``keys`` lists the ``document_key`` of those concerned. A Bloom filter of bounded size lets nearly all others go
+    by. ``edit`` gets the rest, as ``row`` and ``key``, together with the stored keys, and returns those that stay.
+    """
+    keys, count = materialize_counted(keys)
+    bloom = BloomFilter(keys, ["key"], count)
+    keyed = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
+    return bloom.surely_not_in(keyed).select("row.*").union(edit(bloom.probably_in(keyed), keys).select("row.*"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value evaluated once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

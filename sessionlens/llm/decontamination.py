@@ -7,7 +7,8 @@ words without regard to case, punctuation or Unicode form.
 
 Only promising pairs are tiled. Documents and items are joined on seeds, their runs of ``min_match`` tokens, and a
 pair goes on if its shared seeds cover enough of the item, or enough of them follow each other in it. Tiles consist
-of such seeds, so no overlap is lost.
+of such seeds, so no overlap is lost. Seeds of the benchmark's boilerplate are never joined on, so a template that many
+items and many documents share pairs up none of them.
 """
 
 from collections import defaultdict, deque
@@ -23,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.batches import Batches, text_chunks, text_udf, utf8
-from sessionlens.llm.columns import document_key, let
+from sessionlens.llm.columns import document_key, edit_documents, let
 from sessionlens.llm.sequences import RunningHash, hash_tokens, scoped
+from sessionlens.plans.bloom import BloomFilter
 from sessionlens.plans.reuse import materialize, materialize_counted
 
 # The Bloom filter that keeps most document seeds out of the join has 32 MiB at most. When a benchmark outgrows
@@ -38,11 +40,11 @@ _TILES = pa.list_(pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(),
 
 @dataclass(frozen=True)
 class Tiling:
-    """A document is contaminated if tiles of ``min_match`` tokens or more cover ``min_coverage`` of an item.
+    """A document is contaminated if tiles of ``min_match`` or more cover ``min_coverage`` of an item's own tokens.
 
-    It is also contaminated, whatever the coverage, if one tile holds ``min_quote`` tokens that are not boilerplate.
-    Boilerplate is what lies under seeds that occur more than ``common_seed_count`` times in the benchmark's distinct
-    texts. It counts towards the coverage like any other text.
+    It is also contaminated, whatever the coverage, if one tile holds ``min_quote`` of them. An item's own tokens are
+    all but its boilerplate: what lies under seeds that occur more than ``common_seed_count`` times in the benchmark's
+    distinct texts. If boilerplate leaves an item too few tokens for two tiles, only a whole copy gives it away.
     """
 
     min_match: int = 4
@@ -87,9 +89,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Tili
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
     """The rows for which ``find_overlaps`` finds nothing, with all their columns."""
-    contaminated = materialize(_overlaps(documents, benchmark, settings).select("key").distinct())
-    keyed = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-    return keyed.join(contaminated, "key", "left_anti").select("row.*")
+    contaminated = _overlaps(documents, benchmark, settings).select("key").distinct()
+    return edit_documents(documents, contaminated, lambda rows, keys: rows.join(keys, "key", "left_anti"))
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
@@ -145,73 +146,82 @@ def _mark_runs(ours: _Unmarked, theirs: _Unmarked, length: int) -> Iterator[Tile
 def _overlaps(documents: DataFrame, benchmark: DataFrame, settings: Tiling) -> DataFrame:
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
     items = materialize(_with_seeds(materialize(items.distinct()), settings))
-    item_seeds, count = materialize_counted(_item_seeds(items, settings))
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, count))
+    item_seeds, count = materialize_counted(_item_seeds(items))
+    whole_only = items.where("is_whole_only")
+    # A whole copy is looked for only where a document has the item's first seed.
+    probed = item_seeds.select("seed").union(whole_only.select("first_seed"))
+    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(probed, count))
+    lengths = [length for (length,) in whole_only.select("tokens").distinct().collect()]
 
     texts = documents.select(document_key().alias("key"), "text")
-    key_type = texts.schema["key"].dataType.simpleString()
+    find_seeds = partial(_document_seeds, bloom=bloom, whole_lengths=lengths, settings=settings)
+    may_cover = F.col("shared") / F.col("own") >= settings.min_coverage
     candidates = materialize(
-        texts.mapInArrow(partial(_document_seeds, bloom=bloom, settings=settings), f"key {key_type}, seed bigint")
+        texts.mapInArrow(find_seeds, f"key {texts.schema['key'].dataType.simpleString()}, seed bigint")
         .join(item_seeds, "seed")
-        .groupBy("key", "item", "tokens", "granted")
+        .groupBy("key", "item", "own", "is_whole_only")
         .agg(
             _tokens_under(F.collect_set("start"), settings).alias("shared"),
             _may_hold_quote(F.collect_set("rank"), settings).alias("may_quote"),
         )
-        .where(((F.col("shared") + F.col("granted")) / F.col("tokens") >= settings.min_coverage) | F.col("may_quote"))
-        .select("key", "item", "tokens")
+        .where(F.col("is_whole_only") | may_cover | F.col("may_quote"))
+        .select("key", "item")
+        .join(items, "item")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item.item_id", "text", "own", "boilerplate")).alias("items"))
     )
 
-    @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
-    def tile(item_texts: pa.Array, document_texts: pa.Array) -> pa.Array:
-        pairs = (hash_tokens(pair) for pair in zip(utf8(item_texts), utf8(document_texts)))
-        tilings = [greedy_tiles(*np.split(pair.values, pair.lengths[:1]), settings.min_match) for pair in pairs]
-        return pa.array(tilings, _TILES)
-
-    paired = texts.join(candidates, "key").join(items.selectExpr("item", "text AS item_text", "boilerplate"), "item")
-    # Declared nondeterministic so that the optimizer does not evaluate it once more for the filter.
-    tiled = paired.withColumn("tiles", tile.asNondeterministic()("item_text", "text"))
-    coverage = F.aggregate("tiles", F.lit(0), lambda total, it: total + it["length"]) / F.col("tokens")
-    quotes = F.exists("tiles", lambda it: _own_tokens(it, F.col("boilerplate")) >= settings.min_quote)
-    overlaps = tiled.where((coverage >= settings.min_coverage) | quotes)
+    @F.arrow_udf("array<array<struct<item_start: int, doc_start: int, length: int>>>")
+    def tile(document_texts: pa.Array, item_texts: pa.Array) -> pa.Array:
+        tilings = []
+        for text, of_items in zip(utf8(document_texts), item_texts):
+            tokens = hash_tokens([text, *utf8(of_items.values)])
+            document, *wanted = np.split(tokens.values, tokens.bounds[1:-1])
+            tilings.append([greedy_tiles(item, document, settings.min_match) for item in wanted])
+        return pa.array(tilings, pa.list_(_TILES))
+
+    paired = BloomFilter(candidates, ["key"], candidates.count()).probably_in(texts).join(candidates, "key")
+    tiled = paired.select("key", F.inline(F.arrays_zip("items", tile("text", "items.text"))).alias("item", "tiles"))
+    own_tokens = F.transform("tiles", lambda it: _own_tokens(it, F.col("item.boilerplate")))
+    coverage = F.aggregate(own_tokens, F.lit(0), lambda total, more: total + more) / F.col("item.own")
+    overlaps = tiled.where((coverage >= settings.min_coverage) | (F.array_max(own_tokens) >= settings.min_quote))
     return overlaps.select("key", "item.item_id", coverage.alias("coverage"), "tiles")
 
 
 def _with_seeds(items: DataFrame, settings: Tiling) -> DataFrame:
-    """Add each item's number of ``tokens``, the places of its ``boilerplate``, and its ``seeds``, common ones last."""
-    seeds = materialize(
-        items.select("item", text_udf(partial(_seed_lists, settings=settings), "array<bigint>")("text").alias("seeds"))
-        .withColumn("tokens", F.size("seeds") + settings.min_match - 1)
-        .select("item", "tokens", F.posexplode("seeds").alias("start", "seed"))
-    )
+    """Add each item's ``seeds``, common ones last, the places of its ``boilerplate``, and its number of ``own`` tokens.
+
+    An item that ``is_whole_only`` has no boilerplate, since its copy must hold all its ``tokens`` anyway.
+    """
+    hashes = text_udf(partial(_item_hashes, settings=settings), "seeds array<bigint>, tokens bigint, whole bigint")
+    hashed = items.select("item", F.inline(F.array(hashes("text"))))
+    seeds = materialize(hashed.select("item", "tokens", "whole", F.posexplode("seeds").alias("start", "seed")))
     counts = seeds.groupBy("seed").agg(F.count_distinct("item.text_hash", "start").alias("count"))
     common = materialize(counts.where(F.col("count") > settings.common_seed_count))
     is_common = F.col("count").isNotNull()
     common_places = F.when(is_common, F.sequence("start", F.col("start") + settings.min_match - 1))
+    own = F.col("tokens") - F.size("boilerplate")
     return (
         seeds.join(common, "seed", "left")
-        .groupBy("item", "tokens")
+        .groupBy("item", "tokens", "whole")
         .agg(
             F.array_distinct(F.flatten(F.collect_list(common_places))).alias("boilerplate"),
             F.sort_array(F.collect_list(F.struct(is_common.alias("is_common"), "start", "seed"))).alias("seeds"),
+            F.min_by("seed", "start").alias("first_seed"),
         )
+        .withColumn("is_whole_only", own < F.least("tokens", F.lit(2 * settings.min_match)))
+        .withColumn("boilerplate", F.filter("boilerplate", lambda _: ~F.col("is_whole_only")))
+        .withColumn("own", own)
         .join(items, "item")
     )
 
 
-def _item_seeds(items: DataFrame, settings: Tiling) -> DataFrame:
-    """The ``seed`` at each ``start`` of each item, and its ``rank`` among those of the item that are not common.
-
-    Boilerplate, such as a question's stock opening, would pair many documents with many items. Where it cannot
-    reach the coverage by itself, it is left out of the join and ``granted`` to every document instead.
-    """
-    boilerplate = F.size("boilerplate")
-    granted = F.when(boilerplate / F.col("tokens") < settings.min_coverage, boilerplate).otherwise(0)
-    return (
-        items.select("item", "tokens", granted.alias("granted"), F.posexplode("seeds").alias("rank", "it"))
-        .where("granted = 0 OR NOT it.is_common")
-        .selectExpr("item", "tokens", "granted", "it.start", "it.seed", "IF(it.is_common, NULL, rank) AS rank")
-    )
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """Each ``seed`` that is not common, with its ``start`` and ``rank`` in its item; or else the item's hash."""
+    whole = F.expr("array(struct(false AS is_common, 0 AS start, whole AS seed))")
+    seeds = F.posexplode(F.when(F.col("is_whole_only"), whole).otherwise(F.col("seeds"))).alias("rank", "it")
+    listed = items.select("item", "own", "is_whole_only", seeds).where("NOT it.is_common")
+    return listed.select("item", "own", "is_whole_only", "rank", "it.start", "it.seed")
 
 
 def _may_hold_quote(ranks: Column, settings: Tiling) -> Column:
@@ -241,9 +251,13 @@ def _tokens_under(starts: Column, settings: Tiling) -> Column:
     return let(F.sort_array(starts), total)
 
 
-def _seed_lists(texts: list[bytes], settings: Tiling) -> pa.Array:
-    (seeds,) = hash_tokens(texts).grams(settings.min_match)
-    return pa.ListArray.from_arrays(seeds.bounds.astype(np.int32), seeds.values.view(np.int64))
+def _item_hashes(texts: list[bytes], settings: Tiling) -> pa.Array:
+    tokens = hash_tokens(texts)
+    (seeds,) = tokens.grams(settings.min_match)
+    whole, filled = np.zeros(len(texts), np.uint64), tokens.lengths > 0
+    whole[filled] = RunningHash(tokens.values).spans(tokens.bounds[:-1][filled], tokens.bounds[1:][filled])
+    lists = pa.ListArray.from_arrays(seeds.bounds.astype(np.int32), seeds.values.view(np.int64))
+    return pa.StructArray.from_arrays([lists, tokens.lengths, whole.view(np.int64)], ["seeds", "tokens", "whole"])
 
 
 def _bloom_filter(item_seeds: DataFrame, count: int) -> np.ndarray:
@@ -260,15 +274,29 @@ def _bloom_filter(item_seeds: DataFrame, count: int) -> np.ndarray:
     return words
 
 
-def _document_seeds(batches: Batches, bloom: Broadcast, settings: Tiling) -> Iterator[pa.RecordBatch]:
-    """The distinct seeds of each document that the benchmark may have."""
+def _document_seeds(
+    batches: Batches, bloom: Broadcast, whole_lengths: list[int], settings: Tiling
+) -> Iterator[pa.RecordBatch]:
+    """The distinct seeds of each document that the benchmark may have, and its runs that may be whole items."""
     words = bloom.value
-    for chunk in text_chunks(batches):
-        (grams,) = hash_tokens(utf8(chunk["text"])).grams(settings.min_match)
-        seeds, rows = grams.values.view(np.int64), grams.owners()
+
+    def passing(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for shift in _PROBE_SHIFTS:
-            bits = (seeds >> shift) & (64 * len(words) - 1)
+            bits = (hashes.view(np.int64) >> shift) & (64 * len(words) - 1)
             passed = np.flatnonzero((words[bits >> 6] >> (bits & 63)) & 1)
-            seeds, rows = seeds[passed], rows[passed]
-        distinct = np.unique(scoped(seeds.view(np.uint64), rows), return_index=True)[1]
-        yield pa.record_batch({"key": chunk["key"].take(rows[distinct]), "seed": seeds[distinct]})
+            hashes, starts = hashes[passed], starts[passed]
+        return hashes, starts
+
+    for chunk in text_chunks(batches):
+        tokens = hash_tokens(utf8(chunk["text"]))
+        running, owners = RunningHash(tokens.values), tokens.owners()
+        starts = tokens.window_starts(settings.min_match).values
+        found = [passing(running.windows(settings.min_match)[starts], starts)]
+        openings = found[0][1]
+        for length in whole_lengths:
+            starts = openings[openings + length <= tokens.bounds[owners[openings] + 1]]
+            found.append(passing(running.spans(starts, starts + length), starts))
+        seeds, starts = map(np.concatenate, zip(*found))
+        distinct = np.unique(scoped(seeds, owners[starts]), return_index=True)[1]
+        keys = chunk["key"].take(owners[starts[distinct]])
+        yield pa.record_batch({"key": keys, "seed": seeds[distinct].view(np.int64)})

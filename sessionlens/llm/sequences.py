@@ -30,6 +30,10 @@ class RunningHash:
         sums *= self._unshift[: len(sums)]
         return sums
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same hashes for chosen windows of any lengths."""
+        return (self._prefixes[ends] - self._prefixes[starts]) * self._unshift[starts]
+
 
 class Sequences:
     """One sequence per text, laid end to end: text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""

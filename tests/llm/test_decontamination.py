@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sessionlens.llm import decontamination
 from sessionlens.llm.decontamination import Tiling, drop_contaminated, find_overlaps, flag_contaminated, greedy_tiles
 from sessionlens.llm.sequences import hash_words
+from sessionlens.plans.reuse import materialize
 from tests.llm.corpus import documents, frame, numbered, prose, with_clashing_columns, words
 
 ITEM = {"item_id": "int64", "text": "string"}
@@ -30,6 +31,25 @@ def tiles_by_search(item: list[str], document: list[str], min_match: int) -> lis
         tiles.append((here, there, length))
 
 
+def overlaps_by_search(texts: list[list[str]], items: list[list[str]], tiling: Tiling) -> dict[tuple[int, int], list]:
+    """The tiles of every pair that counts as an overlap, by tiling all pairs."""
+    counts = Counter(item[at : at + 4] for item in set(map(tuple, items)) for at in range(len(item) - 3))
+    found = {}
+    for item_id, item in enumerate(items):
+        common = (at for at in range(len(item) - 3) if counts[tuple(item[at : at + 4])] > tiling.common_seed_count)
+        own = set(range(len(item))) - {at + step for at in common for step in range(4)}
+        for doc_id, text in enumerate(texts):
+            tiles = tiles_by_search(item, text, 4)
+            covered = [len(own & set(range(at, at + length))) for at, _, length in tiles]
+            if len(own) < min(len(item), 8):
+                is_overlap = any(length == len(item) for *_, length in tiles)
+            else:
+                is_overlap = sum(covered) / len(own) >= 0.6 or max(covered, default=0) >= tiling.min_quote
+            if is_overlap:
+                found[doc_id, item_id] = tiles
+    return found
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abc", max_size=25), st.text("abc", max_size=40), st.integers(1, 4))
 def test_tiles_equal_those_of_exhaustive_search(item, document, min_match):
@@ -37,17 +57,13 @@ def test_tiles_equal_those_of_exhaustive_search(item, document, min_match):
     assert greedy_tiles(ours, theirs, min_match) == tiles_by_search(item, document, min_match)
 
 
-@pytest.mark.parametrize(("common_seed_count", "filter_bits"), [(100, 1 << 20), (1, 64)])
+@pytest.mark.parametrize(("common_seed_count", "filter_bits"), [(100, 1 << 20), (2, 64), (1, 64)])
 def test_overlaps_equal_those_of_tiling_all_pairs(spark, monkeypatch, common_seed_count, filter_bits):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     chance = random.Random(8)
-    items, texts = ([chance.choices("abcd", k=chance.randint(1, most)) for _ in range(25)] for most in (14, 40))
-    expected = {}
-    for doc_id, text in enumerate(texts):
-        for item_id, item in enumerate(items):
-            tiles = tiles_by_search(item, text, 4)
-            if sum(length for *_, length in tiles) / len(item) >= 0.6:
-                expected[doc_id, item_id] = tiles
+    items = [chance.choices("abcd", k=chance.randint(1, 14)) for _ in range(25)]
+    texts = [chance.choices("abcd", k=chance.randint(1, 40)) for _ in range(75)]
+    expected = overlaps_by_search(texts, items, Tiling(common_seed_count=common_seed_count))
 
     benchmark = frame(spark, ITEM, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
     corpus = numbered(spark, [" ".join(text) for text in texts])
@@ -84,20 +100,13 @@ def test_a_long_quote_is_caught_unless_it_is_boilerplate(spark):
 
     flags = flag_contaminated(corpus, benchmark).where("contaminated").orderBy("doc_id")
 
-    assert flags.drop("contaminated").collect() == [(0, 0, 35 / 59), (1, 0, 13 / 59), (5, 20, 28 / 60)]
+    assert flags.drop("contaminated").collect() == [(0, 0, 35 / 59), (1, 0, 13 / 59), (5, 20, 13 / 45)]
 
 
 def test_quotes_equal_those_of_tiling_all_pairs(spark):
     chance = random.Random(3)
     items, texts = ([chance.choices("abcd", k=30) for _ in range(20)] for _ in range(2))
-    counts = Counter(tuple(item[at : at + 4]) for item in items for at in range(27))
-    expected = set()
-    for item_id, item in enumerate(items):
-        boilerplate = {at + step for at in range(27) if counts[tuple(item[at : at + 4])] > 4 for step in range(4)}
-        for doc_id, text in enumerate(texts):
-            tiles = [set(range(at, at + length)) for at, _, length in tiles_by_search(item, text, 4)]
-            if sum(map(len, tiles)) / 30 >= 0.6 or any(len(tile - boilerplate) >= 6 for tile in tiles):
-                expected.add((doc_id, item_id))
+    expected = set(overlaps_by_search(texts, items, Tiling(common_seed_count=4, min_quote=6)))
 
     benchmark = frame(spark, ITEM, list(enumerate(map(" ".join, items))))
     corpus = numbered(spark, list(map(" ".join, texts)))
@@ -107,6 +116,20 @@ def test_quotes_equal_those_of_tiling_all_pairs(spark):
     assert len(expected) > 10
 
 
+@pytest.mark.parametrize("own_tokens", [10, 2], ids=["with text of its own", "nearly all boilerplate"])
+def test_a_shared_template_pairs_up_nothing_but_real_leaks(spark, monkeypatch, own_tokens):
+    template, stored = prose(1, 20), []
+    items = [f"{template} {prose(seed, own_tokens)}" for seed in range(100, 300)]
+    texts = [f"{prose(seed)} {template} {prose(-seed - 1000)}" for seed in range(1000, 1200)]
+    texts += [f"{prose(2)} {items[7]} {prose(3)}", f"{prose(2)} {items[9].removeprefix(template)}"]
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    found = find_overlaps(numbered(spark, texts), frame(spark, ITEM, list(enumerate(items)))).collect()
+
+    assert sorted(row[:3] for row in found) == [(200, 7, 1.0), (201, 9, 1.0)][: 2 if own_tokens == 10 else 1]
+    assert sum(len(candidate["items"]) for candidate in stored[-1].collect()) == len(found)
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark):
     leak = prose(1, 20)
     benchmark = frame(spark, ITEM, [(None, leak), (None, leak), (1, None), (2, ""), (3, "too short")])
