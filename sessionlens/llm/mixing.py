@@ -93,7 +93,10 @@ def assign_positions(
 
 
 def in_training_order(placed: DataFrame) -> DataFrame:
-    """One row per draw, with its ``epoch`` and ``position``, range-partitioned and sorted by position."""
+    """One row per draw, with its ``epoch`` and ``position``, range-partitioned and sorted by position.
+
+    Equal positions are ordered by source, the null source first, and then by the place in the source's queue.
+    """
     draws = placed.select("*", F.posexplode("positions").alias("epoch", "position")).drop("positions")
     return draws.orderBy("position", "source", "offset")
 

@@ -8,13 +8,15 @@ from sessionlens.llm.bpe.codec import round_trip
 from sessionlens.llm.bpe.vocabulary import load_vocabulary
 from sessionlens.llm.chat import Template, format_conversations
 from sessionlens.llm.collocations import mine_collocations
-from sessionlens.llm.columns import WORD, bounded_sample, or_empty
+from sessionlens.llm.columns import WORD, or_empty
 from sessionlens.llm.hard_negatives import mine_hard_negatives
 from sessionlens.llm.reply_trees import chain_replies, turns_as_messages
+from sessionlens.llm.shard_files import Shards, folder_as_shards
 from sessionlens.llm.tables import read_corpus
 from sessionlens.llm.warc.archive import Archive
 from sessionlens.plans.reuse import materialize
 from sessionlens.sources.folders import new_folder
+from sessionlens.sources.tables import table_path
 
 SHARDS = 40
 HOLD_OUT_EVERY = 5
@@ -26,7 +28,7 @@ CURRICULUM = ([(0, 4), (0.5, 3), (1, 2)], [(0, 0.5), (0.5, 1), (1, 1.5)], [(0, 1
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files of ``documents`` resharded into forty of equal size: each document's place, as read back."""
-    shards = reshard_evenly(read_corpus(spark, data_dir, "documents"), output_dir)
+    shards = reshard_evenly(folder_as_shards(spark, table_path(data_dir, "documents")), output_dir)
     return shards.select(
         "doc_id",
         sharding.row_size().alias("size"),
@@ -38,9 +40,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def reshard_evenly(documents: DataFrame, output_dir: str | None = None) -> DataFrame:
-    folder = output_dir or new_folder(documents.sparkSession, "shards")
-    return sharding.reshard(sharding.files_as_shards(documents), SHARDS, folder).rows
+def reshard_evenly(shards: Shards, output_dir: str | None = None) -> DataFrame:
+    return sharding.reshard(shards, SHARDS, output_dir or new_folder(shards.rows.sparkSession, "shards")).rows
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +118,19 @@ def is_held_out() -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model from the documents that are not held out. Labels of harmless ones only serve to estimate the prior.
 
-    The copies of a text count once, in the prior as in the samples. A text is toxic if any copy is labelled so.
+    Near copies count once, in the prior as in the samples. They are toxic if any of them is labelled so.
     """
     settings, unlabelled = toxicity.Training(), documents.where(~is_held_out())
-    ids = materialize(unlabelled.select("doc_id", toxicity.text_id().alias("text_id")))
-    by_text = ids.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id").groupBy("text_id")
-    known = materialize(by_text.agg(F.max("toxic") > 0).toDF("doc_id", "is_toxic"))
-    confirmed = bounded_sample(known.where("is_toxic"), settings.max_toxic, settings.seed).select("doc_id")
-    texts = unlabelled.select(toxicity.text_id().alias("doc_id"), "text")
-    toxic = texts.join(F.broadcast(confirmed), "doc_id", "left_semi")
-    return toxicity.train(toxic, texts, toxicity.estimate_prior(known, ids.select("text_id").distinct()), settings)
+    ids = materialize(unlabelled.select("doc_id", toxicity.text_id().alias("text_id"), toxicity.family()))
+    known = materialize(ids.join(labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic")), "doc_id"))
+    reviewed = known.groupBy("family").agg(F.bool_or("is_toxic").alias("is_toxic"))
+
+    def sampled(rows: DataFrame, max_rows: int) -> DataFrame:
+        winners = F.broadcast(toxicity.sample_families(rows, max_rows, settings.seed))
+        return unlabelled.select(toxicity.text_id().alias("doc_id"), "text").join(winners, "doc_id", "left_semi")
+
+    samples = sampled(known.where("is_toxic"), settings.max_toxic), sampled(ids, settings.max_unlabelled)
+    return toxicity.train(*samples, toxicity.estimate_prior(reviewed, ids.select("family").distinct()), settings)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,23 @@
 
 A minimum-cost flow from the old sizes to the new capacities says how many bytes go from which shard to which.
 Each of its paths becomes the transfer of one block of consecutive rows, and only shards that give or take a block
-are written again. The plan has a few rows per shard, and texts are never shuffled.
+are written again; a manifest names them and the untouched ones. The plan has a few rows per shard, and while Spark
+finds it small enough to broadcast, no text is shuffled.
 """
 
 from collections import Counter
 from collections.abc import Callable, Hashable, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.columns import or_empty
 from sessionlens.llm.flow import Arc, cheapest_flow
+from sessionlens.llm.shard_files import Location, Shards, read_shards, small_table, write_manifest
 from sessionlens.plans.ordered import running
 from sessionlens.plans.reuse import materialize
+from sessionlens.sources.folders import qualified
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -34,7 +35,7 @@ class Transfer(NamedTuple):
 
 
 class Resharding(NamedTuple):
-    """``rows`` is the whole corpus in its new layout: the ``rewritten`` shards and the untouched old ones."""
+    """``rows`` is the whole corpus as its manifest gives it: the ``rewritten`` shards and the untouched ones."""
 
     rows: DataFrame
     transfers: list[Transfer]
@@ -50,26 +51,6 @@ def row_size() -> Column:
     return F.octet_length(or_empty("text")).cast("bigint") + ROW_OVERHEAD_BYTES
 
 
-def files_as_shards(rows: DataFrame) -> DataFrame:
-    """Add ``shard``, the rank of a row's Parquet file by name, and ``slot``, its place in that file.
-
-    Rows that are not simply the contents of files are stored first. Columns with those two names are replaced.
-    """
-    plain = rows.drop("shard", "slot")
-    try:
-        metadata = plain.metadataColumn("_metadata")
-        located = plain.select(F.struct("*"), metadata["file_path"], metadata["row_index"]).toDF("row", "path", "slot")
-    except AnalysisException:
-        return files_as_shards(materialize(plain))
-    files = sorted(located.groupBy("path").agg(F.count("*") == F.max("slot") + 1).collect())
-    if not all(is_whole for _, is_whole in files):
-        return files_as_shards(materialize(plain))
-    paths = pa.array([path for path, _ in files], pa.string())
-    ranks = pa.array(range(len(paths)), pa.int32())
-    numbers = rows.sparkSession.createDataFrame(pa.table({"path": paths, "shard": ranks}))
-    return located.join(F.broadcast(numbers), "path").select("row.*", "shard", "slot")
-
-
 def plan_flows(
     sizes: dict[int, int], capacities: Sequence[int], zone_of: Callable[[int], Hashable] = lambda shard: 0
 ) -> dict[tuple[int, int], int]:
@@ -97,22 +78,22 @@ def plan_flows(
 
 
 def reshard(
-    rows: DataFrame,
+    shards: Shards,
     capacities: int | Sequence[int],
     folder: str,
     zone_of: Callable[[int], Hashable] = lambda shard: 0,
 ) -> Resharding:
     """Fit the rows into new shards, and write those that change to ``folder``, which must not exist yet.
 
-    ``rows`` has a ``text``, a ``shard`` and a ``slot`` that counts from 0 within it, as ``files_as_shards`` and
-    this function return them. ``capacities`` are bytes per new shard, or a number of equally large shards. Slots
-    stay gapless and a shard's rows keep their old order. The old files are left as they are.
+    The rows have a ``text``. ``capacities`` are bytes per new shard, or a number of equally large shards. Slots stay
+    gapless and a shard's rows keep their old order. The old files are left as they are, and an untouched shard is
+    written only if it has no location. ``read_shards`` finds all shards from ``folder`` alone.
 
     Rows are never cut: each goes where its middle byte does, so a shard may miss its capacity by half a row for
     each end of a block, and a very long text may leave a shard empty. Ids and texts play no other part, so
     nulls, copies and repeated rows are placed like all others. Every other column is kept; no rows give no shards.
     """
-    spark = rows.sparkSession
+    rows, spark = shards.rows, shards.rows.sparkSession
     index = materialize(rows.select("shard", "slot", row_size().alias("size")))
     sizes = dict(index.groupBy("shard").sum("size").collect())
     if isinstance(capacities, int):
@@ -120,7 +101,8 @@ def reshard(
     transfers = _whole_rows(index, plan_flows(sizes, capacities, zone_of))
 
     affected = {shard for move in transfers if move.origin != move.target for shard in (move.origin, move.target)}
-    plan = F.broadcast(_table(spark, Transfer._fields, transfers))
+    affected |= sizes.keys() - shards.locations.keys()
+    plan = small_table(spark, dict.fromkeys(Transfer._fields, "int64"), transfers)
     in_block = F.expr("shard = origin AND slot >= origin_slot AND slot < origin_slot + rows")
     packed = rows.select(F.struct("*").dropFields("shard", "slot").alias("row"), "shard", "slot")
     moved = (
@@ -128,12 +110,18 @@ def reshard(
         .join(plan, in_block)
         .selectExpr("row.*", "CAST(target AS int) AS shard", "target_slot + slot - origin_slot AS slot")
     )
-    moved.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
+    written = qualified(spark, f"{folder}/shards")
+    moved.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(written, compression="zstd")
 
-    untouched = packed.where(_shard_in(sizes.keys() - affected)).select("row.*", "shard", "slot")
-    written = spark.read.schema(moved.schema).parquet(folder)
-    rewritten = sorted(affected & {transfer.target for transfer in transfers})
-    return Resharding(untouched.unionByName(written), transfers, rewritten)
+    counts, filled = Counter(), Counter()
+    for transfer in transfers:
+        counts[transfer.target] += transfer.rows
+        filled[transfer.target] += transfer.size
+    rewritten = sorted(affected & counts.keys())
+    known = shards.locations | {shard: Location(f"{written}/shard={shard}", True) for shard in rewritten}
+    layout = Shards(rows, {shard: known[shard] for shard in counts})
+    write_manifest(layout, folder, {shard: (counts[shard], filled[shard]) for shard in counts})
+    return Resharding(read_shards(spark, folder).rows, transfers, rewritten)
 
 
 def _whole_rows(index: DataFrame, flows: dict[tuple[int, int], int]) -> list[Transfer]:
@@ -142,7 +130,7 @@ def _whole_rows(index: DataFrame, flows: dict[tuple[int, int], int]) -> list[Tra
     for origin, target in sorted(flows, key=lambda ends: (ends[0] != ends[1], ends)):
         stretches.append((origin, target, laid[origin], laid[origin] + flows[origin, target]))
         laid[origin] += flows[origin, target]
-    plan = F.broadcast(_table(index.sparkSession, ("origin", "target", "low", "high"), stretches))
+    plan = small_table(index.sparkSession, dict.fromkeys(("origin", "target", "low", "high"), "int64"), stretches)
     blocks = (
         running(index, "end", F.sum, F.col("size"), keys=["shard"], order=["slot"], block=F.expr("slot div 64"))
         .withColumn("middle", F.expr("end - (size + 1) div 2"))
@@ -160,8 +148,3 @@ def _whole_rows(index: DataFrame, flows: dict[tuple[int, int], int]) -> list[Tra
 def _shard_in(shards: set[int]) -> Column:
     """Written as SQL, since ``isin`` would make one call to the JVM per shard."""
     return F.expr(f"shard IN ({', '.join(map(str, sorted(shards)))})") if shards else F.lit(False)
-
-
-def _table(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence[int]]) -> DataFrame:
-    columns = {name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)}
-    return spark.createDataFrame(pa.table(columns))

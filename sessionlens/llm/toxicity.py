@@ -5,13 +5,13 @@ the risk on harmless text can still be estimated: it is the risk on all text, le
 toxic text. A model that drives this difference below zero has begun to memorise, so it is pushed back whenever
 that happens (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-Features are the mentions of terms: words and their stems. Weights cannot be negative, so a toxic remark is not
-diluted by any amount of harmless text around it. A term's effect saturates after a few mentions, so a long text
-does not turn toxic by repeating a faintly suspicious word.
+Features are the mentions of terms, words and their stems, in overlapping passages. A text is as toxic as its worst
+passage, in training as in scoring. So a toxic remark is not diluted by any amount of harmless text around it, and a
+long text does not turn toxic by gathering faintly suspicious words. Weights cannot be negative, and a term's effect
+saturates after a few mentions.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,18 @@ from sessionlens.llm.batches import text_udf
 from sessionlens.llm.columns import bounded_sample, or_empty
 from sessionlens.llm.linear import SparseRows, descend, from_lists, sigmoid, to_lists
 from sessionlens.llm.sequences import Sequences, fold, hash_words, scoped
-from sessionlens.plans.reuse import materialize, materialize_measured
+from sessionlens.plans.reuse import materialize, materialize_measured, release
 
 STEM_BYTES = (4, 6)
 SATURATING_MENTIONS = 3
+# A passage has two strides, and one begins with every stride.
+STRIDE_WORDS = 64
+SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_toxic`` plus ``max_unlabelled`` distinct texts.
+    """The model is fitted on at most ``max_toxic`` plus ``max_unlabelled`` texts, one of each family.
 
     Every term whose excess in the toxic examples has a log-likelihood ratio of ``min_evidence`` gets a weight.
     """
@@ -55,17 +58,17 @@ class ToxicityModel:
         """From 0 to 1, by the whole text and nothing else. A null or empty text gets the lowest score there is."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            rows = _mention_counts(_known_terms(texts, self.terms), self.terms)
-            return pa.array(sigmoid(rows.margins(self.weights)))
+            passages = _Passages(_mentions(texts, self.terms), len(self.terms))
+            return pa.array(sigmoid(passages.worst(self.weights).margins(self.weights)))
 
         return text_udf(scores, "double")(text)
 
 
 def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Training = Training()) -> ToxicityModel:
-    """Fit a model to rows of ``text``. ``prior`` is the toxic share of the distinct unlabelled texts.
+    """Fit a model to rows of ``text``. ``prior`` is the toxic share of the unlabelled families.
 
-    The texts alone decide which of them are sampled, so the model does not depend on the partitioning. The copies
-    of a text count once in each table, or its ordinary words would pass for signs of toxicity. Null texts count as
+    The texts alone decide which of them are sampled, so the model does not depend on the partitioning. A ``family``
+    of copies counts once in each table, or its ordinary words would pass for signs of toxicity. Null texts count as
     empty, and other columns do not count. If either table is empty, nothing is toxic.
     """
     if not 0 <= prior <= 1:
@@ -73,13 +76,13 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
 
     def drawn(rows: DataFrame, max_rows: int, is_toxic: bool) -> DataFrame:
         texts = rows.select(text_id().alias("doc_id"), or_empty("text").alias("text"))
-        winners = bounded_sample(materialize(texts.select("doc_id").distinct()), max_rows, settings.seed)
+        winners = sample_families(texts.select(F.col("doc_id").alias("text_id"), family()), max_rows, settings.seed)
         return texts.join(F.broadcast(winners), "doc_id").distinct().withColumn("is_toxic", F.lit(is_toxic))
 
     examples = drawn(toxic, settings.max_toxic, True).union(drawn(unlabelled, settings.max_unlabelled, False))
-    variety = F.size(F.array_distinct("terms"))
+    sampled, variety = materialize(examples), F.size("terms")
     examples, totals = materialize_measured(
-        examples.select("is_toxic", "lot", text_udf(_term_lists, "array<bigint>")("text").alias("terms")),
+        sampled.select("is_toxic", text_udf(_distinct_terms, "array<bigint>")("text").alias("terms")),
         toxic=F.sum(F.when(F.col("is_toxic"), variety)),
         unlabelled=F.sum(F.when(~F.col("is_toxic"), variety)),
     )
@@ -87,14 +90,15 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: Train
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
     terms = _telling_terms(examples, totals["toxic"] / sum(totals.values()), settings)
 
-    @F.arrow_udf("array<int>")
-    def known(lists: pa.Array) -> pa.Array:
-        return to_lists(_among(Sequences(lists.flatten().to_numpy(), lists.value_lengths().to_numpy()), terms))
+    mentions = text_udf(lambda texts: to_lists(_mentions(texts, terms)), "array<bigint>")("text").alias("mentions")
+    sample = sampled.select("is_toxic", "doc_id", mentions).toArrow()
+    sample = sample.sort_by([("is_toxic", "ascending"), ("doc_id", "ascending")])
+    release(sampled, examples)
+    passages = _Passages(from_lists(sample["mentions"]), len(terms))
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return risk_gradient(passages.worst(weights), sample["is_toxic"].to_numpy(), prior, settings.sparsity, weights)
 
-    sample = examples.select("is_toxic", "lot", F.xxhash64("terms").alias("tie"), known("terms").alias("known"))
-    sample = sample.toArrow().sort_by([(name, "ascending") for name in ("is_toxic", "lot", "tie")])
-    rows = _mention_counts(from_lists(sample["known"]), terms)
-    gradient = partial(_risk_gradient, rows, sample["is_toxic"].to_numpy(), prior, settings.sparsity)
     start = np.append(np.zeros(len(terms)), np.log(prior) - np.log(max(1 - prior, 1e-6)))
     return ToxicityModel(terms, descend(gradient, start, settings.steps, 0.2, np.append(start[:-1], -np.inf)))
 
@@ -104,6 +108,27 @@ def text_id() -> Column:
     return F.xxhash64(or_empty("text"))
 
 
+def family() -> Column:
+    """An id that the near copies of a ``text`` share: the lowest hash of its shingles.
+
+    Two texts have the same with a probability that equals their similarity. One too short for a shingle has its own.
+    """
+
+    def lowest_hashes(texts: list[bytes]) -> pa.Array:
+        (shingles,) = hash_words([text.lower() for text in texts]).grams(SHINGLE_WORDS)
+        lowest, has_one = np.zeros(len(texts), np.int64), shingles.lengths > 0
+        lowest[has_one] = np.minimum.reduceat(shingles.values.view(np.int64), shingles.bounds[:-1][has_one])
+        return pa.array(lowest, mask=~has_one)
+
+    return F.coalesce(text_udf(lowest_hashes, "bigint")("text"), text_id()).alias("family")
+
+
+def sample_families(ids: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """From rows of ``text_id`` and ``family``: as ``doc_id``, one text of each of ``max_rows`` families at most."""
+    firsts = materialize(ids.groupBy("family").agg(F.min("text_id").alias("doc_id")))
+    return bounded_sample(firsts, max_rows, seed).select("doc_id")
+
+
 def estimate_prior(reviewed: DataFrame, documents: DataFrame) -> float:
     """The share of toxic documents, from one row of ``is_toxic`` for each of them that was reviewed.
 
@@ -127,10 +152,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
-def _risk_gradient(
+def risk_gradient(
     rows: SparseRows, is_toxic: np.ndarray, prior: float, sparsity: float, weights: np.ndarray
 ) -> np.ndarray:
-    """The gradient of the prior-corrected risk under the sigmoid loss, with an L1 penalty."""
+    """The gradient of the prior-corrected risk under the sigmoid loss, with an L1 penalty.
+
+    Where the estimated risk on harmless text is negative, it is the gradient of that estimate's negation instead.
+    """
     scores = sigmoid(rows.margins(weights))
     toxic_share = prior * is_toxic / is_toxic.sum()
     harmless_share = ~is_toxic / (~is_toxic).sum() - toxic_share
@@ -149,7 +177,7 @@ def _telling_terms(examples: DataFrame, expected: float, settings: Training) ->
         for count, share in ((hits, expected), (total - hits, 1 - expected))
     )
     telling = (
-        examples.select("is_toxic", F.explode(F.array_distinct("terms")).alias("term"))
+        examples.select("is_toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count_if("is_toxic").alias("hits"), F.count("*").alias("total"))
         .where((hits > total * expected) & (evidence >= settings.min_evidence))
@@ -166,30 +194,39 @@ def _terms(texts: list[bytes]) -> Sequences:
     return Sequences(np.column_stack([words.values, *stems]).ravel().view(np.int64), (1 + len(stems)) * words.lengths)
 
 
-def _saturated(terms: Sequences) -> Sequences:
-    """Each text's terms, less the mentions that add nothing any more."""
-    in_text = scoped(terms.values.astype(np.uint64), terms.owners())
-    _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
-    mentions = np.zeros(len(in_text), np.int64)
-    mentions[firsts] = np.minimum(counts, SATURATING_MENTIONS)
-    return Sequences(np.repeat(terms.values, mentions), terms.totals(mentions))
-
-
-def _term_lists(texts: list[bytes]) -> pa.Array:
-    return to_lists(_saturated(_terms(texts)))
-
-
-def _among(found: Sequences, terms: np.ndarray) -> Sequences:
-    """The places in the sorted ``terms`` of those found there."""
-    is_known = pc.is_in(pa.array(found.values), pa.array(terms)).to_numpy(zero_copy_only=False)
-    places = np.searchsorted(terms, found.values[is_known]).astype(np.int32)
-    return Sequences(places, found.totals(is_known.astype(np.int64)))
-
-
-def _known_terms(texts: list[bytes], terms: np.ndarray) -> Sequences:
-    return _saturated(_among(_terms(texts), terms))
-
-
-def _mention_counts(places: Sequences, terms: np.ndarray) -> SparseRows:
-    """A row per text and a column per term. A place that is listed several times adds up."""
-    return SparseRows(places, np.ones(len(places.values), np.float32), len(terms))
+def _distinct_terms(texts: list[bytes]) -> pa.Array:
+    terms = _terms(texts)
+    is_first = np.zeros(len(terms.values), bool)
+    is_first[np.unique(scoped(terms.values.view(np.uint64), terms.owners()), return_index=True)[1]] = True
+    return to_lists(Sequences(terms.values[is_first], terms.totals(is_first.astype(np.int64))))
+
+
+def _mentions(texts: list[bytes], terms: np.ndarray) -> Sequences:
+    """Each mention of one of the sorted ``terms``: the number of its stride in the upper 32 bits, and the term's."""
+    found = _terms(texts)
+    places = np.flatnonzero(pc.is_in(pa.array(found.values), pa.array(terms)).to_numpy(zero_copy_only=False))
+    counts = np.diff(np.searchsorted(places, found.bounds))
+    strides = (places - np.repeat(found.bounds[:-1], counts)) // (STRIDE_WORDS * (1 + len(STEM_BYTES)))
+    return Sequences(strides << 32 | np.searchsorted(terms, found.values[places]), counts)
+
+
+class _Passages:
+    """The saturated mentions in all passages of some texts: a row per passage and a column per term."""
+
+    def __init__(self, mentions: Sequences, width: int):
+        owners, strides, terms = mentions.owners(), mentions.values >> 32, mentions.values % 2**32
+        counts = np.ones(len(mentions.lengths), np.int64)
+        np.maximum.at(counts, owners, strides)
+        self._texts = Sequences(np.arange(counts.sum()), counts)
+        # Passage p of a text has its strides p and p + 1.
+        cells = (self._texts.bounds[owners] + strides) << 32 | terms
+        cells = np.concatenate([cells[strides < counts[owners]], cells[strides > 0] - 2**32])
+        cells, times = np.unique(cells, return_counts=True)
+        columns = Sequences(cells % 2**32, np.bincount(cells >> 32, minlength=counts.sum()))
+        self._rows = SparseRows(columns, times.clip(max=SATURATING_MENTIONS).astype(np.float32), width)
+
+    def worst(self, weights: np.ndarray) -> SparseRows:
+        """The row of each text's passage with the highest margin; of several, the first."""
+        margins, firsts = self._rows.margins(weights), self._texts.bounds[:-1]
+        highest = np.flatnonzero(margins == np.repeat(np.maximum.reduceat(margins, firsts), self._texts.lengths))
+        return self._rows.take(highest[np.searchsorted(highest, firsts)])

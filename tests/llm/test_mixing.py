@@ -103,3 +103,9 @@ def test_no_documents_give_no_mix(spark):
 def test_impossible_schedules_are_refused(knots):
     with pytest.raises(ValueError, match="schedule"):
         schedule(knots)
+
+
+def test_tied_positions_are_ordered_by_source(spark):
+    rows = documents(spark, [(1, "x", "b"), (2, "x", None), (3, "x", "a")])
+    mixed = mix(rows, rotating_schedules(rows, [[(0, 1), (1, 1)]]), Budget(volume=2))
+    assert [row.source for row in mixed.collect()] == [None, "a", "b"] * 2

@@ -1,9 +1,12 @@
 # Every key, token and password in this file is made up for the test.
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens.llm.secret_scan import find_secrets, label_samples, train
 from tests.llm.corpus import documents, executed_plan, frame, numbered, prose, with_clashing_columns
@@ -89,3 +92,24 @@ def test_an_empty_corpus_trains_models_that_report_nothing(spark):
     models = train(label_samples(documents(spark, [])))
     assert secrets_of(spark, models, []) == []
     assert secrets_of(spark, models, ["Zq8XkP2vTn7RbW4yHc9J"]) == [[]]
+
+
+def test_a_score_is_the_mean_log_ratio_of_the_two_models_transitions(spark):
+    keys = ["q7Zp+Xw2Lm9/Rt4", "Hs8_kD3vN0yB", "aa"]
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/", "+"]
+
+    def probability(samples: list[str], first: str, second: str) -> float:
+        origin, target = (next(members for members in classes if it in members) for it in (first, second))
+        from_class = [pair for sample in samples for pair in pairwise(sample) if pair[0] in origin]
+        by_class = (sum(after in target for _, after in from_class) + 1) / (len(from_class) + 5) / len(target)
+        followers = [after for before, after in from_class if before == first]
+        return 0.3 * by_class + 0.7 * (followers.count(second) + by_class) / (len(followers) + 1)
+
+    def score(token: str) -> float:
+        ratios = [probability(keys, *pair) / probability(IDENTIFIERS, *pair) for pair in pairwise(token)]
+        return sum(map(math.log, ratios)) / len(ratios)
+
+    samples = frame(spark, {"sample": "string", "is_random": "bool"}, [(it, it in keys) for it in keys + IDENTIFIERS])
+    tokens = ["setAccountName", "Zp+Xw2_kD3", "zz", "+9"]
+    (scores,) = spark.range(1).select(train(samples).scores(F.lit(tokens))).first()
+    assert scores == pytest.approx(list(map(score, tokens)), abs=0.01)

@@ -1,11 +1,15 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionlens.llm.sharding import files_as_shards, plan_flows, reshard
+from sessionlens.llm.shard_files import Shards, folder_as_shards, read_shards, runs_as_shards
+from sessionlens.llm.sharding import plan_flows, reshard
+from sessionlens.plans.reuse import release, tracking_tables
 from tests.llm.corpus import documents, frame, with_clashing_columns
 
 SHARDED = {"doc_id": "int64", "text": "string", "shard": "int32", "slot": "int64"}
@@ -42,19 +46,54 @@ def test_too_little_capacity_is_refused():
 
 
 def test_only_shards_that_give_or_take_are_written(spark, tmp_path):
-    counts = [10, 14, 6, 3]
-    rows = [(100 * shard + slot, "x" * 84, shard, slot) for shard in range(4) for slot in range(counts[shard])]
+    old = tmp_path / "old 100%"
+    old.mkdir()
+    for shard, count in enumerate([10, 14, 6, 3]):
+        rows = [{"doc_id": 100 * shard + slot, "text": "x" * 84, "slot": "other"} for slot in range(count)]
+        pq.write_table(pa.Table.from_pylist(rows), old / f"[{shard}].parquet")
 
-    result = reshard(frame(spark, SHARDED, rows), [1000, 1000, 1300], str(tmp_path / "new"))
+    result = reshard(folder_as_shards(spark, str(old)), [1000, 1000, 1300], str(tmp_path / "new"))
 
     assert (result.moved_bytes, result.rewritten) == (700, [1, 2])
-    assert sorted(path.name for path in (tmp_path / "new").glob("shard=*")) == ["shard=1", "shard=2"]
+    assert sorted(path.name for path in tmp_path.glob("new/shards/shard=*")) == ["shard=1", "shard=2"]
     assert {shard: [row.doc_id for row in rows] for shard, rows in by_shard(result.rows).items()} == {
         0: [*range(10)],
         1: [*range(100, 110)],
         2: [*range(110, 114), *range(200, 206), *range(300, 303)],
     }
-    assert reshard(result.rows, [1000, 1000, 1300], str(tmp_path / "same")).rewritten == []
+    again = reshard(read_shards(spark.newSession(), str(tmp_path / "new")), [1000, 1000, 1300], str(tmp_path / "same"))
+    assert again.rewritten == [] and by_shard(again.rows) == by_shard(result.rows)
+
+
+def test_each_row_goes_where_the_flow_sends_its_middle_byte(spark, tmp_path):
+    chance = random.Random(1)
+    places = [(shard, slot) for shard in range(6) for slot in range(chance.randint(1, 90))]
+    rows = [(doc_id, "x" * chance.randint(0, 60), *place) for doc_id, place in enumerate(places)]
+    sizes = {shard: sum(len(row[1]) + 16 for row in rows if row[2] == shard) for shard in range(6)}
+    capacities = [sum(sizes.values()) // part for part in (9, 2, 30, 2)]
+    # The target of every byte of every old shard, those that stay first.
+    targets, expected = defaultdict(list), defaultdict(list)
+    for (origin, target), amount in sorted(plan_flows(sizes, capacities).items(), key=lambda it: (len(set(it[0])), it)):
+        targets[origin] += [target] * amount
+    for doc_id, text, shard, _ in rows:
+        expected[targets[shard][(len(text) + 16) // 2]].append(doc_id)
+        del targets[shard][: len(text) + 16]
+
+    result = reshard(Shards(frame(spark, SHARDED, rows), {}), capacities, str(tmp_path / "new"))
+
+    assert {shard: [row.doc_id for row in rows] for shard, rows in by_shard(result.rows).items()} == expected
+
+
+def test_untouched_shards_that_lie_only_in_scratch_are_written_too(spark, tmp_path):
+    even = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "'same' AS text")
+    with tracking_tables() as scratch:
+        assert reshard(runs_as_shards(even, 4), 4, str(tmp_path / "new")).moved_bytes == 0
+    release(*scratch)
+
+    stored = read_shards(spark.newSession(), str(tmp_path / "new")).rows
+    assert sorted(stored.collect()) == [(it, "same", it, it // 100, it % 100) for it in range(400)]
+    with pytest.raises(FileNotFoundError):
+        read_shards(spark, str(tmp_path))
 
 
 def test_files_become_even_shards_and_keep_every_odd_row(spark, tmp_path):
@@ -64,7 +103,7 @@ def test_files_become_even_shards_and_keep_every_odd_row(spark, tmp_path):
     corpus = with_clashing_columns(documents(spark, rows), "origin", "target", "rows")
     with_clashing_columns(corpus, "shard", "slot").repartition(3).write.parquet(str(tmp_path / "old"))
 
-    result = reshard(files_as_shards(spark.read.parquet(str(tmp_path / "old"))), 7, str(tmp_path / "new"))
+    result = reshard(folder_as_shards(spark, str(tmp_path / "old")), 7, str(tmp_path / "new"))
 
     shards = by_shard(result.rows)
     sizes = [sum(len((row.text or "").encode()) + 16 for row in shards[shard]) for shard in range(7)]
@@ -78,11 +117,11 @@ def test_filtered_rows_get_gapless_slots_and_a_long_text_stays_whole(spark, tmp_
     documents(spark, rows).write.parquet(str(tmp_path / "old"))
     filtered = spark.read.parquet(str(tmp_path / "old")).where("doc_id % 2 = 0")
 
-    shards = by_shard(reshard(files_as_shards(filtered), 4, str(tmp_path / "new")).rows)
+    shards = by_shard(reshard(runs_as_shards(filtered, 4), 4, str(tmp_path / "new")).rows)
 
     assert sorted(row[:2] for rows in shards.values() for row in rows) == rows[::2]
 
 
 def test_no_rows_give_no_shards(spark, tmp_path):
-    result = reshard(files_as_shards(documents(spark, [])), 4, str(tmp_path / "new"))
+    result = reshard(runs_as_shards(documents(spark, []), 4), 4, str(tmp_path / "new"))
     assert (result.rows.collect(), result.transfers) == ([], [])

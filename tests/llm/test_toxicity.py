@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from sessionlens.llm.columns import bounded_sample
-from sessionlens.llm.toxicity import Training, drop_toxic, estimate_prior, score_toxicity, train
+from sessionlens.llm.linear import SparseRows
+from sessionlens.llm.sequences import Sequences
+from sessionlens.llm.toxicity import Training, drop_toxic, estimate_prior, risk_gradient, score_toxicity, train
 from tests.llm.corpus import documents, frame, numbered, prose, with_clashing_columns
 
 # Made-up words that stand in for abuse.
@@ -50,6 +52,37 @@ def test_further_mentions_raise_the_score_until_they_saturate(spark, model):
     assert scores[0] < scores[1] < scores[2] < scores[3] == scores[4]
 
 
+def test_a_text_scores_as_its_worst_passage(spark, model):
+    chance = random.Random(2)
+    tokens = [chance.choices(["grubs", "snort", "quoz", "fine"], [1, 1, 1, 150], k=size) for size in range(1, 900, 41)]
+    passages = [(it, " ".join(text[at : at + 128])) for it, text in enumerate(tokens) for at in range(0, len(text), 64)]
+
+    whole = score_toxicity(numbered(spark, list(map(" ".join, tokens))), model).select("doc_id", "score")
+
+    worst = score_toxicity(documents(spark, passages), model).groupBy("doc_id").max("score")
+    assert dict(whole.collect()) == pytest.approx(dict(worst.collect()))
+    assert whole.select("score").distinct().count() > 4
+
+
+@pytest.mark.parametrize(("toxic_weight", "is_negative"), [(0.1, False), (6.0, True)])
+def test_the_gradient_is_that_of_the_plain_risk_on_both_branches(toxic_weight, is_negative):
+    is_toxic, prior = np.arange(30) < 10, 0.4
+    features = np.column_stack([is_toxic, np.random.default_rng(3).integers(0, 4, (30, 2))]).astype(float)
+    weights = np.array([toxic_weight, 0.2, 0.1, -2.0])
+
+    def risks(at: np.ndarray) -> tuple[float, float]:
+        scores = 1 / (1 + np.exp(-(features @ at[:-1] + at[-1])))
+        return prior * np.mean(1 - scores[is_toxic]), np.mean(scores[~is_toxic]) - prior * np.mean(scores[is_toxic])
+
+    def objective(at: np.ndarray) -> float:
+        return -risks(at)[1] if is_negative else sum(risks(at))
+
+    rows = SparseRows(Sequences(np.tile(np.arange(3), 30), [3] * 30), features.ravel(), 3)
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert (risks(weights)[1] < 0) == is_negative
+    assert risk_gradient(rows, is_toxic, prior, 0, weights) == pytest.approx(slopes, abs=1e-8)
+
+
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     again = train(rows_of(spark, range(0, 1500, 15)).repartition(3), rows_of(spark, range(1499, -1, -1)), prior=0.2)
     assert np.array_equal(again.terms, model.terms) and np.array_equal(again.weights, model.weights)
@@ -58,7 +91,8 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
 def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
     # Made-up abuse: 60 vocabularies of 50 words, each used by 15 documents.
     slurs = [" ".join(f"x{number:03x}" for number in range(start, start + 50)) for start in range(0, 3000, 50)]
-    toxic = [f"{prose(seed, 5)} {slurs[seed % 60]}" for seed in range(900)]
+    # Each uses them in an order of its own, or they would be near copies and count once.
+    toxic = [" ".join([prose(it, 5), *random.Random(it).sample(slurs[it % 60].split(), 50)]) for it in range(900)]
     unlabelled = [*toxic[:120], *map(prose, range(2280))]
 
     model = train(numbered(spark, toxic), numbered(spark, unlabelled), prior=0.05)
