@@ -1,41 +1,57 @@
 """From raw documents to training shards: toxicity, near copies, benchmark leaks, the mix, and sharding.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the side
-tables ``labels`` and ``benchmark``. Stages return every column of their input unchanged, whatever its name, and
-no rows for no rows. The operators that they call say what happens to nulls, repeated rows and very long texts.
+tables ``labels`` and ``benchmark``. Stages work on whole texts, however long, and give no rows for no rows. They
+return every column of their input unchanged, whatever its name; only the last replaces the three that it adds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.llm import decontamination, mixing, simhash, toxicity
-from sessionlens.llm.queries import CURRICULUM, reshard_evenly, toxicity_model
+from sessionlens.llm.queries import CURRICULUM, SHARDS, reshard_evenly, toxicity_model
+from sessionlens.llm.shard_files import runs_as_shards
 from sessionlens.llm.tables import read_corpus
 from sessionlens.plans.reuse import materialize, release, tracking_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the confirmed toxic documents rejects. Null and empty texts stay, as do repeated rows."""
+    """Drop what a model of the confirmed toxic documents rejects.
+
+    A long text is judged by its worst passage. Null and empty texts stay, and repeated rows share their verdict.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the lowest id. Null and blank texts are one group."""
+    """Keep one row of each group of near copies, that with the lowest id.
+
+    Every shingle of a long text counts. Null and blank texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=4, max_distance=4))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text gives away a benchmark item, in any order of its parts. Null texts stay."""
+    """Drop the rows whose text gives away a benchmark item, in any order of its parts.
+
+    One leak anywhere in a long text is enough. Null and empty texts stay, and repeated rows share their verdict.
+    """
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows in training order, each once for every time that it is drawn. Texts without words never are."""
+    """The rows in training order, each once for every time that it is drawn.
+
+    A long text is drawn whole and one without words never. Repeated rows are drawn each on its own.
+    """
     return mixing.mix(docs, mixing.rotating_schedules(docs, CURRICULUM))
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows in forty shards of equal size, with ``shard`` and ``slot`` in place of any columns of those names."""
-    return reshard_evenly(docs)
+    """All rows in forty shards of equal size, with their ``position`` in the training order, ``shard`` and ``slot``.
+
+    These replace any columns of the same names. A long text is never cut; nulls and repeats are placed like the rest.
+    """
+    return reshard_evenly(runs_as_shards(docs, SHARDS))
 
 
 STAGES = [
