@@ -1,6 +1,9 @@
 """The ready-made queries and the pipeline on whole data folders: the given one, odd rows, and empty tables."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import combinations
 from pathlib import Path
 from zlib import crc32
 
@@ -10,11 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from sessionlens.llm import queries
+from sessionlens.llm import queries, toxicity
 from sessionlens.llm.tables import CORPUS_TABLES, read_corpus
 from sessionlens.plans.reuse import materialize
 from tests.comparing import assert_rows
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import frame, numbered, prose, split, with_clashing_columns
+from tests.llm.test_mixing import targets_by_resharing
+from tests.llm.test_quality import plain_counts
+from tests.llm.test_secret_scan import by_plain_rules
+from tests.llm.test_simhash import distance, lowest_by_search, plain_fingerprint
 
 QUERIES = [
     queries.balanced_shards,
@@ -26,6 +33,7 @@ QUERIES = [
     queries.benchmark_contamination,
     queries.quality_verdicts,
     queries.archived_pages,
+    queries.token_round_trip,
 ]
 ITEM = prose(-5000, 30)
 CLEAN = [(it, prose(it, 80), "en", f"source{it % 4}" if it % 7 else None) for it in range(400)]
@@ -82,6 +90,95 @@ def test_query_gives_what_its_sql_states(spark, request, query, sql, tables):
     assert_rows(result, expected.fetchall())
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+class TestReportsEqualPlainPython:
+    @pytest.fixture
+    def given(self, spark, medium_dir) -> list:
+        return read_corpus(spark, medium_dir, "documents").fillna("", "text").collect()
+
+    def test_shards(self, spark, medium_dir, given):
+        rows = queries.balanced_shards(spark, medium_dir).collect()
+        encoded = {row.doc_id: row.text.encode() for row in given}
+        expected = [(doc_id, len(raw) + 16, crc32(raw), "bytes") for doc_id, raw in encoded.items()]
+        assert_rows([row[:4] for row in rows], expected)
+        largest, mean = max(row.size for row in rows), sum(row.size for row in rows) / 40
+        for shard in ([row for row in rows if row.shard == number] for number in range(40)):
+            assert sorted(row.slot for row in shard) == list(range(len(shard)))
+            assert abs(sum(row.size for row in shard) - mean) <= largest
+
+    def test_fingerprints_and_groups(self, spark, medium_dir, given):
+        prints = {row.doc_id: plain_fingerprint(row.text) for row in given}
+        lowest = lowest_by_search(prints, [it for it in combinations(prints, 2) if distance(*map(prints.get, it)) <= 4])
+        expected = [(doc_id, f"{prints[doc_id]:016x}", lowest[doc_id]) for doc_id in prints]
+        assert_rows(queries.simhash_groups(spark, medium_dir), expected)
+
+    def test_mix(self, spark, medium_dir, given):
+        report, sizes, taken = {row.doc_id: row for row in queries.curriculum_mix(spark, medium_dir).collect()}, {}, {}
+        for source in sorted({row.source for row in given}):
+            sizes[source] = sum(len(split(row.text)) for row in given if row.source == source)
+            taken[source] = sum(report[row.doc_id].taken for row in given if row.source == source)
+        targets = targets_by_resharing(sizes, {source: [3, 1, 2][place % 3] for place, source in enumerate(sizes)})
+        for row in given:
+            size = len(split(row.text))
+            assert report[row.doc_id][1:4] == pytest.approx((size, sizes[row.source], targets[row.source]))
+            assert report[row.doc_id].taken in (0, size, 2 * size)
+        assert taken == pytest.approx(targets, abs=max(row.size for row in report.values()) / 2)
+
+    def test_secrets(self, spark, medium_dir, given):
+        report = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
+        for row in given:
+            spans = [":".join(map(str, secret)) for secret in by_plain_rules(row.text)]
+            counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+            assert report[row.doc_id][1:5] == (*counts, digest(",".join(spans)))
+            assert [it for it in report[row.doc_id].spans.split(",") if it and not it.startswith("random")] == spans
+
+    def test_contamination(self, spark, medium_dir, given):
+        items = [" ".join(split(row.text)).lower() for row in read_corpus(spark, medium_dir, "benchmark").collect()]
+        texts = {row.doc_id: " ".join(split(row.text)).lower() for row in given}
+        expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
+        assert_rows(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated"), expected)
+
+    def test_quality_counts(self, spark, medium_dir, given):
+        counts = queries.quality_verdicts(spark, medium_dir).drop("kept", "probability")
+        assert_rows(counts, [(row.doc_id, *plain_counts(row.text)) for row in given])
+
+    def test_chat(self, spark, medium_dir):
+        table, conversations, expected = read_corpus(spark, medium_dir, "conversations"), defaultdict(list), []
+        for row in sorted(table.fillna("").collect()):
+            conversations[row.conv_id].append(row)
+        for conv_id, turns in conversations.items():
+            trained = "".join(turn.text for turn in turns if turn.role == "assistant")
+            lines = "".join(f"{turn.role}\n{turn.text}\n" for turn in turns)
+            expected.append((conv_id, len(turns), digest(lines), len(trained), digest(trained)))
+        assert_rows(queries.chat_round_trip(table).drop("formatted_chars"), expected)
+
+
+def test_toxicity_depends_neither_on_length_nor_on_near_copies(spark, large_dir):
+    documents, labels = (read_corpus(spark, large_dir, name) for name in ("documents", "labels"))
+    longest = documents.join(labels.where("toxic = 1"), "doc_id").orderBy("n_chars", ascending=False).first().text
+    copies = frame(spark, {"doc_id": "int64", "text": "string"}, [(-it, f"{longest} w{it}") for it in range(1, 151)])
+    model = queries.toxicity_model(
+        documents.unionByName(copies, allowMissingColumns=True),
+        labels.union(spark.range(-60, 0).selectExpr("id", "NULL", "1")),
+    )
+    labelled = documents.join(labels, "doc_id").withColumn("held_out", queries.is_held_out())
+    scored = toxicity.score_toxicity(labelled, model).orderBy("doc_id").collect()
+    found = [row.score >= 0.5 for row in scored if row.held_out and row.toxic]
+    assert sum(found) >= 0.9 * len(found)
+
+    chance, harmless = random.Random(1), [row.text for row in scored if not row.toxic and row.score < 0.5]
+    worst = max(scored, key=lambda row: row.score).text
+    # These make texts of about 20,000 and 80,000 words.
+    for parts in (55, 210):
+        joined = [" ".join(chance.sample(harmless, parts)) for _ in range(40)]
+        kept = toxicity.drop_toxic(numbered(spark, [f"{joined[0]} {worst} {joined[1]}", *joined]), model)
+        kept = {row.doc_id for row in kept.select("doc_id").collect()}
+        assert len(kept) >= 38 and 0 not in kept
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).join(read_corpus(spark, large_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
@@ -121,7 +218,7 @@ def test_quality_is_recognised_in_held_out_documents(spark, medium_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
-    results = [with_clashing_columns(read_corpus(spark, odd_corpus, "documents"))]
+    results = [with_clashing_columns(read_corpus(spark, odd_corpus, "documents"), "shard", "slot")]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], odd_corpus)))
 
@@ -132,7 +229,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
     assert distinct - clean == Counter(LEAKS)
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
     assert sharded == mixed
-    assert [it.columns for it in results[1:]] == [*[results[0].columns] * 4, [*results[0].columns, "shard", "slot"]]
+    columns, added = results[0].columns, ["position", "shard", "slot"]
+    assert [it.columns for it in results[1:]] == [*[columns] * 4, [*(it for it in columns if it not in added), *added]]
+
+
+def test_the_shards_give_back_the_order_of_the_mix(spark, medium_dir, like_a_cluster):
+    mixed = corpus_pipeline.mix_sources(spark, read_corpus(spark, medium_dir, "documents"), medium_dir)
+    stored = materialize(mixed)
+
+    rows = corpus_pipeline.write_shards(spark, stored, medium_dir).orderBy("position").collect()
+
+    assert len(stored.inputFiles()) > 4
+    assert [(row.position, row.doc_id) for row in rows] == list(enumerate(row.doc_id for row in mixed.collect()))
+    assert sum(abs(row.shard / 40 - row.position / len(rows)) < 0.1 for row in rows) > 0.85 * len(rows)
 
 
 def test_the_pipeline_fills_all_shards_and_accepts_empty_tables(spark, medium_dir, tmp_path):
