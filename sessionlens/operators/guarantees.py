@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.numbers import to_cents
-from sessionlens.graph import components, cycles, paths
+from sessionlens.graph import components, cycles, feedback, paths
 from sessionlens.graph.edges import both_ways, vertices
 from sessionlens.operators import ledger
 from sessionlens.plans.reuse import materialize
@@ -120,6 +120,24 @@ def circle_cover(
     return totals.where("companies > 1")
 
 
+def release_plan(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
+    """Each link inside a circle with the ``amount`` of its guarantees, and whether it is to be ``released``.
+
+    The kept links form no circle, but would with any one of the released. These hold at most half of a circle's
+    amount. Null and negative amounts count as nothing. Links are weighed in decimals, whose sums do not depend on the
+    order of the rows, so neither does the plan.
+    """
+    amount = F.greatest("amount", F.lit(0.0))
+    weight = F.least(amount, F.lit(1e21)).cast("decimal(28, 6)")
+    links = edges.where("src <> dst").groupBy("src", "dst").agg(F.sum(amount), F.sum(weight))
+    links = links.toDF("src", "dst", "amount", "weight")
+    links = materialize(feedback.inside_circles(links, circles or components.circle_members(edges)))
+    released = feedback.feedback_links(links).withColumn("released", F.lit(True))
+    return links.join(released, ["src", "dst"], "left").selectExpr(
+        "component AS cycle_id", "src AS src_id", "dst AS dst_id", "amount", "released IS TRUE AS released"
+    )
+
+
 def _inside_components(edges: DataFrame, circles: DataFrame | None) -> DataFrame:
     inside = with_components(edges, circles).where("src_component = dst_component")
     return inside.withColumnRenamed("src_component", "cycle_id").drop("dst_component")

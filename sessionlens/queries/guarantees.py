@@ -11,7 +11,8 @@ from sessionlens.graph.component_index import ComponentIndex
 from sessionlens.graph.edges import vertices
 from sessionlens.operators import guarantees, ledger
 from sessionlens.queries import shared_sql as sql
-from sessionlens.sources.tables import read_table
+from sessionlens.sources.folders import new_folder
+from sessionlens.sources.tables import read_table, write_table
 
 CYCLE_VIEW = "guarantee_cycles"
 
@@ -148,6 +149,15 @@ FROM labels WHERE id = component AND size > 1
 """
 
 
+def guarantee_circle_release_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Write which guarantees to give up so that no circle remains, and return them beside those that stay."""
+    plan = guarantees.release_plan(*_network(spark, data_dir, index_dir))
+    write_table(plan.where("released").drop("released"), f"{output_dir or new_folder(spark, 'release')}/released_links")
+    return plan
+
+
 def guarantee_short_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual mutual, three-way and four-way guarantee circles with their weakest link."""
     return guarantees.short_circles(_edges(spark, data_dir))
