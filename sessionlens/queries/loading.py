@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.charsets import UTF_8
 from sessionlens.functions.id_lists import comma_joined
 from sessionlens.jobs.action_load import LineLoader, Quarantine, action_table, backfill
 from sessionlens.jobs.text_export import TextExport
@@ -119,10 +120,10 @@ FROM actions GROUP BY date
 
 
 def delimited_text_export_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, append: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, append: bool = False, charset: str = UTF_8
 ) -> DataFrame:
     """Export the action, user and product tables as delimited text, and return the lines that the folders hold."""
-    export = TextExport(spark, output_dir or new_folder(spark, "text-export"))
+    export = TextExport(spark, output_dir or new_folder(spark, "text-export"), charset)
     export.write({name: read_table(spark, data_dir, name) for name in SHOP_TABLES}, append)
     return stack(export.lines(name).select(F.lit(name).alias("source_table"), "line") for name in SHOP_TABLES)
 
@@ -140,9 +141,11 @@ DELIMITED_TEXT_EXPORT_JOB_SQL = " UNION ALL ".join(
 )
 
 
-def delimited_text_io(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delimited_text_io(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, charset: str = UTF_8
+) -> DataFrame:
     """Export the action table as delimited text and read it back as typed rows."""
-    export = TextExport(spark, output_dir or new_folder(spark, "text-export"))
+    export = TextExport(spark, output_dir or new_folder(spark, "text-export"), charset)
     export.write({"user_visit_action": read_table(spark, data_dir, "user_visit_action")})
     return export.read("user_visit_action")
 
