@@ -17,6 +17,7 @@ from sessionlens.sources.versioned import VersionedTable
 _LINK = ["src", "dst"]
 # Links and labels share a table, so that one write changes both. A label's row has the vertex and no ``dst``.
 _ROW = {"src": "bigint", "dst": "bigint", "is_present": "boolean", "component": "bigint"}
+_LINKS, _LABELS = range(2)
 
 
 class ComponentIndex:
@@ -26,10 +27,10 @@ class ComponentIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, _ROW, _LINK)
+        self.table = VersionedTable(spark, folder, _ROW, _LINK, part=f"IF(dst IS NULL, {_LABELS}, {_LINKS})")
 
     def links(self) -> DataFrame:
-        return self.table.read().where("is_present").select(*_LINK)
+        return self.table.read([_LINKS]).where("is_present").select(*_LINK)
 
     def members(self) -> DataFrame:
         """What ``circle_members`` gives for the stored links."""
@@ -45,7 +46,7 @@ class ComponentIndex:
         return self._apply(_absent(given, stored, is_present=True).union(_absent(stored, given, is_present=False)))
 
     def _labels(self) -> DataFrame:
-        return self.table.read().where("component IS NOT NULL").selectExpr("src AS id", "component")
+        return self.table.read([_LABELS]).where("component IS NOT NULL").selectExpr("src AS id", "component")
 
     def _apply(self, changes: DataFrame) -> int:
         with tracking_tables() as scratch:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.graph.edges import join_at
-from sessionlens.plans.reuse import materialize, materialize_measured, release
+from sessionlens.plans.reuse import materialize_counted, materialize_measured, release
 
 FORWARD, BACKWARD, MUTUAL = 1, 2, 3
 
@@ -46,7 +46,9 @@ def to_links(pairs: DataFrame) -> DataFrame:
 
 def contract(pairs: DataFrame) -> Contraction:
     """One round, stored. It about halves a long chain or ring, and swallows most short ones whole."""
-    hosts = materialize(_hosts(_parents(pairs)))
+    hosts, survivors = materialize_counted(_hosts(_parents(pairs)))
+    if not survivors:
+        return Contraction(pairs.limit(0), 0, hosts.selectExpr("id", "host", "host AS witness"))
     moved = pairs
     for end in ("one", "other"):
         moved = join_at(moved, end, hosts.toDF("id", f"{end}_host", f"{end}_next", f"{end}_trail"))

@@ -6,11 +6,15 @@ companies that all reach each other along edges, named by its lowest code. One o
 Functions that take ``circles``, the result of ``components.circle_members``, work it out if it is not given.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.numbers import to_cents
 from sessionlens.graph import components, cycles, feedback, paths
+from sessionlens.graph.component_index import ComponentIndex
 from sessionlens.graph.edges import both_ways, vertices
 from sessionlens.operators import ledger
 from sessionlens.plans.reuse import materialize
@@ -120,6 +124,22 @@ def circle_cover(
     return totals.where("companies > 1")
 
 
+def circles_by_amount(edges: DataFrame, floors: Sequence[float], index: ComponentIndex) -> DataFrame:
+    """For each ``min_amount`` among the floors, the members of the circles that guarantees of at least as much form.
+
+    A circle that holds at a high floor is tied by large guarantees alone. The index starts from those and takes in the
+    smaller ones band by band, so no circle is searched for twice.
+    """
+    amount, floors, tiers = F.col("amount"), sorted(set(floors), reverse=True), []
+    for ceiling, floor in pairwise([None, *floors]):
+        if ceiling is None:
+            index.refresh(edges.where(amount >= floor))
+        else:
+            index.add(edges.where((amount >= floor) & (amount < ceiling)))
+        tiers.append(index.members().select(F.lit(float(floor)), "id", "component", "size"))
+    return stack(tier.toDF("min_amount", "company_id", "cycle_id", "companies") for tier in tiers)
+
+
 def release_plan(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """Each link inside a circle with the ``amount`` of its guarantees, and whether it is to be ``released``.
 

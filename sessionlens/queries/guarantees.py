@@ -4,17 +4,21 @@ The queries that need its circles can share them: given an ``index_dir``, each b
 folder up to date with the guarantees and reads the circles from there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.graph import communities, components, cores, rank, reach
 from sessionlens.graph.component_index import ComponentIndex
 from sessionlens.graph.edges import vertices
 from sessionlens.operators import guarantees, ledger
+from sessionlens.plans.reuse import materialize
 from sessionlens.queries import shared_sql as sql
-from sessionlens.sources.folders import new_folder
+from sessionlens.sources.folders import ScratchFolder, new_folder
 from sessionlens.sources.tables import read_table, write_table
 
 CYCLE_VIEW = "guarantee_cycles"
+AMOUNT_FLOORS = (1_000_000, 100_000, 0)
 
 _GRAPH = """
 edges AS (
@@ -149,6 +153,22 @@ FROM labels WHERE id = component AND size > 1
 """
 
 
+def guarantee_circles_by_amount(
+    spark: SparkSession, data_dir: str, floors: Sequence[float] = AMOUNT_FLOORS
+) -> DataFrame:
+    """The circles that still hold when guarantees below each of several amounts are disregarded."""
+    index = ComponentIndex(spark, ScratchFolder(spark).location)
+    return guarantees.circles_by_amount(_edges(spark, data_dir), floors, index)
+
+
+GUARANTEE_CIRCLES_BY_AMOUNT_SQL = " UNION ALL ".join(
+    f"""(WITH RECURSIVE {_COMPONENTS.replace("WHERE src_code", f"WHERE amount >= {floor} AND src_code")}
+    SELECT {floor}::DOUBLE AS min_amount, id AS company_id, component AS cycle_id, size AS companies
+    FROM labels WHERE size > 1)"""
+    for floor in AMOUNT_FLOORS
+)
+
+
 def guarantee_circle_release_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
 ) -> DataFrame:
@@ -272,4 +292,4 @@ def _network(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple
         return edges, components.circle_members(edges)
     index = ComponentIndex(spark, index_dir)
     index.refresh(edges)
-    return edges, index.members()
+    return edges, materialize(index.members())
