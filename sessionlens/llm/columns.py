@@ -35,7 +35,8 @@ def edit_documents(
     """
     keys, count = materialize_counted(keys)
     bloom = BloomFilter(keys, ["key"], count)
-    keyed = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
+    # With the stored type, a join needs no cast, and so its partitioning is still good for whatever follows.
+    keyed = documents.select(F.struct("*").alias("row"), document_key().cast(keys.schema["key"].dataType).alias("key"))
     return bloom.surely_not_in(keyed).select("row.*").union(edit(bloom.probably_in(keyed), keys).select("row.*"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sessionlens.llm.batches import Batches, text_udf, whole_groups
-from sessionlens.llm.columns import document_key, shuffle_partitions
+from sessionlens.llm.columns import document_key, edit_documents, shuffle_partitions
 from sessionlens.llm.components import lowest_connected, stars
 from sessionlens.llm.sequences import ranges, run_starts
 from sessionlens.plans.reuse import materialize, materialize_counted
@@ -50,7 +50,7 @@ def fingerprint(text: Column | str, settings: SimHash = SimHash()) -> Column:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, as a signed number.
 
     A to Z are lower-cased and words joined by one space. A text with too few words is one shingle, and a null
-    or blank text has the fingerprint zero.
+    or blank text has the fingerprint zero. However long a text is, all of its shingles count.
     """
     return text_udf(partial(_fingerprints, settings=settings), "bigint")(text)
 
@@ -66,15 +66,17 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the lowest id, null ids counting as highest."""
-    firsts = materialize(_grouped(documents, settings).where("key = first").select("first").distinct())
-    return (
-        documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-        .join(firsts, F.expr("key = first"))
-        # The join leaves the rows partitioned by the stored key, so this window shuffles no text again.
-        .withColumn("copy", F.row_number().over(Window.partitionBy("first").orderBy(F.lit(0))))
-        .where("copy = 1")
-        .select("row.*")
-    )
+    grouped = materialize(_grouped(documents, settings).select("key", "first"))
+    # A document that leads its group and has a single row needs no decision, and that is most of them.
+    contested = grouped.groupBy("key", "first").count().where("key <> first OR count > 1")
+
+    def keep_firsts(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        firsts = rows.join(keys, "key", "left").where("first IS NULL OR key = first")
+        # The join leaves the rows partitioned by key, so this window shuffles no text again.
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+        return firsts.withColumn("copy", copy).where("copy = 1")
+
+    return edit_documents(documents, contested, keep_firsts)
 
 
 def close_links(fingerprints: DataFrame, count: int, settings: SimHash = SimHash()) -> DataFrame:

@@ -22,7 +22,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, executed_plan, numbered, prose, with_clashing_columns
 
 END = "<|endoftext|>"
-FRAGMENTS = [*"ab1 \n\t'.é語\xa0\x85\x1c ́\0", "'s", "'ll", "'re", "'S", "d", "  ", "🙂", END, END[:7]]
+FRAGMENTS = [*"ab1 \n\t'.é語\xa0\x85\x1c\u2003\u0301\0", "'s", "'ll", "'re", "'S", "d", "  ", "🙂", END, END[:7]]
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +110,7 @@ def test_broken_input_has_a_defined_result(spark, vocabulary):
     lists = spark.createDataFrame([(None,), ([None, -1, 64],)], "ids array<bigint>")
     assert [row.text for row in decode_ids(lists, vocabulary).collect()] == ["", "a"]
     not_utf8 = spark.sql("SELECT CAST(X'61FF' AS string) AS text")
-    assert decode_ids(encode_texts(not_utf8, vocabulary), vocabulary).first().text == "a�"
+    assert decode_ids(encode_texts(not_utf8, vocabulary), vocabulary).first().text == "a\ufffd"
 
 
 def test_a_special_token_can_be_read_as_ordinary_text(spark, vocabulary, library):

@@ -57,7 +57,8 @@ def test_a_tree_finds_what_a_scan_finds(seed, size, dimensions, extent, same_lab
 
     for query, scores in enumerate((vectors.astype(np.int64) @ vectors.T).tolist()):
         low, high = windows[query]
-        fitting = [it for it in range(size) if (labels[it] == labels[query]) == same_label and low <= scores[it] <= high]
+        eligible = (it for it in range(size) if (labels[it] == labels[query]) == same_label)
+        fitting = [it for it in eligible if low <= scores[it] <= high]
         expected = sorted(fitting, key=lambda it: (-scores[it], it))[:3]
         assert best.ids[query][best.scores[query] > LOWEST].tolist() == expected
 

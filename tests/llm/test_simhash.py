@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from sessionlens.llm.components import lowest_connected
 from sessionlens.llm.simhash import SimHash, close_links, drop_near_duplicates, near_duplicate_groups, pivot_table
 from tests.llm.corpus import documents, executed_plan, frame, numbered, prose, with_clashing_columns, words
+from tests.plans import shuffled_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -109,3 +110,8 @@ def test_dropping_shuffles_only_the_two_sides_of_its_join(spark, like_a_cluster)
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_documents_without_copies_are_not_shuffled(spark, like_a_cluster):
+    kept = drop_near_duplicates(numbered(spark, [prose(seed % 2000, 20) for seed in range(2030)]))
+    assert kept.count() == 2000 and shuffled_rows(kept) < 100
