@@ -102,7 +102,8 @@ def test_load_text_takes_each_line_once_also_from_files_that_grow(spark, tmp_pat
     loaded = spark.table(table).select("file_name", "line_no", "page_id")
     assert_rows(loaded, [("new.txt", 1, 1), *(("a b+c%.txt", number, number) for number in [*range(1, 61), 62])])
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/user_visit_action")).drop("shelf")
-    assert_rows(quarantine, [("a b+c%.txt", 61, "", "field_count"), ("new.txt", 2, " cut\x01short", "field_count")])
+    bad_lines = [("a b+c%.txt", 61, ""), ("new.txt", 2, " cut\x01short")]
+    assert_rows(quarantine, [(*line, "field_count", None) for line in bad_lines])
 
 
 def test_the_queue_can_work_from_a_database_into_it(spark, data, tmp_path, capsys):
