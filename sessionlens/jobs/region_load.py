@@ -71,7 +71,8 @@ class RegionLoad:
 
     def _describe(self, folder: str, split_keys: Sequence[str]) -> DataFrame:
         """The manifest of delivered files, with the number of distinct ``places`` that their cells fill."""
-        sums = {**_totals(), "places": F.count_distinct(F.struct("family", "qualifier"))}
+        # A row key's cells lie together, so unlike a distinct count this shuffles one row per key and not per cell.
+        sums = {**_totals(), "places": F.size(F.collect_set(F.struct("family", "qualifier")))}
         filled = (
             self._cells(folder)
             .groupBy("region", "row_key", F.col("_metadata.file_path").alias("file"))
