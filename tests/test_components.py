@@ -71,6 +71,15 @@ class TestContraction:
         edges = [*ring([-(2**63), 2**63 - 1, 0]), (0, -1), (-1, -1)]
         assert_rows(strong_components(frame(spark, EDGE, edges)), components_by_search(edges))
 
+    def test_the_guarantee_network_takes_few_jobs(self, spark, large_dir):
+        context = spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", "circles")
+        try:
+            guarantees.guarantee_cycle_job(spark, large_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert 0 < len(context.statusTracker().getJobIdsForGroup("circles")) < 60
+
     def test_only_the_result_stays_stored(self, spark):
         catalog = spark.catalog.listTables()
         with tracking_tables() as made:
