@@ -17,6 +17,10 @@ from sessionlens.plans.reuse import materialize
 
 Knots = Sequence[tuple[float, float]]
 
+_TRAINING_ORDER = ("position", "source", "offset")
+# A section of a queue is sent to about this many ranges of the training order.
+_RANGES_PER_SECTION = 16
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -46,50 +50,59 @@ def rotating_schedules(documents: DataFrame, rotation: Sequence[Knots]) -> DataF
 
 
 def mix(documents: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """The documents in training order with all their columns, each as often as ``assign_positions`` draws it."""
-    placed = assign_positions(documents, schedules, budget, carry=[F.struct("*").alias("row")])
-    return in_training_order(placed).select("row.*")
+    """The documents in training order with all their columns, each as often as ``assign_positions`` draws it.
+
+    The draws are range-sorted without their texts. Each range turns out to be a run of lots from every queue, so a text
+    can be sent straight to its ranges, in its only shuffle, and there finds its position again from the run's offset.
+    """
+    ranges = shuffle_partitions(documents)
+    section = _part_of_queue(1 + ranges // _RANGES_PER_SECTION).alias("section")
+    placed, demand = _place(documents, schedules, budget)
+    placed = materialize(placed.withColumn("lot_offset", F.min("offset").over(Window.partitionBy("stretch", "lot"))))
+    bounds = (F.expr(f"{end}({name}) AS {end}_{name}") for name in ("lot", "offset") for end in ("min", "max"))
+    runs = materialize(
+        _draws(placed)
+        .repartitionByRange(ranges, *_TRAINING_ORDER)
+        .withColumn("range", F.spark_partition_id())
+        .groupBy(section, "epoch", "range")
+        .agg(F.struct("epoch", "range", F.min("lot_offset").alias("words_before"), *bounds).alias("run"))
+        .groupBy("section")
+        .agg(F.collect_list("run").alias("runs"))
+    )
 
+    # Repeated rows share a lot. If a range ends among them, it gets them all and keeps those with its own offsets.
+    carried = [F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie")]
+    in_run = Window.partitionBy("range", "section", "epoch").orderBy("lot", "doc_id", "tie")
+    own_runs = F.filter("runs", lambda run: F.col("lot").between(run["min_lot"], run["max_lot"]))
+    return (
+        _queued(documents, budget, carried)
+        .withColumn("section", section)
+        .join(runs, "section")
+        .join(demand, F.expr("source <=> demanded"))
+        .select("*", F.inline(own_runs))
+        .repartitionById(ranges, "range")
+        .withColumn("offset", F.col("words_before") + F.sum("size").over(in_run) - F.col("size"))
+        .where("size > 0 AND offset BETWEEN min_offset AND max_offset")
+        .withColumn("position", _time_of(_middle(F.col("epoch"))))
+        .sortWithinPartitions(*_TRAINING_ORDER)
+        .select("row.*")
+    )
 
-def assign_positions(
-    documents: DataFrame, schedules: DataFrame, budget: Budget = Budget(), carry: Sequence[Column] = ()
-) -> DataFrame:
+
+def assign_positions(documents: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Each row's ``size`` in words, its ``offset`` in its source's queue and the ``positions`` at which it is read.
 
     ``schedules`` has the ``knots`` of each ``source``; of several rows for one source, that whose knots sort
-    first counts. The result also has ``doc_id``, ``source``, ``source_size``, the source's ``target`` and the
-    ``carry`` expressions, and no other input column.
+    first counts. The result also has ``doc_id``, ``source``, ``source_size`` and the source's ``target``, and no
+    other input column.
 
     Documents are drawn whole, however long, so a source misses its target by half a document at most. Null and
     blank texts, and sources without a schedule, are never drawn. The null source is a source like any other, and
     rows with null or repeated ids are documents of their own. No rows give no rows. The result does not depend
     on the partitioning.
     """
-    # A queue is cut into stretches that are summed up separately, so a large source is never sorted in one task.
-    stretch_width = (2**63 - 1) // (2 * shuffle_partitions(documents))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(budget.seed), "doc_id", "text"), 1)
-    queued = documents.select("doc_id", "source", word_count("text").alias("size"), lot.alias("lot"), *carry)
-    queued = queued.withColumn("stretch", F.expr(f"struct(source, lot div {stretch_width} AS number)"))
-
-    totals = materialize(queued.groupBy("stretch").agg(F.sum("size").alias("words")))
-    sizes = totals.groupBy(F.col("stretch.source").alias("source")).agg(F.sum("words").alias("source_size"))
-    demand = materialize(source_demand(sizes, schedules, budget).withColumnRenamed("source", "demanded"))
-    in_source = Window.partitionBy("stretch.source").orderBy("stretch.number")
-    words_before = F.sum("words").over(in_source) - F.col("words")
-    stretches = materialize(totals.select("stretch", words_before.alias("words_before")))
-
-    in_stretch = Window.partitionBy("stretch").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    size, target = F.col("size"), F.col("target")
-    epochs = F.sequence(F.lit(0), F.lit(budget.max_epochs - 1))
-    middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("offset") + size / 2)
-    drawn = F.filter(middles, lambda middle: (size > 0) & (middle < target))
-    return (
-        queued.join(stretches, "stretch")
-        .withColumn("offset", F.col("words_before") + F.sum("size").over(in_stretch) - size)
-        .join(demand, F.expr("source <=> demanded"))
-        .withColumn("positions", F.transform(drawn, lambda middle: _time_at(middle / target * F.col("area"))))
-        .drop("stretch", "lot", "words_before", "demanded", "area", "pieces")
-    )
+    placed, _ = _place(documents, schedules, budget)
+    return placed.drop("stretch", "lot")
 
 
 def in_training_order(placed: DataFrame) -> DataFrame:
@@ -97,8 +110,7 @@ def in_training_order(placed: DataFrame) -> DataFrame:
 
     Equal positions are ordered by source, the null source first, and then by the place in the source's queue.
     """
-    draws = placed.select("*", F.posexplode("positions").alias("epoch", "position")).drop("positions")
-    return draws.orderBy("position", "source", "offset")
+    return _draws(placed).orderBy(*_TRAINING_ORDER)
 
 
 def source_demand(sizes: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
@@ -126,6 +138,54 @@ def source_demand(sizes: DataFrame, schedules: DataFrame, budget: Budget) -> Dat
     return sources.withColumn("level", level).select("source", "source_size", target.alias("target"), "area", "pieces")
 
 
+def _queued(documents: DataFrame, budget: Budget, carried: Sequence[Column] = ()) -> DataFrame:
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(budget.seed), "doc_id", "text"), 1)
+    return documents.select("doc_id", "source", word_count("text").alias("size"), lot.alias("lot"), *carried)
+
+
+def _part_of_queue(parts: int) -> Column:
+    return F.expr(f"struct(source, lot div {(2**63 - 1) // parts} AS number)")
+
+
+def _place(documents: DataFrame, schedules: DataFrame, budget: Budget) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``assign_positions`` with their ``lot`` and ``stretch``, and the demand of each source."""
+    # A queue is cut into stretches that are summed up separately, so a large source is never sorted in one task.
+    stretch = _part_of_queue(2 * shuffle_partitions(documents))
+    queued = materialize(_queued(documents, budget)).withColumn("stretch", stretch)
+
+    totals = materialize(queued.groupBy("stretch").agg(F.sum("size").alias("words")))
+    sizes = totals.groupBy(F.col("stretch.source").alias("source")).agg(F.sum("words").alias("source_size"))
+    demand = materialize(source_demand(sizes, schedules, budget).withColumnRenamed("source", "demanded"))
+    in_source = Window.partitionBy("stretch.source").orderBy("stretch.number")
+    words_before = F.sum("words").over(in_source) - F.col("words")
+    stretches = materialize(totals.select("stretch", words_before.alias("words_before")))
+
+    in_stretch = Window.partitionBy("stretch").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    middles = F.transform(F.sequence(F.lit(0), F.lit(budget.max_epochs - 1)), _middle)
+    drawn = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
+    placed = (
+        queued.join(stretches, "stretch")
+        .withColumn("offset", F.col("words_before") + F.sum("size").over(in_stretch) - F.col("size"))
+        .join(demand, F.expr("source <=> demanded"))
+        .withColumn("positions", F.transform(drawn, _time_of))
+        .drop("words_before", "demanded", "area", "pieces")
+    )
+    return placed, demand
+
+
+def _draws(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.posexplode("positions").alias("epoch", "position")).drop("positions")
+
+
+def _middle(epoch: Column) -> Column:
+    """The words that a source has given when it is halfway through a document."""
+    return epoch * F.col("source_size") + F.col("offset") + F.col("size") / 2
+
+
+def _time_of(words: Column) -> Column:
+    return _time_at(words / F.col("target") * F.col("area"))
+
+
 def _pieces(knots: Column) -> Column:
     """The linear pieces between the knots, with the area under the schedule before and after each."""
 

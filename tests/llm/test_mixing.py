@@ -3,8 +3,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sessionlens.llm.mixing import Budget, assign_positions, mix, rotating_schedules, schedule
+from sessionlens.llm.mixing import Budget, assign_positions, in_training_order, mix, rotating_schedules, schedule
+from sessionlens.plans.reuse import materialize
 from tests.llm.corpus import documents, executed_plan, split, with_clashing_columns
 
 # Their areas are 3, 1 and 2. The second source pauses and then comes in with a step.
@@ -109,3 +111,17 @@ def test_tied_positions_are_ordered_by_source(spark):
     rows = documents(spark, [(1, "x", "b"), (2, "x", None), (3, "x", "a")])
     mixed = mix(rows, rotating_schedules(rows, [[(0, 1), (1, 1)]]), Budget(volume=2))
     assert [row.source for row in mixed.collect()] == [None, "a", "b"] * 2
+
+
+def test_the_texts_are_shuffled_once_into_the_order_of_their_positions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 40})
+    rows = documents(spark, [*corpus(), *[(7, "a repeated row", "a")] * 150]).withColumn("number", F.expr("uuid()"))
+    rows = materialize(rows)
+    schedules = rotating_schedules(rows, ROTATION)
+
+    mixed = mix(rows, schedules)
+
+    found, expected = mixed.collect(), in_training_order(assign_positions(rows, schedules)).collect()
+    assert [(row.doc_id, row.source) for row in found] == [(row.doc_id, row.source) for row in expected]
+    assert max(Counter(row.number for row in found).values()) == 2
+    assert executed_plan(mixed).split("== Initial Plan ==")[0].count(" Exchange ") == 1
