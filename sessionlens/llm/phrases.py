@@ -123,7 +123,7 @@ class _Words:
 
     def pieces(self) -> np.ndarray:
         """For each word, the number of breaks before it."""
-        return np.searchsorted(np.flatnonzero(self._bytes == ord("\n")), self.starts)
+        return np.searchsorted(np.flatnonzero(self._bytes == ord("\n")), self.starts).astype(np.int32)
 
 
 class _Entries(NamedTuple):
@@ -192,22 +192,37 @@ def _cut_blocks(batches: Batches, settings: Counting) -> Iterator[pa.RecordBatch
 
 
 def _fingerprint_blocks(batches: Batches, buckets: int, settings: Counting) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        words = _Words.of_block(block)
-        pieces, coded = words.pieces(), words.spellings().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        hash_word = partial(xxh3_64_intdigest, seed=xxh3_64_intdigest(block["lang"]))
-        hashes = RunningHash(np.fromiter(map(hash_word, coded.dictionary.to_pylist()), np.uint64)[codes])
-        for length in range(1, min(settings.max_words, len(codes)) + 1):
-            starts = np.flatnonzero((pieces[length - 1 :] == pieces[: len(pieces) - length + 1])[: block["words"]])
-            fingerprints = (hashes.windows(length)[starts] % np.uint64(buckets * settings.slots)).view(np.int64)
-            ordered = np.sort(fingerprints << _FIELD_BITS | starts)
-            fingerprints, starts = ordered >> _FIELD_BITS, ordered % _FIELD
-            # Neighbours are compared by their words, so an entry stands for one phrase even where two collide.
-            firsts = np.flatnonzero(run_starts(*(codes[starts + step] for step in range(length))))
-            bucket, slot = np.divmod(fingerprints[firsts], settings.slots)
-            same = (np.broadcast_to(value, len(firsts)) for value in (length, block["block"]))
-            yield _Entries(bucket, *same, slot, starts[firsts], np.diff(firsts, append=len(starts))).pack()
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from _fingerprint_block(batch.slice(row, 1).to_pylist()[0], buckets, settings)
+
+
+def _fingerprint_block(block: dict, buckets: int, settings: Counting) -> Iterator[pa.RecordBatch]:
+    words = _Words.of_block(block)
+    pieces, coded = words.pieces(), words.spellings().dictionary_encode()
+    del words
+    codes = coded.indices.to_numpy()
+    hash_word = partial(xxh3_64_intdigest, seed=xxh3_64_intdigest(block["lang"]))
+    hashes = RunningHash(np.fromiter(map(hash_word, coded.dictionary.to_pylist()), np.uint64)[codes])
+
+    def distinct_phrases(length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each, its fingerprint and one of its positions in a single number, and its count."""
+        starts = np.flatnonzero((pieces[length - 1 :] == pieces[: len(pieces) - length + 1])[: block["words"]])
+        found = (hashes.windows(length)[starts] % np.uint64(buckets * settings.slots)).view(np.int64)
+        found = np.sort(found << _FIELD_BITS | starts)
+        starts = found % _FIELD
+        # Neighbours are compared by their words, so an entry stands for one phrase even where two collide.
+        firsts = np.flatnonzero(run_starts(*(codes[step:][starts] for step in range(length))))
+        return found[firsts], np.diff(firsts, append=len(found))
+
+    def entries(length: int) -> _Entries:
+        found, counts = distinct_phrases(length)
+        bucket, slot = np.divmod(found >> _FIELD_BITS, settings.slots)
+        same = (np.broadcast_to(value, len(found)) for value in (length, block["block"]))
+        return _Entries(bucket, *same, slot, found % _FIELD, counts)
+
+    for length in range(1, min(settings.max_words, len(codes)) + 1):
+        yield entries(length).pack()
 
 
 def _frequent_entries(batches: Batches, settings: Counting) -> Iterator[pa.RecordBatch]:
