@@ -20,7 +20,8 @@ from sessionlens.plans.reuse import materialize_counted
 from sessionlens.plans.unions import stack
 
 _USER_FILTERS = ("age", "sex", "professional", "city")
-FILTERS = (*_USER_FILTERS, "keywords", "categories")
+_BEHAVIOUR_FILTERS = ("keywords", "categories")
+FILTERS = (*_USER_FILTERS, *_BEHAVIOUR_FILTERS)
 
 
 def select_cohort(
@@ -84,14 +85,32 @@ def filter_attrition(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]
 
 
 def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The behaviour filters are folded into two flags, so no keyword or category list is ever built."""
-    keyword, category = F.col("search_keyword"), F.col("click_category_id").cast("string")
-    return sessions.summarize(
-        actions_by_task(actions, tasks),
-        F.bool_or(per_task(tasks, lambda task: _among(keyword, task.keywords))).alias("pass_keywords"),
-        F.bool_or(per_task(tasks, lambda task: _among(category, task.category_ids))).alias("pass_categories"),
-        by=["task_id"],
-    )
+    """The behaviour filters are folded into flags, so no keyword or category list is ever built.
+
+    Several tasks share one summary per session and date. Only these are repeated for each task, and not the log.
+    """
+    tests = {(task.task_id, name): test for task in tasks for name, test in _behaviour_tests(task).items()}
+    flags = {key: f"flag{place}" for place, key in enumerate(tests)}
+    flagged = actions.withColumns({flags[key]: test for key, test in tests.items()})
+
+    def verdict(name: str) -> Column:
+        own = {task_id: F.col(flag) for (task_id, kind), flag in flags.items() if kind == name}
+        return F.bool_or(per_task(tasks, lambda task: own.get(task.task_id))).alias(f"pass_{name}")
+
+    verdicts = map(verdict, _BEHAVIOUR_FILTERS)
+    if len(tasks) == 1:
+        return sessions.summarize(actions_by_task(flagged, tasks), *verdicts, by=["task_id"])
+    daily = sessions.summarize(flagged, *(F.bool_or(flag).alias(flag) for flag in flags.values()), by=["date"])
+    return sessions.merge_summaries(actions_by_task(daily, tasks), *verdicts, by=["task_id"])
+
+
+def _behaviour_tests(task: Task) -> dict[str, Column]:
+    """The task's filters on a single action that are on, by name."""
+    tests = {
+        "keywords": _among(F.col("search_keyword"), task.keywords),
+        "categories": _among(F.col("click_category_id").cast("string"), task.category_ids),
+    }
+    return {name: test for name, test in tests.items() if test is not None}
 
 
 def _user_verdicts(tasks: Sequence[Task]) -> dict[str, Column]:

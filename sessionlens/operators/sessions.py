@@ -42,9 +42,9 @@ def summarize(actions: DataFrame, *extra: Column, by: Sequence[str] = ()) -> Dat
     )
 
 
-def merge_summaries(summaries: DataFrame, *extra: Column) -> DataFrame:
+def merge_summaries(summaries: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of disjoint parts of the log into the summaries of the whole."""
-    return summaries.groupBy("session_id").agg(
+    return summaries.groupBy(*by, "session_id").agg(
         F.min("user_id").alias("user_id"),
         *_time_span("start_time", "end_time"),
         F.sum("step_length").alias("step_length"),

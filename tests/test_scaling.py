@@ -99,6 +99,28 @@ def test_positions_are_added_without_a_further_shuffle(spark, small_dir, setting
     assert len(re.findall(r"Exchange (hash|range)", plan_of(QUERIES[name](spark, small_dir)))) == shuffles
 
 
+def test_further_tasks_repeat_the_summaries_of_sessions_and_not_the_log(spark):
+    # Every input partition holds one action of each session, so nothing can be combined before the shuffle.
+    log = spark.range(0, 20_000, 1, 20).selectExpr(
+        "id % 1000 AS user_id",
+        "string(id % 1000) AS session_id",
+        "IF(id < 10000, '2024-03-01', '2024-03-02') AS date",
+        "'' AS action_time",
+        "string(id div 1000) AS search_keyword",
+        "id AS click_category_id",
+    )
+    traits = (f"string(id) AS {name}" for name in ("professional", "city", "sex"))
+    users = spark.range(1000).selectExpr("id AS user_id", "id AS age", *traits)
+    tasks = [Task(number, end_date="2024-03-01", keywords=[str(number)]) for number in range(5, 15)]
+    tasks.append(Task(-1, keywords=["0"], category_ids=["19999"]))
+
+    found = cohort.select_cohort(log, users, tasks)
+
+    expected = [(-1, 20, 1), *((number, 10, 1000) for number in range(5, 10))]
+    assert_rows(found.groupBy("task_id", "step_length").count(), expected)
+    assert shuffled_rows(found) <= 20_000 + 12_000
+
+
 def test_a_small_cohort_shuffles_a_small_share_of_the_log(spark, like_a_cluster):
     blank = (f"'' AS {name}" for name in ("action_time", "search_keyword", "click_category_id"))
     log = spark.range(200_000).selectExpr(
