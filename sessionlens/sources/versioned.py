@@ -2,11 +2,11 @@
 
 import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.plans.matching import drop_matching, keep_matching
@@ -40,6 +40,9 @@ class VersionedTable:
 
     ``part`` is SQL for a whole number that never changes for a key. It divides every folder, so that a reader
     can leave out the parts that it has no use for.
+
+    ``fold`` gives each column outside the key an aggregate that can be applied in stages, such as a sum or a minimum.
+    An upsert is then folded into a key's row instead of replacing it, so a writer need not read the table first.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class VersionedTable:
     key: Sequence[str]
     part: str | None = None
     max_change_sets: int = 16
+    fold: Mapping[str, Callable[[str], Column]] | None = None
 
     def versions(self) -> list[Version]:
         """The versions that make up the table now, oldest first."""
@@ -69,8 +73,8 @@ class VersionedTable:
         return [it.folder for it in self._stored_versions() if current and it < current[-1] and it not in current]
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """For each key, or each key in ``parts``, the rows of the newest version that has the key."""
-        return self._newest_rows(self.versions(), parts)
+        """For each key, or each key in ``parts``, the rows of the newest version that has it, or its folded row."""
+        return self._current_rows(self.versions(), parts)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts in which these rows belong."""
@@ -85,16 +89,16 @@ class VersionedTable:
         self._write(rows, number, "snapshot")
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Replace the rows of the keys in ``rows``.
+        """Replace the rows of the keys in ``rows``, or fold these into them.
 
         Every ``max_change_sets`` versions of one level are merged into one of the next. That touches nothing
         but their own rows, so a row is rewritten a logarithmic number of times however large the table is.
         """
-        self._write(rows, number, "changes")
+        self._write(self._folded(rows) if self.fold else rows, number, "changes")
         while len(last := self.versions()[-self.max_change_sets :]) == self.max_change_sets > 1:
             if last[0].level != last[-1].level:
                 break
-            self._write(self._newest_rows(last), last[-1].number, f"merged{last[-1].level + 1}")
+            self._write(self._current_rows(last), last[-1].number, f"merged{last[-1].level + 1}", by_part=True)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -104,16 +108,24 @@ class VersionedTable:
     def _part_sql(self) -> str:
         return f"coalesce({self.part}, 0) AS part"
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, by_part: bool = False) -> None:
+        """Regrouping the rows ``by_part`` keeps every task from writing a small file into each of many parts."""
         stamped = conform(rows, self.schema).withColumn("_version", F.lit(number).cast("bigint"))
         if self.part:
             stamped = stamped.selectExpr("*", self._part_sql)
+            stamped = stamped.hint("rebalance", "part") if by_part else stamped
         if not write_once(stamped, self._folder_of(number, kind), *(["part"] if self.part else [])):
             # A repeated streaming batch commits its aggregation state only if its rows are consumed.
             stamped.write.format("noop").mode("append").save()
 
-    def _newest_rows(self, versions: Sequence[Version], parts: Collection[int] | None = None) -> DataFrame:
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        totals = (aggregate(name).alias(name) for name, aggregate in self.fold.items())
+        return rows.groupBy(*self.key).agg(*totals).select(*self.schema)
+
+    def _current_rows(self, versions: Sequence[Version], parts: Collection[int] | None = None) -> DataFrame:
         locations = [version.folder for version in versions]
+        if self.fold and len(versions) > 1:
+            return self._folded(self._scan(locations, parts))
         oldest = self._scan(locations[:1], parts)
         if len(versions) <= 1:
             return oldest.drop("_version")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and replaying a stored table."""
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.sources.schemas import INPUTS, ddl
-from sessionlens.sources.tables import read_table, table_path, write_once
+from sessionlens.sources.tables import is_complete, read_table, table_path, write_once
 
 # No row is dropped for lateness, so state never expires and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -28,16 +29,17 @@ _STARTING = threading.Lock()
 class Pace:
     """How a stored table is replayed. None of this depends on the table's size; a larger one takes more batches.
 
-    The table is dealt out into files of at most ``rows_per_file`` rows, enough for ``min_batches`` batches, unless
-    its own files are to be streamed ``in_place``. ``files_per_batch`` and ``state_partitions`` default to the
-    cluster's cores. The checkpoint fixes the latter for good, since adaptive execution cannot resize state.
+    A table's own files are streamed where they lie, about ``bytes_per_core`` in a batch unless ``files_per_batch`` is
+    given, and must stay as they are meanwhile. Only a table with too few files for ``min_batches`` batches is first
+    dealt out into files of at most ``rows_per_file`` rows, of which a batch takes one per core. ``state_partitions``
+    defaults to the cores too. The checkpoint fixes it for good, since adaptive execution cannot resize state.
     """
 
     files_per_batch: int | None = None
     state_partitions: int | None = None
     rows_per_file: int = 1_000_000
     min_batches: int = 3
-    in_place: bool = False
+    bytes_per_core: int = 128 << 20
 
 
 class StreamingJob(ABC):
@@ -84,15 +86,22 @@ class StreamingJob(ABC):
     def replay(self, data_dir: str, pace: Pace = Pace()) -> DataFrame:
         """Run the stored history of the source table through the job in several batches, and return the result."""
         cores = self.spark.sparkContext.defaultParallelism
-        files_per_batch = pace.files_per_batch or cores
-        landing = table_path(data_dir, self.source) if pace.in_place else f"{self.folder}/replayed"
-        if not pace.in_place:
-            history = read_table(self.spark, data_dir, self.source).repartition(pace.min_batches * files_per_batch)
-            write_once(history, landing, maxRecordsPerFile=pace.rows_per_file)
         settings = {"spark.sql.shuffle.partitions": str(pace.state_partitions or cores)}
-        self.start(self.watch(landing, files_per_batch), settings, availableNow=True).awaitTermination()
+        self.start(self._history(data_dir, pace, cores), settings, availableNow=True).awaitTermination()
         return self.result()
 
+    def _history(self, data_dir: str, pace: Pace, cores: int) -> DataFrame:
+        stored, dealt = table_path(data_dir, self.source), f"{self.folder}/replayed"
+        files, size = self.spark.read.load(stored, "binaryFile").selectExpr("count(*)", "avg(length)").first()
+        # A replay that began on a copy must end there, since its checkpoint knows only those files.
+        if files >= max(pace.min_batches, 2) and not is_complete(self.spark, dealt):
+            files_per_batch = pace.files_per_batch or math.ceil(cores * pace.bytes_per_core / size)
+            return self.watch(stored, min(files_per_batch, files // pace.min_batches))
+        files_per_batch = pace.files_per_batch or cores
+        rows = read_table(self.spark, data_dir, self.source).repartition(pace.min_batches * files_per_batch)
+        write_once(rows, dealt, maxRecordsPerFile=pace.rows_per_file)
+        return self.watch(dealt, files_per_batch)
+
 
 @contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -51,13 +51,12 @@ class CitySlidingClicks(StreamingJob):
         self.users, self.length, self.slide = users, length, slide
         key = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "city": "string"}
         schema = {**key, "click_count": "bigint"}
-        self.windows = VersionedTable(spark, f"{folder}/windows", schema, list(key), by_day("window_start"))
+        self.windows = VersionedTable(
+            spark, f"{folder}/windows", schema, list(key), by_day("window_start"), fold={"click_count": F.sum}
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(self._count(batch)) as added:
-            both = self.windows.look_up(added).unionByName(added)
-            totals = both.groupBy(*self.windows.key).agg(F.sum("click_count").alias("click_count"))
-            self.windows.upsert(totals, number)
+        self.windows.upsert(self._count(batch), number)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -78,17 +77,18 @@ class CitySlidingClicks(StreamingJob):
 class ClickBlocklist(StreamingJob):
     """Lists the users who click one product at least ``min_clicks`` times on one date.
 
-    A batch reads the offences of its own dates, and those of the list's ``parts`` in which its offenders belong.
+    A batch reads only the offences of its own dates. What it adds is folded into the list, which it never reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_clicks: int = 20, parts: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, min_clicks: int = 20):
         super().__init__(spark, folder)
         self.min_clicks = min_clicks
         offence = {"user_id": "bigint", "date": "string", "click_product_id": "bigint"}
         entry = {"user_id": "bigint", "first_date": "string", "offences": "bigint", "max_clicks": "bigint"}
         counted = {**offence, "clicks": "bigint"}
         self.offences = VersionedTable(spark, f"{folder}/offences", counted, list(offence), by_day("date"))
-        self.blocklist = VersionedTable(spark, f"{folder}/blocklist", entry, ["user_id"], f"pmod(user_id, {parts})")
+        fold = {"first_date": F.min, "offences": F.sum, "max_clicks": F.max}
+        self.blocklist = VersionedTable(spark, f"{folder}/blocklist", entry, ["user_id"], fold=fold)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -102,13 +102,11 @@ class ClickBlocklist(StreamingJob):
         with cached(batch) as offences:
             new = drop_matching(offences, self.offences.look_up(offences), self.offences.key)
             changes = [
-                self.blocklist.look_up(offences),
-                offences.selectExpr("user_id", "date AS first_date", "clicks AS max_clicks"),
+                offences.selectExpr("user_id", "date AS first_date", "0L AS offences", "clicks AS max_clicks"),
                 new.selectExpr("user_id", "1L AS offences"),
             ]
-            entries = stack(changes).groupBy("user_id").agg(F.min("first_date"), F.sum("offences"), F.max("max_clicks"))
             # The list goes first: once the offences are stored, none of them looks new any more.
-            self.blocklist.upsert(entries.toDF(*self.blocklist.schema), number)
+            self.blocklist.upsert(stack(changes), number)
             self.offences.upsert(offences, number)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.times import HOUR, from_second, period_of
+from sessionlens.functions.times import from_second
 from sessionlens.operators import sessions
 from sessionlens.operators.orders import orders_and_payments
 from sessionlens.plans.reuse import cached
@@ -34,8 +34,8 @@ class SessionCounters(StreamingJob):
     """Publishes the 16 duration and depth counters after each batch.
 
     The counters move by differences: a session that changed leaves its former buckets and enters its new ones.
-    Former lengths are filed under the hour in which the session first arrived, so a batch reads only the hours
-    of the sessions that are still growing.
+    Former lengths are filed under the batch in which the session first arrived, so a batch reads only the parts
+    of the sessions that are still growing, however fast a history is replayed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,7 +47,7 @@ class SessionCounters(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the time of the batch, which a repeated batch keeps.
-        stamped = stream.withColumn("arrival", period_of(F.unix_seconds(F.current_timestamp()), HOUR))
+        stamped = stream.withColumn("arrival", F.unix_millis(F.current_timestamp()))
         return sessions.summarize(stamped, F.min("arrival").alias("arrival"))
 
     def apply(self, batch: DataFrame, number: int) -> None:

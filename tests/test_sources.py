@@ -1,7 +1,9 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens.plans.reuse import materialize
 from sessionlens.sources.folders import shared_root
@@ -84,6 +86,17 @@ class TestVersionedTable:
         assert_rows(wanted, [("bb", 4), (None, 0)])
         assert not any("part=1" in name for name in wanted.inputFiles())
 
+    def test_upserts_are_folded_once_each_before_and_after_compaction(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], "length(key)", 2, fold={"value": F.sum})
+        expected = Counter()
+        for number, keys in enumerate([["a", "a", None], ["bb"], [], [None, "a"], ["a"]]):
+            for _ in range(2):
+                table.upsert(frame(spark, PAIR, [(key, 1) for key in keys]), number)
+            expected.update(keys)
+            assert_rows(table.read(), list(expected.items()))
+        assert [version.level for version in table.versions()] == [2, 0]
+        assert_rows(table.read([1]), [("a", 4)])
+
     def test_a_version_is_written_only_once(self, spark, table):
         table.upsert(frame(spark, PAIR, [("a", 1)]), 0)
         table.upsert(frame(spark, PAIR, [("a", 2)]), 0)

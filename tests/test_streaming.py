@@ -98,9 +98,28 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
 def test_a_partitioned_table_is_replayed_where_it_lies(spark, tmp_path, odd_dir):
     history = read_table(spark, odd_dir, "user_visit_action")
     history.write.partitionBy("date").parquet(str(tmp_path / "user_visit_action.parquet"))
-    result = DailyTopCategories(spark, str(tmp_path / "job")).replay(str(tmp_path), Pace(in_place=True))
-    assert_matches_sql(result, streams.STREAM_TOP_CATEGORIES_SQL, odd_dir)
+    job = DailyTopCategories(spark, str(tmp_path / "job"))
+    assert_matches_sql(job.replay(str(tmp_path)), streams.STREAM_TOP_CATEGORIES_SQL, odd_dir)
     assert not (tmp_path / "job/replayed").exists()
+    assert job.counts.latest_number() >= 2
+
+
+@pytest.mark.parametrize(("pace", "batches"), [(Pace(), 3), (Pace(bytes_per_core=1), 6)])
+def test_a_replay_files_sessions_under_batches_that_are_bounded_in_bytes(spark, tmp_path, pace, batches):
+    for number in range(6):
+        write_file(tmp_path / f"user_visit_action.parquet/{number}.parquet", "user_visit_action", [action(str(number))])
+    counters = SessionCounters(spark, str(tmp_path / "job")).replay(str(tmp_path), pace)
+    assert_rows(counters.where("sessions > 0"), [("session_count", 6), ("1_3", 6)])
+    assert len({path.name for path in tmp_path.glob("job/session_lengths/*/part=*")}) == batches
+
+
+def test_a_replay_that_began_on_a_copy_does_not_count_the_table_again(spark, tmp_path):
+    table, job = tmp_path / "user_visit_action.parquet", SessionRollup(spark, str(tmp_path / "job"))
+    write_file(table / "0.parquet", job.source, [action("s")])
+    job.replay(str(tmp_path))
+    for number in (1, 2):
+        write_file(table / f"{number}.parquet", job.source, [])
+    assert [row.step_length for row in job.replay(str(tmp_path)).collect()] == [1]
 
 
 def test_a_longer_history_takes_more_batches_and_no_more_state_partitions(spark, tmp_path):
@@ -135,6 +154,23 @@ def test_a_batch_neither_reads_nor_rewrites_the_parts_of_other_dates(spark, tmp_
     assert job.result().count() == 2 * rows_per_day > 0
 
 
+def test_a_repeat_offender_is_updated_without_reading_the_blocklist(spark, tmp_path, deliver):
+    job = ClickBlocklist(spark, str(tmp_path / "job"), min_clicks=2)
+    later, earlier = (action("s", second, click_product_id=1) for second in (86400, 0))
+    deliver(job, [later] * 2)
+    listed = {path: path.read_bytes() for path in (tmp_path / "job/blocklist").rglob("*.parquet")}
+    # Corrupted on purpose for the test, as above.
+    for path in listed:
+        path.write_bytes(b"unreadable")
+
+    deliver(job, [later])
+    deliver(job, [earlier] * 2)
+
+    for path, content in listed.items():
+        path.write_bytes(content)
+    assert_rows(job.result(), [(1, "2024-03-01", 2, 3)])
+
+
 def test_counters_move_without_reading_sessions_that_arrived_at_other_times(spark, tmp_path):
     def changed(*values):
         return spark.sql(f"VALUES {values}").toDF(*job.lengths.schema)
