@@ -18,6 +18,7 @@ from sessionlens.sources.schemas import INPUTS, Schema
 from sessionlens.sources.tables import appending, read_or_empty
 
 TEXT_TABLES = ("user_visit_action", "user_info", "product_info")
+FILES_PER_BATCH = 5000
 
 _ORIGIN: Schema = {"file_name": "string", "line_no": "bigint"}
 _FILE: Schema = {"file_name": "string", "file_size": "bigint"}
@@ -39,22 +40,23 @@ class TextLoader:
         rejected = {**_ORIGIN, "line": "string", "status": "string", "raw": "binary"}
         self.quarantine = Quarantine(spark, f"{folder}/quarantine/{table}", rejected)
 
-    def load(self, text_folder: str, charset: str = UTF_8) -> None:
+    def load(self, text_folder: str, charset: str = UTF_8, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Load what is new in a folder of text files. A load that was stopped is completed by the next.
 
-        A line that is not valid in the charset is quarantined as ``undecodable``, with its ``raw`` bytes.
+        Files are loaded and recorded in batches, in the order of their names. That bounds the names in a plan, the
+        scratch space and the work that a stop can cost. A line that is not valid in the charset is quarantined as
+        ``undecodable``, with its ``raw`` bytes.
         """
+        if files_per_batch < 1:
+            raise ValueError("files_per_batch must be positive.")
         listing = self._spark.read.load(text_folder, "binaryFile").select(*(f"_metadata.{name}" for name in _FILE))
         done = read_or_empty(self._spark, self._done_folder, _FILE)
-        with tracking_tables() as scratch:
-            changed = materialize(listing.join(done, list(_FILE), "left_anti"))
-            if names := [row.file_name for row in changed.collect()]:
-                lines = read_lines(self._spark, text_folder, charset, F.col("_metadata.file_name").isin(names))
-                parsed = materialize(self._parse(lines.selectExpr("file_name", "position AS line_no", "line", "raw")))
-                self.rows.insert_missing(parsed.where("status = 'ok'"))
-                self.quarantine.add(parsed)
-                appending(changed).parquet(self._done_folder)
-        release(*scratch)
+        pending = changed = materialize(listing.join(done, list(_FILE), "left_anti"))
+        while names := [row.file_name for row in pending.orderBy("file_name").take(files_per_batch)]:
+            self._load_files(text_folder, charset, names)
+            appending(pending.where(F.col("file_name") <= names[-1])).parquet(self._done_folder)
+            pending = changed.where(F.col("file_name") > names[-1])
+        release(changed)
         self.rows.publish(self._name)
 
     def outcomes(self) -> DataFrame:
@@ -68,6 +70,14 @@ class TextLoader:
             F.col("line").alias("content"),
         )
 
+    def _load_files(self, text_folder: str, charset: str, names: list[str]) -> None:
+        with tracking_tables() as scratch:
+            lines = read_lines(self._spark, text_folder, charset, F.col("_metadata.file_name").isin(names))
+            parsed = materialize(self._parse(lines.selectExpr("file_name", "position AS line_no", "line", "raw")))
+            self.rows.insert_missing(parsed.where("status = 'ok'"))
+            self.quarantine.add(parsed)
+        release(*scratch)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         """The typed columns and the ``status`` of each line. Only a line that is not ``ok`` keeps its text."""
         if self._table == "user_visit_action":

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from sessionlens.jobs.action_load import Quarantine
 from sessionlens.jobs.text_conversion import TextConversion
 from sessionlens.jobs.text_export import TextExport
 from sessionlens.jobs.text_load import TextLoader
@@ -94,6 +95,30 @@ def test_the_loader_quarantines_undecodable_lines_with_their_bytes(spark, tmp_pa
     assert_rows(loader.quarantine.read(), [("products", 2, None, "undecodable", b"2\x01\xff\x01null")])
 
 
+def test_a_stopped_load_goes_on_with_the_batch_that_it_was_in(spark, tmp_path, monkeypatch):
+    names = ["a b", "a+b", "b", "c%", "d"]
+    files = {name: f"{number}\x01tea\x01null\ncut\n".encode() for number, name in enumerate(names)}
+    folder = write_files(tmp_path / "in", files)
+    spark.sql("CREATE DATABASE IF NOT EXISTS batched_text")
+    loader = TextLoader(spark, "product_info", str(tmp_path / "out"), "batched_text")
+    batches, add = [], Quarantine.add
+
+    def stop_in_second_batch(quarantine, lines):
+        batches.append(sorted({row.file_name for row in lines.collect()}))
+        if len(batches) == 2:
+            raise OSError("stopped")
+        add(quarantine, lines)
+
+    monkeypatch.setattr(Quarantine, "add", stop_in_second_batch)
+    with pytest.raises(OSError, match="stopped"):
+        loader.load(folder, files_per_batch=2)
+    loader.load(folder, files_per_batch=2)
+
+    assert batches == [names[:2], names[2:4], names[2:4], names[4:]]
+    expected = [(name, *outcome) for name in names for outcome in [(1, "ok"), (2, "field_count")]]
+    assert_rows(loader.outcomes().select("file_name", "position", "status"), expected)
+
+
 class TestConversion:
     LINES = [f" 第{number}行\r".encode("gbk") if number % 4 else b"\x81" for number in range(25)]
     FILES = {"007": b"\n".join(LINES) + b"\n", "a=b c": b"\n\nsame\nsame", "all bad": b"\xff\n"}
