@@ -1,8 +1,12 @@
-"""The tokens and merges of a byte-level BPE tokenizer, read from its JSON file."""
+"""The tokens and merges of a byte-level BPE tokenizer, read from its JSON file or from a file of ranks."""
 
 import json
+import math
 import os
+from base64 import b64decode
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -35,7 +39,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
 
     Raises ``ValueError`` for a tokenizer that is not a plain byte-level BPE, rather than encoding differently.
     """
-    spec = json.loads(Path(folder or os.environ[FOLDER_VARIABLE], name).read_text(encoding="utf-8"))
+    spec = json.loads(_read(name, folder))
     model, splitter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
     unsupported = [
         model.get("type") != "BPE",
@@ -56,3 +60,34 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         [(as_bytes(left), as_bytes(right)) for left, right in pairs],
         {token["content"].encode(): token["id"] for token in added},
     )
+
+
+def load_ranks(name: str, folder: str | None = None, specials: Mapping[str, int] | None = None) -> Vocabulary:
+    """Read a ``.tiktoken`` file, in which each line has a token in Base64 and its rank, which is also its id.
+
+    Such a file names neither ``specials`` nor a split pattern; it must be meant for the pattern of ``pieces``. Its
+    merges are recovered from the ranks. Raises ``ValueError`` if a special's id is taken, or if a token cannot be
+    merged from those of lower rank.
+    """
+    lines = filter(None, map(str.split, _read(name, folder).splitlines()))
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    added = {spelling.encode(): number for spelling, number in (specials or {}).items()}
+    if taken := set(added.values()) & set(ranks.values()):
+        raise ValueError(f"The ids {sorted(taken)} belong to ordinary tokens.")
+    merges = [_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    return Vocabulary(ranks, merges, added)
+
+
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, bytes]:
+    """The two parts that remain when the token's bytes are merged by rising rank."""
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(left + right, math.inf), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if rank > ranks[token]:
+            raise ValueError(f"{token!r} cannot be merged from tokens of lower rank.")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts[0], parts[1]
+
+
+def _read(name: str, folder: str | None) -> str:
+    return Path(folder or os.environ[FOLDER_VARIABLE], name).read_text(encoding="utf-8")

@@ -1,12 +1,14 @@
 import os
 import random
 import sys
+from base64 import b64encode
 from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -16,12 +18,13 @@ from sessionlens.llm.bpe import backtracking, codec
 from sessionlens.llm.bpe.backtracking import BacktrackingEncoder
 from sessionlens.llm.bpe.codec import OffsetTable, TextEncoder, decode_ids, encode_texts
 from sessionlens.llm.bpe.pieces import character_classes, piece_bounds
-from sessionlens.llm.bpe.vocabulary import FOLDER_VARIABLE, Vocabulary, load_vocabulary
+from sessionlens.llm.bpe.vocabulary import FOLDER_VARIABLE, Vocabulary, load_ranks, load_vocabulary
 from sessionlens.llm.tables import read_corpus
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, executed_plan, numbered, prose, with_clashing_columns
 
 END = "<|endoftext|>"
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FRAGMENTS = [*"ab1 \n\t'.é語\xa0\x85\x1c\u2003\u0301\0", "'s", "'ll", "'re", "'S", "d", "  ", "🙂", END, END[:7]]
 
 
@@ -123,6 +126,33 @@ def test_other_kinds_of_tokenizer_are_refused():
         load_vocabulary("word_bpe_49k.json")
 
 
+def test_the_merges_of_a_tokenizer_are_recovered_from_its_ranks(vocabulary):
+    recovered = load_ranks("byte_bpe_50k.tiktoken", specials={END: 50_256})
+    assert (recovered.merges, recovered.specials) == (vocabulary.merges, vocabulary.specials)
+
+
+def test_a_file_of_ranks_encodes_as_its_library_does(spark, small_dir):
+    ranked = load_ranks("byte_bpe_multi_50k.tiktoken", specials={END: 50_256})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranked.tokens, special_tokens={END: 50_256})
+    # Every token occurs between random neighbours, so that rare merges compete too.
+    spellings = [END, *(token.decode(errors="ignore") for token in ranked.tokens)]
+    texts = ["".join(random.Random(seed).sample(spellings, len(spellings))) for seed in range(3)]
+    texts += [row.text or "" for row in read_corpus(spark, small_dir, "documents").collect()]
+
+    found = codec.round_trip(numbered(spark, texts), ranked).collect()
+
+    assert [(row.text, row.ids) for row in found] == [(it, library.encode(it, allowed_special="all")) for it in texts]
+
+
+def test_ranks_that_no_merges_explain_and_taken_ids_are_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc", b"ab"]
+    (tmp_path / "ranks").write_text("".join(f"{b64encode(it).decode()} {rank}\n" for rank, it in enumerate(tokens)))
+    with pytest.raises(ValueError, match="lower rank"):
+        load_ranks("ranks", str(tmp_path))
+    with pytest.raises(ValueError, match="ordinary tokens"):
+        load_ranks("ranks", str(tmp_path), {END: 7})
+
+
 def test_the_digests_of_the_given_documents_equal_those_of_the_library(spark, medium_dir, library):
     def digests(doc_id: int, text: str | None) -> tuple:
         ids = library.encode(text or "", add_special_tokens=False).ids
