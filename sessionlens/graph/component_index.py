@@ -1,16 +1,17 @@
 """A stored labelling of strong components that follows a changing graph without starting over.
 
 New links can only merge components, so the search runs on the condensed graph, in which each known component is one
-vertex. A link that goes can only split its own component, which alone is taken apart first.
+vertex. A link that goes can only split its own component, which alone is taken apart first. So unless a new link
+runs between two components, nothing is searched but the insides of those that lost one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.graph.components import circle_members, condense
+from sessionlens.graph.components import circle_members, condense, label_components
 from sessionlens.graph.edges import join_at, label_ends, simple
 from sessionlens.plans.matching import join_totals
-from sessionlens.plans.reuse import materialize, materialize_counted, release, tracking_tables
+from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured, release, tracking_tables
 from sessionlens.plans.unions import stack
 from sessionlens.sources.versioned import VersionedTable
 
@@ -40,6 +41,10 @@ class ComponentIndex:
         """Take in further edges, and return the number of links that were new."""
         return self._apply(_absent(simple(edges), self.links(), is_present=True))
 
+    def remove(self, edges: DataFrame) -> int:
+        """Take out the links along which these edges run, and return the number that were there."""
+        return self._apply(self.links().join(simple(edges), _LINK, "left_semi").withColumn("is_present", F.lit(False)))
+
     def refresh(self, edges: DataFrame) -> int:
         """Make the index stand for exactly these edges, and return the number of links that came or went."""
         given, stored = simple(edges), self.links()
@@ -58,14 +63,25 @@ class ComponentIndex:
 
     def _relabelled(self, changes: DataFrame) -> DataFrame:
         """The vertices (``src``) whose ``component`` these changes alter. It is null for one that is now alone."""
-        before, gone = materialize(self._labels()), changes.where("NOT is_present")
-        broken = label_ends(gone, before, "component").where("src_component = dst_component")
-        intact = materialize(before.join(broken.selectExpr("src_component AS component"), "component", "left_anti"))
-        links = stack([self.links().join(gone, _LINK, "left_anti"), changes.where("is_present")])
+        before = materialize(self._labels())
+        # Only a link that comes between two components, or goes from inside one, can alter a label.
+        telling = label_components(changes, before).where("is_present = (src_component <> dst_component)")
+        telling, counts = materialize_measured(telling, links=F.count("*"), bridges=F.count_if("is_present"))
+        if not counts["links"]:
+            return before.toDF("src", "component").limit(0)
+        broken = telling.where("NOT is_present").selectExpr("src_component AS component").distinct()
+        links = stack([self.links().join(changes, _LINK, "left_anti"), changes.where("is_present")]).select(*_LINK)
+        if counts["bridges"]:
+            intact = materialize(before.join(broken, "component", "left_anti"))
+            links = condense(links, intact)
+        else:
+            intact, before = before.limit(0), materialize(before.join(broken, "component", "left_semi"))
+            links = label_ends(links, before, "component").where("src_component = dst_component").select(*_LINK)
         # A component is named by its lowest id, so the lowest name in a merged one is its lowest id again.
-        merged = circle_members(condense(links, intact)).selectExpr("id", "component AS merged")
+        merged = circle_members(links).selectExpr("id", "component AS merged")
+        former = before.withColumnRenamed("component", "former")
         return (
-            stack([join_at(intact, "component", merged, "left"), merged, before.toDF("id", "former")])
+            stack([join_at(intact, "component", merged, "left"), merged, former])
             .groupBy(F.col("id").alias("src"))
             .agg(F.min(F.least("merged", "component")).alias("component"), F.min("former").alias("former"))
             .where("component IS DISTINCT FROM former")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.numbers import to_cents
 from sessionlens.graph import components, cycles, feedback, paths
 from sessionlens.graph.component_index import ComponentIndex
-from sessionlens.graph.edges import both_ways, vertices
+from sessionlens.graph.edges import both_ways, join_at, vertices
 from sessionlens.operators import ledger
 from sessionlens.plans.reuse import materialize
 from sessionlens.plans.unions import stack
@@ -140,6 +140,34 @@ def circles_by_amount(edges: DataFrame, floors: Sequence[float], index: Componen
     return stack(tier.toDF("min_amount", "company_id", "cycle_id", "companies") for tier in tiers)
 
 
+def keystone_exits(edges: DataFrame, index: ComponentIndex) -> DataFrame:
+    """What is left of each circle once its keystone stops backing the other members. ``index`` ends in that state.
+
+    The keystone is the member with the most links inside the circle, given or received; of several, the lowest code.
+    A circle that falls apart hangs on that one company, while one that mostly remains needs a plan of releases.
+    """
+    index.refresh(edges)
+    circles = materialize(index.members())
+    inside = materialize(feedback.inside_circles(index.links(), circles))
+    keystones = materialize(
+        inside.selectExpr("component AS cycle_id", "size AS companies", "explode(array(src, dst)) AS id")
+        .groupBy("cycle_id", "companies", "id")
+        .count()
+        .groupBy("cycle_id", "companies")
+        .agg(F.expr("min_by(id, struct(-count, id)) AS keystone_id"), F.max("count").alias("keystone_links"))
+    )
+    index.remove(join_at(inside, "src", keystones.selectExpr("keystone_id AS id"), "left_semi"))
+    remnants = (
+        index.members()
+        .join(circles.selectExpr("id", "component AS cycle_id"), "id")
+        .where("id = component")
+        .groupBy("cycle_id")
+        .agg(F.count("*"), F.sum("size"), F.max("size"))
+        .toDF("cycle_id", "remaining_circles", "remaining_companies", "largest_remaining")
+    )
+    return keystones.join(remnants, "cycle_id", "left").fillna(0)
+
+
 def release_plan(edges: DataFrame, circles: DataFrame | None = None) -> DataFrame:
     """Each link inside a circle with the ``amount`` of its guarantees, and whether it is to be ``released``.
 

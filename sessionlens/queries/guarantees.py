@@ -169,6 +169,36 @@ GUARANTEE_CIRCLES_BY_AMOUNT_SQL = " UNION ALL ".join(
 )
 
 
+def guarantee_keystone_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each circle's most tied company, and the circles that would remain if it stopped backing the others."""
+    return guarantees.keystone_exits(_edges(spark, data_dir), ComponentIndex(spark, ScratchFolder(spark).location))
+
+
+GUARANTEE_KEYSTONE_EXITS_SQL = f"""
+WITH RECURSIVE {_COMPONENTS},
+inside AS (
+    SELECT DISTINCT src_component AS cycle_id, src, dst FROM triplets
+    WHERE src_component = dst_component AND src <> dst),
+keystones AS (
+    SELECT cycle_id, id AS keystone_id, count(*) AS keystone_links
+    FROM (SELECT cycle_id, unnest([src, dst]) AS id FROM inside) GROUP BY cycle_id, id
+    QUALIFY row_number() OVER (PARTITION BY cycle_id ORDER BY keystone_links DESC, id) = 1),
+kept AS (SELECT cycle_id, src, dst FROM inside JOIN keystones USING (cycle_id) WHERE src <> keystone_id),
+onward(cycle_id, origin, id) AS (
+    SELECT cycle_id, src, src FROM kept
+    UNION SELECT kept.cycle_id, origin, dst FROM onward JOIN kept ON src = id AND dst > origin),
+backward(origin, id) AS (
+    SELECT src, src FROM kept UNION SELECT origin, src FROM backward JOIN kept ON dst = id AND src > origin),
+remnants AS (
+    SELECT cycle_id, count(*) AS members
+    FROM (SELECT cycle_id, min(origin) AS lowest FROM onward JOIN backward USING (origin, id) GROUP BY cycle_id, id)
+    GROUP BY cycle_id, lowest HAVING members > 1)
+SELECT cycle_id, size AS companies, keystone_id, keystone_links, count(members) AS remaining_circles,
+       coalesce(sum(members), 0)::BIGINT AS remaining_companies, coalesce(max(members), 0) AS largest_remaining
+FROM keystones JOIN labels ON id = cycle_id LEFT JOIN remnants USING (cycle_id) GROUP BY ALL
+"""
+
+
 def guarantee_circle_release_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
 ) -> DataFrame:

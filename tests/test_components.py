@@ -14,6 +14,7 @@ from sessionlens.graph.components import circle_members, strong_components
 from sessionlens.graph.contraction import contract, expand, to_links, to_pairs
 from sessionlens.graph.stars import downhill, star_round
 from sessionlens.graph.stored_links import StoredLinks
+from sessionlens.operators.guarantees import keystone_exits
 from sessionlens.plans.reuse import tracking_tables
 from sessionlens.queries import guarantees
 from sessionlens.queries.index import sql_of
@@ -146,6 +147,26 @@ class TestComponentIndex:
         assert_rows(searched, [(0, 50), (50, 60), (50, 0)])
         assert_rows(index.table.changes(1), [(52, 9, True, None), *((it, None, None, 0) for it in range(50, 53))])
 
+    def test_without_a_new_bridge_only_the_components_that_lost_a_link_are_searched(self, spark, index, monkeypatch):
+        pool, figure_of_eight = list(permutations(range(20), 2)), [*ring([50, 51, 52]), *ring([52, 53, 54])]
+        index.add(frame(spark, EDGE, [*pool[1:], *figure_of_eight, (7, 51), (8, 51), (54, 60)]))
+        searched = []
+        monkeypatch.setattr(
+            component_index, "circle_members", lambda edges: searched.append(edges.collect()) or circle_members(edges)
+        )
+
+        assert index.add(frame(spark, EDGE, pool)) == index.remove(frame(spark, EDGE, [(7, 51), (7, 51), (9, 99)])) == 1
+        assert searched == []
+        index.remove(frame(spark, EDGE, figure_of_eight[:1]))
+
+        assert_rows(*searched, figure_of_eight[1:])
+        assert_rows(index.members(), circles_by_search([*pool, *figure_of_eight[1:]]))
+
+    def test_a_keystone_leaves_the_circles_that_did_not_run_through_it(self, spark, index):
+        wheel = [*undirected([(5, 1), (5, 3), (5, 6)]), *ring([1, 2]), *ring([3, 4, 7])]
+        edges = frame(spark, EDGE, [*wheel, *ring([10, 11, 12]), *[(11, 12)] * 3, (12, 12), (12, 5), (20, 20)])
+        assert_rows(keystone_exits(edges, index), [(1, 7, 5, 6, 2, 5, 3), (10, 3, 10, 2, 0, 0, 0)])
+
     def test_an_update_that_never_finished_counts_for_nothing(self, spark, tmp_path, index):
         index.add(frame(spark, EDGE, [(1, 2)]))
         index.add(frame(spark, EDGE, [(2, 1)]))
