@@ -11,7 +11,7 @@ by. After Leutenegger, Lopez and Edgington, "STR: A Simple and Efficient Algorit
 
 import heapq
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -42,20 +42,31 @@ class Packing:
 def tile_order(coordinates: np.ndarray, capacity: int) -> np.ndarray:
     """An order of the rows in which each ``capacity`` consecutive ones form a compact tile.
 
-    The rows are sorted by one coordinate and cut into slabs, and each slab is ordered likewise by the next.
+    The rows are sorted by one coordinate and cut into slabs, and each slab is ordered likewise by the next. Among
+    many dimensions only a few can be cut at all, so those in which the rows spread widest come first.
     """
     order = np.arange(len(coordinates))
-    slab_tiles, dimensions = ceil(len(order) / capacity), coordinates.shape[1]
-    slabs = np.zeros(len(order), np.int64)
-    for axis in range(dimensions):
+    slab_tiles, slabs = ceil(len(order) / capacity), np.zeros(len(order), np.int64)
+    log_spreads = np.log1p(coordinates.std(axis=0))
+    axes = np.argsort(-log_spreads, kind="stable")
+    for place, axis in enumerate(axes):
         if slab_tiles <= 1:
             break
         order = order[np.lexsort((coordinates[order, axis], slabs))]
-        slab_tiles = ceil(slab_tiles / ceil(slab_tiles ** (1 / (dimensions - axis))))
+        slab_tiles = ceil(slab_tiles / _slab_count(log_spreads[axes[place:]], slab_tiles))
         slabs += (np.arange(len(order)) - slabs) // (slab_tiles * capacity) * (slab_tiles * capacity)
     return order
 
 
+def _slab_count(log_spreads: np.ndarray, tiles: int) -> int:
+    """The slabs along the first of some ever narrower axes that bring the tiles closest to cubes.
+
+    For ``d`` axes of equal spread, this is the ``d``-th root of the number of tiles.
+    """
+    log_side = ((np.cumsum(log_spreads) - log(tiles)) / np.arange(1, len(log_spreads) + 1)).max()
+    return ceil(round(exp(log_spreads[0] - log_side), 6))
+
+
 def label_order(labels: np.ndarray, vectors: np.ndarray, capacity: int) -> np.ndarray:
     """``tile_order`` with one slab per label, so that few tiles mix labels."""
     by_label = np.argsort(labels, kind="stable")

@@ -71,6 +71,18 @@ def test_most_boxes_are_pruned_in_few_dimensions(window):
     assert 0 < tree.scored_pairs < len(vectors) / 10
 
 
+def test_most_boxes_are_pruned_where_few_of_many_dimensions_matter():
+    chance = np.random.default_rng(4)
+    vectors = chance.integers(-20, 21, (20_000, 64), np.int32)
+    vectors[:, [40, 57]] = chance.integers(-1000, 1000, (len(vectors), 2))
+    tree = packed_tree(np.zeros(len(vectors), np.int64), vectors, Packing(leaf_points=16))
+
+    best = tree.search(vectors[:1], np.array([1]), np.array([(LOWEST, HIGHEST)]), 3, same_label=False)
+
+    assert best.ids[0].tolist() == np.argsort(-(vectors @ vectors[0]), kind="stable")[:3].tolist()
+    assert 0 < tree.scored_pairs < len(vectors) / 10
+
+
 @pytest.mark.parametrize("packing", [Packing(), TINY], ids=["one tree", "many trees and blocks"])
 def test_triples_equal_brute_force_with_ties_and_a_common_vector(spark, packing):
     chance = random.Random(3)
