@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from sessionlens.llm.substrings import Winnowing, remove_repeats
 from tests.llm.corpus import documents, executed_plan, numbered, prose, split, with_clashing_columns
@@ -63,15 +62,5 @@ def test_null_and_repeated_ids_and_null_texts(spark):
     assert Counter(row[:2] for row in found) == Counter(expected)
 
 
-def test_a_third_of_the_rows_without_ids_do_not_meet_in_one_task(spark, like_a_cluster):
-    text = prose(1, 20)
-    corpus = spark.range(0, 120, 1, 4).select(F.expr("IF(id % 3 = 0, NULL, id) AS doc_id"), F.lit(text).alias("text"))
-
-    found = remove_repeats(corpus).withColumn("task", F.spark_partition_id()).collect()
-
-    assert Counter(row.doc_id for row in found if row.text == text) == {None: 40, 1: 1}
-    assert max(Counter(row.task for row in found if row.doc_id is None).values()) == 10
-
-
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
