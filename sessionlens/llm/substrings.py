@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.batches import Batches, text_chunks, utf8
 from sessionlens.llm.sequences import MULTIPLIER, RunningHash, Sequences, covered, hash_words, run_starts, scoped
+from sessionlens.plans.unions import stack
 
 # Anchors are counted within chunks of this size before the shuffle, so a frequent one sends a row per chunk.
 _ANCHOR_CHUNK_BYTES = 1 << 22
@@ -77,8 +78,9 @@ def remove_repeats(documents: DataFrame, settings: Winnowing = Winnowing()) -> D
     nothing from each other, and a row with a null id neither loses nor causes anything. Other columns are
     ignored; no rows give no rows.
     """
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     # Every use of the texts below starts from this one join, so Spark shuffles them only once.
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = rows.where("doc_id IS NOT NULL")
     later_seeds = F.filter("seeds", lambda seed: ~seed["is_first"])["anchor"]
     seeded = (
         texts.join(_seeds(texts, settings), "doc_id", "left")
@@ -95,7 +97,12 @@ def remove_repeats(documents: DataFrame, settings: Winnowing = Winnowing()) -> D
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("text_crc", "start", "end")).alias("matches"))
     )
-    return seeded.drop("seeds").join(matches, "doc_id", "left").mapInArrow(_cut, _RESULT)
+    matched = seeded.drop("seeds").join(matches, "doc_id", "left")
+    # Rows without an id would all meet in one task of the joins, so they go around them.
+    no_matches = F.lit(None).cast(matched.schema["matches"].dataType)
+    nameless = rows.where("doc_id IS NULL").withColumns({"is_copy": F.lit(False), "matches": no_matches})
+    # A union before the cut would keep an alias in one use of the texts, and Spark would shuffle that one anew.
+    return stack(part.mapInArrow(_cut, _RESULT) for part in (matched, nameless))
 
 
 def _text_anchors() -> Column:
@@ -107,8 +114,7 @@ def _seeds(texts: DataFrame, settings: Winnowing) -> DataFrame:
     """Per document, the anchors that it shares with others, and whether it is the first to have each."""
     holders = _holders("anchor")
     return (
-        texts.where("doc_id IS NOT NULL")
-        .withColumn("text_anchors", _text_anchors())
+        texts.withColumn("text_anchors", _text_anchors())
         .mapInArrow(partial(_anchor_rows, settings=settings), "anchor bigint, doc_id bigint, stands_for int")
         .withColumn("is_later", F.col("stands_for") == 0)
         .withColumns({"is_first": ~_is_later(holders), "holders": F.sum("stands_for").over(holders)})

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens.llm.substrings import Winnowing, remove_repeats
 from tests.llm.corpus import documents, executed_plan, numbered, prose, split, with_clashing_columns
@@ -52,6 +53,16 @@ def test_a_passage_in_many_documents_stays_only_in_the_first_and_texts_are_shuff
     assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text", final_plan)) == 2
 
 
+def test_the_texts_of_a_stored_table_are_shuffled_once(spark, tmp_path, like_a_cluster):
+    folder = str(tmp_path / "texts")
+    numbered(spark, [f"{prose(seed, 20)} {prose(0, 30)}" for seed in range(1, 9)]).write.parquet(folder)
+    result = remove_repeats(spark.read.parquet(folder))
+
+    assert sum(row.n_removed for row in result.collect()) == 7 * 30
+    final_plan = executed_plan(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text", final_plan)) == 2
+
+
 def test_null_and_repeated_ids_and_null_texts(spark):
     one, other = prose(1, 20), prose(2, 20)
     rows = [(None, one), (1, one), (1, one), (2, one), (2, other), (None, other), (3, None), (4, "")]
@@ -62,5 +73,15 @@ def test_null_and_repeated_ids_and_null_texts(spark):
     assert Counter(row[:2] for row in found) == Counter(expected)
 
 
+def test_a_third_of_the_rows_without_ids_do_not_meet_in_one_task(spark, like_a_cluster):
+    text = prose(1, 20)
+    corpus = spark.range(0, 120, 1, 4).select(F.expr("IF(id % 3 = 0, NULL, id) AS doc_id"), F.lit(text).alias("text"))
+
+    found = remove_repeats(corpus).withColumn("task", F.spark_partition_id()).collect()
+
+    assert Counter(row.doc_id for row in found if row.text == text) == {None: 40, 1: 1}
+    assert max(Counter(row.task for row in found if row.doc_id is None).values()) == 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
