@@ -130,7 +130,7 @@ class TestReportsEqualPlainPython:
     def test_secrets(self, spark, medium_dir, given):
         report = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
         for row in given:
-            spans = [":".join(map(str, secret)) for secret in by_plain_rules(row.text)]
+            spans = [":".join(map(str, secret)) for secret in by_plain_rules(row.text, whole_matches=True)]
             counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
             assert report[row.doc_id][1:5] == (*counts, digest(",".join(spans)))
             assert [it for it in report[row.doc_id].spans.split(",") if it and not it.startswith("random")] == spans

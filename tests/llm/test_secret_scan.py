@@ -34,9 +34,9 @@ def secrets_of(spark, models, texts: list[str | None]) -> list[list[tuple]]:
     return [[tuple(secret) for secret in row.secrets] for row in found]
 
 
-def by_plain_rules(text: str | None) -> list[tuple]:
+def by_plain_rules(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, pattern, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -58,6 +58,18 @@ def test_rules_find_what_plain_regular_expressions_do(spark, models):
     assert found[3:5] == [[("assign", 10, 42), ("hex", 10, 42)], [("assign", 7, 27), ("access", 7, 27)]]
 
 
+def test_the_whole_match_of_an_assignment_starts_at_its_name(spark, models):
+    texts = [f"😀 Secret = '{'ab12' * 8}'", "password=short", f"apikey=AKIA{'EXAMPLE0' * 2} token:hunter22"]
+
+    found = find_secrets(numbered(spark, texts), models, whole_matches=True).orderBy("doc_id").collect()
+
+    assert [[tuple(it) for it in row.secrets if it.kind != "random"] for row in found] == [
+        [("assign", 2, 44), ("hex", 12, 44)],
+        [],
+        [("assign", 0, 27), ("access", 7, 27), ("assign", 28, 42)],
+    ]
+
+
 def test_models_tell_unseen_random_strings_from_identifiers(spark, models):
     chance = random.Random(7)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
