@@ -30,14 +30,14 @@ def circle_members(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
         while count:
             if len(rounds) == max_steps:
                 raise NotConvergedError(f"{count} links were left after {max_steps} rounds.")
-            before, (pairs, count, bypassed) = count, contract(pairs)
-            rounds.append(bypassed)
+            before, (pairs, count, bypassed) = count, contract(pairs, count)
+            rounds.append((bypassed, before))
             if count > STALLED_SHARE * before:
                 labels, undecided = _split(to_links(pairs), max_steps)
                 found.append(labels)
                 pairs, count = materialize_counted(to_pairs(undecided))
-        for bypassed in reversed(rounds):
-            found.append(materialize(expand(bypassed, stack(found))) if found else expand(bypassed, None))
+        for bypassed, before in reversed(rounds):
+            found.append(materialize(expand(bypassed, stack(found), before)) if found else expand(bypassed, None))
     members = materialize(_name_groups(stack(found or [pairs.selectExpr("one AS id", "other AS label")])))
     release(*scratch)
     return members

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import join_at
+from sessionlens.graph.edges import join_at, kept_on_executors
 from sessionlens.plans.reuse import materialize_counted, materialize_measured, release
 
 FORWARD, BACKWARD, MUTUAL = 1, 2, 3
@@ -44,14 +44,15 @@ def to_links(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(both).where("way > 0").drop("way")
 
 
-def contract(pairs: DataFrame) -> Contraction:
-    """One round, stored. It about halves a long chain or ring, and swallows most short ones whole."""
-    hosts, survivors = materialize_counted(_hosts(_parents(pairs)))
+def contract(pairs: DataFrame, count: int | None = None) -> Contraction:
+    """One round on ``count`` pairs, stored. It about halves a long chain or ring, and swallows most short ones."""
+    hosts, survivors = materialize_counted(_hosts(_parents(pairs), count))
     if not survivors:
         return Contraction(pairs.limit(0), 0, hosts.selectExpr("id", "host", "host AS witness"))
     moved = pairs
     for end in ("one", "other"):
-        moved = join_at(moved, end, hosts.toDF("id", f"{end}_host", f"{end}_next", f"{end}_trail"))
+        at_end = hosts.toDF("id", f"{end}_host", f"{end}_next", f"{end}_trail")
+        moved = join_at(moved, end, kept_on_executors(at_end, count))
 
     def remembered(end: str, far_end: str) -> str:
         return f"transform({end}_trail, id -> struct({end}_host AS one, {far_end}_host AS other, id AS id))"
@@ -74,13 +75,15 @@ def contract(pairs: DataFrame) -> Contraction:
     return Contraction(level.where("id IS NULL").drop("id"), measures["pairs"], bypassed)
 
 
-def expand(bypassed: DataFrame, labels: DataFrame | None) -> DataFrame:
+def expand(bypassed: DataFrame, labels: DataFrame | None, count: int | None = None) -> DataFrame:
     """The bypassed vertices that share their host's component, each ``id`` with that component's ``label``.
 
-    A label is a vertex of its component, and a vertex without a row in ``labels`` is its own.
+    A label is a vertex of its component, and a vertex without a row in ``labels`` is its own. ``count`` is the
+    number of pairs that the round began with.
     """
     if labels is None:
         return bypassed.where("host = witness").selectExpr("id", "host AS label")
+    labels = kept_on_executors(labels, count)
     for end in ("host", "witness"):
         bypassed = join_at(bypassed, end, labels, "left").withColumn(end, F.coalesce("label", end)).drop("label")
     return expand(bypassed, None).distinct()
@@ -101,7 +104,7 @@ def _parents(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.expr(parent).alias("parent")).where("id IS NOT NULL AND parent IS NOT NULL")
 
 
-def _hosts(parents: DataFrame) -> DataFrame:
+def _hosts(parents: DataFrame, count: int | None) -> DataFrame:
     """Each ``id`` with its ``host``, the ``trail`` of vertices that lead there, and the ``next`` one on the way.
 
     A host must stay where it is. A vertex stays if it has no parent but itself, or if its parent has the lowest hash
@@ -110,7 +113,7 @@ def _hosts(parents: DataFrame) -> DataFrame:
     """
     line = parents.toDF("up0", "up1")
     for step in range(1, _ANCESTORS):
-        line = join_at(line, f"up{step}", parents.toDF("id", f"up{step + 1}"))
+        line = join_at(line, f"up{step}", kept_on_executors(parents.toDF("id", f"up{step + 1}"), count))
 
     def stays(step: int) -> str:
         own, parent, grandparent = (f"up{step + further}" for further in range(3))

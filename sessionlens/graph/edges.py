@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# An iteration may broadcast the tables of a graph with at most this many links.
+BROADCAST_LINKS = 50_000
+
 
 def vertices(edges: DataFrame) -> DataFrame:
     """The distinct ``id`` values at either end of an edge."""
@@ -47,3 +50,12 @@ def join_at(edges: DataFrame, end: str, vertex_rows: DataFrame, how: str = "inne
     Flipping the bits of the key keeps it from sharing a shuffle with an aggregation before or after.
     """
     return edges.join(vertex_rows.withColumnRenamed("id", "_vertex"), F.expr(f"~{end} = ~_vertex"), how).drop("_vertex")
+
+
+def kept_on_executors(rows: DataFrame, links: int | None) -> DataFrame:
+    """The rows, marked so that their next join broadcasts neither side unless the graph is known to have few ``links``.
+
+    Spark would broadcast any table whose files are small, and ids compress well. In an iteration, that sends all
+    vertices through the driver several times in each step.
+    """
+    return rows if links is not None and links <= BROADCAST_LINKS else rows.hint("merge")

@@ -7,9 +7,9 @@ in length at every step, so a long chain costs a logarithmic number of steps rat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import join_at, simple
+from sessionlens.graph.edges import join_at, kept_on_executors, simple
 from sessionlens.plans.iteration import until_stable
-from sessionlens.plans.reuse import materialize
+from sessionlens.plans.reuse import materialize, materialize_counted
 from sessionlens.plans.unions import stack
 
 
@@ -41,7 +41,7 @@ def nearest_target(edges: DataFrame, targets: DataFrame, max_steps: int | None =
 
     Of equally near targets the lowest label wins. A target is 0 hops from itself.
     """
-    links = materialize(simple(edges).join(targets.selectExpr("id AS src"), "src", "left_anti"))
+    links, count = materialize_counted(simple(edges).join(targets.selectExpr("id AS src"), "src", "left_anti"))
     links = links.selectExpr("src", "dst", "1L AS length", "false AS is_shortcut")
 
     def step(state: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def nearest_target(edges: DataFrame, targets: DataFrame, max_steps: int | None =
             "id AS src", "far AS dst", "span AS length", "true AS is_shortcut"
         )
         offers = (
-            join_at(stack([links, shortcuts]), "dst", state)
+            join_at(stack([links, shortcuts]), "dst", kept_on_executors(state, count))
             .withColumn("hops", F.try_add("length", "best.hops"))
             .selectExpr(
                 "src AS id",

@@ -7,7 +7,7 @@ chain, which is the slowest order there is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.graph.edges import degrees, join_at, label_ends
+from sessionlens.graph.edges import degrees, join_at, kept_on_executors, label_ends
 from sessionlens.graph.stored_links import StoredLinks
 from sessionlens.plans.iteration import until_stable
 from sessionlens.plans.reuse import materialize, materialize_counted, release, tracking_tables
@@ -51,7 +51,8 @@ def _spread_lowest(links: StoredLinks, vertices: DataFrame, max_steps: int | Non
     def step(state: DataFrame) -> DataFrame:
         current = state.where("label IS NOT NULL")
         wearers = state.selectExpr("explode(array(label, former)) AS worn", "id AS wearer", "changed AS is_new")
-        jumped = join_at(wearers, "worn", current.select("id", "label", "changed")).where("changed OR is_new")
+        senders = kept_on_executors(current.select("id", "label", "changed"), links.count)
+        jumped = join_at(wearers, "worn", senders).where("changed OR is_new")
         news = current.where("changed").select("id", "label").union(jumped.select("wearer", "label"))
         for _ in range(HOPS_PER_STEP):
             news = links.send(news.groupBy("id").agg(F.min("label").alias("label")))

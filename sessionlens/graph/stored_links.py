@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.graph.edges import kept_on_executors
 from sessionlens.plans.reuse import materialize, materialize_bucketed
 
 LINKS_PER_BUCKET = 200_000
@@ -19,6 +20,7 @@ class StoredLinks:
     """
 
     def __init__(self, links: DataFrame, count: int, links_per_bucket: int = LINKS_PER_BUCKET):
+        self.count = count
         limits = (int(links.sparkSession.conf.get(setting)) for setting in _BUCKET_LIMITS)
         self._buckets = min(1 + count // links_per_bucket, *limits)
         share_size = 1 + count // (SHARES_PER_BUCKET * self._buckets)
@@ -30,7 +32,8 @@ class StoredLinks:
     def send(self, news: DataFrame) -> DataFrame:
         """Each row once for every link that leaves its ``id``, with the link's far end as the new ``id``."""
         copies = self._with_share(news.withColumnRenamed("id", "src"), "explode(sequence(0L, shares - 1))")
-        arrived = self._links.join(copies.repartition(self._buckets, "src", "share"), ["src", "share"])
+        dealt = kept_on_executors(copies.repartition(self._buckets, "src", "share"), self.count)
+        arrived = self._links.join(dealt, ["src", "share"])
         return arrived.drop("src", "share").withColumnRenamed("dst", "id")
 
     def _with_share(self, rows: DataFrame, share: str) -> DataFrame:

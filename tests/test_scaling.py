@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sessionlens.graph.contraction import contract, to_pairs
 from sessionlens.graph.edges import degrees, label_ends
+from sessionlens.graph.paths import nearest_target
 from sessionlens.jobs.ledger_order import order_ledger
 from sessionlens.models.recommendations import with_ranks
 from sessionlens.operators import actions, affinity, cohort, ledger, sessions, traffic
@@ -213,6 +215,23 @@ def test_range_and_grid_queries_use_no_nested_loop(plans_of, like_a_cluster, nam
     assert not re.search("NestedLoop|Cartesian", plans_of(name))
 
 
+class TestStepsOnALargeGraphBroadcastNothing:
+    @pytest.fixture
+    def chains(self, spark):
+        """30,000 chains of two links. Each ends at a multiple of three."""
+        return spark.range(90_000).where("id % 3 > 0").selectExpr("id AS src", "id - 1 AS dst")
+
+    def test_contraction(self, spark, chains, written_plans):
+        rings = chains.union(spark.range(0, 90_000, 3).selectExpr("id", "id + 2"))
+        assert contract(to_pairs(rings), 90_000).count == 0
+        assert len(written_plans) == 2 and "Broadcast" not in "".join(written_plans)
+
+    def test_nearest_targets(self, spark, chains, written_plans):
+        found = nearest_target(chains, spark.range(0, 90_000, 3).selectExpr("id", "id AS label"))
+        assert_rows(found.groupBy("hops").count(), [(hops, 30_000) for hops in range(3)])
+        assert len(written_plans) > 2 and "Broadcast" not in "".join(written_plans[1:])
+
+
 class TestHotJoinKeysAreSplit:
     @pytest.fixture
     def skewed(self, spark, settings):
