@@ -4,52 +4,48 @@ In any order of a component's vertices, the links that run forwards have no cycl
 backwards. The heavier of the two sets is kept. The other links are then tried from the heaviest down, and each is kept
 too unless it would close a cycle.
 
-Trials depend on each other, so they are made in blocks of bounded size. Bit sets spread over the kept links tell which
-trials of a block lead to which, and that small matrix settles the whole block. What is left then falls apart into
-strong components again, and all of these take their next block at once. No component is ever gathered.
+Trials depend on each other, but only within a strong component. Components of bounded size are settled side by side,
+each within one task. A larger one is never gathered. It takes the heavier half of its trials first, and then the other;
+together with the kept links, each half falls apart into smaller components. If a large one is left with just a block of
+trials, bit sets spread over its kept links tell which trials lead to which, and that small matrix settles the block.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.graph.components import circle_members
-from sessionlens.graph.edges import label_ends, vertices
+from sessionlens.graph.edges import kept_on_executors, label_ends, vertices
 from sessionlens.graph.spreading import HOPS_PER_STEP
 from sessionlens.graph.stored_links import StoredLinks
+from sessionlens.graph.trials import try_in_tasks
 from sessionlens.plans.iteration import NotConvergedError, until_stable
 from sessionlens.plans.matching import join_totals
-from sessionlens.plans.ordered import top_per_group
+from sessionlens.plans.ordered import number_rows, top_per_group
 from sessionlens.plans.reuse import materialize, materialize_counted, materialize_measured, release, tracking_tables
 from sessionlens.plans.unions import stack
 
 TRIALS_PER_BLOCK = 512
+LINKS_PER_TASK = 500_000
 
 _LINK = ["src", "dst"]
 _IS_RING = "count(*) = max(size)"
 
 
-def feedback_links(links: DataFrame, trials_per_block: int = TRIALS_PER_BLOCK) -> DataFrame:
+def feedback_links(
+    links: DataFrame, trials_per_block: int = TRIALS_PER_BLOCK, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """The ``src`` and ``dst`` of the links to remove. A component that is one ring loses its lightest link.
 
     ``links`` has one row for each link inside a strong component, with that ``component``, its ``size`` and the link's
-    exact ``weight``. The search ends only when it has found no cycle among the remaining links.
+    exact ``weight``. The result is returned only after a search has found no cycle among the remaining links.
     """
-    removed, remaining = [links.select(*_LINK).limit(0)], _with_heavier_half(links)
-    while True:
-        state, counts = materialize_measured(remaining, links=F.count("*"), untried=F.count_if(~F.col("is_kept")))
-        if not counts["links"]:
-            return stack(removed)
-        if not counts["untried"]:
-            raise NotConvergedError("The kept links still hold a cycle.")
-        with tracking_tables() as scratch:
-            verdicts = stack([_break_rings(state.where("is_ring")), _try(state.where("NOT is_ring"), trials_per_block)])
-        verdicts = materialize(verdicts)
-        release(*scratch)
-        removed.append(verdicts.where("closes_cycle").select(*_LINK))
-        left = state.join(verdicts, _LINK, "left").where("closes_cycle IS NOT TRUE")
-        left = materialize(left.selectExpr(*_LINK, "weight", "is_kept OR closes_cycle IS NOT NULL AS is_kept"))
-        release(state)
-        remaining = join_totals(inside_circles(left, circle_members(left)), ["component"], is_ring=F.expr(_IS_RING))
+    removed = _closing_trials(_with_heavier_half(links), trials_per_block, links_per_task)
+    if not circle_members(links.join(removed, _LINK, "left_anti")).isEmpty():
+        raise NotConvergedError("The kept links still hold a cycle.")
+    return removed
 
 
 def inside_circles(links: DataFrame, circles: DataFrame) -> DataFrame:
@@ -62,22 +58,60 @@ def _with_heavier_half(links: DataFrame) -> DataFrame:
     """Vertices that give more weight than they get come first, so that most of the weight runs one way."""
     ends = links.selectExpr("stack(2, src, -weight, dst, weight) AS (id, gain)")
     ranks = ends.groupBy("id").agg(F.expr("struct(sum(gain), xxhash64(id)) AS rank"))
+    ranks = kept_on_executors(ranks, links.count())
     directed = label_ends(links, ranks, "rank").select(*links.columns, F.expr("src_rank < dst_rank AS is_forward"))
     totals = {"keeps_forward": F.expr("sum(IF(is_forward, weight, -weight)) >= 0"), "is_ring": F.expr(_IS_RING)}
     return join_totals(materialize(directed), ["component"], **totals).selectExpr(
-        *_LINK, "weight", "component", "is_ring", "is_forward = keeps_forward AND NOT is_ring AS is_kept"
+        *_LINK, "weight", "component", "size", "is_forward = keeps_forward AND NOT is_ring AS is_kept"
     )
 
 
+def _heaviest_first() -> list[Column | str]:
+    return [F.desc("weight"), *_LINK]
+
+
+def _closing_trials(links: DataFrame, trials_per_block: int, links_per_task: int) -> DataFrame:
+    """Of the links without ``is_kept``, those that would close a cycle when their turn comes. Stored."""
+    method = f"""CASE WHEN {_IS_RING} THEN 'ring' WHEN count(*) <= {links_per_task} THEN 'task'
+        WHEN count_if(NOT is_kept) <= {trials_per_block} THEN 'block' ELSE 'halves' END"""
+    again = partial(_closing_trials, trials_per_block=trials_per_block, links_per_task=links_per_task)
+    methods = {
+        "task": partial(try_in_tasks, order=_heaviest_first()),
+        "block": partial(_try_block, trials_per_block=trials_per_block),
+        "halves": partial(_try_halves, settle=again),
+    }
+    with tracking_tables() as scratch:
+        state, counts = materialize_measured(
+            join_totals(links, ["component"], method=F.expr(method), trials=F.count_if(~F.col("is_kept"))),
+            **{name: F.count_if(F.col("method") == name) for name in methods},
+        )
+        found = [settle(state.where(F.col("method") == name)) for name, settle in methods.items() if counts[name]]
+    closing = materialize(stack([_break_rings(state.where("method = 'ring'")), *found]))
+    release(*scratch)
+    return closing
+
+
 def _break_rings(rings: DataFrame) -> DataFrame:
     lightest = rings.where("NOT is_kept").groupBy("component").agg(F.min(F.struct("weight", *_LINK)).alias("link"))
-    return lightest.selectExpr("link.src", "link.dst", "true AS closes_cycle")
+    return lightest.select("link.src", "link.dst")
+
+
+def _try_halves(links: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The closing trials of each half in turn. One that lies on no cycle with its half and the kept links stays."""
+    columns, closing = [*_LINK, "weight", "is_kept"], []
+    trials = number_rows(links.where("NOT is_kept"), _heaviest_first(), ["component"])
+    kept = links.where("is_kept").select(*columns)
+    for half in ("2 * position <= trials", "2 * position > trials"):
+        offered = materialize(kept.union(trials.where(half).select(*columns)))
+        closing.append(settle(inside_circles(offered, circle_members(offered))))
+        kept = offered.join(closing[-1], _LINK, "left_anti").withColumn("is_kept", F.lit(True))
+    return stack(closing)
 
 
-def _try(links: DataFrame, trials_per_block: int) -> DataFrame:
-    """Whether each of the heaviest untried links of a component ``closes_cycle`` when its turn comes."""
+def _try_block(links: DataFrame, trials_per_block: int) -> DataFrame:
+    """The closing trials of components of any size that have at most ``trials_per_block`` trials."""
     untried = links.where("NOT is_kept").select("component", "weight", *_LINK)
-    trials = materialize(top_per_group(untried, ["component"], [F.desc("weight"), *_LINK], trials_per_block))
+    trials = materialize(top_per_group(untried, ["component"], _heaviest_first(), trials_per_block))
     own_bits = trials.selectExpr("dst AS id", "(position - 1) div 64 AS word", "shiftleft(1L, position - 1) AS bits")
     heard = _spread_bits(links.where("is_kept").select(*_LINK), vertices(links), own_bits)
 
@@ -97,7 +131,8 @@ def _try(links: DataFrame, trials_per_block: int) -> DataFrame:
         .groupBy("component")
         .agg(in_order.alias("block"))
         .selectExpr("block", f"posexplode({settled}) AS (i, bits)")
-        .selectExpr("block[i].src AS src", "block[i].dst AS dst", f"{has_bit('bits')} AS closes_cycle")
+        .where(has_bit("bits"))
+        .selectExpr("block[i].src AS src", "block[i].dst AS dst")
     )
 
 

@@ -4,8 +4,10 @@ from random import Random
 
 import pytest
 
+from sessionlens.graph import feedback
 from sessionlens.graph.feedback import feedback_links
 from sessionlens.operators.guarantees import release_plan
+from sessionlens.plans.iteration import NotConvergedError
 from sessionlens.queries.guarantees import GUARANTEE_CYCLE_JOB_SQL, guarantee_circle_release_job
 from tests.comparing import assert_rows, duck
 from tests.graphs import EDGE, components_by_search, random_graphs, reach_by_search, ring
@@ -39,6 +41,38 @@ def test_removed_links_leave_no_cycle_and_none_is_needless(spark, pool, trials_p
     assert_sound_plan([(component, a, b, weight, (a, b) in removed) for a, b, weight, component, _ in links])
 
 
+def tangle(spark, companies, chords):
+    """One component, a ring with random chords, in which no two links weigh the same."""
+    random = Random(companies)
+    edges = sorted({*ring(range(companies)), *(tuple(random.sample(range(companies), 2)) for _ in range(chords))})
+    random.shuffle(edges)
+    links = [(*edge, weight, 0, companies) for weight, edge in enumerate(edges)]
+    return links, frame(spark, dict.fromkeys([*EDGE, "weight", "component", "size"], "bigint"), links)
+
+
+def test_thousands_of_trials_take_a_single_search_for_circles(spark, monkeypatch):
+    (links, table), searches, search = tangle(spark, 400, 4000), [], feedback.circle_members
+    monkeypatch.setattr(feedback, "circle_members", lambda edges: searches.append(edges) or search(edges))
+
+    removed = set(map(tuple, feedback_links(table).collect()))
+
+    assert_sound_plan([(0, a, b, weight, (a, b) in removed) for a, b, weight, *_ in links])
+    assert len(searches) == 1
+
+
+@pytest.mark.parametrize(("trials_per_block", "links_per_task"), [(512, 1), (10, 230)], ids=["a block", "halves"])
+def test_a_component_too_large_for_a_task_gets_the_same_plan(spark, trials_per_block, links_per_task):
+    links, table = tangle(spark, 24, 300)
+    assert len(links) > links_per_task
+    assert_rows(feedback_links(table, trials_per_block, links_per_task), feedback_links(table).collect())
+
+
+def test_a_plan_that_leaves_a_cycle_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(feedback, "try_in_tasks", lambda links, order: links.select(*EDGE).limit(0))
+    with pytest.raises(NotConvergedError):
+        feedback_links(tangle(spark, 4, 20)[1])
+
+
 def test_a_long_ring_gives_up_its_smallest_sum_of_guarantees(spark):
     rows = [(*link, 5.0) for link in ring(range(1500)) if link[0] not in (7, 900)]
     rows += [(7, 8, 2.0), (7, 8, 2.0), (900, 901, 3.0), (900, 901, -9.0), (900, 901, None), (3, 3, 1.0), (3, -1, 1.0)]
