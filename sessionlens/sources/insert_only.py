@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.plans.matching import drop_matching, keep_matching
+from sessionlens.plans.repeats import RepeatFilter
+from sessionlens.plans.reuse import release, tracking_tables
 from sessionlens.sources import folders
 from sessionlens.sources.schemas import Schema, ddl, empty_table
 from sessionlens.sources.tables import appending, publish_table, read_or_empty, write_once
 
+# Up to this many rows, comparing a whole delivery is cheaper than first looking for suspects.
+SMALL_DELIVERY = 200_000
+
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
@@ -39,32 +44,46 @@ class InsertOnlyTable:
         """Start the table as a copy of ``rows``, repeats included. A table that was started is left alone."""
         write_once(rows.select(*self.schema), self.folder, *self._partitioning)
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could equal these: those in their partitions and their range of ``clustered_by``."""
-        value = F.col(self.clustered_by)
-        lowest, highest, has_nulls, *partitions = rows.agg(
-            F.min(value), F.max(value), F.count_if(value.isNull()) > 0, *map(F.collect_set, self._partitioning)
-        ).first()
-        stored = self._read_partitions(*partitions) if self.partition else self.read()
-        return stored.where(value.between(lowest, highest) | (value.isNull() & F.lit(has_nulls)))
+    def missing(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """The rows that the table lacks; with ``distinct``, one copy of each.
+
+        Of a large delivery and the stored rows near it, only those whose key's hash repeats are shuffled and compared.
+        """
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks. Matching the stored keys first spares a small delivery their shuffle."""
-        held = keep_matching(self.near(rows).select(*self.key), rows, self.key)
-        return drop_matching(rows, held.distinct(), self.key)
+        def compared(offered: DataFrame, stored: DataFrame) -> DataFrame:
+            """Matching the stored keys first spares a small delivery their shuffle."""
+            offered = offered.distinct() if distinct else offered
+            return drop_matching(offered, keep_matching(stored, offered, self.key).distinct(), self.key)
+
+        keys, count = self._keys_near(rows)
+        if count <= SMALL_DELIVERY:
+            return compared(rows, keys)
+        repeats = RepeatFilter(keys.union(rows.select(*self.key)), self.key)
+        return repeats.singles(rows).union(compared(repeats.suspects(rows), repeats.suspects(keys)))
 
     def append(self, rows: DataFrame) -> None:
         """Rebalancing gives a quiet partition one file and spreads a busy one over many tasks."""
         balanced = rows.select(*self.schema).hint("rebalance", *self._partitioning)
         appending(balanced).parquet(self.folder, partitionBy=self.partition)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        self.append(self.missing(rows))
+    def insert_missing(self, rows: DataFrame, distinct: bool = False) -> None:
+        with tracking_tables() as scratch:
+            self.append(self.missing(rows, distinct))
+        release(*scratch)
 
     @property
     def _partitioning(self) -> list[str]:
         return [self.partition] if self.partition else []
 
+    def _keys_near(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored keys in these rows' partitions and their range of ``clustered_by``, and the number of the rows."""
+        value = F.col(self.clustered_by)
+        extent = [F.count("*"), F.min(value), F.max(value), F.count_if(value.isNull()) > 0]
+        count, lowest, highest, has_nulls, *parts = rows.agg(*extent, *map(F.collect_set, self._partitioning)).first()
+        stored = self._read_partitions(*parts) if self.partition else self.read()
+        near = stored.where(value.between(lowest, highest) | (value.isNull() & F.lit(has_nulls)))
+        return near.select(*self.key), count
+
     def _read_partitions(self, values: Sequence[object]) -> DataFrame:
         """Naming the folders, rather than filtering, keeps Spark from listing the files of all the others."""
         wanted = {f"{self.partition}={value}" for value in values}

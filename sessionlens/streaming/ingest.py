@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.jobs.action_load import LineLoader, action_table
-from sessionlens.plans.reuse import cached
 from sessionlens.streaming.base import StreamingJob
 
 
@@ -47,8 +46,7 @@ class DistinctActions(StreamingJob):
         self.actions = action_table(spark, f"{folder}/actions")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.distinct()) as actions:
-            self.actions.insert_missing(actions)
+        self.actions.insert_missing(batch, distinct=True)
 
     def result(self) -> DataFrame:
         return self.actions.read()
