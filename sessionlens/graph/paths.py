@@ -15,11 +15,12 @@ from sessionlens.plans.unions import stack
 
 def longest_paths(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """The ``length`` of the longest path from each vertex that has one. Self-loops aside, there may be no cycle."""
-    links = materialize(simple(edges)).selectExpr("src", "dst", "1L AS span")
+    links, count = materialize_counted(simple(edges))
+    links = links.selectExpr("src", "dst", "1L AS span")
 
     def step(state: DataFrame) -> DataFrame:
         shortcuts = state.selectExpr("id AS src", "far AS dst", "length AS span")
-        offers = join_at(stack([links, shortcuts]), "dst", state).selectExpr(
+        offers = join_at(stack([links, shortcuts]), "dst", kept_on_executors(state, count)).selectExpr(
             "src AS id", "span + length AS length", "far"
         )
         return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.graph.contraction import contract, to_pairs
 from sessionlens.graph.edges import degrees, label_ends
-from sessionlens.graph.paths import nearest_target
+from sessionlens.graph.paths import longest_paths, nearest_target
 from sessionlens.jobs.ledger_order import order_ledger
 from sessionlens.models.recommendations import with_ranks
 from sessionlens.operators import actions, affinity, cohort, ledger, sessions, traffic
@@ -231,6 +231,10 @@ class TestStepsOnALargeGraphBroadcastNothing:
         assert_rows(found.groupBy("hops").count(), [(hops, 30_000) for hops in range(3)])
         assert len(written_plans) > 2 and "Broadcast" not in "".join(written_plans[1:])
 
+    def test_longest_paths(self, chains, written_plans):
+        assert_rows(longest_paths(chains).groupBy("length").count(), [(1, 30_000), (2, 30_000)])
+        assert len(written_plans) > 2 and "Broadcast" not in "".join(written_plans)
+
 
 class TestHotJoinKeysAreSplit:
     @pytest.fixture
