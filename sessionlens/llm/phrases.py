@@ -4,8 +4,9 @@
 2. Prefix polynomials give every n-gram of a block its Rabin-Karp fingerprint. Equal phrases of the block become one
    entry: a fingerprint, a count and a pointer to an occurrence.
 3. A shuffle adds up the counts of each fingerprint, and sends the pointers of the frequent ones back to their blocks.
-4. There the phrases are read from the text and counted again by their words. So a collision can only waste a
-   pointer; it never merges two phrases, and never hides one.
+4. There the phrases are read from the text, and packed into one row for each shuffle partition.
+5. A last shuffle counts them again by their words, and only then does a frequent phrase get a row of its own. So a
+   collision can only waste a pointer; it never merges two phrases, and never hides one.
 
 Since collisions do no harm, fingerprints are short: the number of a bucket, and a slot in it.
 """
@@ -39,6 +40,8 @@ _ENTRY_BYTES = 5
 _MAX_BUCKETS = 1 << (63 - 2 * _FIELD_BITS)
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" "))
 _ENTRY_ROWS = "bucket bigint, length int, block bigint, entries binary, counts binary"
+_PHRASE_ROWS = "lang binary, phrase binary, length int, count bigint"
+_PHRASES_PER_SUM = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -89,15 +92,16 @@ def count_phrases(documents: DataFrame, settings: Counting = Counting()) -> Phra
     )
 
     def spell_out(block: pa.Table, pointed: pa.Table) -> pa.Table:
-        return _read_phrases(block.to_pylist()[0], pointed)
+        return _read_phrases(block.to_pylist()[0], pointed, partitions)
 
     frequent = materialize(
         blocks.groupBy("block")
         .cogroup(pointers.groupBy("block"))
-        .applyInArrow(spell_out, "lang binary, phrase binary, length int, count bigint")
-        .groupBy(F.col("lang").cast("string").alias("lang"), F.col("phrase").cast("string").alias("phrase"), "length")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= settings.min_count)
+        .applyInArrow(spell_out, "lang binary, share bigint, phrases binary, counts array<int>")
+        .repartition(partitions, "lang", "share")
+        .sortWithinPartitions("lang", "share")
+        .mapInArrow(partial(_frequent_phrases, settings=settings), _PHRASE_ROWS)
+        .withColumns({name: F.col(name).cast("string") for name in ("lang", "phrase")})
     )
     totals = materialize(blocks.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.sum("words").alias("words")))
     release(blocks)
@@ -246,15 +250,45 @@ def _frequent_entries(batches: Batches, settings: Counting) -> Iterator[pa.Recor
             waiting = [entries.take(~reached)]
 
 
-def _read_phrases(block: dict, pointed: pa.Table) -> pa.Table:
+def _read_phrases(block: dict, pointed: pa.Table, shares: int) -> pa.Table:
+    """The phrases pointed to, one per line, in a row for each share of the buckets. Equal ones get the same share."""
     entries = _Entries.unpack(pointed)
+    entries = entries.take(np.argsort(entries.bucket % shares, kind="stable"))
+    share = entries.bucket % shares
+    bounds = np.append(np.flatnonzero(run_starts(share)), len(share))
+
+    def joined(parts: pa.Array, offsets: np.ndarray, separator: bytes) -> pa.Array:
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), pa.scalar(separator, pa.large_binary()))
+
     words = _Words.of_block(block).spellings().take(ranges(entries.position, entries.length))
-    phrases = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(entries.length)]), words)
+    phrases = joined(words, np.concatenate([[0], np.cumsum(entries.length)]), b" ")
     return pa.table(
         {
-            "lang": pa.repeat(block["lang"], len(phrases)),
-            "phrase": pc.binary_join(phrases, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()),
-            "length": entries.length,
-            "count": entries.count,
+            "lang": pa.repeat(block["lang"], len(bounds) - 1),
+            "share": share[bounds[:-1]],
+            "phrases": joined(phrases, bounds, b"\n").cast(pa.binary()),
+            "counts": pa.ListArray.from_arrays(bounds.astype(np.int32), entries.count.astype(np.int32)),
         }
     )
+
+
+def _frequent_phrases(batches: Batches, settings: Counting) -> Iterator[pa.RecordBatch]:
+    """The phrases that reach ``min_count``. Counts are summed as they arrive, one language and share at a time."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"phrase": sums["phrase"], "count": sums["count_sum"]})
+
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for (lang, _), of_share in groupby(rows, lambda row: row[:2]):
+        parts, waiting = [], 0
+        for *_, phrases, counts in of_share:
+            lines = pc.split_pattern(phrases, b"\n").values
+            parts.append(pa.table({"phrase": lines, "count": counts.values.cast(pa.int64())}))
+            if (waiting := waiting + len(lines)) > max(_PHRASES_PER_SUM, len(parts[0])):
+                parts, waiting = [summed(parts)], 0
+        totals = summed(parts)
+        for found in totals.filter(pc.greater_equal(totals["count"], settings.min_count)).to_batches():
+            lengths = pc.add(pc.count_substring(found["phrase"], b" "), 1).cast(pa.int32())
+            columns = [pa.repeat(lang, len(found)), found["phrase"], lengths, found["count"]]
+            yield pa.record_batch(columns, ["lang", "phrase", "length", "count"])

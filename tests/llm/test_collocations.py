@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from sessionlens.llm import phrases as phrase_counting
 from sessionlens.llm.collocations import mine_collocations, score_phrases
 from sessionlens.llm.phrases import Counting, PhraseCounts, count_phrases
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, with_clashing_columns
+from tests.plans import shuffled_rows
 
 TEXT = {"text": "string", "lang": "string", "doc_id": "int64"}
 
@@ -63,6 +65,19 @@ def test_counts_equal_plain_counting(spark, settings, counting):
     assert sum(row.words for row in counts.totals.collect()) == sum(row[3] for row in expected if row[2] == 1)
 
 
+def test_a_frequent_phrase_takes_no_row_in_each_of_its_blocks(spark, monkeypatch):
+    stored, store = [], phrase_counting.materialize
+    monkeypatch.setattr(phrase_counting, "materialize", lambda rows: stored.append(shuffled_rows(rows)) or store(rows))
+    monkeypatch.setattr(phrase_counting, "_PHRASES_PER_SUM", 100)
+    text = " ".join(f"w{number}" for number in range(1000))
+    corpus = spark.range(0, 6, 1, 6).selectExpr(f"'{text}' AS text", "'en' AS lang")
+
+    counts = count_phrases(corpus, Counting(min_count=6))
+
+    assert_rows(counts.frequent.groupBy("length", "count").count(), [(size, 6, 1001 - size) for size in range(1, 5)])
+    assert stored[0] < 200
+
+
 def test_collocations_of_odd_rows_equal_plain_scoring(spark):
     rows = [*babble(2, 60), (None, "en"), ("", None), (" . ", "fr"), *[("p q. r s", "tie", 1)] * 9]
     rows.append(("la " * 200_000, "long"))
